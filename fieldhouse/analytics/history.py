@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from fieldhouse.functions.teams import is_real_team
 from fieldhouse.model.feeds import LIVE_POLL_SECONDS, MATCH_FEED, RANKING_FEED
+from fieldhouse.model.tables import RANKINGS
 from fieldhouse.operators.frames import latest_per_key, union_all
-from fieldhouse.operators.normalize import BOTH_SIDES_TEAMS, listed_matches, ranking_rows
+from fieldhouse.operators.normalize import flatten, listed_matches
 from fieldhouse.operators.payloads import latest_sound_responses, sound_deliveries
 from fieldhouse.operators.results import IS_PLAYED
 from fieldhouse.operators.sequences import fold_earlier, last_of, sum_of
 from fieldhouse.runtime import checkpoint
-from fieldhouse.sources.log import open_log
+from fieldhouse.sources.log import open_log_for_parsing
 
 # When polling began, unless the caller says otherwise.
 DEFAULT_LOG_START = datetime(2024, 2, 17, tzinfo=UTC)
@@ -21,7 +22,7 @@ DEFAULT_LOG_START = datetime(2024, 2, 17, tzinfo=UTC)
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each value of the current standings with the name and precision of its metric."""
-    current = latest_sound_responses(open_log(spark, data_dir), RANKING_FEED)
+    current = latest_sound_responses(open_log_for_parsing(spark, data_dir), RANKING_FEED)
     labels = {"sort_orders": "sort_order_info", "extra_stats": "extra_stats_info"}
     kinds = ", ".join(
         f"struct('{kind}' AS kind, ranking.{kind} AS metrics, payload.{info} AS labels)"
@@ -48,11 +49,11 @@ def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time that the source changed the score of a match it had reported as played."""
-    played = listed_matches(sound_deliveries(open_log(spark, data_dir), MATCH_FEED)).where(
-        f"key IS NOT NULL AND {IS_PLAYED}"
+    played = listed_matches(sound_deliveries(open_log_for_parsing(spark, data_dir), MATCH_FEED)).where(
+        f"match_key IS NOT NULL AND {IS_PLAYED}"
     )
     reported = played.selectExpr(
-        "key AS match_key", "seq", "pos", "red_score", "blue_score", "winning_alliance"
+        "match_key", "seq", "pos", "red_score", "blue_score", "winning_alliance"
     )
     sightings = checkpoint(_first_listed(reported, ["match_key", "seq"]))
     result = F.struct("seq", "red_score", "blue_score", "winning_alliance")
@@ -75,7 +76,7 @@ def score_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each team held each rank at a tournament. The last one is open."""
     key = ["event_key", "team_key"]
-    sightings = checkpoint(_first_listed(_ranks(open_log(spark, data_dir)), [*key, "seq"]))
+    sightings = checkpoint(_first_listed(_ranks(open_log_for_parsing(spark, data_dir)), [*key, "seq"]))
     starts = fold_earlier(
         sightings, key, ["seq"], previous=last_of(F.col("rank")), n_before=sum_of(F.lit(1))
     ).where("previous IS DISTINCT FROM rank")
@@ -106,14 +107,15 @@ def rank_at_match_time(spark: SparkSession, data_dir: str) -> DataFrame:
     This as-of join puts rankings and appearances on one timeline per team and carries the last
     ranking forward, so it never pairs every version with every match.
     """
-    log = open_log(spark, data_dir)
+    log = open_log_for_parsing(spark, data_dir)
     key = ["event_key", "team_key"]
     started = listed_matches(latest_sound_responses(log, MATCH_FEED)).selectExpr(
         "requested AS event_key",
-        "key AS match_key",
+        "match_key",
         "pos",
         "actual_time",
-        f"array_distinct({BOTH_SIDES_TEAMS}) AS teams",
+        "array_union(coalesce(match.alliances.red.team_keys, array()),"
+        " coalesce(match.alliances.blue.team_keys, array())) AS teams",
     )
     appearances = (
         _first_listed(started.dropna(subset=["match_key", "actual_time"]), ["event_key", "match_key"])
@@ -147,15 +149,15 @@ def result_latency(
 
     Results posted before ``log_start`` are left out, as nobody was polling for them.
     """
-    posted = listed_matches(sound_deliveries(open_log(spark, data_dir), MATCH_FEED)).where(
-        f"key IS NOT NULL AND post_result_time IS NOT NULL AND {IS_PLAYED}"
+    posted = listed_matches(sound_deliveries(open_log_for_parsing(spark, data_dir), MATCH_FEED)).where(
+        f"match_key IS NOT NULL AND post_result_time IS NOT NULL AND {IS_PLAYED}"
     )
     sightings = posted.selectExpr(
-        "requested AS event_key", "key", "seq", "pos", "fetched_at", "post_result_time"
+        "requested AS event_key", "match_key", "seq", "pos", "fetched_at", "post_result_time"
     )
     latency = (F.unix_micros("fetched_at") - F.unix_micros("post_result_time")) / 1e6
     return (
-        latest_per_key(sightings, ["event_key", "key"], F.expr("struct(-seq, -pos)"))
+        latest_per_key(sightings, ["event_key", "match_key"], F.expr("struct(-seq, -pos)"))
         .where(F.col("post_result_time") >= F.lit(log_start))
         .groupBy("event_key")
         .agg(
@@ -168,7 +170,8 @@ def result_latency(
 
 
 def _ranks(log: DataFrame) -> DataFrame:
-    ranked = ranking_rows(sound_deliveries(log, RANKING_FEED)).where("rank IS NOT NULL")
+    listed = flatten(sound_deliveries(log, RANKING_FEED), RANKINGS, "fetched_at")
+    ranked = listed.where("rank IS NOT NULL")
     return ranked.select("event_key", "team_key", "seq", "fetched_at", "pos", "rank")
 
 

@@ -8,7 +8,7 @@ from fieldhouse.functions.text import number_after
 # How the service spells team keys and seeded alliances, and the numbers of its stand-in robots.
 TEAM_KEY_PREFIX = "frc"
 ALLIANCE_PREFIX = "Alliance "
-PLACEHOLDER_NUMBERS = (9970, 9999)
+FIRST_PLACEHOLDER, LAST_PLACEHOLDER = 9970, 9999
 
 
 def team_number(team_key: Column) -> Column:
@@ -17,7 +17,9 @@ def team_number(team_key: Column) -> Column:
 
 
 def is_placeholder(number: Column) -> Column:
-    return number.between(*PLACEHOLDER_NUMBERS)
+    """Whether the number is a placeholder's. Unlike ``between``, this computes it only once."""
+    middle = (FIRST_PLACEHOLDER + LAST_PLACEHOLDER) / 2
+    return F.abs(number - middle) <= LAST_PLACEHOLDER - middle
 
 
 def is_real_team(team_key: Column) -> Column:

@@ -1,7 +1,5 @@
 """Text expressions."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,11 +15,6 @@ def number_after(prefix: str, text: Column) -> Column:
     return F.when(fully_matches(text, rf"\Q{prefix}\E[0-9]+"), digits.try_cast("int"))
 
 
-def row_key(columns: Sequence[str]) -> Column:
-    """The values of a composite key as one text, for reports."""
-    return F.concat_ws("|", *columns)
-
-
 def sorted_list(value: Column | str) -> Column:
     """Aggregate: a group's non-null values in ascending order."""
     return F.sort_array(F.collect_list(value))

@@ -300,7 +300,12 @@ _JUDGED_RESPONSE = {
 
 # What the loads did with each response in their scope.
 LEDGER = derived_table(
-    "load_ledger", ("seq",), **_JUDGED_RESPONSE, outcome="string", rows_by_table="map<string,bigint>"
+    "load_ledger",
+    ("seq",),
+    **_JUDGED_RESPONSE,
+    outcome="string",
+    rows_by_table="map<string,bigint>",
+    dropped_teams="array<string>",
 )
 
 # The rejected responses, kept whole for inspection.

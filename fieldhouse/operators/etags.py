@@ -1,6 +1,6 @@
 """Change detection by version tag. A null or empty etag says nothing about the version."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.model.feeds import OK
@@ -17,13 +17,16 @@ def with_stored_etag(rows: DataFrame, etags: DataFrame, name: str) -> DataFrame:
     return rows.join(etags.selectExpr("endpoint", f"etag AS {name}"), "endpoint", "left")
 
 
-def with_previous_etag(responses: DataFrame, etags: DataFrame, counts: str = "true") -> DataFrame:
+def with_previous_etag(
+    responses: DataFrame, etags: DataFrame, counts: str = "true", blocks: Column | None = None
+) -> DataFrame:
     """Add ``previous_etag``: the endpoint's last tag before this response, or else the stored one.
 
-    Only responses that meet the SQL condition ``counts`` pass their tag on.
+    Only responses that meet the SQL condition ``counts`` pass their tag on. ``blocks`` is as
+    in :func:`fieldhouse.operators.sequences.fold_earlier`.
     """
     tag = F.expr(f"IF({HAS_ETAG} AND ({counts}), etag, NULL)")
-    chained = fold_earlier(responses, ["endpoint"], ["seq"], previous_etag=last_of(tag))
+    chained = fold_earlier(responses, ["endpoint"], ["seq"], blocks, previous_etag=last_of(tag))
     return (
         with_stored_etag(chained, etags, "stored_etag")
         .withColumn("previous_etag", F.coalesce("previous_etag", "stored_etag"))

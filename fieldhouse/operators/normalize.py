@@ -1,12 +1,13 @@
-"""Flatten parsed responses into rows of the store's tables.
+"""Turn parsed responses into rows of the store's tables.
 
-Each function takes one feed's parsed responses. Its rows carry the columns that identify their
-response, ``pos``, their record's place in the list counted from 1 before any filter, and the
-table's columns. Nothing is validated or merged here: missing values and repeated keys stay.
+A table's rows are first built as a list inside their response, where they can be checked together
+without a shuffle. Each has the table's columns and ``pos``, its record's place in the body counted
+from 1 before any filter. Nothing is validated here: missing values and repeated keys stay.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +24,6 @@ UNOFFICIAL_EVENT_TYPES = (-1, 7, 99, 100)
 DENIED_EVENT_KEYS = ("2020cmptx", "2020cmpmi", "2020award")
 CANCELLED_MARK = "Cancelled"
 
-# Every team key that a listed match seats, real or not.
-BOTH_SIDES_TEAMS = """concat(
-    coalesce(alliances.red.team_keys, array()), coalesce(alliances.blue.team_keys, array()))"""
-
 # Where each feed's payload mentions teams, as a list of lists of keys.
 _MENTIONS = {
     feeds.ROSTER_FEED: "array(payload)",
@@ -34,224 +31,267 @@ _MENTIONS = {
     feeds.RANKING_FEED: "array(payload.rankings.team_key)",
     feeds.ALLIANCE_FEED: "payload.picks",
 }
-
-_RESPONSE_COLUMNS = ("seq", "endpoint", "requested", "fetched_at", "run_time", "turn")
 _RECORD_MEMBERS = ("wins", "losses", "ties")
 
 
-def team_rows(parsed: DataFrame) -> DataFrame:
+def exclusion(event: Column) -> Column:
+    """Why a listed tournament is not stored, or null if it is."""
+    kind, key, name = event["event_type"], event["key"], event["name"]
+    return (
+        F.when(kind.isNull() | key.isNull() | name.isNull(), "incomplete")
+        .when(kind.isin(*UNOFFICIAL_EVENT_TYPES), "unofficial")
+        .when(key.isin(*DENIED_EVENT_KEYS), "denied")
+        .when(name.contains(CANCELLED_MARK), "cancelled")
+    )
+
+
+@cache
+def team_rows() -> Column:
     """Teams with a number that is not a placeholder."""
-    listed = _members(parsed).where(~teams.is_placeholder(F.col("team_number")))
-    return _shaped(listed, tables.TEAMS, team_number=F.col("team_number").cast("bigint"))
 
+    def row(team: Column, index: Column) -> Column:
+        return _row(tables.TEAMS, team, index, team_number=team["team_number"].cast("bigint"))
+
+    return F.filter(F.transform("payload", row), lambda t: ~teams.is_placeholder(t["team_number"]))
 
-def event_rows(parsed: DataFrame) -> DataFrame:
+
+@cache
+def event_rows() -> Column:
     """Official tournaments. A date that is not a real one becomes null."""
-    return _shaped(
-        _official_events(parsed),
-        tables.EVENTS,
-        district_key=F.col("district.key"),
-        start_date=iso_date(F.col("start_date")),
-        end_date=iso_date(F.col("end_date")),
-    )
 
+    def row(event: Column, index: Column) -> Column:
+        dates = {name: iso_date(event[name]) for name in ("start_date", "end_date")}
+        return _row(tables.EVENTS, event, index, district_key=event["district"]["key"], **dates)
 
-def district_rows(parsed: DataFrame) -> DataFrame:
-    """The distinct districts of each response's official tournaments. They have no ``pos``."""
-    in_district = _official_events(parsed).where("district IS NOT NULL")
-    return in_district.selectExpr(*_origin(parsed), "district.*").distinct()
+    return _official(F.transform("payload", row))
 
 
-def roster_rows(parsed: DataFrame) -> DataFrame:
-    """Real teams, paired with the requested tournament."""
-    listed = _elements(parsed).where(teams.is_real_team(F.col("element")))
-    return _shaped(listed, tables.ROSTERS, event_key=F.col("requested"), team_key=F.col("element"))
+@cache
+def district_rows() -> Column:
+    """The distinct districts of the official tournaments. They have no ``pos``."""
+    return F.array_distinct(F.array_compact(_official(F.col("payload"))["district"]))
 
 
-def listed_events(parsed: DataFrame) -> DataFrame:
-    """Every listed tournament, with the reason why it is not stored, if any, as ``exclusion``."""
-    exclusion = (
-        F.when(F.expr("event_type IS NULL OR key IS NULL OR name IS NULL"), "incomplete")
-        .when(F.col("event_type").isin(*UNOFFICIAL_EVENT_TYPES), "unofficial")
-        .when(F.col("key").isin(*DENIED_EVENT_KEYS), "denied")
-        .when(F.col("name").contains(CANCELLED_MARK), "cancelled")
-    )
-    return _members(parsed).withColumn("exclusion", exclusion)
+@cache
+def roster_rows() -> Column:
+    """Real teams, paired with the requested tournament."""
 
+    def row(team: Column, index: Column) -> Column:
+        return _row(tables.ROSTERS, team, index, event_key=F.col("requested"), team_key=team)
 
-def listed_matches(parsed: DataFrame) -> DataFrame:
-    """Every listed match, still nested, with real instants, both scores and a non-null winner."""
-    instants = [field.name for field in tables.MATCHES.fields if field.type == "timestamp"]
-    return _members(parsed).withColumns(
-        {
-            "winning_alliance": F.expr("coalesce(winning_alliance, '')"),
-            **{name: from_epoch(F.col(name)) for name in instants},
-            **{f"{color}_score": F.col(f"alliances.{color}.score") for color in COLORS},
-        }
-    )
+    return _of_real_teams(F.transform("payload", row))
 
 
-def unpivot_sides(matches: DataFrame) -> DataFrame:
-    """Two rows per listed match, with ``alliance_color``, its ``side`` and its ``breakdown``."""
-    sides = ", ".join(
-        f"struct('{color}' AS alliance_color, alliances.{color} AS side,"
-        f" score_breakdown.{color} AS breakdown)"
-        for color in COLORS
+@cache
+def match_rows() -> Column:
+    """Match headers. ``event_key`` is the body's and may differ from the requested one."""
+    return F.transform(
+        "payload", lambda match, index: _row(tables.MATCHES, match, index, **_cleaned(match))
     )
-    return matches.selectExpr("*", "key AS match_key", f"inline(array({sides}))")
 
 
-def match_rows(parsed: DataFrame) -> DataFrame:
-    """Match headers. ``event_key`` is the body's and may differ from ``requested``."""
-    return _shaped(listed_matches(parsed), tables.MATCHES)
+@cache
+def side_rows() -> Column:
+    """A red and a blue row for every match, even one that lists no sides."""
 
+    def row(match: Column, index: Column, color: str) -> Column:
+        return _row(
+            tables.SIDES,
+            match["alliances"][color],
+            index,
+            match_key=match["key"],
+            alliance_color=F.lit(color),
+            score_breakdown=match["score_breakdown"][color],
+        )
 
-def side_rows(parsed: DataFrame) -> DataFrame:
-    """A red and a blue row for every match, even one that lists no sides."""
-    return _shaped(
-        unpivot_sides(_members(parsed)),
-        tables.SIDES,
-        score=F.col("side.score"),
-        score_breakdown=F.col("breakdown"),
-    )
+    return F.flatten(F.transform("payload", lambda m, i: F.array(*[row(m, i, c) for c in COLORS])))
 
 
-def appearance_rows(parsed: DataFrame) -> DataFrame:
+@cache
+def appearance_rows() -> Column:
     """Real teams on each side, with their ``seat`` in its list."""
-    team = F.col("team_key")
-    seated = unpivot_sides(_members(parsed)).selectExpr(
-        "*", "posexplode(side.team_keys) AS (seat, team_key)"
-    )
-    return _shaped(
-        seated.where(teams.is_real_team(team)),
-        tables.APPEARANCES,
-        seat=F.col("seat") + 1,
-        is_surrogate=teams.is_listed(team, F.col("side.surrogate_team_keys")),
-        is_dq=teams.is_listed(team, F.col("side.dq_team_keys")),
-    )
 
-
-def ranking_rows(parsed: DataFrame) -> DataFrame:
+    def seats(match: Column, index: Column, color: str) -> Column:
+        side = match["alliances"][color]
+        return F.transform(
+            F.coalesce(side["team_keys"], F.array()),
+            lambda team, seat: _row(
+                tables.APPEARANCES,
+                match,
+                index,
+                seat=seat + 1,
+                match_key=match["key"],
+                alliance_color=F.lit(color),
+                team_key=team,
+                is_surrogate=teams.is_listed(team, side["surrogate_team_keys"]),
+                is_dq=teams.is_listed(team, side["dq_team_keys"]),
+            ),
+        )
+
+    per_match = F.transform("payload", lambda m, i: F.concat(*[seats(m, i, c) for c in COLORS]))
+    return _of_real_teams(F.flatten(per_match))
+
+
+@cache
+def ranking_rows() -> Column:
     """The standings of real teams, as published."""
-    return _shaped(
-        _members(parsed, "payload.rankings").where(teams.is_real_team(F.col("team_key"))),
-        tables.RANKINGS,
-        event_key=F.col("requested"),
-        dq=F.expr("coalesce(dq, 0)"),
-        **{name: F.col(f"record.{name}") for name in _RECORD_MEMBERS},
-    )
 
+    def row(ranking: Column, index: Column) -> Column:
+        return _row(
+            tables.RANKINGS,
+            ranking,
+            index,
+            event_key=F.col("requested"),
+            dq=F.coalesce(ranking["dq"], F.lit(0)),
+            **_lifted(ranking["record"]),
+        )
 
-def ranking_label_rows(parsed: DataFrame) -> DataFrame:
-    """The metric labels of each body that is an object, ranked teams or not. No ``pos``."""
-    return parsed.where("payload IS NOT NULL").selectExpr(
-        *_origin(parsed),
-        "requested AS event_key",
-        "payload.extra_stats_info",
-        "payload.sort_order_info",
-    )
+    return _of_real_teams(F.transform("payload.rankings", row))
 
 
-def alliance_rows(parsed: DataFrame) -> DataFrame:
-    """Every playoff alliance, with its backup, status and records lifted into columns."""
-    lifted = _named_alliances(parsed).selectExpr(
-        *_origin(parsed), "pos", "name", "backup", "status.*"
-    )
-    return _shaped(
-        lifted,
-        tables.ALLIANCES,
-        event_key=F.col("requested"),
-        alliance_order=teams.alliance_order(F.col("name")),
-        backup_in=F.col("backup.in"),
-        backup_out=F.col("backup.out"),
-        **{
-            f"{stage}{name}": F.col(f"{stage}record.{name}")
-            for stage in ("", "current_level_")
-            for name in _RECORD_MEMBERS
-        },
-    )
+@cache
+def ranking_label_rows() -> Column:
+    """The metric labels of a body that is an object, ranked teams or not. They have no ``pos``."""
+    labels = "struct(requested AS event_key, payload.extra_stats_info, payload.sort_order_info)"
+    return F.expr(f"IF(payload IS NULL, NULL, array({labels}))")
 
 
-def pick_rows(parsed: DataFrame) -> DataFrame:
+@cache
+def alliance_rows() -> Column:
+    """Every playoff alliance, with its backup, status and records lifted into columns."""
+
+    def row(alliance: Column, index: Column) -> Column:
+        name, status = teams.alliance_name(alliance["name"], index + 1), alliance["status"]
+        return _row(
+            tables.ALLIANCES,
+            status,
+            index,
+            event_key=F.col("requested"),
+            name=name,
+            alliance_order=teams.alliance_order(name),
+            backup_in=alliance["backup"]["in"],
+            backup_out=alliance["backup"]["out"],
+            **_lifted(status["record"]),
+            **_lifted(status["current_level_record"], prefix="current_level_"),
+        )
+
+    return F.transform("payload", row)
+
+
+@cache
+def pick_rows() -> Column:
     """Picks of real teams. They are numbered before filtering, so a dropped pick leaves a gap."""
-    picks = _named_alliances(parsed).selectExpr("*", "posexplode(picks) AS (pick, team_key)")
-    return _shaped(
-        picks.where(teams.is_real_team(F.col("team_key"))),
-        tables.PICKS,
-        event_key=F.col("requested"),
-        alliance_name=F.col("name"),
-        pick_order=F.col("pick") + 1,
-    )
 
+    def picks(alliance: Column, index: Column) -> Column:
+        return F.transform(
+            F.coalesce(alliance["picks"], F.array()),
+            lambda team, pick: _row(
+                tables.PICKS,
+                alliance,
+                index,
+                event_key=F.col("requested"),
+                alliance_name=teams.alliance_name(alliance["name"], index + 1),
+                team_key=team,
+                pick_order=pick + 1,
+            ),
+        )
 
-def team_mentions(parsed: DataFrame, feed: Feed) -> DataFrame:
-    """Every ``team_key`` that a detail feed lists, real or not, for the requested ``event_key``."""
-    mentioned = f"explode(flatten(array_compact({_MENTIONS[feed]}))) AS team_key"
-    return parsed.selectExpr("seq", "requested AS event_key", mentioned)
+    return _of_real_teams(F.flatten(F.transform("payload", picks)))
 
 
 @dataclass(frozen=True)
 class Target:
-    """A table that a feed fills.
+    """A table that a feed fills, and the expression for a response's list of ``rows``.
 
     A load silently drops rows whose team is not in ``admitted_by``. ``named_parents`` are the
     parent tables whose keys the body itself supplies and can therefore get wrong. The table's
     other foreign keys hold by the way its rows are derived and admitted.
     """
 
+    feed: Feed
     table: Table
-    flatten: Callable[[DataFrame], DataFrame]
+    rows: Callable[[], Column]
     admitted_by: Table | None = None
     named_parents: tuple[Table, ...] = ()
 
 
-# Each feed's tables, parents first.
-TARGETS: dict[Feed, tuple[Target, ...]] = {
-    feeds.TEAM_FEED: (Target(tables.TEAMS, team_rows),),
-    feeds.EVENT_FEED: (
-        Target(tables.DISTRICTS, district_rows),
-        Target(tables.EVENTS, event_rows, named_parents=(tables.EVENTS,)),
-    ),
-    feeds.ROSTER_FEED: (Target(tables.ROSTERS, roster_rows, admitted_by=tables.TEAMS),),
-    feeds.MATCH_FEED: (
-        Target(tables.MATCHES, match_rows, named_parents=(tables.EVENTS,)),
-        Target(tables.SIDES, side_rows),
-        Target(tables.APPEARANCES, appearance_rows, tables.ROSTERS, (tables.ROSTERS,)),
-    ),
-    feeds.RANKING_FEED: (
-        Target(tables.RANKING_LABELS, ranking_label_rows),
-        Target(tables.RANKINGS, ranking_rows, admitted_by=tables.ROSTERS),
-    ),
-    feeds.ALLIANCE_FEED: (
-        Target(tables.ALLIANCES, alliance_rows, named_parents=(tables.TEAMS,)),
-        Target(tables.PICKS, pick_rows, admitted_by=tables.ROSTERS),
+# Parents come first.
+TARGETS = (
+    Target(feeds.TEAM_FEED, tables.TEAMS, team_rows),
+    Target(feeds.EVENT_FEED, tables.DISTRICTS, district_rows),
+    Target(feeds.EVENT_FEED, tables.EVENTS, event_rows, named_parents=(tables.EVENTS,)),
+    Target(feeds.ROSTER_FEED, tables.ROSTERS, roster_rows, admitted_by=tables.TEAMS),
+    Target(feeds.MATCH_FEED, tables.MATCHES, match_rows, named_parents=(tables.EVENTS,)),
+    Target(feeds.MATCH_FEED, tables.SIDES, side_rows),
+    Target(
+        feeds.MATCH_FEED,
+        tables.APPEARANCES,
+        appearance_rows,
+        admitted_by=tables.ROSTERS,
+        named_parents=(tables.ROSTERS,),
     ),
-}
+    Target(feeds.RANKING_FEED, tables.RANKING_LABELS, ranking_label_rows),
+    Target(feeds.RANKING_FEED, tables.RANKINGS, ranking_rows, admitted_by=tables.ROSTERS),
+    Target(feeds.ALLIANCE_FEED, tables.ALLIANCES, alliance_rows, named_parents=(tables.TEAMS,)),
+    Target(feeds.ALLIANCE_FEED, tables.PICKS, pick_rows, admitted_by=tables.ROSTERS),
+)
+TARGET_OF = {target.table: target for target in TARGETS}
+
+
+def targets_of(feed: Feed) -> list[Target]:
+    return [target for target in TARGETS if target.feed is feed]
+
 
+def with_row_lists(parsed: DataFrame, feed: Feed) -> DataFrame:
+    """Replace the payload by a list of rows, never null, named after each of the feed's tables."""
+    lists = {t.table.name: F.coalesce(t.rows(), F.array()) for t in targets_of(feed)}
+    return parsed.withColumns(lists).drop("payload")
 
-def _origin(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name in _RESPONSE_COLUMNS]
 
+def flatten(parsed: DataFrame, table: Table, *kept: str) -> DataFrame:
+    """One row of the table per row of each response, with its ``seq`` and the ``kept`` columns."""
+    return parsed.select("seq", *kept, F.inline(TARGET_OF[table].rows()))
 
-def _elements(parsed: DataFrame, records: str = "payload") -> DataFrame:
-    origin = _origin(parsed)
-    exploded = parsed.selectExpr(*origin, f"posexplode({records}) AS (pos, element)")
-    return exploded.selectExpr(*origin, "pos + 1 AS pos", "element")
+
+def listed_matches(parsed: DataFrame) -> DataFrame:
+    """Every listed match, cleaned like a header but still nested, and with both scores."""
+    match = F.col("match")
+    return parsed.selectExpr("*", "posexplode(payload) AS (index, match)").withColumns(
+        {
+            "pos": F.col("index") + 1,
+            "match_key": match["key"],
+            **_cleaned(match),
+            **{f"{color}_score": F.col(f"match.alliances.{color}.score") for color in COLORS},
+        }
+    )
+
+
+def team_mentions(parsed: DataFrame, feed: Feed) -> DataFrame:
+    """Every ``team_key`` that a detail feed lists, real or not, for the requested ``event_key``."""
+    mentioned = f"explode(flatten(array_compact({_MENTIONS[feed]}))) AS team_key"
+    return parsed.selectExpr("seq", "requested AS event_key", mentioned)
 
 
-def _members(parsed: DataFrame, records: str = "payload") -> DataFrame:
-    return _elements(parsed, records).selectExpr(*_origin(parsed), "pos", "element.*")
+def _row(table: Table, record: Column, index: Column, **derived: Column) -> Column:
+    """A row of the table. Its columns are the record's members unless they are ``derived``."""
+    copied = [record[name] for name in table.columns if name not in derived]
+    named = [value.alias(name) for name, value in {"pos": index + 1, **derived}.items()]
+    return F.struct(*copied, *named)
+
+
+def _cleaned(match: Column) -> dict[str, Column]:
+    instants = [field.name for field in tables.MATCHES.fields if field.type == "timestamp"]
+    winner = F.coalesce(match["winning_alliance"], F.lit(""))
+    return {"winning_alliance": winner, **{name: from_epoch(match[name]) for name in instants}}
 
 
-def _official_events(parsed: DataFrame) -> DataFrame:
-    return listed_events(parsed).where("exclusion IS NULL")
+def _lifted(record: Column, prefix: str = "") -> dict[str, Column]:
+    return {prefix + name: record[name] for name in _RECORD_MEMBERS}
 
 
-def _named_alliances(parsed: DataFrame) -> DataFrame:
-    return _members(parsed).withColumn("name", teams.alliance_name(F.col("name"), F.col("pos")))
+def _official(events: Column) -> Column:
+    return F.filter(events, lambda event: exclusion(event).isNull())
 
 
-def _shaped(rows: DataFrame, table: Table, **derived: Column) -> DataFrame:
-    """Narrow to the table's columns, which are members of the same name unless ``derived``."""
-    columns = dict.fromkeys([*_origin(rows), "pos", *table.columns, *derived])
-    return rows.withColumns(derived).selectExpr(*columns)
+def _of_real_teams(rows: Column) -> Column:
+    return F.filter(rows, lambda row: teams.is_real_team(row["team_key"]))

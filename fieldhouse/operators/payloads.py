@@ -4,6 +4,8 @@ A status-200 response is *sound* if its body is one complete JSON value of its f
 shape. The bodies ``null`` and ``[]`` are sound in every feed and hold no records.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,22 +46,10 @@ def parse(responses: DataFrame, feed: Feed) -> DataFrame:
     The other verdicts are ``empty``, which is sound too, ``missing``, ``malformed`` and
     ``mistyped``. A good body is parsed once; only a doubtful one is read again to tell why.
     """
-    body, envelope = F.col("body"), F.col("envelope")
-    value = enveloped_value(envelope)
-    verdict = (
-        F.when(is_intact(envelope) & _has_content(value, body, feed), "ok")
-        .when(body.isNull() | fully_matches(body, r"\s*"), "missing")
-        .when(fully_matches(body, rf"{_SPACE}(null|\[{_SPACE}\]){_SPACE}"), "empty")
-        .when(is_json(body), "mistyped")
-        .otherwise("malformed")
-    )
-    payload = _with_quoted_breakdowns(value, body) if feed is MATCH_FEED else value
-    enveloped = with_computed_once(responses, "envelope", read_enveloped(body, feed.body_type))
-    return (
-        with_computed_once(enveloped, "verdict", verdict)
-        .withColumn("payload", F.when(F.col("verdict") == "ok", payload))
-        .drop("envelope")
-    )
+    envelope, verdict, payload = _reading_steps(feed)
+    enveloped = with_computed_once(responses, "envelope", envelope)
+    judged = with_computed_once(enveloped, "verdict", verdict)
+    return judged.withColumn("payload", payload).drop("envelope")
 
 
 def sound_deliveries(log: DataFrame, feed: Feed) -> DataFrame:
@@ -84,6 +74,22 @@ def records(feed: Feed) -> Column:
     return F.col(f"payload.{feed.list_member}" if feed.list_member else "payload")
 
 
+@cache
+def _reading_steps(feed: Feed) -> tuple[Column, Column, Column]:
+    """The expressions for the ``envelope``, then the ``verdict``, then the ``payload``."""
+    body, envelope = F.col("body"), F.col("envelope")
+    value = enveloped_value(envelope)
+    verdict = (
+        F.when(is_intact(envelope) & _has_content(value, body, feed), "ok")
+        .when(body.isNull() | fully_matches(body, r"\s*"), "missing")
+        .when(fully_matches(body, rf"{_SPACE}(null|\[{_SPACE}\]){_SPACE}"), "empty")
+        .when(is_json(body), "mistyped")
+        .otherwise("malformed")
+    )
+    payload = _with_quoted_breakdowns(value, body) if feed is MATCH_FEED else value
+    return read_enveloped(body, feed.body_type), verdict, F.when(F.col("verdict") == "ok", payload)
+
+
 def _has_content(value: Column, body: Column, feed: Feed) -> Column:
     if feed.list_member is None:
         return F.size(value) > 0

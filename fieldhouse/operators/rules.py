@@ -1,87 +1,120 @@
-"""Check any rows against the rules that their table declares."""
+"""The rules that a table declares, as SQL.
 
-from collections.abc import Callable, Sequence
+A rule gives, for a struct ``one`` that holds a row of the table, a list of findings in
+which a null stands for a rule that the row keeps. It gives None if the table has no such rules.
+"""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Callable, Iterable
 
-from fieldhouse.functions.text import fully_matches, row_key
-from fieldhouse.model.tables import TABLES_BY_NAME, Field, ForeignKey, Table
+from pyspark.sql import DataFrame
 
+from fieldhouse.model.tables import TABLES_BY_NAME, Field, Table
 
-def identified(rows: DataFrame, table: Table, *columns: Column | str) -> DataFrame:
-    """Select ``table_name`` and ``row_key``, which name a row in reports, and more columns."""
-    names = [F.lit(table.name).alias("table_name"), row_key(table.key).alias("row_key")]
-    return rows.select(*names, *columns)
+type Rule = Callable[[Table], str | None]
 
 
-def missing_values(rows: DataFrame, table: Table) -> DataFrame:
-    """Repeat each row once per required ``column_name`` that is null in it."""
-    required = table.required_columns
-    names = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in required)
-    flawed = rows.where(" OR ".join(f"{name} IS NULL" for name in required))
-    return flawed.selectExpr("*", f"explode(array_compact(array({names}))) AS column_name")
+def missing_values(table: Table) -> str:
+    """The ``column_name`` of each required value that is null."""
+    return _listed(
+        f"IF(one.{name} IS NULL, struct('{name}' AS column_name), NULL)"
+        for name in table.required_columns
+    )
 
 
-def out_of_bounds(rows: DataFrame, table: Table) -> DataFrame:
-    """Repeat each row once per ``bad_number`` outside its bounds, with its ``column_name``."""
-    offences = [F.expr(_offending_numbers(field)) for field in bounded_fields(table)]
-    return rows.select("*", F.inline(F.concat(*offences)))
+def out_of_bounds(table: Table) -> str | None:
+    """Each ``bad_number`` that lies outside its bounds, with its ``column_name``."""
 
+    def offence(field: Field, name: str, value: str) -> str:
+        limits = {"<": field.minimum, ">": field.maximum}
+        tests = [f"{value} {sign} {limit}" for sign, limit in limits.items() if limit is not None]
+        finding = f"struct('{name}' AS column_name, double({value}) AS bad_number)"
+        return f"IF({' OR '.join(tests)}, {finding}, NULL)"
+
+    bounded = [field for field in table.fields if (field.minimum, field.maximum) != (None, None)]
+    scalars = _listed(offence(f, f.name, f"one.{f.name}") for f in bounded if not f.bounded_member)
+    members = [
+        f"transform(coalesce(one.{f.name}.{member}, array()), n -> {offence(f, member, 'n')})"
+        for f in bounded
+        if (member := f.bounded_member)
+    ]
+    return f"concat({', '.join([scalars, *members])})" if bounded else None
 
-def off_pattern(rows: DataFrame, table: Table) -> DataFrame:
-    """Repeat each row once per ``bad_text`` that breaks its pattern, with its ``column_name``."""
+
+def off_pattern(table: Table) -> str | None:
+    """Each ``bad_text`` that its pattern does not cover in full, with its ``column_name``."""
     offences = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.when(~fully_matches(rows[field.name], field.pattern), rows[field.name]).alias(
-                "bad_text"
-            ),
-        )
+        rf"IF(one.{field.name} NOT RLIKE r'\A(?:{field.pattern})\z',"
+        f" struct('{field.name}' AS column_name, one.{field.name} AS bad_text), NULL)"
         for field in table.fields
         if field.pattern
     ]
-    return rows.select("*", F.inline(F.array(*offences))).where("bad_text IS NOT NULL")
+    return _listed(offences) if offences else None
+
+
+def named_parents(table: Table) -> str | None:
+    """Each ``parent`` table and ``parent_key`` that the row names, with the ``column_names``."""
+    claims = [
+        f"IF({_is_complete(link.columns)}, struct('{','.join(link.columns)}' AS column_names,"
+        f" '{link.parent}' AS parent, {values_of(link.columns)} AS parent_key), NULL)"
+        for link in table.foreign_keys
+    ]
+    return _listed(claims) if claims else None
+
+
+def row_by_row(rule: Rule) -> Rule:
+    """Extend a rule to a list of rows that is named after the table, and keep only its findings."""
 
+    def over_list(table: Table) -> str | None:
+        per_row = rule(table)
+        return per_row and f"array_compact(flatten(transform({table.name}, one -> {per_row})))"
 
-def bounded_fields(table: Table) -> list[Field]:
-    return [field for field in table.fields if (field.minimum, field.maximum) != (None, None)]
+    return over_list
 
 
-def repeated_keys(rows: DataFrame, table: Table, within: Sequence[str] = ()) -> DataFrame:
-    """The complete keys that several rows hold, with ``n_rows``, per group of ``within``."""
-    complete = rows.dropna(subset=table.key)
-    counted = complete.groupBy(*within, *table.key).agg(F.count("*").alias("n_rows"))
-    return counted.where("n_rows > 1")
+def repeated_keys(table: Table) -> str:
+    """For a list of rows named after the table: each complete key, once per surplus occurrence.
 
+    Repeats are rare, so the keys are sorted and compared only if two of their hashes are equal.
+    """
+    rows, key = table.name, values_of(table.key)
+    all_differ = f"size(array_distinct(transform({rows}, one -> xxhash64({key})))) = size({rows})"
+    ordered = f"sort_array(transform(filter({rows}, one -> {_is_complete(table.key)}), one -> {key}))"
+    again = "filter(keys, (key, at) -> key = get(keys, at - 1))"
+    return f"IF({all_differ}, array(), transform(array({ordered}), keys -> {again})[0])"
 
-def parent_keys(parents: DataFrame, link: ForeignKey) -> DataFrame:
-    """The keys of parent rows, under the names of the columns that refer to them."""
-    return parents.select(*TABLES_BY_NAME[link.parent].key).toDF(*link.columns)
+
+def values_of(columns: tuple[str, ...]) -> str:
+    return _listed(f"one.{name}" for name in columns)
+
+
+def identified(rows: DataFrame, table: Table, *columns: str) -> DataFrame:
+    """Select ``table_name`` and ``row_key``, which name a row in reports, and more columns."""
+    row_key = f"concat_ws('|', {', '.join(table.key)}) AS row_key"
+    return rows.selectExpr(f"'{table.name}' AS table_name", row_key, *columns)
+
+
+def findings(rows: DataFrame, table: Table, rule: Rule) -> DataFrame:
+    """Apply a rule that the table has to plain rows: one identified row per finding."""
+    found = rows.selectExpr(*table.key, "struct(*) AS one").selectExpr(
+        *table.key, f"explode({rule(table)}) AS finding"
+    )
+    return identified(found.where("finding IS NOT NULL"), table, "finding.*")
 
 
 def with_known_parents(
     rows: DataFrame, table: Table, read: Callable[[Table], DataFrame]
 ) -> DataFrame:
-    """Keep the rows that break none of their table's foreign keys."""
+    """Keep the rows whose foreign keys all name a stored parent."""
     for link in table.foreign_keys:
-        known = parent_keys(read(TABLES_BY_NAME[link.parent]), link).selectExpr("*", "true AS known")
-        passes = " OR ".join(["known", *(f"{name} IS NULL" for name in link.columns)])
-        rows = rows.join(known, list(link.columns), "left").where(passes).drop("known")
+        parent = TABLES_BY_NAME[link.parent]
+        known = read(parent).select(*parent.key).toDF(*link.columns)
+        rows = rows.join(known, list(link.columns), "left_semi")
     return rows
 
 
-def _offending_numbers(field: Field) -> str:
-    """SQL for the list of a field's values that lie outside its bounds."""
-
-    def is_outside(value: str) -> str:
-        limits = {"<": field.minimum, ">": field.maximum}
-        return " OR ".join(f"{value} {sign} {at}" for sign, at in limits.items() if at is not None)
+def _is_complete(columns: tuple[str, ...]) -> str:
+    return " AND ".join(f"one.{name} IS NOT NULL" for name in columns)
 
-    def offence(name: str, value: str) -> str:
-        return f"struct('{name}' AS column_name, double({value}) AS bad_number)"
 
-    if member := field.bounded_member:
-        outside = f"filter({field.name}.{member}, value -> {is_outside('value')})"
-        return f"coalesce(transform({outside}, value -> {offence(member, 'value')}), array())"
-    return f"IF({is_outside(field.name)}, array({offence(field.name, field.name)}), array())"
+def _listed(elements: Iterable[str]) -> str:
+    return f"array({', '.join(elements)})"

@@ -6,7 +6,6 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldhouse.functions.teams import is_placeholder
 from fieldhouse.functions.times import local_date
 from fieldhouse.model.feeds import DETAIL_FEEDS, EVENT_FEED, FEEDS, TEAM_FEED, Feed
 from fieldhouse.model.tables import FIRST_SEASON
@@ -77,29 +76,25 @@ def responses_in_scope(
     return responses.join(covered, "requested", "left_semi")
 
 
-def with_page_contents(parsed_pages: DataFrame) -> DataFrame:
-    """Add the ``page`` number and ``n_teams``, the real teams on it, which is null if unsound."""
-    real = F.filter("payload.team_number", lambda number: ~is_placeholder(number))
-    return parsed_pages.withColumns(
-        {
-            "page": F.col("requested").try_cast("int"),
-            "n_teams": F.when(F.expr(IS_SOUND), F.coalesce(F.array_size(real), F.lit(0))),
-        }
+def latest_pages(responses: DataFrame) -> DataFrame:
+    """From responses with their lists of teams: each ``page``'s latest sound ``seq`` and size."""
+    return (
+        responses.where(IS_SOUND)
+        .groupBy(F.col("requested").try_cast("int").alias("page"))
+        .agg(F.expr("max(seq) AS seq"), F.expr("max_by(size(teams), seq) AS n_teams"))
     )
 
 
 def page_cutoff(pages: DataFrame) -> int:
-    """The page at which the team list ends: the first whose latest sound version has no team."""
-    sound = pages.where("n_teams IS NOT NULL")
-    latest = sound.groupBy("page").agg(F.max_by("n_teams", "seq").alias("n_teams"))
-    return latest.where("n_teams = 0").agg(F.least(F.min("page"), F.lit(MAX_TEAM_PAGES))).first()[0]
+    """The page at which the team list ends: the first of the latest pages that has no team."""
+    return pages.where("n_teams = 0").agg(F.least(F.min("page"), F.lit(MAX_TEAM_PAGES))).first()[0]
 
 
-def before_page_cutoff(parsed_pages: DataFrame) -> DataFrame:
+def before_page_cutoff(responses: DataFrame) -> DataFrame:
     """Drop the team pages from the cutoff on, and the sound versions that hold no team."""
-    pages = with_page_contents(parsed_pages)
-    counted = f"page < {page_cutoff(pages)} AND n_teams IS DISTINCT FROM 0"
-    return pages.where(counted).drop("page", "n_teams")
+    cutoff = page_cutoff(latest_pages(responses))
+    counts = f"try_cast(requested AS int) < {cutoff} AND (size(teams) > 0 OR NOT {IS_SOUND})"
+    return responses.where(counts)
 
 
 def with_start_order(events: DataFrame) -> DataFrame:

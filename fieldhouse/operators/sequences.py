@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from fieldhouse.runtime import checkpoint, shuffle_partitions
 
+# A key with fewer rows than this is never worth splitting.
+MIN_HOT_ROWS = 2_000
+
 _FEWEST_BLOCK_BITS = 4
 _MOST_BLOCK_BITS = 12
 
@@ -63,7 +66,8 @@ def hot_key_blocks(rows: DataFrame, key: Sequence[str], position: str) -> Column
         f"approx_top_k({key_hash}, {n_blocks}, {16 * n_blocks})",
         f"percentile_approx({position}, array({fractions}), {8 * n_blocks})",
     ).first()
-    hot = [f"{hashed}L" for hashed, count in frequent if count * n_blocks > n_rows]
+    fewest = max(n_rows / n_blocks, MIN_HOT_ROWS)
+    hot = [f"{hashed}L" for hashed, count in frequent if count > fewest]
     if not hot:
         return F.lit(None).cast("int")
     strides = ", ".join(str(2**bit) for bit in reversed(range(bits)))
@@ -81,16 +85,21 @@ def earlier_rows(partition: Sequence[str], order: Sequence[Column | str]) -> Win
 
 
 def fold_earlier(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], **folds: Fold
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    blocks: Column | None = None,
+    **folds: Fold,
 ) -> DataFrame:
     """Add one column per fold, over the earlier rows of the same key; null if there are none.
 
     The first ``order`` column must be a non-null integer. ``rows`` is read up to three times, so
-    checkpoint it first if it is expensive.
+    checkpoint it first if it is expensive, or pass the ``blocks`` of a cheaper frame like it.
     """
     values = {name: fold.value for name, fold in folds.items()}
-    block = hot_key_blocks(rows, key, order[0])
-    blocked = rows.withColumns({**values, "_block": block, "_is_row": F.lit(True)})
+    if blocks is None:
+        blocks = hot_key_blocks(rows, key, order[0])
+    blocked = rows.withColumns({**values, "_block": blocks, "_is_row": F.lit(True)})
 
     def running(window: WindowSpec) -> dict[str, Column]:
         return {name: fold.running(F.col(name)).over(window) for name, fold in folds.items()}

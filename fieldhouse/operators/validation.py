@@ -7,14 +7,15 @@ of them at once: judge each, then carry the last valid etag forward along each e
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.model.feeds import Feed
 from fieldhouse.model.tables import ROSTERS, TABLES_BY_NAME, Table
+from fieldhouse.operators import rules
 from fieldhouse.operators.etags import IS_NEW_VERSION, with_previous_etag
-from fieldhouse.operators.frames import union_all
-from fieldhouse.operators.normalize import TARGETS, Target
+from fieldhouse.operators.frames import union_all, with_computed_once
+from fieldhouse.operators.normalize import Target, targets_of
 from fieldhouse.operators.payloads import IS_SOUND
 
 # Gives the rows of a parent table. If they have a ``since`` column, a row with a value there is
@@ -22,104 +23,138 @@ from fieldhouse.operators.payloads import IS_SOUND
 type Parents = Callable[[Table], DataFrame]
 
 
-def admitted(rows: DataFrame, target: Target, parents: Parents) -> DataFrame:
-    """Drop roster rows of unknown teams, and other rows of teams off the requested roster."""
-    if target.admitted_by is None:
-        return rows
-    columns = ["requested", "team_key"] if target.admitted_by is ROSTERS else ["team_key"]
-    return _join_parents(rows, columns, target.admitted_by, parents, "left_semi")
+def kept_rows(target: Target) -> str:
+    """SQL for a response's list of rows for the table, less those of its ``dropped_teams``."""
+    rows = target.table.name
+    kept = f"filter({rows}, one -> NOT array_contains(dropped_teams, one.team_key))"
+    return f"IF(size(dropped_teams) > 0, {kept}, {rows})" if target.admitted_by else rows
 
 
-def judge(parsed: DataFrame, feed: Feed, parents: Parents) -> DataFrame:
-    """One row per response: the ``reason`` to reject it, if any, and its ``rows_by_table``."""
-    targets = TARGETS[feed]
-    responses = parsed.selectExpr("seq", "endpoint", "etag", "run_time", f"{IS_SOUND} AS sound")
-    findings = union_all([responses, *(_findings(parsed, target, parents) for target in targets)])
-    counts = ", ".join(
-        f"'{name}', sum(IF(table_name = '{name}', n_keys, 0))"
-        for name in (target.table.name for target in targets)
-    )
-    reason = """CASE
-        WHEN NOT bool_and(sound) THEN 'unsound'
-        WHEN bool_or(incomplete) THEN 'required'
-        WHEN bool_or(repeated) THEN 'repeated_key'
-        WHEN bool_or(orphaned) THEN 'reference' END"""
-    return findings.groupBy("seq").agg(
-        *[F.max(name).alias(name) for name in ("endpoint", "etag", "run_time")],
-        F.lit(feed.name).alias("feed"),
-        F.expr(reason).alias("reason"),
-        F.expr(f"map({counts})").alias("rows_by_table"),
+def judge(responses: DataFrame, feed: Feed, parents: Parents, strict: bool = False) -> DataFrame:
+    """Judge responses that have their lists of rows.
+
+    Gives each its ``dropped_teams``, which are unknown or off the requested roster, the number of
+    the other rows as ``rows_by_table``, and the ``reason`` to reject it, if there is one. Broken
+    bounds and patterns are reasons only if ``strict``.
+    """
+    targets = targets_of(feed)
+    dropped = "CAST(array() AS array<string>)"
+    for target in targets:
+        if target.admitted_by:
+            is_unknown = f"array_contains(unknown, {_admission(target)})"
+            dropped = f"filter(array_distinct({target.table.name}.team_key), team -> {is_unknown})"
+
+    def breaks(rule: rules.Rule) -> list[str]:
+        return [f"size({found}) > 0" for target in targets if (found := rule(target.table))]
+
+    flaws = {
+        "unsound": [f"NOT {IS_SOUND}"],
+        "required": [_lacks_value(target.table) for target in targets],
+        # Where the key is all there is, two rows with one key cannot contradict each other.
+        "repeated_key": breaks(lambda t: rules.repeated_keys(t) if t.value_columns else None),
+        "reference": [f"arrays_overlap(unknown, {named})" for t in targets for named in _named(t)],
+        "bound": breaks(rules.row_by_row(rules.out_of_bounds)) if strict else [],
+        "pattern": breaks(rules.row_by_row(rules.off_pattern)) if strict else [],
+    }
+    cases = [f"WHEN {' OR '.join(tests)} THEN '{name}'" for name, tests in flaws.items() if tests]
+    counts = ", ".join(f"'{t.table.name}', size({t.table.name})" for t in targets)
+    resolved = _with_unknown_parents(responses, targets, parents)
+    return (
+        with_computed_once(resolved, "dropped_teams", F.expr(dropped))
+        .withColumns({target.table.name: F.expr(kept_rows(target)) for target in targets})
+        .selectExpr(
+            "seq",
+            "endpoint",
+            "etag",
+            "run_time",
+            f"'{feed.name}' AS feed",
+            "dropped_teams",
+            f"map({counts}) AS rows_by_table",
+            f"CASE {' '.join(cases)} END AS reason",
+        )
     )
 
 
-def decide(judged: DataFrame, etags: DataFrame) -> DataFrame:
+def decide(judged: DataFrame, etags: DataFrame, blocks: Column | None = None) -> DataFrame:
     """Give each judged response its ``outcome``: ``unchanged``, ``rejected`` or ``loaded``."""
-    outcome = f"""CASE
-        WHEN NOT ({IS_NEW_VERSION}) THEN 'unchanged'
-        WHEN reason IS NOT NULL THEN 'rejected'
-        ELSE 'loaded' END"""
-    return (
-        with_previous_etag(judged, etags, counts="reason IS NULL")
-        .withColumn("outcome", F.expr(outcome))
-        .withColumns(
-            {
-                "reason": F.expr("IF(outcome = 'rejected', reason, NULL)"),
-                "rows_by_table": F.expr("IF(outcome = 'loaded', rows_by_table, NULL)"),
-            }
-        )
+    is_loaded = f"{IS_NEW_VERSION} AND reason IS NULL"
+    outcome = f"IF({is_loaded}, 'loaded', IF({IS_NEW_VERSION}, 'rejected', 'unchanged'))"
+    return with_previous_etag(judged, etags, "reason IS NULL", blocks).withColumns(
+        {
+            "outcome": F.expr(outcome),
+            "reason": F.expr(f"IF({IS_NEW_VERSION}, reason, NULL)"),
+            "rows_by_table": F.expr(f"IF({is_loaded}, rows_by_table, NULL)"),
+            "dropped_teams": F.expr(f"IF({is_loaded}, dropped_teams, NULL)"),
+        }
     )
 
 
-def _findings(parsed: DataFrame, target: Target, parents: Parents) -> DataFrame:
-    """The flaws and the number of the rows that each response keeps for one table.
+def _with_unknown_parents(
+    responses: DataFrame, targets: Sequence[Target], parents: Parents
+) -> DataFrame:
+    """Add ``unknown``, the parents that a response needs but neither brings nor finds stored.
 
-    Rows are reduced within their response, which needs no shuffle, before they meet any parent.
+    Only each response's distinct needs are shuffled to look them up. Its rows stay where they are.
     """
-    table = target.table
-    rows = target.flatten(parsed)
-    links = [key for key in table.foreign_keys if TABLES_BY_NAME[key.parent] in target.named_parents]
-    lookups = {column for link in links for column in link.columns}
-    if target.admitted_by:
-        lookups.add("team_key")
-    response = [name for name in ("seq", "requested", "turn") if name in rows.columns]
-    lacks_value = " OR ".join(f"{name} IS NULL" for name in table.required_columns)
-    # Where the key is all there is, two rows with one key cannot contradict each other.
-    repeats_key = "count(*) > 1" if table.value_columns else "false"
-    per_key = rows.groupBy(*response, *table.key).agg(
-        F.expr(f"bool_or({lacks_value}) AS incomplete"),
-        F.expr(f"{repeats_key} AS repeated"),
-        *[F.max(name).alias(name) for name in sorted(lookups - set(table.key))],
-    )
-    findings = per_key.groupBy(*response, *sorted(lookups)).agg(
-        F.expr("count(*) AS n_keys"),
-        F.expr("bool_or(incomplete) AS incomplete"),
-        F.expr("bool_or(repeated) AS repeated"),
-        F.expr("false AS orphaned"),
+    needed, brought, consulted = [], ["array(string(NULL))"], {}
+    for target in targets:
+        needed += _named(target)
+        consulted |= dict.fromkeys(target.named_parents)
+        if target.table in target.named_parents:
+            brought.append(_identities(target.table.name, target.table.key, target.table))
+        if target.admitted_by:
+            teams = f"array_distinct({target.table.name}.team_key)"
+            needed.append(f"transform({teams}, team -> {_admission(target)})")
+            consulted[target.admitted_by] = None
+    if not needed:
+        return responses
+    stored = union_all(
+        parents(table).withColumn("stored", F.expr(_identity(table, table.key))).drop(*table.key)
+        for table in consulted
     )
-    findings = admitted(findings, target, parents)
-    for link in links:
-        parent = TABLES_BY_NAME[link.parent]
-        linked = _join_parents(findings, link.columns, parent, parents, "left")
-        unresolved = [f"{name} IS NOT NULL" for name in link.columns] + ["parent_0 IS NULL"]
-        if parent is table:
-            siblings = rows.select("seq", *table.key).distinct().toDF("seq", *link.columns)
-            siblings = siblings.withColumn("in_response", F.lit(True))
-            linked = linked.join(siblings, ["seq", *link.columns], "left")
-            unresolved.append("in_response IS NULL")
-        orphaned = F.expr(f"orphaned OR ({' AND '.join(unresolved)})")
-        findings = linked.withColumn("orphaned", orphaned).selectExpr(*findings.columns)
-    return findings.selectExpr(
-        "seq", f"'{table.name}' AS table_name", "n_keys", "incomplete", "repeated", "orphaned"
+    is_found = "needed = stored"
+    if "since" in stored.columns:
+        is_found += " AND (since IS NULL OR since <= turn)"
+    wanted = f"array_except(concat({', '.join(needed)}), concat({', '.join(brought)}))"
+    unknown = (
+        responses.selectExpr("*", f"explode({wanted}) AS needed")
+        .join(stored, F.expr(is_found), "left_anti")
+        .groupBy("seq")
+        .agg(F.collect_list("needed").alias("unknown"))
     )
+    resolved = responses.join(unknown, "seq", "left")
+    return resolved.withColumn("unknown", F.expr("coalesce(unknown, array())"))
 
 
-def _join_parents(
-    rows: DataFrame, columns: Sequence[str], parent: Table, parents: Parents, how: str
-) -> DataFrame:
-    known = parents(parent)
-    selected = [f"{name} AS parent_{place}" for place, name in enumerate(parent.key)]
-    conditions = [f"{name} = parent_{place}" for place, name in enumerate(columns)]
-    if "since" in known.columns:
-        selected.append("since")
-        conditions.append("(since IS NULL OR since <= turn)")
-    return rows.join(known.selectExpr(*selected), F.expr(" AND ".join(conditions)), how)
+def _lacks_value(table: Table) -> str:
+    is_null = " OR ".join(f"one.{name} IS NULL" for name in table.required_columns)
+    return f"exists({table.name}, one -> {is_null})"
+
+
+def _identity(table: Table, key: Sequence[str]) -> str:
+    """SQL for one text that names a row of any table unambiguously; null if a key value is."""
+    delimited = [f"octet_length({value}), ':', {value}" for value in key[:-1]]
+    return f"concat('{table.name}:', {', '.join([*delimited, key[-1]])})"
+
+
+def _identities(rows: str, columns: Sequence[str], named: Table) -> str:
+    return f"transform({rows}, one -> {_identity(named, [f'one.{c}' for c in columns])})"
+
+
+def _named(target: Target) -> list[str]:
+    """SQL for the parents that a response's rows name, one list per foreign key."""
+    rows = target.table.name
+    if target.named_parents == (target.admitted_by,):
+        # A row of the requested tournament names the very roster entry that admits it.
+        rows = f"filter({rows}, one -> one.event_key <> requested)"
+    return [
+        _identities(rows, link.columns, parent)
+        for link in target.table.foreign_keys
+        if (parent := TABLES_BY_NAME[link.parent]) in target.named_parents
+    ]
+
+
+def _admission(target: Target) -> str:
+    """SQL for the row that must be stored if the rows of a ``team`` are to be kept."""
+    key = ["requested", "team"] if target.admitted_by is ROSTERS else ["team"]
+    return _identity(target.admitted_by, key)

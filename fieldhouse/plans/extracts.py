@@ -9,42 +9,42 @@ from pyspark.sql import functions as F
 
 from fieldhouse.functions.json_text import json_of
 from fieldhouse.functions.teams import team_number
-from fieldhouse.model import feeds, tables
-from fieldhouse.model.feeds import Feed
-from fieldhouse.operators import normalize
-from fieldhouse.operators.payloads import sound_deliveries, sound_responses
+from fieldhouse.model import tables
+from fieldhouse.model.tables import Table
+from fieldhouse.operators.normalize import TARGET_OF, flatten
+from fieldhouse.operators.payloads import sound_responses
 from fieldhouse.sources.log import open_log
 
 
 def normalize_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams of all pages, without placeholders."""
-    rows = normalize.team_rows(_versions(spark, data_dir, feeds.TEAM_FEED))
+    rows = _all_versions(spark, data_dir, tables.TEAMS)
     return rows.selectExpr("seq", "pos", *tables.TEAMS.columns)
 
 
 def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tournaments of all seasons, without unofficial, denied or cancelled ones."""
-    rows = normalize.event_rows(_versions(spark, data_dir, feeds.EVENT_FEED))
+    rows = _all_versions(spark, data_dir, tables.EVENTS)
     flat = rows.withColumn("division_keys", F.array_join("division_keys", ","))
     return flat.selectExpr("seq", "pos", *tables.EVENTS.columns)
 
 
 def normalize_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct districts of the tournaments that each season listing keeps."""
-    rows = normalize.district_rows(sound_deliveries(open_log(spark, data_dir), feeds.EVENT_FEED))
+    rows = _all_versions(spark, data_dir, tables.DISTRICTS)
     return rows.selectExpr("seq", *tables.DISTRICTS.columns)
 
 
 def normalize_event_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real teams of each roster list, with their numbers."""
-    rows = normalize.roster_rows(_versions(spark, data_dir, feeds.ROSTER_FEED))
+    rows = _all_versions(spark, data_dir, tables.ROSTERS)
     number = team_number(F.col("team_key")).cast("bigint")
     return rows.select("seq", "pos", *tables.ROSTERS.columns, number.alias("team_number"))
 
 
 def normalize_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match headers, with both the requested tournament and the one that the body names."""
-    rows = normalize.match_rows(_versions(spark, data_dir, feeds.MATCH_FEED))
+    rows = _all_versions(spark, data_dir, tables.MATCHES, "requested")
     return rows.selectExpr(
         "seq", "pos", "key", "requested AS requested_event_key", *tables.MATCHES.value_columns
     )
@@ -52,7 +52,7 @@ def normalize_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_match_alliances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The red and the blue side of each match, with its score and its part of the breakdown."""
-    return normalize.side_rows(_versions(spark, data_dir, feeds.MATCH_FEED)).selectExpr(
+    return _all_versions(spark, data_dir, tables.SIDES).selectExpr(
         "seq",
         "pos",
         "alliance_color",
@@ -65,7 +65,7 @@ def normalize_match_alliances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_match_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real teams on each side, flagged as surrogate or disqualified."""
-    return normalize.appearance_rows(_versions(spark, data_dir, feeds.MATCH_FEED)).selectExpr(
+    return _all_versions(spark, data_dir, tables.APPEARANCES).selectExpr(
         "seq",
         "pos",
         "alliance_color",
@@ -78,7 +78,7 @@ def normalize_match_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published standing of each real team."""
-    rows = normalize.ranking_rows(_versions(spark, data_dir, feeds.RANKING_FEED))
+    rows = _all_versions(spark, data_dir, tables.RANKINGS)
     lists = ("extra_stats", "sort_orders")
     return rows.select(
         "seq",
@@ -91,7 +91,7 @@ def normalize_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_ranking_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names and precisions of each tournament's ranking metrics."""
-    return normalize.ranking_label_rows(_versions(spark, data_dir, feeds.RANKING_FEED)).select(
+    return _all_versions(spark, data_dir, tables.RANKING_LABELS).select(
         "seq",
         "event_key",
         F.array_size("extra_stats_info").alias("n_extra_stats"),
@@ -103,15 +103,15 @@ def normalize_ranking_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_alliances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The playoff alliances, all named, with backup, status and records as columns."""
-    rows = normalize.alliance_rows(_versions(spark, data_dir, feeds.ALLIANCE_FEED))
+    rows = _all_versions(spark, data_dir, tables.ALLIANCES)
     return rows.selectExpr("seq", "pos", *tables.ALLIANCES.columns)
 
 
 def normalize_alliance_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alliance's picks of real teams, in their original order."""
-    rows = normalize.pick_rows(_versions(spark, data_dir, feeds.ALLIANCE_FEED))
+    rows = _all_versions(spark, data_dir, tables.PICKS)
     return rows.selectExpr("seq", "pos", "pick_order", *tables.PICKS.key)
 
 
-def _versions(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return sound_responses(open_log(spark, data_dir), feed)
+def _all_versions(spark: SparkSession, data_dir: str, table: Table, *kept: str) -> DataFrame:
+    return flatten(sound_responses(open_log(spark, data_dir), TARGET_OF[table].feed), table, *kept)

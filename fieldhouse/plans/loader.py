@@ -6,7 +6,7 @@ from contextlib import ExitStack
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.model.feeds import RESULT_FEEDS, ROSTER_FEED, TEAM_FEED, Feed
@@ -14,10 +14,11 @@ from fieldhouse.model.tables import ETAGS, LEDGER, QUARANTINE, ROSTERS, Table
 from fieldhouse.operators.etags import HAS_ETAG
 from fieldhouse.operators.frames import latest_per_key, union_all
 from fieldhouse.operators.merge import fold_runs
-from fieldhouse.operators.normalize import TARGETS, Target
+from fieldhouse.operators.normalize import TARGET_OF, Target, targets_of, with_row_lists
 from fieldhouse.operators.payloads import parse, without_copies
 from fieldhouse.operators.scopes import before_page_cutoff
-from fieldhouse.operators.validation import admitted, decide, judge
+from fieldhouse.operators.sequences import hot_key_blocks
+from fieldhouse.operators.validation import decide, judge, kept_rows
 from fieldhouse.runtime import checkpoint, run_concurrently
 from fieldhouse.sources.store import Store
 
@@ -25,100 +26,132 @@ logger = logging.getLogger(__name__)
 
 # Each feed's status-200 responses in scope, with the ``run_time`` at which they are loaded.
 type Intake = Mapping[Feed, DataFrame]
-type WriteListener = Callable[[Table], None]
 
 
 def log_write(table: Table) -> None:
     logger.info("Wrote %s", table.name)
 
 
+class RejectedResponse(ValueError):
+    """A load that was told to fail on a bad response has met one."""
+
+
+@dataclass(frozen=True)
+class Options:
+    """How a load behaves.
+
+    ``strict`` also rejects responses that break a declared bound or pattern. ``fail_on_reject``
+    stops the load, with nothing committed, instead of quarantining. ``on_write`` is told of each
+    table as soon as it is written.
+    """
+
+    strict: bool = False
+    fail_on_reject: bool = False
+    on_write: Callable[[Table], None] = log_write
+
+
+DEFAULT_OPTIONS = Options()
+
+
+@dataclass(frozen=True)
+class _Parsed:
+    """A feed's cached responses with their lists of rows, and how to split its hot endpoints."""
+
+    feed: Feed
+    responses: DataFrame
+    blocks: Column
+
+    def loaded_rows(self, target: Target, ledger: DataFrame, *kept: str) -> DataFrame:
+        loaded = ledger.where("outcome = 'loaded'").select("seq", "dropped_teams")
+        rows = f"inline({kept_rows(target)})"
+        return self.responses.join(loaded, "seq").selectExpr("seq", *kept, rows)
+
+
 @dataclass
 class Loader:
     """Writes responses into a store. The caller commits, which publishes them all at once.
 
-    ``on_write`` is told of each table as soon as it is written. ``many_runs`` says that responses
-    differ in their ``run_time``. ``arrivals`` names stored parent rows that not every response may
-    see: it holds their keys and ``since``, the first ``turn`` at which they are visible.
+    Results normally see all rosters that are loaded with them. If the responses have a ``turn``
+    column, each sees only the roster entries that were stored by the end of its own turn.
+    ``arrivals`` does the same for other parents: it holds the keys of stored rows and ``since``,
+    the first turn at which they are visible. ``many_runs`` says that responses differ in their
+    ``run_time``.
     """
 
     store: Store
-    on_write: WriteListener = log_write
+    options: Options = DEFAULT_OPTIONS
     many_runs: bool = False
     arrivals: dict[Table, DataFrame] = field(default_factory=dict)
 
     def load(self, intake: Intake, dry_run: bool = False) -> DataFrame:
-        """Load feeds that do not depend on each other, and return their rows of the ledger.
+        """Load either listings or details, side by side, and return their rows of the ledger.
 
-        A dry run writes only the ledger and the quarantine.
+        A dry run judges the results without merging them, and leaves the etags alone.
         """
         spark = self.store.spark
+        results = [feed for feed in intake if feed in RESULT_FEEDS]
+        others = [feed for feed in intake if feed not in RESULT_FEEDS]
         with ExitStack() as caches:
-            reviews = run_concurrently(
-                spark, [partial(self._review, *entry, caches) for entry in intake.items()]
-            )
-            parsed = {feed: responses for feed, (responses, _) in zip(intake, reviews, strict=True)}
-            judged = union_all(verdicts for _, verdicts in reviews)
-            ledger = self.store.append(LEDGER, decide(judged, self.store.read(ETAGS)))
-            writes = [partial(self._quarantine, parsed, ledger)]
-            if not dry_run:
-                writes += [partial(self._merge_feed, *entry, ledger) for entry in parsed.items()]
-            run_concurrently(spark, writes)
+
+            def parsed(feed: Feed) -> _Parsed:
+                return self._parse(feed, intake[feed], caches)
+
+            def loaded(feed: Feed) -> DataFrame:
+                return self._write(parsed(feed))
+
+            # Results cannot be judged before the rosters are merged, but they can be parsed.
+            first = [partial(parsed, f) for f in results] + [partial(loaded, f) for f in others]
+            done = run_concurrently(spark, first)
+            waiting, ledgers = done[: len(results)], done[len(results) :]
+            ledgers += run_concurrently(spark, [partial(self._write, w, dry_run) for w in waiting])
+        ledger = union_all(ledgers)
         if not dry_run:
             self._merge(ETAGS, ledger.where(f"outcome = 'loaded' AND {HAS_ETAG}"))
         return ledger
 
-    def load_in_turns(self, intake: Intake) -> DataFrame:
-        """Load the four detail feeds as if one ``turn`` followed the other.
-
-        A result sees only the roster entries that were stored by the end of its own turn. However
-        many turns there are, this takes one pass for the rosters and one for the results.
-        """
-        stored_before = self.store.read(ROSTERS)
-        roster_ledger = self.load({ROSTER_FEED: intake[ROSTER_FEED]})
-        (target,) = TARGETS[ROSTER_FEED]
-        listed = self._loaded_rows(parse(intake[ROSTER_FEED], ROSTER_FEED), target, roster_ledger)
-        joined = listed.groupBy(*ROSTERS.key).agg(F.min("turn").alias("since"))
-        newcomers = joined.join(stored_before, list(ROSTERS.key), "left_anti")
-        self.arrivals[ROSTERS] = checkpoint(newcomers)
-        return roster_ledger.union(self.load({feed: intake[feed] for feed in RESULT_FEEDS}))
+    def _parse(self, feed: Feed, responses: DataFrame, caches: ExitStack) -> _Parsed:
+        # The cache stays partitioned by seq, as dropping copies left it, so that no later join by
+        # seq moves the bodies again. Lost blocks are recomputed from the log.
+        cached = with_row_lists(parse(without_copies(responses), feed), feed).persist()
+        caches.callback(cached.unpersist)
+        blocks = hot_key_blocks(cached, ["endpoint"], "seq")
+        return _Parsed(feed, before_page_cutoff(cached) if feed is TEAM_FEED else cached, blocks)
+
+    def _write(self, parsed: _Parsed, dry_run: bool = False) -> DataFrame:
+        judged = judge(parsed.responses, parsed.feed, self._parents, self.options.strict)
+        ledger = self.store.append(LEDGER, decide(judged, self.store.read(ETAGS), parsed.blocks))
+        if self.options.fail_on_reject and (bad := ledger.where("outcome = 'rejected'").first()):
+            raise RejectedResponse(f"Response {bad.seq} of {bad.endpoint}: {bad.reason}")
+        steps = [self._quarantine] if dry_run else [self._quarantine, self._merge_tables]
+        if parsed.feed is ROSTER_FEED and "turn" in parsed.responses.columns:
+            steps.append(partial(self._note_newcomers, self.store.read(ROSTERS)))
+        run_concurrently(self.store.spark, [partial(step, parsed, ledger) for step in steps])
+        return ledger
 
     def _parents(self, table: Table) -> DataFrame:
         keys = self.store.read(table).select(*table.key)
         if table not in self.arrivals:
             return keys
-        dated = union_all([keys, self.arrivals[table]])
-        return dated.groupBy(*table.key).agg(F.max("since").alias("since"))
+        return keys.join(self.arrivals[table], list(table.key), "left")
+
+    def _note_newcomers(self, stored_before: DataFrame, parsed: _Parsed, ledger: DataFrame) -> None:
+        listed = parsed.loaded_rows(TARGET_OF[ROSTERS], ledger, "turn")
+        joined = listed.groupBy(*ROSTERS.key).agg(F.min("turn").alias("since"))
+        newcomers = joined.join(stored_before, list(ROSTERS.key), "left_anti")
+        self.arrivals[ROSTERS] = checkpoint(newcomers)
 
-    def _review(
-        self, feed: Feed, responses: DataFrame, caches: ExitStack
-    ) -> tuple[DataFrame, DataFrame]:
-        """Parse and judge one feed.
+    def _quarantine(self, parsed: _Parsed, ledger: DataFrame) -> None:
+        bodies = parsed.responses.select("seq", "body")
+        self.store.append(QUARANTINE, bodies.join(ledger.where("outcome = 'rejected'"), "seq"))
 
-        The parsed responses are cached as dropping copies partitioned them, by ``seq``, so the
-        later joins with the ledger do not move the bodies again.
-        """
-        parsed = parse(without_copies(responses), feed).persist()
-        caches.callback(parsed.unpersist)
-        logger.info("Judging %d responses of the %s feed", parsed.count(), feed.name)
-        if feed is TEAM_FEED:
-            parsed = before_page_cutoff(parsed)
-        return parsed, checkpoint(judge(parsed, feed, self._parents))
-
-    def _quarantine(self, parsed: Mapping[Feed, DataFrame], ledger: DataFrame) -> None:
-        rejected = ledger.where("outcome = 'rejected'")
-        bodies = (responses.select("seq", "body") for responses in parsed.values())
-        self.store.append(QUARANTINE, union_all(rows.join(rejected, "seq") for rows in bodies))
-
-    def _loaded_rows(self, parsed: DataFrame, target: Target, ledger: DataFrame) -> DataFrame:
-        loaded = parsed.join(ledger.where("outcome = 'loaded'").select("seq"), "seq", "left_semi")
-        return admitted(target.flatten(loaded), target, self._parents)
-
-    def _merge_feed(self, feed: Feed, parsed: DataFrame, ledger: DataFrame) -> None:
-        for target in TARGETS[feed]:
-            self._merge(target.table, self._loaded_rows(parsed, target, ledger))
+    def _merge_tables(self, parsed: _Parsed, ledger: DataFrame) -> None:
+        for target in targets_of(parsed.feed):
+            self._merge(target.table, parsed.loaded_rows(target, ledger, "run_time"))
 
     def _merge(self, table: Table, rows: DataFrame) -> None:
         versions = rows.selectExpr(*table.columns, "seq", "run_time")
-        final = fold_runs(versions, table) if self.many_runs else latest_per_key(versions, table.key)
-        self.store.upsert(table, final)
-        self.on_write(table)
+        if self.many_runs:
+            self.store.upsert(table, fold_runs(versions, table))
+        else:
+            self.store.upsert(table, latest_per_key(versions, table.key))
+        self.options.on_write(table)

@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 
 from fieldhouse.functions.endpoints import endpoint_of
 from fieldhouse.model import tables
-from fieldhouse.model.feeds import LISTING_FEEDS, MATCH_FEED, RESULT_FEEDS, ROSTER_FEED, Feed
+from fieldhouse.model.feeds import DETAIL_FEEDS, LISTING_FEEDS, MATCH_FEED, Feed
 from fieldhouse.operators.etags import with_stored_etag
 from fieldhouse.operators.frames import totals_by, union_all
 from fieldhouse.operators.payloads import feed_responses
 from fieldhouse.operators.scopes import Scope, events_in_scope, responses_in_scope
-from fieldhouse.plans.loader import Intake, Loader, WriteListener, log_write
+from fieldhouse.plans.loader import DEFAULT_OPTIONS, Intake, Loader, Options
 from fieldhouse.runtime import DEFAULT_RUN_TIME, new_work_folder
 from fieldhouse.sources.log import open_log
 from fieldhouse.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
-# Each stage needs the tables that the ones before it leave. Its own feeds load side by side.
-STAGES = (LISTING_FEEDS, (ROSTER_FEED,), RESULT_FEEDS)
+# The listings come first, because they decide whose details are in scope.
+STAGES = (LISTING_FEEDS, DETAIL_FEEDS)
 
 
 def refresh(
@@ -32,7 +32,7 @@ def refresh(
     run_time: datetime,
     scope: Scope = Scope.FULL,
     feeds: Sequence[Feed] | None = None,
-    on_write: WriteListener = log_write,
+    options: Options = DEFAULT_OPTIONS,
 ) -> Store:
     """Load the responses in scope into the store, and publish the result in ``output_dir``.
 
@@ -46,7 +46,7 @@ def refresh(
         return store
     pending = not_yet_judged(log, store)
     for stage in open_stages(store, scope, run_time, feeds):
-        Loader(store, on_write).load(stage_intake(store, pending, stage, scope, run_time))
+        Loader(store, options).load(stage_intake(store, pending, stage, scope, run_time))
         commit_stage(store, stage, scope, run_time)
     if logger.isEnabledFor(logging.INFO):
         logger.info("Rows loaded per table: %s", dict(rows_loaded(store, run_time).collect()))

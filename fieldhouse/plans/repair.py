@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldhouse.model import feeds, tables
-from fieldhouse.model.feeds import Feed
 from fieldhouse.model.tables import Table
 from fieldhouse.operators.etags import HAS_ETAG, latest_etags
 from fieldhouse.operators.frames import latest_per_key, union_all
 from fieldhouse.operators.merge import with_outcomes
-from fieldhouse.operators.normalize import TARGETS, team_rows
+from fieldhouse.operators.normalize import TARGET_OF, flatten
 from fieldhouse.operators.payloads import latest_sound_responses, sound_deliveries
 from fieldhouse.operators.rules import identified, with_known_parents
-from fieldhouse.operators.validation import admitted
 from fieldhouse.runtime import DEFAULT_RUN_TIME, checkpoint, new_work_folder, run_concurrently
 from fieldhouse.sources.log import open_log
 from fieldhouse.sources.store import Store
@@ -48,19 +46,22 @@ def replay(log: DataFrame, store: Store, run_time: datetime) -> DataFrame:
     """
     held = log.join(store.read(tables.ETAGS), ["endpoint", "etag"], "left_semi")
 
-    def recover(feed: Feed) -> DataFrame:
-        (target,) = [target for target in TARGETS[feed] if target.admitted_by]
-        table = target.table
-        listed = admitted(target.flatten(latest_sound_responses(held, feed)), target, store.read)
+    def recover(table: Table) -> DataFrame:
+        listed = flatten(latest_sound_responses(held, TARGET_OF[table].feed), table, "requested")
         missing = listed.join(store.read(table), list(table.key), "left_anti")
         valid = with_known_parents(missing.dropna(subset=table.required_columns), table, store.read)
+        if table is tables.APPEARANCES:
+            # A match may name another tournament than the requested one, whose roster counts too.
+            rosters = store.read(tables.ROSTERS).withColumnRenamed("event_key", "requested")
+            valid = valid.join(rosters, ["requested", "team_key"], "left_semi")
         places = [-F.col(name) for name in ("pos", "seat", "pick_order") if name in valid.columns]
         found = checkpoint(latest_per_key(valid, table.key, F.struct("seq", *places)))
         store.upsert(table, found.withColumn("run_time", F.lit(run_time)))
         return identified(found, table, "event_key", "seq")
 
-    rosters = recover(feeds.ROSTER_FEED)
-    results = run_concurrently(store.spark, [partial(recover, feed) for feed in feeds.RESULT_FEEDS])
+    rosters = recover(tables.ROSTERS)
+    on_rosters = (tables.APPEARANCES, tables.RANKINGS, tables.PICKS)
+    results = run_concurrently(store.spark, [partial(recover, table) for table in on_rosters])
     store.commit()
     return union_all([rosters, *results])
 
@@ -92,7 +93,7 @@ def upsert_partial_columns(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Patch only the teams' numbers, names and cities from the log; show each team's outcome."""
-    listed = team_rows(sound_deliveries(open_log(spark, data_dir), feeds.TEAM_FEED))
+    listed = flatten(sound_deliveries(open_log(spark, data_dir), feeds.TEAM_FEED), tables.TEAMS)
     versions = listed.dropna(subset=tables.TEAMS.required_columns).select(
         *TEAM_IDENTITY_COLUMNS, "seq", "pos"
     )

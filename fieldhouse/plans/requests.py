@@ -6,16 +6,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldhouse.functions.endpoints import endpoint_of
+from fieldhouse.functions.endpoints import endpoint_of, feed_name
 from fieldhouse.functions.text import sorted_list
-from fieldhouse.model.feeds import DETAIL_FEEDS, EVENT_FEED, LISTING_FEEDS, TEAM_FEED, Feed
+from fieldhouse.model.feeds import DETAIL_FEEDS, EVENT_FEED, LISTING_FEEDS, OK, TEAM_FEED, Feed
 from fieldhouse.model.tables import ETAGS, EVENTS, ROSTERS
 from fieldhouse.operators import scopes
-from fieldhouse.operators.etags import new_versions, with_stored_etag
+from fieldhouse.operators.etags import latest_etags, new_versions, with_stored_etag
 from fieldhouse.operators.frames import union_all
+from fieldhouse.operators.normalize import with_row_lists
+from fieldhouse.operators.payloads import feed_responses, parse
 from fieldhouse.operators.scopes import Scope
 from fieldhouse.operators.sequences import number_within
-from fieldhouse.runtime import DEFAULT_RUN_TIME
+from fieldhouse.runtime import DEFAULT_RUN_TIME, checkpoint
 from fieldhouse.sources.log import open_log
 from fieldhouse.sources.store import Store
 
@@ -98,6 +100,44 @@ def request_plan(
     )
 
 
+def live_event_count(
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """For each season, how many tournaments are running and how many each refresh covers.
+
+    A live refresh is skipped when ``n_live`` is 0 throughout.
+    """
+    scoped = scopes.with_scopes(Store.open(spark, data_dir).read(EVENTS), run_time)
+    return scoped.groupBy("year").agg(
+        F.count("*").alias("n_events"),
+        F.count_if("is_active").alias("n_active"),
+        *[F.count_if(f"in_{scope}").alias(f"n_{scope}") for scope in Scope],
+    )
+
+
+def team_page_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team page's latest sound version, and whether it comes before the end of the list."""
+    responses = feed_responses(open_log(spark, data_dir), TEAM_FEED)
+    pages = checkpoint(scopes.latest_pages(with_row_lists(parse(responses, TEAM_FEED), TEAM_FEED)))
+    return pages.withColumn("is_loaded", F.col("page") < scopes.page_cutoff(pages))
+
+
+def etags_for_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, how the stored etags stand against the last ones that the log has seen."""
+    answered = open_log(spark, data_dir).where(F.col("status") == OK)
+    stored = Store.open(spark, data_dir).read(ETAGS).selectExpr("endpoint", "etag AS stored")
+    return (
+        stored.join(latest_etags(answered), "endpoint", "full")
+        .groupBy(feed_name(F.col("endpoint")).alias("feed"))
+        .agg(
+            F.expr("count(stored) AS n_stored"),
+            F.expr("count_if(stored = etag) AS n_current"),
+            F.expr("count_if(stored <> etag) AS n_behind"),
+            F.expr("count_if(stored IS NULL) AS n_never_loaded"),
+        )
+    )
+
+
 def roster_sets(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:

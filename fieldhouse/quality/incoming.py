@@ -1,53 +1,43 @@
-"""Checks on everything that the log offers, before any scope or roster filter. None rejects."""
+"""Checks on everything that the log offers, before any scope or roster filter. None rejects.
 
-from collections.abc import Callable, Iterable
+Each body is parsed once and checked where it is read. Only the findings are shuffled.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldhouse.model.feeds import FEEDS
-from fieldhouse.model.tables import DATA_TABLES, Table
-from fieldhouse.operators import rules
-from fieldhouse.operators.frames import union_all
-from fieldhouse.operators.normalize import TARGETS
-from fieldhouse.operators.payloads import IS_SOUND, feed_responses, parse, records, sound_responses
-from fieldhouse.runtime import checkpoint_all
-from fieldhouse.sources.log import open_log
+from fieldhouse.model.feeds import EVENT_FEED, FEEDS, Feed
+from fieldhouse.model.tables import DATA_TABLES, EVENTS, Table
+from fieldhouse.operators import payloads, rules
+from fieldhouse.operators.frames import latest_per_key, union_all
+from fieldhouse.operators.normalize import exclusion, targets_of, with_row_lists
+from fieldhouse.sources.log import open_log, open_log_for_parsing
 from fieldhouse.sources.store import Store
 
-
-def incoming_rows(log: DataFrame, wanted: Iterable[Table] = DATA_TABLES) -> dict[Table, DataFrame]:
-    """The rows that all sound responses hold for each table. Every feed is parsed only once."""
-    wanted = set(wanted)
-    targets = {feed: [t for t in TARGETS[feed] if t.table in wanted] for feed in FEEDS}
-    parsed = {feed: sound_responses(log, feed) for feed in FEEDS if targets[feed]}
-    parsed |= checkpoint_all({feed: parsed[feed] for feed in parsed if len(targets[feed]) > 1})
-    return {
-        target.table: target.flatten(parsed[feed]) for feed in parsed for target in targets[feed]
-    }
+_PARENT_NAMES = {link.parent for table in DATA_TABLES for link in table.foreign_keys}
 
 
 def check_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each status-200 body, and the number of records in a sound one."""
-    log = open_log(spark, data_dir)
+    log = open_log_for_parsing(spark, data_dir)
     verdicts = union_all(
-        parse(feed_responses(log, feed), feed).select(
+        payloads.parse(payloads.feed_responses(log, feed), feed).select(
             "seq",
             "endpoint",
             F.lit(feed.name).alias("feed"),
             "verdict",
-            F.array_size(records(feed)).alias("n_records"),
+            F.array_size(payloads.records(feed)).alias("n_records"),
         )
         for feed in FEEDS
     )
-    n_records = F.expr(f"IF({IS_SOUND}, coalesce(n_records, 0), NULL)")
+    n_records = F.expr(f"IF({payloads.IS_SOUND}, coalesce(n_records, 0), NULL)")
     return verdicts.withColumn("n_records", n_records).distinct()
 
 
 def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per response, table and required column, how many rows lack a value."""
     return (
-        _findings(incoming_rows(open_log(spark, data_dir)), rules.missing_values, "column_name")
+        _rare_findings(spark, data_dir, rules.row_by_row(rules.missing_values))
         .groupBy("seq", "table_name", "column_name", "endpoint")
         .agg(F.count("*").alias("n_rows"))
     )
@@ -55,9 +45,8 @@ def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per response, table and column, how many numbers are out of bounds, and their range."""
-    incoming = incoming_rows(open_log(spark, data_dir), filter(rules.bounded_fields, DATA_TABLES))
     return (
-        _findings(incoming, rules.out_of_bounds, "column_name", "bad_number")
+        _rare_findings(spark, data_dir, rules.row_by_row(rules.out_of_bounds))
         .groupBy("seq", "table_name", "column_name", "endpoint")
         .agg(
             F.count("*").alias("n_values"),
@@ -69,10 +58,9 @@ def check_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key or code that breaks its pattern, with how often and when it first came."""
-    incoming = incoming_rows(open_log(spark, data_dir))
     return (
-        _findings(incoming, rules.off_pattern, "column_name", "bad_text AS bad_value")
-        .groupBy("table_name", "column_name", "bad_value")
+        _rare_findings(spark, data_dir, rules.row_by_row(rules.off_pattern))
+        .groupBy("table_name", "column_name", F.col("bad_text").alias("bad_value"))
         .agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("seq").alias("n_responses"),
@@ -83,67 +71,92 @@ def check_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that a single response repeats, and whether that makes a load reject it."""
-    repeats = union_all(
-        rules.identified(
-            rules.repeated_keys(rows, table, within=["seq"]),
-            table,
-            "seq",
-            "n_rows",
-            F.lit(bool(table.value_columns)).alias("is_fatal"),
-        )
-        for table, rows in incoming_rows(open_log(spark, data_dir)).items()
+
+    def repeats(table: Table) -> str:
+        is_fatal = bool(table.value_columns)
+        finding = f"struct(array_join(key, '|') AS row_key, {is_fatal} AS is_fatal)"
+        return f"transform({rules.repeated_keys(table)}, key -> {finding})"
+
+    return (
+        _rare_findings(spark, data_dir, repeats)
+        .groupBy("seq", "table_name", "row_key")
+        .agg((F.count("*") + 1).alias("n_rows"), F.bool_or("is_fatal").alias("is_fatal"))
     )
-    return repeats.select("seq", "table_name", "row_key", "n_rows", "is_fatal")
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parents that incoming rows name although neither the store nor the log holds them.
 
-    All foreign keys are stacked into one list of claims, which one anti-join settles.
+    Rows that name a parent and rows that are one meet in a single aggregate by the parent's key.
     """
-    store = Store.open(spark, data_dir)
-    incoming = incoming_rows(open_log(spark, data_dir))
-    claims = (
-        union_all(_claims(rows, table) for table, rows in incoming.items() if table.foreign_keys)
-        .groupBy("table_name", "column_names", "parent", "parent_key")
+
+    def offer(table: Table) -> str:
+        parent = f"'{table.name}' AS parent, {rules.values_of(table.key)} AS parent_key"
+        return f"array(struct(string(NULL) AS column_names, {parent}))"
+
+    def claims_and_offer(table: Table) -> str:
+        lists = [rules.named_parents(table), offer(table) if table.name in _PARENT_NAMES else None]
+        return f"concat({', '.join(filter(None, lists))})"
+
+    store, log = Store.open(spark, data_dir), open_log(spark, data_dir)
+    stored = [rules.findings(store.read(t), t, offer) for t in DATA_TABLES if t.name in _PARENT_NAMES]
+    incoming = [
+        _findings(payloads.sound_responses(log, feed), feed, rules.row_by_row(claims_and_offer))
+        for feed in FEEDS
+    ]
+    return (
+        union_all(incoming + stored)
+        .groupBy("parent", "parent_key", "table_name", "column_names")
         .agg(F.count("*").alias("n_rows"), F.min("seq").alias("first_seq"))
+        # By now a parent has one row per foreign key at most.
+        .selectExpr("*", "bool_or(column_names IS NULL) OVER (PARTITION BY parent, parent_key) held")
+        .where("NOT held")
+        .withColumn("missing_key", F.array_join("parent_key", "|"))
+        .select("table_name", "column_names", "missing_key", "n_rows", "first_seq")
     )
-    parent_names = {link.parent for table in DATA_TABLES for link in table.foreign_keys}
-    parents = union_all(
-        rows.selectExpr(f"'{table.name}' AS parent", f"array({', '.join(table.key)}) AS parent_key")
-        for table in DATA_TABLES
-        if table.name in parent_names
-        for rows in (store.read(table), incoming[table])
+
+
+def excluded_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tournaments that loads filter out of their latest listing, and why.
+
+    Loads never delete, so one that was cancelled after it was loaded ``is_stored`` all the same.
+    """
+    listings = payloads.sound_deliveries(open_log_for_parsing(spark, data_dir), EVENT_FEED)
+    listed = listings.selectExpr("seq", "posexplode(payload) AS (place, event)").select(
+        F.col("event.key").alias("event_key"),
+        F.col("event.name").alias("event_name"),
+        exclusion(F.col("event")).alias("reason"),
+        "seq",
+        "place",
     )
-    return claims.join(parents.distinct(), ["parent", "parent_key"], "left_anti").selectExpr(
-        "table_name",
-        "column_names",
-        "array_join(parent_key, '|') AS missing_key",
-        "n_rows",
-        "first_seq",
+    stored = Store.open(spark, data_dir).read(EVENTS).selectExpr("key AS event_key", "key")
+    return (
+        latest_per_key(listed.dropna(subset="event_key"), ["event_key"], F.expr("(seq, -place)"))
+        .where("reason IS NOT NULL")
+        .join(stored, "event_key", "left")
+        .selectExpr("event_key", "event_name", "reason", "seq", "key IS NOT NULL AS is_stored")
     )
 
 
-def _claims(rows: DataFrame, table: Table) -> DataFrame:
-    """One row for each parent that a row names in full."""
-    claims = []
-    for link in table.foreign_keys:
-        complete = " AND ".join(f"{name} IS NOT NULL" for name in link.columns)
-        names = ",".join(link.columns)
-        claims.append(
-            f"struct('{names}' AS column_names, '{link.parent}' AS parent,"
-            f" IF({complete}, array({names}), NULL) AS parent_key)"
-        )
-    stacked = rows.selectExpr(
-        "seq", f"'{table.name}' AS table_name", f"inline(array({', '.join(claims)}))"
+def _findings(parsed: DataFrame, feed: Feed, rule: rules.Rule) -> DataFrame | None:
+    """One row per finding in the lists that a rule gives for the feed's tables, if it has any."""
+    per_table = [
+        f"struct('{target.table.name}' AS table_name, {found} AS found)"
+        for target in targets_of(feed)
+        if (found := rule(target.table))
+    ]
+    if not per_table:
+        return None
+    return (
+        with_row_lists(parsed, feed)
+        .selectExpr("seq", "endpoint", f"inline(array({', '.join(per_table)}))")
+        .selectExpr("*", "posexplode(found) AS (place, finding)")
+        .select("seq", "endpoint", "table_name", "place", "finding.*")
     )
-    return stacked.where("parent_key IS NOT NULL")
 
 
-def _findings(
-    incoming: dict[Table, DataFrame], check: Callable[[DataFrame, Table], DataFrame], *columns: str
-) -> DataFrame:
-    return union_all(
-        check(rows, table).selectExpr("seq", "endpoint", f"'{table.name}' AS table_name", *columns)
-        for table, rows in incoming.items()
-    )
+def _rare_findings(spark: SparkSession, data_dir: str, rule: rules.Rule) -> DataFrame:
+    """The findings of all feeds. Copies are dropped among the findings, not among the bodies."""
+    log = open_log_for_parsing(spark, data_dir)
+    per_feed = (_findings(payloads.sound_deliveries(log, feed), feed, rule) for feed in FEEDS)
+    return union_all(found for found in per_feed if found is not None).distinct()

@@ -29,6 +29,9 @@ class Folder:
         entries = self._fs.globStatus(self._child(pattern)) or []
         return {entry.getPath().toString(): entry.getLen() for entry in entries}
 
+    def total_bytes(self) -> int:
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

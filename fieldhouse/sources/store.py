@@ -11,6 +11,7 @@ import json
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +43,7 @@ class Store:
     version: int = 0
     files: dict[str, dict[str, int]] = field(default_factory=dict)
     progress: dict[str, str] = field(default_factory=dict)
+    _appending: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, version: int | None = None) -> "Store":
@@ -84,12 +86,14 @@ class Store:
         self.files[table.name] = self._write(table, self._read(table, []))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as read back from their files."""
-        small = self._small_files(table)
-        if len(small) > MAX_SMALL_FILES:
-            self._swap(table, small, self._write(table, self._read(table, small).hint("rebalance")))
+        """Add rows, and return them as read back. Several threads may append to one table."""
         added = self._write(table, rows)
-        self._swap(table, [], added)
+        with self._appending:
+            small = self._small_files(table)
+            if len(small) > MAX_SMALL_FILES:
+                packed = self._read(table, small).repartitionByRange(*table.key)
+                self._swap(table, small, self._write(table, packed))
+            self._swap(table, [], added)
         return self._read(table, added)
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str] | None = None) -> None:

@@ -17,8 +17,8 @@ from fieldhouse.model import tables
 from fieldhouse.model.feeds import DETAIL_FEEDS, MATCH_FEED, OK
 from fieldhouse.model.tables import Table, derived_table
 from fieldhouse.operators.frames import union_all
-from fieldhouse.operators.normalize import TARGETS, match_rows
-from fieldhouse.operators.payloads import feed_responses, parse, without_copies
+from fieldhouse.operators.normalize import targets_of
+from fieldhouse.operators.payloads import feed_responses, without_copies
 from fieldhouse.operators.scopes import Scope, events_in_scope
 from fieldhouse.plans.loader import Loader
 from fieldhouse.plans.refresh import event_totals
@@ -103,12 +103,14 @@ def _load_batch(store: Store, base: Store, batch: DataFrame, run_time: datetime)
             _rewind(store, base, replayed)
             due = due.unionByName(earlier.join(replayed, "requested", "left_semi"))
     in_turn = due.withColumn("turn", F.col("seq"))
-    Loader(store).load_in_turns({feed: feed_responses(in_turn, feed) for feed in DETAIL_FEEDS})
+    Loader(store).load({feed: feed_responses(in_turn, feed) for feed in DETAIL_FEEDS})
 
 
 def _note_listed_matches(store: Store, responses: DataFrame) -> None:
-    listed = match_rows(parse(feed_responses(responses, MATCH_FEED), MATCH_FEED))
-    entries = listed.selectExpr("requested", "key AS match_key", "event_key").dropna()
+    """A lenient read of two members will do, as a surplus entry only makes a replay wider."""
+    listed = "inline(from_json(body, 'array<struct<key:string, event_key:string>>'))"
+    entries = feed_responses(responses, MATCH_FEED).selectExpr("requested", listed).dropna()
+    entries = entries.toDF(*LISTED_MATCHES.columns)
     store.append(LISTED_MATCHES, entries.subtract(store.read(LISTED_MATCHES)))
 
 
@@ -147,7 +149,7 @@ def _rewind(store: Store, base: Store, tournaments: DataFrame) -> None:
     owned = dict.fromkeys((tables.ETAGS, tables.LEDGER, tables.QUARANTINE), endpoints)
     for feed in DETAIL_FEEDS:
         owners = matches.select("match_key") if feed is MATCH_FEED else tournaments
-        owned |= {target.table: owners.toDF(target.table.key[0]) for target in TARGETS[feed]}
+        owned |= {target.table: owners.toDF(target.table.key[0]) for target in targets_of(feed)}
 
     def restore(table: Table, selection: DataFrame) -> None:
         original = base.read(table).join(selection, selection.columns, "left_semi")

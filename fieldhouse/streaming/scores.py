@@ -62,8 +62,8 @@ def start_scoreboard(
     """Keep the newest known score of every match in the ``scoreboard`` table."""
     sightings = (
         listed_matches(sound_deliveries(log, MATCH_FEED))
-        .where("key IS NOT NULL")
-        .withColumns({"match_key": F.col("key"), "is_played": F.expr(IS_PLAYED)})
+        .where("match_key IS NOT NULL")
+        .withColumns({"event_key": F.col("match.event_key"), "is_played": F.expr(IS_PLAYED)})
         .select(*SCOREBOARD.columns, "pos")
     )
     newest = latest_per_key(sightings, SCOREBOARD.key, F.expr("struct(seq, -pos)"))

@@ -38,8 +38,21 @@ def awkward(spark, tmp_path_factory):
     return write_awkward(tmp_path_factory.mktemp("awkward"), int(os.environ.get("TEST_SEED", 0)))
 
 
+@pytest.fixture
+def any_key_may_be_hot(monkeypatch):
+    """Split keys by their share of the rows alone, so that small data takes that path too."""
+    monkeypatch.setattr("fieldhouse.operators.sequences.MIN_HOT_ROWS", 0)
+
+
+@pytest.fixture
+def no_file_is_small(monkeypatch):
+    """Make the store look for the files that hold a key, as it does with large tables."""
+    monkeypatch.setattr("fieldhouse.sources.store.SMALL_FILE_BYTES", 0)
+
+
 @pytest.fixture
 def folder(request):
     if request.param == "awkward":
+        request.getfixturevalue("any_key_may_be_hot")
         return request.getfixturevalue("awkward")
     return f"{request.getfixturevalue('data_root')}/{request.param}"

@@ -7,7 +7,7 @@ from itertools import groupby, pairwise
 from statistics import fmean
 
 from tests.plain import rules
-from tests.plain.feeds import dig, is_real, number_in
+from tests.plain.feeds import dig, exclusion, is_real, number_in
 from tests.plain.loading import DETAIL_FEEDS, ROSTERED_TABLES, read_log, read_table
 
 COLORS = ("red", "blue")
@@ -157,6 +157,22 @@ def check_foreign_keys(folder):
     return [(*key, len(seqs), min(seqs)) for key, seqs in found.items()]
 
 
+def excluded_events(folder):
+    listed = {
+        key: (event["name"], exclusion(event), response.seq)
+        for response in sound(folder, "events")
+        for key, event in first_listed(response.records, "key").items()
+    }
+    stored = read_table(folder, "comp_events")
+    return [(key, *found, (key,) in stored) for key, found in listed.items() if found[1]]
+
+
+def team_page_cutoff(folder):
+    pages = {int(page): response for page, response in latest(folder, "teams").items()}
+    cutoff = min([50, *(page for page, response in pages.items() if not response.rows)])
+    return [(page, r.seq, len(r.rows), page < cutoff) for page, r in pages.items()]
+
+
 def audit_store(folder):
     for table in rules.KEYS:
         for key, row in read_table(folder, table).items():

@@ -8,6 +8,7 @@ from statistics import fmean
 
 import numpy as np
 
+from tests.plain import rules
 from tests.plain.feeds import strict_json
 from tests.plain.jobs import grouped
 from tests.plain.loading import read_table
@@ -19,6 +20,20 @@ def stored(folder, table):
     return list(read_table(folder, table).values())
 
 
+def audit_foreign_keys(folder):
+    for table, columns, parent in rules.FOREIGN_KEYS:
+        keys = [tuple(row[name] for name in columns) for row in stored(folder, table)]
+        found = [key in read_table(folder, parent) for key in keys if None not in key]
+        yield table, ",".join(columns), parent, len(found), found.count(False)
+
+
+def bootstrap_counts(folder):
+    core = ("teams", "comp_events", "comp_matches", "rankings", "alliances")
+    for table in rules.KEYS:
+        stamps = [row["updated_at"] for row in stored(folder, table)]
+        yield table, len(stamps), max(stamps, default=None), table in core and not stamps
+
+
 def play_order(match):
     level = {"qm": 0, "ef": 1, "qf": 2, "sf": 3, "f": 4}.get(match["comp_level"], 5)
     return level, match["set_number"], match["match_number"], match["key"]
