@@ -9,9 +9,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldhouse.functions.json_text import is_json
+from fieldhouse.functions.json_text import enveloped_value, is_intact, read_enveloped
 from fieldhouse.model.tables import SIDES
-from fieldhouse.operators.frames import union_all, with_computed_once
+from fieldhouse.operators.frames import spread_over_cores, union_all, with_computed_once
+from fieldhouse.operators.leaves import tally_leaves
 from fieldhouse.operators.results import match_headers, with_event
 from fieldhouse.runtime import new_work_folder, run_concurrently, scratch_table
 from fieldhouse.sources.store import Store
@@ -20,6 +21,7 @@ from fieldhouse.sources.store import Store
 # also keeps the whole breakdown.
 MAX_DETAIL_COLUMNS = 500
 
+_EXACT_DOUBLES = 2**53
 _IDENTITY = ("event_key", "match_key", "alliance_color", "score")
 _SQL_TYPES = {"integer": "bigint", "number": "double", "boolean": "boolean", "string": "string"}
 _CATALOGUE = (
@@ -36,59 +38,25 @@ class DetailColumn:
     type: str
 
     def value(self) -> Column:
-        node = F.col("node")
+        node = enveloped_value(F.col("envelope"))
         for member in self.members:
             node = node.try_cast("map<string,variant>")[member]
         return node.try_cast(self.type).alias(self.name)
 
 
-def json_leaves(documents: DataFrame) -> DataFrame:
-    """One row per leaf of each JSON object ``node``, at any depth, with the other columns kept.
-
-    ``path`` joins member names by dots and marks each list level with ``[]``. ``steps`` lists the
-    same names, with a null for a list level. ``json_type`` is the leaf's type.
-    """
-    kept = [name for name in documents.columns if name != "node"]
-    nodes = documents.selectExpr(
-        *kept, "explode(try_cast(node AS map<string,variant>)) AS (path, node)"
-    ).withColumn("steps", F.array("path"))
-    opening = "left(to_json(node), 1)"
-    levels = 1
-    while True:
-        for _ in range(levels):
-            nodes = _descend(nodes, kept)
-        if nodes.where(f"{opening} IN ('{{', '[')").count() == 0:
-            break
-        levels *= 2
-    json_type = f"""CASE {opening}
-        WHEN '"' THEN 'string' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null'
-        ELSE 'number' END"""
-    return nodes.withColumn("json_type", F.expr(json_type))
-
-
 def breakdown_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields each season's breakdowns hold, with their types, counts and numeric ranges."""
-    field = ["year", "path", "json_type"]
-    sides = _season_sides(Store.open(spark, data_dir)).repartition("match_key")
-    number = F.expr("IF(json_type = 'number', try_cast(node AS double), NULL)")
-    per_side = (
-        json_leaves(_objects(sides).select("year", *SIDES.key, "node"))
-        .withColumn("number", number)
-        .groupBy(*field, *SIDES.key)
+    return (
+        tally_leaves(_season_sides(Store.open(spark, data_dir)), "year", "score_breakdown")
+        .groupBy("year", "path", "json_type")
         .agg(
-            F.count("*").alias("n_values"),
-            F.min("number").alias("lowest"),
-            F.max("number").alias("highest"),
-            F.sum("number").alias("total"),
+            F.sum("n_values").alias("n_values"),
+            F.sum("n_objects").alias("n_sides"),
+            F.min("lowest").alias("lowest"),
+            F.max("highest").alias("highest"),
+            (F.sum("total") / F.sum("n_values")).alias("mean_value"),
         )
     )
-    return per_side.groupBy(*field).agg(
-        F.sum("n_values").alias("n_values"),
-        F.count("*").alias("n_sides"),
-        F.min("lowest").alias("lowest"),
-        F.max("highest").alias("highest"),
-        (F.sum("total") / F.sum("n_values")).alias("mean_value"),
-    )
 
 
 def season_breakdown_tables(
@@ -117,7 +85,7 @@ def season_breakdown_tables(
         return _catalogue(spark.read.schema(table.schema).parquet(path), year, columns)
 
     seasons = defaultdict(list)
-    for member in _common_members(_objects(sides), max_columns + 1):
+    for member in _common_members(sides, max_columns + 1):
         seasons[member.year].append(member)
     written = run_concurrently(spark, [partial(write_season, *one) for one in seasons.items()])
     return union_all(written) if written else spark.createDataFrame([], _CATALOGUE)
@@ -125,53 +93,34 @@ def season_breakdown_tables(
 
 def _season_sides(store: Store) -> DataFrame:
     matches = with_event(match_headers(store), store, "year")
-    sides = store.read(SIDES).where("score_breakdown IS NOT NULL").join(matches, "match_key")
-    return sides.select(*_IDENTITY, "score_breakdown", "year")
+    sides = spread_over_cores(store.read(SIDES), "match_key").where("score_breakdown IS NOT NULL")
+    return sides.join(matches, "match_key").select(*_IDENTITY, "score_breakdown", "year")
 
 
 def _objects(sides: DataFrame) -> DataFrame:
-    """The sides whose breakdown is a JSON object, with it as the variant ``node``."""
-    text = F.col("score_breakdown")
-    parsed = F.when(text.rlike(r"\A\s*\{") & is_json(text), F.try_parse_json(text))
-    return with_computed_once(sides, "node", parsed).where("node IS NOT NULL")
-
-
-def _descend(nodes: DataFrame, kept: list[str]) -> DataFrame:
-    """Replace each object by its members, then each list by its elements. Leaves pass through."""
-    for container, generator, path, step in (
-        ("map<string,variant>", "explode_outer", "concat(path, '.', step)", "step"),
-        ("array<variant>", "posexplode_outer", "concat(path, '[]')", "NULL"),
-    ):
-        nodes = (
-            nodes.selectExpr("*", f"try_cast(node AS {container}) AS content")
-            .selectExpr("*", "content IS NULL AS stays")
-            .selectExpr("*", f"{generator}(content) AS (step, child)")
-            .where("stays OR step IS NOT NULL")
-            .selectExpr(
-                *kept,
-                f"IF(stays, path, {path}) AS path",
-                "IF(stays, node, child) AS node",
-                f"IF(stays, steps, concat(steps, array({step}))) AS steps",
-            )
-        )
-    return nodes
-
-
-def _common_members(objects: DataFrame, most: int) -> list[Row]:
-    """Each season's most common members, in that order, with the shapes in which they come."""
-    is_whole = "try_cast(to_json(node) AS bigint) IS NOT NULL"
-    shaped = (
-        json_leaves(objects.select("year", "node"))
-        .withColumn("members", F.expr("filter(steps, (_, at) -> NOT exists(slice(steps, 1, at + 1), step -> step IS NULL))"))
-        .selectExpr(
-            "year",
-            "members",
-            "size(steps) - size(members) AS nesting",
-            f"IF(json_type = 'number' AND {is_whole}, 'integer', json_type) AS kind",
-        )
+    """The sides whose breakdown is a JSON object, with its members in an ``envelope``."""
+    envelope = read_enveloped(F.col("score_breakdown"), "map<string,variant>")
+    opened = sides.where(F.col("score_breakdown").rlike(r"\A\s*\{"))
+    return with_computed_once(opened, "envelope", envelope).where(is_intact(F.col("envelope")))
+
+
+def _common_members(sides: DataFrame, most: int) -> list[Row]:
+    """Each season's most common members, in that order, with the shapes in which they come.
+
+    A member ends at its first list. Its ``nesting`` counts the levels from there to the leaf.
+    """
+    first_list = "array_position(transform(array_append(steps, NULL), step -> step IS NULL), true)"
+    is_integer = f"all_whole AND greatest(-lowest, highest) < {_EXACT_DOUBLES}"
+    shaped = tally_leaves(sides, "year", "score_breakdown").selectExpr(
+        "year",
+        "n_values",
+        f"slice(steps, 1, {first_list} - 1) AS members",
+        "size(steps) - size(members) AS nesting",
+        f"IF({is_integer}, 'integer', json_type) AS kind",
     )
     counted = shaped.groupBy("year", "members").agg(
-        F.count("*").alias("n_values"), F.collect_set(F.struct("nesting", "kind")).alias("shapes")
+        F.sum("n_values").alias("n_values"),
+        F.collect_set(F.struct("nesting", "kind")).alias("shapes"),
     )
     by_count = Window.partitionBy("year").orderBy(F.desc("n_values"), "members")
     ranked = counted.withColumn("place", F.row_number().over(by_count)).where(f"place <= {most}")

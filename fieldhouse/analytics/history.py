@@ -5,39 +5,38 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldhouse.functions.lists import first_listed
 from fieldhouse.functions.teams import is_real_team
-from fieldhouse.model.feeds import LIVE_POLL_SECONDS, MATCH_FEED, RANKING_FEED
-from fieldhouse.model.tables import RANKINGS
+from fieldhouse.model.feeds import LIVE_POLL_SECONDS, MATCH_FEED, RANKING_FEED, Feed
+from fieldhouse.model.tables import RANKING_LABELS, RANKINGS
 from fieldhouse.operators.frames import latest_per_key, union_all
-from fieldhouse.operators.normalize import flatten, listed_matches
-from fieldhouse.operators.payloads import latest_sound_responses, sound_deliveries
+from fieldhouse.operators.normalize import listed_matches, row_list
+from fieldhouse.operators.payloads import latest_versions, sound_deliveries, sound_responses
 from fieldhouse.operators.results import IS_PLAYED
-from fieldhouse.operators.sequences import fold_earlier, last_of, sum_of
-from fieldhouse.runtime import checkpoint
-from fieldhouse.sources.log import open_log_for_parsing
+from fieldhouse.operators.sequences import fold_earlier, hot_key_blocks, last_of, sum_of
+from fieldhouse.runtime import scratch_table
+from fieldhouse.sources.log import open_log, open_log_for_parsing
 
 # When polling began, unless the caller says otherwise.
 DEFAULT_LOG_START = datetime(2024, 2, 17, tzinfo=UTC)
 
+_TEAM_AT_EVENT = ["event_key", "team_key"]
+
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each value of the current standings with the name and precision of its metric."""
-    current = latest_sound_responses(open_log_for_parsing(spark, data_dir), RANKING_FEED)
-    labels = {"sort_orders": "sort_order_info", "extra_stats": "extra_stats_info"}
-    kinds = ", ".join(
-        f"struct('{kind}' AS kind, ranking.{kind} AS metrics, payload.{info} AS labels)"
-        for kind, info in labels.items()
-    )
+    versions = _versions(spark, data_dir, RANKING_FEED)
+    labels = F.get(row_list(RANKING_LABELS), 0).alias("info")
+    kinds = """inline(array(
+        struct('sort_orders' AS kind, sort_orders AS metrics, info.sort_order_info AS labels),
+        struct('extra_stats' AS kind, extra_stats AS metrics, info.extra_stats_info AS labels)))"""
     return (
-        current.selectExpr("*", "payload.rankings.team_key AS listed")
-        .selectExpr("*", "posexplode(payload.rankings) AS (place, ranking)")
-        .where(is_real_team(F.col("ranking.team_key")))
-        .where("array_position(listed, ranking.team_key) = place + 1")
-        .selectExpr("requested AS event_key", "ranking.team_key", f"inline(array({kinds}))")
+        latest_versions(versions, row_list(RANKINGS), labels)
+        .select("info", F.inline(first_listed(F.col("rankings"), "team_key")))
+        .selectExpr(*_TEAM_AT_EVENT, kinds)
         .selectExpr("*", "posexplode(metrics) AS (place, metric_value)")
         .selectExpr(
-            "event_key",
-            "team_key",
+            *_TEAM_AT_EVENT,
             "kind",
             "place + 1 AS pos",
             "get(labels, place).name AS metric_name",
@@ -48,17 +47,20 @@ def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every time that the source changed the score of a match it had reported as played."""
-    played = listed_matches(sound_deliveries(open_log_for_parsing(spark, data_dir), MATCH_FEED)).where(
-        f"match_key IS NOT NULL AND {IS_PLAYED}"
-    )
-    reported = played.selectExpr(
-        "match_key", "seq", "pos", "red_score", "blue_score", "winning_alliance"
+    """Every time that the source changed the score of a match it had reported as played.
+
+    A copy of a response follows its original with the same scores, so it need not be dropped.
+    """
+    result = ["seq", "red_score", "blue_score", "winning_alliance"]
+    sightings = scratch_table(
+        _versions(spark, data_dir, MATCH_FEED)
+        .select("seq", listed_matches())
+        .select("seq", F.inline(first_listed(F.col("matches"), "match_key")))
+        .where(IS_PLAYED)
+        .select("match_key", *result)
     )
-    sightings = checkpoint(_first_listed(reported, ["match_key", "seq"]))
-    result = F.struct("seq", "red_score", "blue_score", "winning_alliance")
     return (
-        fold_earlier(sightings, ["match_key"], ["seq"], old=last_of(result))
+        fold_earlier(sightings, ["match_key"], ["seq"], old=last_of(F.struct(*result)))
         .where("red_score <> old.red_score OR blue_score <> old.blue_score")
         .selectExpr(
             "match_key",
@@ -75,28 +77,27 @@ def score_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each team held each rank at a tournament. The last one is open."""
-    key = ["event_key", "team_key"]
-    sightings = checkpoint(_first_listed(_ranks(open_log_for_parsing(spark, data_dir)), [*key, "seq"]))
-    starts = fold_earlier(
-        sightings, key, ["seq"], previous=last_of(F.col("rank")), n_before=sum_of(F.lit(1))
-    ).where("previous IS DISTINCT FROM rank")
-    # A closing row after each team's last sighting gives the last period its length.
-    ends = sightings.groupBy(*key).agg(
-        F.count("*").alias("n_before"), (-F.max("seq") - 1).alias("recency")
+    sightings = scratch_table(_ranks(sound_responses(open_log(spark, data_dir), [RANKING_FEED])))
+    blocks = hot_key_blocks(sightings, _TEAM_AT_EVENT, "seq")
+    folds = {"previous_rank": last_of(F.col("rank")), "n_before": sum_of(F.lit(1))}
+    compared = fold_earlier(sightings, _TEAM_AT_EVENT, ["seq"], blocks, **folds)
+    changes = compared.where("previous_rank IS DISTINCT FROM rank").withColumn("at", F.col("seq"))
+    # Each change ends the period before it. A row after a team's last sighting ends the last one.
+    ends = sightings.groupBy(*_TEAM_AT_EVENT).agg(
+        F.count("*").alias("n_before"), (F.max("seq") + 1).alias("at")
     )
-    bounds = checkpoint(union_all([starts.withColumn("recency", -F.col("seq")), ends]))
-    bound = F.struct("seq", "fetched_at", "n_before")
+    began = last_of(F.struct("seq", "rank", "fetched_at", "n_before"))
     return (
-        fold_earlier(bounds, key, ["recency"], following=last_of(bound))
-        .where("seq IS NOT NULL")
+        fold_earlier(union_all([changes, ends]), _TEAM_AT_EVENT, ["at"], blocks, began=began)
+        .where("began IS NOT NULL")
         .selectExpr(
-            *key,
-            "seq AS from_seq",
-            "rank",
-            "fetched_at AS valid_from",
-            "following.seq AS to_seq",
-            "following.fetched_at AS valid_to",
-            "following.n_before - coalesce(n_before, 0) AS n_sightings",
+            *_TEAM_AT_EVENT,
+            "began.seq AS from_seq",
+            "began.rank",
+            "began.fetched_at AS valid_from",
+            "seq AS to_seq",
+            "fetched_at AS valid_to",
+            "n_before - coalesce(began.n_before, 0) AS n_sightings",
         )
     )
 
@@ -107,29 +108,27 @@ def rank_at_match_time(spark: SparkSession, data_dir: str) -> DataFrame:
     This as-of join puts rankings and appearances on one timeline per team and carries the last
     ranking forward, so it never pairs every version with every match.
     """
-    log = open_log_for_parsing(spark, data_dir)
-    key = ["event_key", "team_key"]
-    started = listed_matches(latest_sound_responses(log, MATCH_FEED)).selectExpr(
-        "requested AS event_key",
-        "match_key",
-        "pos",
-        "actual_time",
-        "array_union(coalesce(match.alliances.red.team_keys, array()),"
-        " coalesce(match.alliances.blue.team_keys, array())) AS teams",
-    )
+    started = F.filter(listed_matches(), lambda match: match["actual_time"].isNotNull())
     appearances = (
-        _first_listed(started.dropna(subset=["match_key", "actual_time"]), ["event_key", "match_key"])
-        .selectExpr("event_key", "match_key", "actual_time", "explode(teams) AS team_key")
+        latest_versions(_versions(spark, data_dir, MATCH_FEED), started.alias("matches"))
+        .select("requested", F.inline(first_listed(F.col("matches"), "match_key")))
+        .selectExpr(
+            "requested AS event_key",
+            "match_key",
+            "actual_time",
+            "unix_micros(actual_time) AS at",
+            "explode(array_union(red_teams, blue_teams)) AS team_key",
+        )
         .where(is_real_team(F.col("team_key")))
-        .withColumn("at", F.unix_micros("actual_time"))
     )
-    rankings = _ranks(log).selectExpr(
-        *key, "unix_micros(fetched_at) AS at", "struct(seq, -pos AS precedence, rank) AS ranking"
+    rankings = _ranks(_versions(spark, data_dir, RANKING_FEED)).selectExpr(
+        *_TEAM_AT_EVENT, "unix_micros(fetched_at) AS at", "struct(seq, rank) AS ranking"
     )
+    timeline = scratch_table(union_all([appearances, rankings]))
     # At one instant, rankings sort before appearances because their match_key is null.
-    timeline = checkpoint(union_all([appearances, rankings]))
+    order = ["at", "match_key", "ranking"]
     return (
-        fold_earlier(timeline, key, ["at", "match_key", "ranking"], known=last_of(F.col("ranking")))
+        fold_earlier(timeline, _TEAM_AT_EVENT, order, known=last_of(F.col("ranking")))
         .where("match_key IS NOT NULL")
         .selectExpr(
             "event_key",
@@ -149,17 +148,17 @@ def result_latency(
 
     Results posted before ``log_start`` are left out, as nobody was polling for them.
     """
-    posted = listed_matches(sound_deliveries(open_log_for_parsing(spark, data_dir), MATCH_FEED)).where(
-        f"match_key IS NOT NULL AND post_result_time IS NOT NULL AND {IS_PLAYED}"
-    )
-    sightings = posted.selectExpr(
-        "requested AS event_key", "match_key", "seq", "pos", "fetched_at", "post_result_time"
+    sightings = (
+        _versions(spark, data_dir, MATCH_FEED)
+        .select("requested", "seq", "fetched_at", F.inline(listed_matches()))
+        .where(f"post_result_time IS NOT NULL AND {IS_PLAYED}")
+        .select("requested", "match_key", "seq", "pos", "fetched_at", "post_result_time")
     )
     latency = (F.unix_micros("fetched_at") - F.unix_micros("post_result_time")) / 1e6
     return (
-        latest_per_key(sightings, ["event_key", "match_key"], F.expr("struct(-seq, -pos)"))
+        latest_per_key(sightings, ["requested", "match_key"], F.expr("struct(-seq, -pos)"))
         .where(F.col("post_result_time") >= F.lit(log_start))
-        .groupBy("event_key")
+        .groupBy(F.col("requested").alias("event_key"))
         .agg(
             F.count("*").alias("n_matches"),
             F.avg(latency).alias("mean_latency"),
@@ -169,11 +168,15 @@ def result_latency(
     )
 
 
-def _ranks(log: DataFrame) -> DataFrame:
-    listed = flatten(sound_deliveries(log, RANKING_FEED), RANKINGS, "fetched_at")
-    ranked = listed.where("rank IS NOT NULL")
-    return ranked.select("event_key", "team_key", "seq", "fetched_at", "pos", "rank")
+def _versions(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    return sound_deliveries(open_log_for_parsing(spark, data_dir), [feed])
 
 
-def _first_listed(rows: DataFrame, key: list[str]) -> DataFrame:
-    return latest_per_key(rows, key, -F.col("pos")).drop("pos")
+def _ranks(standings: DataFrame) -> DataFrame:
+    """The first rank that each parsed response gives to each real team."""
+    ranked = F.filter(row_list(RANKINGS), lambda ranking: ranking["rank"].isNotNull())
+    return (
+        standings.select("seq", "fetched_at", ranked.alias("ranked"))
+        .select("seq", "fetched_at", F.inline(first_listed(F.col("ranked"), "team_key")))
+        .select(*_TEAM_AT_EVENT, "seq", "fetched_at", "rank")
+    )

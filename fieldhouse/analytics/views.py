@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldhouse.functions.text import sorted_list
+from fieldhouse.functions.lists import sorted_list
 from fieldhouse.model import tables
 from fieldhouse.operators.frames import totals_by, with_totals
 from fieldhouse.operators.results import IS_PLAYED, match_headers, scored_matches, with_event

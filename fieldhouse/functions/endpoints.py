@@ -1,5 +1,7 @@
 """Expressions that build endpoint paths and take them apart."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,22 +17,19 @@ def endpoint_of(feed: Feed, requested: Column) -> Column:
     return F.concat(F.lit(head), requested.cast("string"), F.lit(tail))
 
 
-def in_feed(feed: Feed, endpoint: Column) -> Column:
-    """Whether the path belongs to the feed. The tests of its two ends reach the Parquet scan."""
-    head, tail = feed.template.split("{}")
-    ends = endpoint.startswith(head)
-    if tail:
-        ends &= endpoint.endswith(tail)
-    return ends & fully_matches(endpoint, head + feed.parameter + tail)
+def requested_in(endpoint: Column) -> Column:
+    """The page, season or tournament that a feed's path asks for: always its second segment."""
+    return F.split_part(endpoint, F.lit("/"), F.lit(3))
 
 
-def requested_in(feed: Feed, endpoint: Column) -> Column:
-    """The page, season or tournament that a path of the feed asks for, as text."""
-    head, tail = feed.template.split("{}")
-    return F.substr(endpoint, F.lit(len(head) + 1), F.length(endpoint) - len(head + tail))
+def feed_name(endpoint: Column, feeds: Sequence[Feed] = FEEDS) -> Column:
+    """The name of the path's feed, or ``other`` if it belongs to none of ``feeds``."""
+    named = [F.when(_in_feed(feed, endpoint), feed.name) for feed in feeds]
+    return F.coalesce(*named, F.lit(OTHER_FEED))
 
 
-def feed_name(endpoint: Column) -> Column:
-    """The name of the path's feed, or ``other``."""
-    named = [F.when(in_feed(feed, endpoint), feed.name) for feed in FEEDS]
-    return F.coalesce(*named, F.lit(OTHER_FEED))
+def _in_feed(feed: Feed, endpoint: Column) -> Column:
+    """Looking at one end first spares most paths the regular expression."""
+    head, tail = feed.template.split("{}")
+    has_end = endpoint.endswith(tail) if tail else endpoint.startswith(head)
+    return has_end & fully_matches(endpoint, head + feed.parameter + tail)

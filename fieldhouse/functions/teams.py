@@ -27,11 +27,6 @@ def is_real_team(team_key: Column) -> Column:
     return ~is_placeholder(team_number(team_key))
 
 
-def is_listed(team_key: Column, team_keys: Column) -> Column:
-    """Whether the list holds the key. A null list, or nulls in it, never make this null."""
-    return F.coalesce(F.array_contains(team_keys, team_key), F.lit(False))
-
-
 def alliance_name(name: Column, position: Column) -> Column:
     """The given name or, if there is none, one made from the alliance's place in the list."""
     return F.coalesce(name, F.concat(F.lit(ALLIANCE_PREFIX), position.cast("string")))

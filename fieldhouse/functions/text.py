@@ -13,8 +13,3 @@ def number_after(prefix: str, text: Column) -> Column:
     """N if the text is exactly ``prefix`` and the digits of a 32-bit N, otherwise null."""
     digits = F.substr(text, F.lit(len(prefix) + 1))
     return F.when(fully_matches(text, rf"\Q{prefix}\E[0-9]+"), digits.try_cast("int"))
-
-
-def sorted_list(value: Column | str) -> Column:
-    """Aggregate: a group's non-null values in ascending order."""
-    return F.sort_array(F.collect_list(value))

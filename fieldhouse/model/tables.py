@@ -48,6 +48,24 @@ class ForeignKey:
     columns: tuple[str, ...]
     parent: str
 
+    @property
+    def parent_table(self) -> "Table":
+        return TABLES_BY_NAME[self.parent]
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """Rows are kept in folders ``<name>=<value>``. The SQL ``value`` never changes for a row."""
+
+    name: str
+    value: str
+
+
+def by_season(column: str) -> Partitioning:
+    """Partition by the season with which a key, or the key in an endpoint, starts; 0 if none."""
+    digits = f"regexp_extract({column}, '^(?:/event/)?((?:19|20)[0-9][0-9])')"
+    return Partitioning("season", f"int(concat('0', {digits}))")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -57,6 +75,7 @@ class Table:
     key: tuple[str, ...]
     fields: tuple[Field, ...]
     foreign_keys: tuple[ForeignKey, ...] = ()
+    partitioning: Partitioning | None = None
     audited: bool = True
 
     @property
@@ -70,7 +89,7 @@ class Table:
 
     @property
     def required_columns(self) -> list[str]:
-        return [field.name for field in self.fields if field.required or field.name in self.key]
+        return [field.name for field in self.fields if field.required]
 
     @property
     def json_columns(self) -> list[str]:
@@ -81,14 +100,22 @@ class Table:
         audit = tuple(Field(name, "timestamp", required=True) for name in AUDIT_COLUMNS)
         return self.fields + audit if self.audited else self.fields
 
+    @property
+    def casts(self) -> list[str]:
+        """A SQL select list of the stored columns, each cast to its declared type."""
+        return [f"CAST({field.name} AS {field.type})" for field in self.stored_fields]
+
     @property
     def schema(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.stored_fields)
 
 
-def derived_table(name: str, key: tuple[str, ...], /, **types: str) -> Table:
+def derived_table(
+    name: str, key: tuple[str, ...], partitioning: Partitioning | None = None, /, **types: str
+) -> Table:
     """A table that a job computes, so that it needs neither rules nor audit times."""
-    return Table(name, key, tuple(Field(*column) for column in types.items()), audited=False)
+    fields = tuple(Field(*column) for column in types.items())
+    return Table(name, key, fields, partitioning=partitioning, audited=False)
 
 
 def _counters(*names: str) -> tuple[Field, ...]:
@@ -101,7 +128,10 @@ def _texts(*names: str) -> tuple[Field, ...]:
 
 _EVENT = Field("event_key", required=True, pattern=EVENT_KEY)
 _TEAM = Field("team_key", required=True, pattern=TEAM_KEY)
-_SIDE = (Field("match_key", pattern=MATCH_KEY), Field("alliance_color", pattern=COLOR))
+_SIDE = (
+    Field("match_key", required=True, pattern=MATCH_KEY),
+    Field("alliance_color", required=True, pattern=COLOR),
+)
 _OF_EVENT = ForeignKey(("event_key",), "comp_events")
 _ON_ROSTER = ForeignKey(("event_key", "team_key"), "event_teams")
 
@@ -109,7 +139,7 @@ TEAMS = Table(
     "teams",
     key=("key",),
     fields=(
-        Field("key", pattern=TEAM_KEY),
+        Field("key", required=True, pattern=TEAM_KEY),
         Field("team_number", "bigint", required=True, minimum=1),
         Field("nickname", required=True),
         Field("name", required=True),
@@ -122,7 +152,7 @@ DISTRICTS = Table(
     "event_districts",
     key=("key",),
     fields=(
-        Field("key", pattern=DISTRICT_KEY),
+        Field("key", required=True, pattern=DISTRICT_KEY),
         Field("year", "int", required=True, minimum=FIRST_SEASON),
         Field("abbreviation", required=True),
         Field("display_name", required=True),
@@ -133,7 +163,7 @@ EVENTS = Table(
     "comp_events",
     key=("key",),
     fields=(
-        Field("key", pattern=EVENT_KEY),
+        Field("key", required=True, pattern=EVENT_KEY),
         Field("district_key", pattern=DISTRICT_KEY),
         Field("parent_event_key", pattern=EVENT_KEY),
         Field("name", required=True),
@@ -164,13 +194,14 @@ ROSTERS = Table(
     key=("event_key", "team_key"),
     fields=(_EVENT, _TEAM),
     foreign_keys=(_OF_EVENT, ForeignKey(("team_key",), "teams")),
+    partitioning=by_season("event_key"),
 )
 
 MATCHES = Table(
     "comp_matches",
     key=("key",),
     fields=(
-        Field("key", pattern=MATCH_KEY),
+        Field("key", required=True, pattern=MATCH_KEY),
         _EVENT,
         Field("comp_level", required=True, pattern=LEVEL),
         Field("set_number", "int", required=True, minimum=1),
@@ -182,6 +213,7 @@ MATCHES = Table(
         Field("post_result_time", "timestamp"),
     ),
     foreign_keys=(_OF_EVENT,),
+    partitioning=by_season("key"),
 )
 
 SIDES = Table(
@@ -189,6 +221,7 @@ SIDES = Table(
     key=("match_key", "alliance_color"),
     fields=(*_SIDE, Field("score", "int", required=True), Field("score_breakdown", is_json=True)),
     foreign_keys=(ForeignKey(("match_key",), "comp_matches"),),
+    partitioning=by_season("match_key"),
 )
 
 APPEARANCES = Table(
@@ -202,6 +235,7 @@ APPEARANCES = Table(
         Field("is_dq", "boolean", required=True),
     ),
     foreign_keys=(ForeignKey(("match_key", "alliance_color"), "match_alliances"), _ON_ROSTER),
+    partitioning=by_season("match_key"),
 )
 
 RANKING_LABELS = Table(
@@ -230,6 +264,7 @@ RANKINGS = Table(
         Field("sort_orders", "array<double>"),
     ),
     foreign_keys=(_ON_ROSTER,),
+    partitioning=by_season("event_key"),
 )
 
 ALLIANCES = Table(
@@ -237,7 +272,7 @@ ALLIANCES = Table(
     key=("event_key", "name"),
     fields=(
         _EVENT,
-        Field("name"),
+        Field("name", required=True),
         Field("alliance_order", "int", minimum=1),
         Field("backup_in", pattern=TEAM_KEY),
         Field("backup_out", pattern=TEAM_KEY),
@@ -256,6 +291,7 @@ ALLIANCES = Table(
         ForeignKey(("backup_in",), "teams"),
         ForeignKey(("backup_out",), "teams"),
     ),
+    partitioning=by_season("event_key"),
 )
 
 PICKS = Table(
@@ -263,14 +299,19 @@ PICKS = Table(
     key=("event_key", "alliance_name", "team_key"),
     fields=(
         _EVENT,
-        Field("alliance_name"),
+        Field("alliance_name", required=True),
         _TEAM,
         Field("pick_order", "int", required=True, minimum=1),
     ),
     foreign_keys=(ForeignKey(("event_key", "alliance_name"), "alliances"), _ON_ROSTER),
+    partitioning=by_season("event_key"),
 )
 
-ETAGS = Table("etags", key=("endpoint",), fields=(Field("endpoint"), Field("etag", required=True)))
+ETAGS = Table(
+    "etags",
+    key=("endpoint",),
+    fields=(Field("endpoint", required=True), Field("etag", required=True)),
+)
 
 # Parents come before their children, and the etags after all the rows that they vouch for.
 DATA_TABLES = (
@@ -302,6 +343,7 @@ _JUDGED_RESPONSE = {
 LEDGER = derived_table(
     "load_ledger",
     ("seq",),
+    by_season("endpoint"),
     **_JUDGED_RESPONSE,
     outcome="string",
     rows_by_table="map<string,bigint>",
@@ -309,4 +351,6 @@ LEDGER = derived_table(
 )
 
 # The rejected responses, kept whole for inspection.
-QUARANTINE = derived_table("quarantine", ("seq",), **_JUDGED_RESPONSE, body="string")
+QUARANTINE = derived_table(
+    "quarantine", ("seq",), by_season("endpoint"), **_JUDGED_RESPONSE, body="string"
+)

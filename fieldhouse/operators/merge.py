@@ -16,7 +16,7 @@ def upsert(
     """Merge ``incoming``, which has one row per key, into ``stored``. Nothing is deleted.
 
     The columns that ``incoming`` has are overwritten, nulls included, and the others stay. ``key``
-    defaults to the table's own. An added column ``_supplied`` marks the keys of ``incoming``.
+    defaults to the table's own.
 
     In an audited table, inserted and changed rows are stamped with their incoming ``run_time``,
     and ``updated_at`` with ``revised_at`` where :func:`fold_runs` has set one.
@@ -31,10 +31,8 @@ def upsert(
         changed = "IF(_outcome <> 'unchanged', new.run_time, NULL)"
         values["created_at"] = "coalesce(old.created_at, new.run_time)"
         values["updated_at"] = f"coalesce({revised}, {changed}, old.updated_at)"
-    return _paired(stored, incoming, table, key, supplied).selectExpr(
-        *[f"{value} AS {name}" for name, value in values.items()],
-        "_incoming IS NOT NULL AS _supplied",
-    )
+    paired = _paired(stored, incoming, table, key, supplied)
+    return paired.selectExpr(*[f"{value} AS {name}" for name, value in values.items()])
 
 
 def with_outcomes(before: DataFrame, after: DataFrame, table: Table) -> DataFrame:

@@ -5,18 +5,19 @@ without a shuffle. Each has the table's columns and ``pos``, its record's place
 from 1 before any filter. Nothing is validated here: missing values and repeated keys stay.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.functions import teams
+from fieldhouse.functions.lists import is_listed
 from fieldhouse.functions.times import from_epoch, iso_date
 from fieldhouse.model import feeds, tables
 from fieldhouse.model.feeds import Feed
 from fieldhouse.model.tables import COLORS, Table
+from fieldhouse.operators.payloads import payload_of
 
 # Tournaments that are never stored: unofficial event types, single denied keys, and a word that
 # marks a name as called off.
@@ -24,13 +25,6 @@ UNOFFICIAL_EVENT_TYPES = (-1, 7, 99, 100)
 DENIED_EVENT_KEYS = ("2020cmptx", "2020cmpmi", "2020award")
 CANCELLED_MARK = "Cancelled"
 
-# Where each feed's payload mentions teams, as a list of lists of keys.
-_MENTIONS = {
-    feeds.ROSTER_FEED: "array(payload)",
-    feeds.MATCH_FEED: "concat(payload.alliances.red.team_keys, payload.alliances.blue.team_keys)",
-    feeds.RANKING_FEED: "array(payload.rankings.team_key)",
-    feeds.ALLIANCE_FEED: "payload.picks",
-}
 _RECORD_MEMBERS = ("wins", "losses", "ties")
 
 
@@ -45,53 +39,47 @@ def exclusion(event: Column) -> Column:
     )
 
 
-@cache
-def team_rows() -> Column:
+def team_rows(payload: Column) -> Column:
     """Teams with a number that is not a placeholder."""
 
     def row(team: Column, index: Column) -> Column:
         return _row(tables.TEAMS, team, index, team_number=team["team_number"].cast("bigint"))
 
-    return F.filter(F.transform("payload", row), lambda t: ~teams.is_placeholder(t["team_number"]))
+    return F.filter(F.transform(payload, row), lambda t: ~teams.is_placeholder(t["team_number"]))
 
 
-@cache
-def event_rows() -> Column:
+def event_rows(payload: Column) -> Column:
     """Official tournaments. A date that is not a real one becomes null."""
 
     def row(event: Column, index: Column) -> Column:
         dates = {name: iso_date(event[name]) for name in ("start_date", "end_date")}
         return _row(tables.EVENTS, event, index, district_key=event["district"]["key"], **dates)
 
-    return _official(F.transform("payload", row))
+    return _official(F.transform(payload, row))
 
 
-@cache
-def district_rows() -> Column:
+def district_rows(payload: Column) -> Column:
     """The distinct districts of the official tournaments. They have no ``pos``."""
-    return F.array_distinct(F.array_compact(_official(F.col("payload"))["district"]))
+    return F.array_distinct(F.array_compact(_official(payload)["district"]))
 
 
-@cache
-def roster_rows() -> Column:
+def roster_rows(payload: Column) -> Column:
     """Real teams, paired with the requested tournament."""
 
     def row(team: Column, index: Column) -> Column:
         return _row(tables.ROSTERS, team, index, event_key=F.col("requested"), team_key=team)
 
-    return _of_real_teams(F.transform("payload", row))
+    return _of_real_teams(F.transform(payload, row))
 
 
-@cache
-def match_rows() -> Column:
+def match_rows(payload: Column) -> Column:
     """Match headers. ``event_key`` is the body's and may differ from the requested one."""
     return F.transform(
-        "payload", lambda match, index: _row(tables.MATCHES, match, index, **_cleaned(match))
+        payload, lambda match, index: _row(tables.MATCHES, match, index, **_cleaned(match))
     )
 
 
-@cache
-def side_rows() -> Column:
+def side_rows(payload: Column) -> Column:
     """A red and a blue row for every match, even one that lists no sides."""
 
     def row(match: Column, index: Column, color: str) -> Column:
@@ -104,11 +92,11 @@ def side_rows() -> Column:
             score_breakdown=match["score_breakdown"][color],
         )
 
-    return F.flatten(F.transform("payload", lambda m, i: F.array(*[row(m, i, c) for c in COLORS])))
+    matches = _with_quoted_breakdowns(payload, F.col("body"))
+    return F.flatten(F.transform(matches, lambda m, i: F.array(*[row(m, i, c) for c in COLORS])))
 
 
-@cache
-def appearance_rows() -> Column:
+def appearance_rows(payload: Column) -> Column:
     """Real teams on each side, with their ``seat`` in its list."""
 
     def seats(match: Column, index: Column, color: str) -> Column:
@@ -123,17 +111,16 @@ def appearance_rows() -> Column:
                 match_key=match["key"],
                 alliance_color=F.lit(color),
                 team_key=team,
-                is_surrogate=teams.is_listed(team, side["surrogate_team_keys"]),
-                is_dq=teams.is_listed(team, side["dq_team_keys"]),
+                is_surrogate=is_listed(team, side["surrogate_team_keys"]),
+                is_dq=is_listed(team, side["dq_team_keys"]),
             ),
         )
 
-    per_match = F.transform("payload", lambda m, i: F.concat(*[seats(m, i, c) for c in COLORS]))
+    per_match = F.transform(payload, lambda m, i: F.concat(*[seats(m, i, c) for c in COLORS]))
     return _of_real_teams(F.flatten(per_match))
 
 
-@cache
-def ranking_rows() -> Column:
+def ranking_rows(payload: Column) -> Column:
     """The standings of real teams, as published."""
 
     def row(ranking: Column, index: Column) -> Column:
@@ -146,18 +133,17 @@ def ranking_rows() -> Column:
             **_lifted(ranking["record"]),
         )
 
-    return _of_real_teams(F.transform("payload.rankings", row))
+    return _of_real_teams(F.transform(payload["rankings"], row))
 
 
-@cache
-def ranking_label_rows() -> Column:
+def ranking_label_rows(payload: Column) -> Column:
     """The metric labels of a body that is an object, ranked teams or not. They have no ``pos``."""
-    labels = "struct(requested AS event_key, payload.extra_stats_info, payload.sort_order_info)"
-    return F.expr(f"IF(payload IS NULL, NULL, array({labels}))")
+    labels = [payload[name].alias(name) for name in tables.RANKING_LABELS.value_columns]
+    row = F.struct(F.col("requested").alias("event_key"), *labels)
+    return F.when(payload.isNotNull(), F.array(row))
 
 
-@cache
-def alliance_rows() -> Column:
+def alliance_rows(payload: Column) -> Column:
     """Every playoff alliance, with its backup, status and records lifted into columns."""
 
     def row(alliance: Column, index: Column) -> Column:
@@ -175,11 +161,10 @@ def alliance_rows() -> Column:
             **_lifted(status["current_level_record"], prefix="current_level_"),
         )
 
-    return F.transform("payload", row)
+    return F.transform(payload, row)
 
 
-@cache
-def pick_rows() -> Column:
+def pick_rows(payload: Column) -> Column:
     """Picks of real teams. They are numbered before filtering, so a dropped pick leaves a gap."""
 
     def picks(alliance: Column, index: Column) -> Column:
@@ -196,80 +181,75 @@ def pick_rows() -> Column:
             ),
         )
 
-    return _of_real_teams(F.flatten(F.transform("payload", picks)))
+    return _of_real_teams(F.flatten(F.transform(payload, picks)))
+
+
+# The tables that each feed fills, parents first, and how a payload becomes their rows.
+_ROW_BUILDERS: dict[Feed, dict[Table, Callable[[Column], Column]]] = {
+    feeds.TEAM_FEED: {tables.TEAMS: team_rows},
+    feeds.EVENT_FEED: {tables.DISTRICTS: district_rows, tables.EVENTS: event_rows},
+    feeds.ROSTER_FEED: {tables.ROSTERS: roster_rows},
+    feeds.MATCH_FEED: {
+        tables.MATCHES: match_rows,
+        tables.SIDES: side_rows,
+        tables.APPEARANCES: appearance_rows,
+    },
+    feeds.RANKING_FEED: {tables.RANKING_LABELS: ranking_label_rows, tables.RANKINGS: ranking_rows},
+    feeds.ALLIANCE_FEED: {tables.ALLIANCES: alliance_rows, tables.PICKS: pick_rows},
+}
 
+FEED_OF = {table: feed for feed, filled in _ROW_BUILDERS.items() for table in filled}
 
-@dataclass(frozen=True)
-class Target:
-    """A table that a feed fills, and the expression for a response's list of ``rows``.
 
-    A load silently drops rows whose team is not in ``admitted_by``. ``named_parents`` are the
-    parent tables whose keys the body itself supplies and can therefore get wrong. The table's
-    other foreign keys hold by the way its rows are derived and admitted.
-    """
+def tables_of(*filling: Feed) -> list[Table]:
+    """The tables that these feeds fill, parents first."""
+    return [table for feed in filling for table in _ROW_BUILDERS[feed]]
 
-    feed: Feed
-    table: Table
-    rows: Callable[[], Column]
-    admitted_by: Table | None = None
-    named_parents: tuple[Table, ...] = ()
-
-
-# Parents come first.
-TARGETS = (
-    Target(feeds.TEAM_FEED, tables.TEAMS, team_rows),
-    Target(feeds.EVENT_FEED, tables.DISTRICTS, district_rows),
-    Target(feeds.EVENT_FEED, tables.EVENTS, event_rows, named_parents=(tables.EVENTS,)),
-    Target(feeds.ROSTER_FEED, tables.ROSTERS, roster_rows, admitted_by=tables.TEAMS),
-    Target(feeds.MATCH_FEED, tables.MATCHES, match_rows, named_parents=(tables.EVENTS,)),
-    Target(feeds.MATCH_FEED, tables.SIDES, side_rows),
-    Target(
-        feeds.MATCH_FEED,
-        tables.APPEARANCES,
-        appearance_rows,
-        admitted_by=tables.ROSTERS,
-        named_parents=(tables.ROSTERS,),
-    ),
-    Target(feeds.RANKING_FEED, tables.RANKING_LABELS, ranking_label_rows),
-    Target(feeds.RANKING_FEED, tables.RANKINGS, ranking_rows, admitted_by=tables.ROSTERS),
-    Target(feeds.ALLIANCE_FEED, tables.ALLIANCES, alliance_rows, named_parents=(tables.TEAMS,)),
-    Target(feeds.ALLIANCE_FEED, tables.PICKS, pick_rows, admitted_by=tables.ROSTERS),
-)
-TARGET_OF = {target.table: target for target in TARGETS}
-
-
-def targets_of(feed: Feed) -> list[Target]:
-    return [target for target in TARGETS if target.feed is feed]
-
-
-def with_row_lists(parsed: DataFrame, feed: Feed) -> DataFrame:
-    """Replace the payload by a list of rows, never null, named after each of the feed's tables."""
-    lists = {t.table.name: F.coalesce(t.rows(), F.array()) for t in targets_of(feed)}
-    return parsed.withColumns(lists).drop("payload")
+
+@cache
+def row_list(table: Table) -> Column:
+    """A parsed response's rows for the table, as a list that is never null and bears its name."""
+    feed = FEED_OF[table]
+    return F.coalesce(_ROW_BUILDERS[feed][table](payload_of(feed)), F.array()).alias(table.name)
+
+
+def with_row_lists(parsed: DataFrame, filled: Sequence[Table]) -> DataFrame:
+    """Replace the payloads by the lists of rows for these tables."""
+    return parsed.select("*", *map(row_list, filled)).drop("payloads")
 
 
 def flatten(parsed: DataFrame, table: Table, *kept: str) -> DataFrame:
     """One row of the table per row of each response, with its ``seq`` and the ``kept`` columns."""
-    return parsed.select("seq", *kept, F.inline(TARGET_OF[table].rows()))
-
-
-def listed_matches(parsed: DataFrame) -> DataFrame:
-    """Every listed match, cleaned like a header but still nested, and with both scores."""
-    match = F.col("match")
-    return parsed.selectExpr("*", "posexplode(payload) AS (index, match)").withColumns(
-        {
-            "pos": F.col("index") + 1,
-            "match_key": match["key"],
-            **_cleaned(match),
-            **{f"{color}_score": F.col(f"match.alliances.{color}.score") for color in COLORS},
-        }
-    )
+    return parsed.select("seq", *kept, F.inline(row_list(table)))
 
 
-def team_mentions(parsed: DataFrame, feed: Feed) -> DataFrame:
-    """Every ``team_key`` that a detail feed lists, real or not, for the requested ``event_key``."""
-    mentioned = f"explode(flatten(array_compact({_MENTIONS[feed]}))) AS team_key"
-    return parsed.selectExpr("seq", "requested AS event_key", mentioned)
+@cache
+def listed_matches() -> Column:
+    """The ``matches`` of a parsed response that have a key, each with its result and line-ups."""
+
+    def entry(match: Column, index: Column) -> Column:
+        members = {"pos": index + 1, "match_key": match["key"], **_cleaned(match)}
+        for color in COLORS:
+            side = match["alliances"][color]
+            members[f"{color}_score"] = side["score"]
+            members[f"{color}_teams"] = F.coalesce(side["team_keys"], F.array())
+        return F.struct(match["event_key"], *[value.alias(name) for name, value in members.items()])
+
+    entries = F.transform(payload_of(feeds.MATCH_FEED), entry)
+    return F.filter(entries, lambda match: match["match_key"].isNotNull()).alias("matches")
+
+
+def mentioned_teams(mentioning: Sequence[Feed]) -> Column:
+    """The ``team_keys`` that a parsed response of these detail feeds lists, real or not."""
+    sides = "payloads.matches.alliances"
+    lists_of_keys = {
+        feeds.ROSTER_FEED: "array(payloads.event_teams)",
+        feeds.MATCH_FEED: f"concat({sides}.red.team_keys, {sides}.blue.team_keys)",
+        feeds.RANKING_FEED: "array(payloads.rankings.rankings.team_key)",
+        feeds.ALLIANCE_FEED: "payloads.alliances.picks",
+    }
+    cases = " ".join(f"WHEN '{feed.name}' THEN {lists_of_keys[feed]}" for feed in mentioning)
+    return F.expr(f"flatten(array_compact(CASE feed {cases} END))").alias("team_keys")
 
 
 def _row(table: Table, record: Column, index: Column, **derived: Column) -> Column:
@@ -285,6 +265,29 @@ def _cleaned(match: Column) -> dict[str, Column]:
     return {"winning_alliance": winner, **{name: from_epoch(match[name]) for name in instants}}
 
 
+def _with_quoted_breakdowns(matches: Column, body: Column) -> Column:
+    """Keep each side's breakdown valid JSON even where it is a bare string.
+
+    Reading a JSON string as text strips its quotes. Breakdowns are nearly always objects, so only
+    a body that may hold another kind is read again, with the breakdowns as variants.
+    """
+
+    def is_no_object(match: Column) -> Column:
+        red, blue = (match["score_breakdown"][color].startswith("{") for color in COLORS)
+        return ~red | ~blue
+
+    def requote(match: Column, exact: Column) -> Column:
+        for color in COLORS:
+            quoted = F.to_json(exact["score_breakdown"][color])
+            text = F.when(quoted.startswith('"'), quoted).otherwise(match["score_breakdown"][color])
+            match = match.withField(f"score_breakdown.{color}", text)
+        return match
+
+    variants = F.from_json(body, "array<struct<score_breakdown:struct<red:variant,blue:variant>>>")
+    doubtful = F.exists(matches, is_no_object) | (matches.isNotNull() & body.contains('"{'))
+    return F.when(doubtful, F.zip_with(matches, variants, requote)).otherwise(matches)
+
+
 def _lifted(record: Column, prefix: str = "") -> dict[str, Column]:
     return {prefix + name: record[name] for name in _RECORD_MEMBERS}
 

@@ -4,16 +4,17 @@ A status-200 response is *sound* if its body is one complete JSON value of its f
 shape. The bodies ``null`` and ``[]`` are sound in every feed and hold no records.
 """
 
-from functools import cache
+from collections.abc import Sequence
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldhouse.functions.endpoints import in_feed, requested_in
+from fieldhouse.functions.endpoints import feed_name, requested_in
 from fieldhouse.functions.json_text import enveloped_value, is_intact, is_json, read_enveloped
 from fieldhouse.functions.text import fully_matches
-from fieldhouse.model.feeds import MATCH_FEED, OK, Feed
-from fieldhouse.model.tables import COLORS
+from fieldhouse.model.feeds import OK, Feed
 from fieldhouse.operators.frames import latest_per_key, with_computed_once
 
 IS_SOUND = "verdict IN ('ok', 'empty')"
@@ -26,68 +27,83 @@ def without_copies(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["seq"])
 
 
-def feed_responses(log: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's status-200 responses, with the page, season or tournament as ``requested``.
+def belongs_to(feeds: Sequence[Feed]) -> Column:
+    """A filter on responses that have their ``feed``."""
+    return F.col("feed").isin([feed.name for feed in feeds])
 
-    If the log has a ``feed`` column, as the archive does, only that feed's folders are read.
+
+def feed_responses(log: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The feeds' status-200 responses, with their ``feed`` and what they ``requested``.
+
+    If the log has a ``feed`` column, as the archive does, only these feeds' folders are read.
     """
     endpoint = F.col("endpoint")
-    belongs = F.col("feed") == feed.name if "feed" in log.columns else in_feed(feed, endpoint)
-    return (
-        log.where((F.col("status") == OK) & belongs)
-        .withColumn("requested", requested_in(feed, endpoint))
-        .drop("status", "feed", "fetch_date")
-    )
+    derived = {"requested": requested_in(endpoint)}
+    if "feed" not in log.columns:
+        derived["feed"] = feed_name(endpoint, feeds)
+    answered = log.where(f"status = {OK}").drop("status", "fetch_date")
+    return answered.withColumns(derived).where(belongs_to(feeds))
 
 
-def parse(responses: DataFrame, feed: Feed) -> DataFrame:
-    """Add a ``verdict`` on each body, and the typed ``payload`` where the verdict is ``ok``.
+def parse(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Read each body with the schema of its own feed, so that one pass serves several feeds.
 
-    The other verdicts are ``empty``, which is sound too, ``missing``, ``malformed`` and
-    ``mistyped``. A good body is parsed once; only a doubtful one is read again to tell why.
+    Adds a ``verdict``: ``ok``, ``empty``, ``missing``, ``malformed`` or ``mistyped``. Where it is
+    ``ok``, :func:`payload_of` gives the typed value. A good body is parsed once; only a doubtful
+    one is read again to tell why.
     """
-    envelope, verdict, payload = _reading_steps(feed)
-    enveloped = with_computed_once(responses, "envelope", envelope)
+    envelopes, verdict, payloads = _parsing_steps(tuple(feeds))
+    enveloped = with_computed_once(responses, "envelopes", envelopes)
     judged = with_computed_once(enveloped, "verdict", verdict)
-    return judged.withColumn("payload", payload).drop("envelope")
+    return judged.withColumn("payloads", payloads).drop("envelopes")
 
 
-def sound_deliveries(log: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's sound responses, parsed without a shuffle, for work that copies cannot upset."""
-    return parse(feed_responses(log, feed), feed).where(IS_SOUND).drop("body", "verdict")
+def payload_of(feed: Feed) -> Column:
+    """A parsed response's typed body. It is null if the response is of another feed."""
+    return F.col(f"payloads.{feed.name}")
 
 
-def sound_responses(log: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's sound responses, parsed, once each."""
-    parsed = parse(without_copies(feed_responses(log, feed)), feed)
-    return parsed.where(IS_SOUND).drop("body", "verdict")
+def records_of(feed: Feed) -> Column:
+    """The list of records in :func:`payload_of`."""
+    return payload_of(feed)[feed.list_member] if feed.list_member else payload_of(feed)
 
 
-def latest_sound_responses(log: DataFrame, feed: Feed) -> DataFrame:
-    """Each endpoint's sound response with the highest ``seq``, parsed."""
-    versions = sound_deliveries(log, feed).select("requested", "seq", "payload")
-    return latest_per_key(versions, ["requested"])
+def sound_deliveries(log: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The feeds' sound responses, parsed without a shuffle, for work that copies cannot upset."""
+    return parse(feed_responses(log, feeds), feeds).where(IS_SOUND)
 
 
-def records(feed: Feed) -> Column:
-    """The list of records in a parsed response."""
-    return F.col(f"payload.{feed.list_member}" if feed.list_member else "payload")
+def sound_responses(log: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The feeds' sound responses, parsed, once each."""
+    return parse(without_copies(feed_responses(log, feeds)), feeds).where(IS_SOUND)
+
+
+def latest_versions(parsed: DataFrame, *kept: Column | str) -> DataFrame:
+    """Each endpoint's response with the highest ``seq``. Only the ``kept`` parts are shuffled."""
+    endpoint = ["feed", "requested"]
+    return latest_per_key(parsed.select(*endpoint, "seq", *kept), endpoint)
 
 
 @cache
-def _reading_steps(feed: Feed) -> tuple[Column, Column, Column]:
-    """The expressions for the ``envelope``, then the ``verdict``, then the ``payload``."""
-    body, envelope = F.col("body"), F.col("envelope")
-    value = enveloped_value(envelope)
+def _parsing_steps(feeds: tuple[Feed, ...]) -> tuple[Column, Column, Column]:
+    """The expressions for the ``envelopes``, then the ``verdict``, then the ``payloads``."""
+    body = F.col("body")
+    envelopes, payloads, successes = [], [], []
+    for feed in feeds:
+        own = F.when(F.col("feed") == feed.name, read_enveloped(body, feed.body_type))
+        envelope = F.col(f"envelopes.{feed.name}")
+        value = enveloped_value(envelope)
+        envelopes.append(own.alias(feed.name))
+        successes.append(is_intact(envelope) & _has_content(value, body, feed))
+        payloads.append(F.when(F.col("verdict") == "ok", value).alias(feed.name))
     verdict = (
-        F.when(is_intact(envelope) & _has_content(value, body, feed), "ok")
+        F.when(reduce(or_, successes), "ok")
         .when(body.isNull() | fully_matches(body, r"\s*"), "missing")
         .when(fully_matches(body, rf"{_SPACE}(null|\[{_SPACE}\]){_SPACE}"), "empty")
         .when(is_json(body), "mistyped")
         .otherwise("malformed")
     )
-    payload = _with_quoted_breakdowns(value, body) if feed is MATCH_FEED else value
-    return read_enveloped(body, feed.body_type), verdict, F.when(F.col("verdict") == "ok", payload)
+    return F.struct(*envelopes), verdict, F.struct(*payloads)
 
 
 def _has_content(value: Column, body: Column, feed: Feed) -> Column:
@@ -96,26 +112,3 @@ def _has_content(value: Column, body: Column, feed: Feed) -> Column:
     # An error object parses as all nulls. Only its member names tell it from a null list.
     names_list = F.array_contains(F.json_object_keys(body), feed.list_member)
     return value.isNotNull() & (value[feed.list_member].isNotNull() | names_list)
-
-
-def _with_quoted_breakdowns(matches: Column, body: Column) -> Column:
-    """Keep each side's breakdown valid JSON even where it is a bare string.
-
-    Reading a JSON string as text strips its quotes. Breakdowns are nearly always objects, so only
-    a body that may hold another kind is read again, with the breakdowns as variants.
-    """
-
-    def is_no_object(match: Column) -> Column:
-        red, blue = (match["score_breakdown"][color].startswith("{") for color in COLORS)
-        return ~red | ~blue
-
-    def requote(match: Column, exact: Column) -> Column:
-        for color in COLORS:
-            quoted = F.to_json(exact["score_breakdown"][color])
-            text = F.when(quoted.startswith('"'), quoted).otherwise(match["score_breakdown"][color])
-            match = match.withField(f"score_breakdown.{color}", text)
-        return match
-
-    variants = F.from_json(body, "array<struct<score_breakdown:struct<red:variant,blue:variant>>>")
-    doubtful = F.exists(matches, is_no_object) | body.contains('"{')
-    return F.when(doubtful, F.zip_with(matches, variants, requote)).otherwise(matches)

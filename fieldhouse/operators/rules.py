@@ -1,90 +1,68 @@
-"""The rules that a table declares, as SQL.
+"""The rules that a table declares, as SQL conditions.
 
-A rule gives, for a struct ``one`` that holds a row of the table, a list of findings in
-which a null stands for a rule that the row keeps. It gives None if the table has no such rules.
+They apply to plain rows, or to a response's list of rows, which is named after the table.
 """
 
-from collections.abc import Callable, Iterable
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from fieldhouse.model.tables import TABLES_BY_NAME, Field, Table
+from fieldhouse.model.tables import Field, Table
 
-type Rule = Callable[[Table], str | None]
+# Gives the condition under which a value breaks the field's rule, or None if it has no such rule.
+type Rule = Callable[[Field, str], str | None]
 
 
-def missing_values(table: Table) -> str:
-    """The ``column_name`` of each required value that is null."""
-    return _listed(
-        f"IF(one.{name} IS NULL, struct('{name}' AS column_name), NULL)"
-        for name in table.required_columns
-    )
-
-
-def out_of_bounds(table: Table) -> str | None:
-    """Each ``bad_number`` that lies outside its bounds, with its ``column_name``."""
-
-    def offence(field: Field, name: str, value: str) -> str:
-        limits = {"<": field.minimum, ">": field.maximum}
-        tests = [f"{value} {sign} {limit}" for sign, limit in limits.items() if limit is not None]
-        finding = f"struct('{name}' AS column_name, double({value}) AS bad_number)"
-        return f"IF({' OR '.join(tests)}, {finding}, NULL)"
-
-    bounded = [field for field in table.fields if (field.minimum, field.maximum) != (None, None)]
-    scalars = _listed(offence(f, f.name, f"one.{f.name}") for f in bounded if not f.bounded_member)
-    members = [
-        f"transform(coalesce(one.{f.name}.{member}, array()), n -> {offence(f, member, 'n')})"
-        for f in bounded
-        if (member := f.bounded_member)
-    ]
-    return f"concat({', '.join([scalars, *members])})" if bounded else None
-
-
-def off_pattern(table: Table) -> str | None:
-    """Each ``bad_text`` that its pattern does not cover in full, with its ``column_name``."""
-    offences = [
-        rf"IF(one.{field.name} NOT RLIKE r'\A(?:{field.pattern})\z',"
-        f" struct('{field.name}' AS column_name, one.{field.name} AS bad_text), NULL)"
-        for field in table.fields
-        if field.pattern
-    ]
-    return _listed(offences) if offences else None
-
-
-def named_parents(table: Table) -> str | None:
-    """Each ``parent`` table and ``parent_key`` that the row names, with the ``column_names``."""
-    claims = [
-        f"IF({_is_complete(link.columns)}, struct('{','.join(link.columns)}' AS column_names,"
-        f" '{link.parent}' AS parent, {values_of(link.columns)} AS parent_key), NULL)"
-        for link in table.foreign_keys
-    ]
-    return _listed(claims) if claims else None
+def is_missing(field: Field, value: str) -> str | None:
+    return f"{value} IS NULL" if field.required else None
 
 
-def row_by_row(rule: Rule) -> Rule:
-    """Extend a rule to a list of rows that is named after the table, and keep only its findings."""
+def is_out_of_bounds(field: Field, value: str) -> str | None:
+    limits = {"<": field.minimum, ">": field.maximum}
+    tests = [f"{value} {sign} {limit}" for sign, limit in limits.items() if limit is not None]
+    return " OR ".join(tests) or None
 
-    def over_list(table: Table) -> str | None:
-        per_row = rule(table)
-        return per_row and f"array_compact(flatten(transform({table.name}, one -> {per_row})))"
 
-    return over_list
+def is_off_pattern(field: Field, value: str) -> str | None:
+    return rf"{value} NOT RLIKE r'\A(?:{field.pattern})\z'" if field.pattern else None
 
 
-def repeated_keys(table: Table) -> str:
-    """For a list of rows named after the table: each complete key, once per surplus occurrence.
+def offending_values(table: Table, rule: Rule) -> dict[str, str]:
+    """For each column that has the rule, the values in a list of rows that break it.
 
-    Repeats are rare, so the keys are sorted and compared only if two of their hashes are equal.
+    The bounded members of nested lists count together, as a column of the member's name.
     """
-    rows, key = table.name, values_of(table.key)
-    all_differ = f"size(array_distinct(transform({rows}, one -> xxhash64({key})))) = size({rows})"
-    ordered = f"sort_array(transform(filter({rows}, one -> {_is_complete(table.key)}), one -> {key}))"
-    again = "filter(keys, (key, at) -> key = get(keys, at - 1))"
-    return f"IF({all_differ}, array(), transform(array({ordered}), keys -> {again})[0])"
+    lists = defaultdict(list)
+    for field in table.fields:
+        if is_broken := rule(field, "value"):
+            name, values = field.name, f"{table.name}.{field.name}"
+            if field.bounded_member:
+                name = field.bounded_member
+                values = f"flatten(array_compact({values})).{name}"
+            lists[name].append(f"filter({values}, value -> {is_broken})")
+    return {name: f"concat({', '.join(parts)})" for name, parts in lists.items()}
+
+
+def lacks_a_value(table: Table) -> str:
+    """Whether a required value is null anywhere in a list of rows."""
+    is_null = " OR ".join(f"one.{name} IS NULL" for name in table.required_columns)
+    return f"exists({table.name}, one -> {is_null})"
+
+
+def repeats_a_key(table: Table) -> str:
+    """Whether a list of rows holds a key twice. Keys are compared only if two hashes are equal."""
+    key = _values(table.key)
+    return " AND ".join(
+        f"size(array_distinct(transform({table.name}, one -> {identity}))) < size({table.name})"
+        for identity in (f"xxhash64({key})", f"to_json({key})")
+    )
 
 
-def values_of(columns: tuple[str, ...]) -> str:
-    return _listed(f"one.{name}" for name in columns)
+def value_lists(table: Table, columns: Sequence[str]) -> str:
+    """For each of a list of rows that has all these columns filled, their values as a list."""
+    is_filled = " AND ".join(f"one.{name} IS NOT NULL" for name in columns)
+    return f"transform(filter({table.name}, one -> {is_filled}), one -> {_values(columns)})"
 
 
 def identified(rows: DataFrame, table: Table, *columns: str) -> DataFrame:
@@ -93,28 +71,5 @@ def identified(rows: DataFrame, table: Table, *columns: str) -> DataFrame:
     return rows.selectExpr(f"'{table.name}' AS table_name", row_key, *columns)
 
 
-def findings(rows: DataFrame, table: Table, rule: Rule) -> DataFrame:
-    """Apply a rule that the table has to plain rows: one identified row per finding."""
-    found = rows.selectExpr(*table.key, "struct(*) AS one").selectExpr(
-        *table.key, f"explode({rule(table)}) AS finding"
-    )
-    return identified(found.where("finding IS NOT NULL"), table, "finding.*")
-
-
-def with_known_parents(
-    rows: DataFrame, table: Table, read: Callable[[Table], DataFrame]
-) -> DataFrame:
-    """Keep the rows whose foreign keys all name a stored parent."""
-    for link in table.foreign_keys:
-        parent = TABLES_BY_NAME[link.parent]
-        known = read(parent).select(*parent.key).toDF(*link.columns)
-        rows = rows.join(known, list(link.columns), "left_semi")
-    return rows
-
-
-def _is_complete(columns: tuple[str, ...]) -> str:
-    return " AND ".join(f"one.{name} IS NOT NULL" for name in columns)
-
-
-def _listed(elements: Iterable[str]) -> str:
-    return f"array({', '.join(elements)})"
+def _values(columns: Sequence[str]) -> str:
+    return f"array({', '.join(f'one.{name}' for name in columns)})"

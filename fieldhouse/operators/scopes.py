@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.functions.times import local_date
-from fieldhouse.model.feeds import DETAIL_FEEDS, EVENT_FEED, FEEDS, TEAM_FEED, Feed
+from fieldhouse.model.feeds import DETAIL_FEEDS, FEEDS, TEAM_FEED, Feed
 from fieldhouse.model.tables import FIRST_SEASON
-from fieldhouse.operators.payloads import IS_SOUND
+from fieldhouse.operators.payloads import IS_SOUND, belongs_to
 from fieldhouse.operators.sequences import number_rows
 
 # The most team pages that are requested, the season without tournaments, and the days before and
@@ -63,15 +63,17 @@ def events_in_scope(events: DataFrame, scope: Scope, run_time: datetime) -> Data
     return with_scopes(events, run_time).where(f"in_{scope}").selectExpr("key AS event_key")
 
 
-def responses_in_scope(
-    responses: DataFrame, feed: Feed, events: DataFrame, scope: Scope, run_time: datetime
-) -> DataFrame:
-    """Keep the responses of a feed that the refresh asks for."""
+def listings_in_scope(responses: DataFrame, scope: Scope, run_time: datetime) -> DataFrame:
+    """Keep the team pages and season listings that the refresh asks for."""
     number = F.col("requested").try_cast("int")
-    if feed is TEAM_FEED:
-        return responses.where(number < MAX_TEAM_PAGES)
-    if feed is EVENT_FEED:
-        return responses.where(number.isin(seasons_in_scope(scope, run_time)))
+    is_due = F.when(belongs_to([TEAM_FEED]), number < MAX_TEAM_PAGES)
+    return responses.where(is_due.otherwise(number.isin(seasons_in_scope(scope, run_time))))
+
+
+def details_in_scope(
+    responses: DataFrame, events: DataFrame, scope: Scope, run_time: datetime
+) -> DataFrame:
+    """Keep the responses about those of the ``events`` that the refresh covers."""
     covered = events_in_scope(events, scope, run_time).toDF("requested")
     return responses.join(covered, "requested", "left_semi")
 
@@ -92,9 +94,10 @@ def page_cutoff(pages: DataFrame) -> int:
 
 def before_page_cutoff(responses: DataFrame) -> DataFrame:
     """Drop the team pages from the cutoff on, and the sound versions that hold no team."""
-    cutoff = page_cutoff(latest_pages(responses))
+    is_page = belongs_to([TEAM_FEED])
+    cutoff = page_cutoff(latest_pages(responses.where(is_page)))
     counts = f"try_cast(requested AS int) < {cutoff} AND (size(teams) > 0 OR NOT {IS_SOUND})"
-    return responses.where(counts)
+    return responses.where(~is_page | F.expr(counts))
 
 
 def with_start_order(events: DataFrame) -> DataFrame:

@@ -6,70 +6,119 @@ of them at once: judge each, then carry the last valid etag forward along each e
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldhouse.model.feeds import Feed
-from fieldhouse.model.tables import ROSTERS, TABLES_BY_NAME, Table
+from fieldhouse.model import tables
+from fieldhouse.model.tables import Table
 from fieldhouse.operators import rules
 from fieldhouse.operators.etags import IS_NEW_VERSION, with_previous_etag
-from fieldhouse.operators.frames import union_all, with_computed_once
-from fieldhouse.operators.normalize import Target, targets_of
+from fieldhouse.operators.frames import union_all
 from fieldhouse.operators.payloads import IS_SOUND
 
-# Gives the rows of a parent table. If they have a ``since`` column, a row with a value there is
+# Gives the keys of a parent table. If they have a ``since`` column, a key with a value there is
 # visible only to responses whose ``turn`` is at least that value.
 type Parents = Callable[[Table], DataFrame]
 
+# The tables that keep only the teams on the requested tournament's roster.
+ROSTERED_TABLES = (tables.APPEARANCES, tables.RANKINGS, tables.PICKS)
+# The tables that list teams. Rosters keep only the teams that are stored.
+TEAM_LISTS = (tables.ROSTERS, *ROSTERED_TABLES)
 
-def kept_rows(target: Target) -> str:
+
+class _Lookup(NamedTuple):
+    """For each ``one`` of the SQL list ``among``, the ``parent`` table is searched for ``key``.
+
+    What is not found goes to the response's list that is named by ``finding``.
+    """
+
+    table: Table
+    finding: str
+    among: str
+    parent: Table
+    key: str = "one"
+
+
+_FINDINGS = ("dropped_teams", "unknown_parents", "stray_teams")
+
+# Foreign keys that are not looked up here hold by the way in which rows are derived and admitted.
+_LOOKUPS = (
+    _Lookup(tables.ROSTERS, "dropped_teams", "event_teams.team_key", tables.TEAMS),
+    *[
+        _Lookup(table, "dropped_teams", f"{table.name}.team_key", tables.ROSTERS, "requested, one")
+        for table in ROSTERED_TABLES
+    ],
+    _Lookup(
+        tables.EVENTS,
+        "unknown_parents",
+        among="array_except(comp_events.parent_event_key, comp_events.key)",
+        parent=tables.EVENTS,
+    ),
+    _Lookup(
+        tables.MATCHES,
+        "unknown_parents",
+        among="array_remove(comp_matches.event_key, requested)",
+        parent=tables.EVENTS,
+    ),
+    _Lookup(
+        tables.ALLIANCES,
+        "unknown_parents",
+        among="concat(alliances.backup_in, alliances.backup_out)",
+        parent=tables.TEAMS,
+    ),
+    # A match may name another tournament than the requested one, whose roster then counts too.
+    _Lookup(
+        tables.APPEARANCES,
+        "stray_teams",
+        among="filter(match_alliance_teams, seat -> seat.event_key <> requested)",
+        parent=tables.ROSTERS,
+        key="one.event_key, one.team_key",
+    ),
+)
+
+
+def kept_rows(table: Table) -> str:
     """SQL for a response's list of rows for the table, less those of its ``dropped_teams``."""
-    rows = target.table.name
-    kept = f"filter({rows}, one -> NOT array_contains(dropped_teams, one.team_key))"
-    return f"IF(size(dropped_teams) > 0, {kept}, {rows})" if target.admitted_by else rows
+    if table not in TEAM_LISTS:
+        return table.name
+    kept = f"filter({table.name}, one -> NOT array_contains(dropped_teams, one.team_key))"
+    return f"IF(size(dropped_teams) > 0, {kept}, {table.name})"
 
 
-def judge(responses: DataFrame, feed: Feed, parents: Parents, strict: bool = False) -> DataFrame:
-    """Judge responses that have their lists of rows.
+def judge(
+    responses: DataFrame, filled: Sequence[Table], parents: Parents, strict: bool = False
+) -> DataFrame:
+    """Judge responses that have their lists of rows for the ``filled`` tables.
 
     Gives each its ``dropped_teams``, which are unknown or off the requested roster, the number of
     the other rows as ``rows_by_table``, and the ``reason`` to reject it, if there is one. Broken
     bounds and patterns are reasons only if ``strict``.
     """
-    targets = targets_of(feed)
-    dropped = "CAST(array() AS array<string>)"
-    for target in targets:
-        if target.admitted_by:
-            is_unknown = f"array_contains(unknown, {_admission(target)})"
-            dropped = f"filter(array_distinct({target.table.name}.team_key), team -> {is_unknown})"
-
-    def breaks(rule: rules.Rule) -> list[str]:
-        return [f"size({found}) > 0" for target in targets if (found := rule(target.table))]
-
     flaws = {
         "unsound": [f"NOT {IS_SOUND}"],
-        "required": [_lacks_value(target.table) for target in targets],
+        "required": [rules.lacks_a_value(table) for table in filled],
         # Where the key is all there is, two rows with one key cannot contradict each other.
-        "repeated_key": breaks(lambda t: rules.repeated_keys(t) if t.value_columns else None),
-        "reference": [f"arrays_overlap(unknown, {named})" for t in targets for named in _named(t)],
-        "bound": breaks(rules.row_by_row(rules.out_of_bounds)) if strict else [],
-        "pattern": breaks(rules.row_by_row(rules.off_pattern)) if strict else [],
+        "repeated_key": [rules.repeats_a_key(table) for table in filled if table.value_columns],
+        "reference": ["size(unknown_parents) + size(array_except(stray_teams, dropped_teams)) > 0"],
     }
+    if strict:
+        flaws["bound"] = _breaches(filled, rules.is_out_of_bounds)
+        flaws["pattern"] = _breaches(filled, rules.is_off_pattern)
     cases = [f"WHEN {' OR '.join(tests)} THEN '{name}'" for name, tests in flaws.items() if tests]
-    counts = ", ".join(f"'{t.table.name}', size({t.table.name})" for t in targets)
-    resolved = _with_unknown_parents(responses, targets, parents)
+    counts = ", ".join(f"'{table.name}', {_row_count(table)}" for table in filled)
     return (
-        with_computed_once(resolved, "dropped_teams", F.expr(dropped))
-        .withColumns({target.table.name: F.expr(kept_rows(target)) for target in targets})
+        _with_findings(responses, filled, parents)
+        .withColumns({table.name: F.expr(kept_rows(table)) for table in filled})
         .selectExpr(
             "seq",
             "endpoint",
+            "feed",
             "etag",
             "run_time",
-            f"'{feed.name}' AS feed",
             "dropped_teams",
-            f"map({counts}) AS rows_by_table",
+            f"map_filter(map({counts}), (name, n_rows) -> n_rows > 0) AS rows_by_table",
             f"CASE {' '.join(cases)} END AS reason",
         )
     )
@@ -89,72 +138,47 @@ def decide(judged: DataFrame, etags: DataFrame, blocks: Column | None = None) ->
     )
 
 
-def _with_unknown_parents(
-    responses: DataFrame, targets: Sequence[Target], parents: Parents
-) -> DataFrame:
-    """Add ``unknown``, the parents that a response needs but neither brings nor finds stored.
+def _with_findings(responses: DataFrame, filled: Sequence[Table], parents: Parents) -> DataFrame:
+    """Add the lists of what the lookups missed. They are null if nothing was missed.
 
-    Only each response's distinct needs are shuffled to look them up. Its rows stay where they are.
+    Only each response's distinct keys are shuffled to look them up. Its rows stay where they are.
     """
-    needed, brought, consulted = [], ["array(string(NULL))"], {}
-    for target in targets:
-        needed += _named(target)
-        consulted |= dict.fromkeys(target.named_parents)
-        if target.table in target.named_parents:
-            brought.append(_identities(target.table.name, target.table.key, target.table))
-        if target.admitted_by:
-            teams = f"array_distinct({target.table.name}.team_key)"
-            needed.append(f"transform({teams}, team -> {_admission(target)})")
-            consulted[target.admitted_by] = None
-    if not needed:
-        return responses
+    lookups = [lookup for lookup in _LOOKUPS if lookup.table in filled]
+    if not lookups:
+        return responses.withColumns(dict.fromkeys(_FINDINGS, F.lit(None).cast("array<string>")))
+    wanted = ", ".join(
+        f"""transform(array_distinct(array_compact({among})), one -> struct(
+            '{finding}' AS finding, '{parent.name}' AS parent, array({key}) AS parent_key))"""
+        for _, finding, among, parent, key in lookups
+    )
     stored = union_all(
-        parents(table).withColumn("stored", F.expr(_identity(table, table.key))).drop(*table.key)
-        for table in consulted
+        parents(parent)
+        .selectExpr("*", f"'{parent.name}' AS stored", f"array({', '.join(parent.key)}) AS held")
+        .drop(*parent.key)
+        for parent in dict.fromkeys(lookup.parent for lookup in lookups)
     )
-    is_found = "needed = stored"
+    is_found = "parent = stored AND parent_key = held"
     if "since" in stored.columns:
         is_found += " AND (since IS NULL OR since <= turn)"
-    wanted = f"array_except(concat({', '.join(needed)}), concat({', '.join(brought)}))"
-    unknown = (
-        responses.selectExpr("*", f"explode({wanted}) AS needed")
+    lists = [
+        F.expr(f"collect_set(IF(finding = '{name}', element_at(parent_key, -1), NULL)) AS {name}")
+        for name in _FINDINGS
+    ]
+    missed = (
+        responses.selectExpr("*", f"inline(concat({wanted}))")
         .join(stored, F.expr(is_found), "left_anti")
         .groupBy("seq")
-        .agg(F.collect_list("needed").alias("unknown"))
+        .agg(*lists)
     )
-    resolved = responses.join(unknown, "seq", "left")
-    return resolved.withColumn("unknown", F.expr("coalesce(unknown, array())"))
-
-
-def _lacks_value(table: Table) -> str:
-    is_null = " OR ".join(f"one.{name} IS NULL" for name in table.required_columns)
-    return f"exists({table.name}, one -> {is_null})"
-
+    return responses.join(missed, "seq", "left")
 
-def _identity(table: Table, key: Sequence[str]) -> str:
-    """SQL for one text that names a row of any table unambiguously; null if a key value is."""
-    delimited = [f"octet_length({value}), ':', {value}" for value in key[:-1]]
-    return f"concat('{table.name}:', {', '.join([*delimited, key[-1]])})"
 
-
-def _identities(rows: str, columns: Sequence[str], named: Table) -> str:
-    return f"transform({rows}, one -> {_identity(named, [f'one.{c}' for c in columns])})"
-
-
-def _named(target: Target) -> list[str]:
-    """SQL for the parents that a response's rows name, one list per foreign key."""
-    rows = target.table.name
-    if target.named_parents == (target.admitted_by,):
-        # A row of the requested tournament names the very roster entry that admits it.
-        rows = f"filter({rows}, one -> one.event_key <> requested)"
-    return [
-        _identities(rows, link.columns, parent)
-        for link in target.table.foreign_keys
-        if (parent := TABLES_BY_NAME[link.parent]) in target.named_parents
-    ]
+def _breaches(filled: Sequence[Table], rule: rules.Rule) -> list[str]:
+    found = (rules.offending_values(table, rule) for table in filled)
+    return [f"size({values}) > 0" for by_column in found for values in by_column.values()]
 
 
-def _admission(target: Target) -> str:
-    """SQL for the row that must be stored if the rows of a ``team`` are to be kept."""
-    key = ["requested", "team"] if target.admitted_by is ROSTERS else ["team"]
-    return _identity(target.admitted_by, key)
+def _row_count(table: Table) -> str:
+    """A team that a roster lists twice is one row."""
+    rows = "array_distinct(event_teams.team_key)" if table is tables.ROSTERS else table.name
+    return f"size({rows})"

@@ -11,7 +11,7 @@ from fieldhouse.functions.json_text import json_of
 from fieldhouse.functions.teams import team_number
 from fieldhouse.model import tables
 from fieldhouse.model.tables import Table
-from fieldhouse.operators.normalize import TARGET_OF, flatten
+from fieldhouse.operators.normalize import FEED_OF, flatten
 from fieldhouse.operators.payloads import sound_responses
 from fieldhouse.sources.log import open_log
 
@@ -114,4 +114,4 @@ def normalize_alliance_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_versions(spark: SparkSession, data_dir: str, table: Table, *kept: str) -> DataFrame:
-    return flatten(sound_responses(open_log(spark, data_dir), TARGET_OF[table].feed), table, *kept)
+    return flatten(sound_responses(open_log(spark, data_dir), [FEED_OF[table]]), table, *kept)

@@ -1,31 +1,30 @@
 """The step that every load shares: parse, validate, merge, and advance the etags."""
 
 import logging
-from collections.abc import Callable, Mapping
-from contextlib import ExitStack
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldhouse.model.feeds import RESULT_FEEDS, ROSTER_FEED, TEAM_FEED, Feed
-from fieldhouse.model.tables import ETAGS, LEDGER, QUARANTINE, ROSTERS, Table
+from fieldhouse.model.feeds import LISTING_FEEDS, RESULT_FEEDS, ROSTER_FEED, TEAM_FEED, Feed
+from fieldhouse.model.tables import ETAGS, LEDGER, QUARANTINE, ROSTERS, STORE_TABLES, Table
 from fieldhouse.operators.etags import HAS_ETAG
 from fieldhouse.operators.frames import latest_per_key, union_all
 from fieldhouse.operators.merge import fold_runs
-from fieldhouse.operators.normalize import TARGET_OF, Target, targets_of, with_row_lists
-from fieldhouse.operators.payloads import parse, without_copies
+from fieldhouse.operators.normalize import tables_of, with_row_lists
+from fieldhouse.operators.payloads import belongs_to, parse, without_copies
 from fieldhouse.operators.scopes import before_page_cutoff
 from fieldhouse.operators.sequences import hot_key_blocks
 from fieldhouse.operators.validation import decide, judge, kept_rows
-from fieldhouse.runtime import checkpoint, run_concurrently
+from fieldhouse.runtime import cached, run_concurrently, scratch_table
 from fieldhouse.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
-# Each feed's status-200 responses in scope, with the ``run_time`` at which they are loaded.
-type Intake = Mapping[Feed, DataFrame]
+# The feeds that are judged together. Each wave is checked against the tables of those before it.
+_WAVES = (LISTING_FEEDS, (ROSTER_FEED,), RESULT_FEEDS)
 
 
 def log_write(table: Table) -> None:
@@ -41,32 +40,19 @@ class Options:
     """How a load behaves.
 
     ``strict`` also rejects responses that break a declared bound or pattern. ``fail_on_reject``
-    stops the load, with nothing committed, instead of quarantining. ``on_write`` is told of each
-    table as soon as it is written.
+    stops the load, with nothing committed, instead of quarantining. A rehearsal may narrow the
+    ``merged_tables``. ``on_write`` is told of each table as soon as it is written.
     """
 
     strict: bool = False
     fail_on_reject: bool = False
+    merged_tables: Collection[Table] = STORE_TABLES
     on_write: Callable[[Table], None] = log_write
 
 
 DEFAULT_OPTIONS = Options()
 
 
-@dataclass(frozen=True)
-class _Parsed:
-    """A feed's cached responses with their lists of rows, and how to split its hot endpoints."""
-
-    feed: Feed
-    responses: DataFrame
-    blocks: Column
-
-    def loaded_rows(self, target: Target, ledger: DataFrame, *kept: str) -> DataFrame:
-        loaded = ledger.where("outcome = 'loaded'").select("seq", "dropped_teams")
-        rows = f"inline({kept_rows(target)})"
-        return self.responses.join(loaded, "seq").selectExpr("seq", *kept, rows)
-
-
 @dataclass
 class Loader:
     """Writes responses into a store. The caller commits, which publishes them all at once.
@@ -83,49 +69,36 @@ class Loader:
     many_runs: bool = False
     arrivals: dict[Table, DataFrame] = field(default_factory=dict)
 
-    def load(self, intake: Intake, dry_run: bool = False) -> DataFrame:
-        """Load either listings or details, side by side, and return their rows of the ledger.
-
-        A dry run judges the results without merging them, and leaves the etags alone.
-        """
-        spark = self.store.spark
-        results = [feed for feed in intake if feed in RESULT_FEEDS]
-        others = [feed for feed in intake if feed not in RESULT_FEEDS]
-        with ExitStack() as caches:
-
-            def parsed(feed: Feed) -> _Parsed:
-                return self._parse(feed, intake[feed], caches)
-
-            def loaded(feed: Feed) -> DataFrame:
-                return self._write(parsed(feed))
-
-            # Results cannot be judged before the rosters are merged, but they can be parsed.
-            first = [partial(parsed, f) for f in results] + [partial(loaded, f) for f in others]
-            done = run_concurrently(spark, first)
-            waiting, ledgers = done[: len(results)], done[len(results) :]
-            ledgers += run_concurrently(spark, [partial(self._write, w, dry_run) for w in waiting])
-        ledger = union_all(ledgers)
-        if not dry_run:
-            self._merge(ETAGS, ledger.where(f"outcome = 'loaded' AND {HAS_ETAG}"))
-        return ledger
-
-    def _parse(self, feed: Feed, responses: DataFrame, caches: ExitStack) -> _Parsed:
+    def load(self, responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+        """Load the feeds' responses, each with its ``run_time``, and return their ledger rows."""
+        lists = with_row_lists(parse(without_copies(responses), feeds), tables_of(*feeds))
         # The cache stays partitioned by seq, as dropping copies left it, so that no later join by
         # seq moves the bodies again. Lost blocks are recomputed from the log.
-        cached = with_row_lists(parse(without_copies(responses), feed), feed).persist()
-        caches.callback(cached.unpersist)
-        blocks = hot_key_blocks(cached, ["endpoint"], "seq")
-        return _Parsed(feed, before_page_cutoff(cached) if feed is TEAM_FEED else cached, blocks)
-
-    def _write(self, parsed: _Parsed, dry_run: bool = False) -> DataFrame:
-        judged = judge(parsed.responses, parsed.feed, self._parents, self.options.strict)
-        ledger = self.store.append(LEDGER, decide(judged, self.store.read(ETAGS), parsed.blocks))
-        if self.options.fail_on_reject and (bad := ledger.where("outcome = 'rejected'").first()):
+        with cached(lists):
+            blocks = hot_key_blocks(lists, ["endpoint"], "seq")
+            parsed = before_page_cutoff(lists) if TEAM_FEED in feeds else lists
+            waves = ([feed for feed in wave if feed in feeds] for wave in _WAVES)
+            ledger = union_all(self._load_wave(parsed, wave, blocks) for wave in waves if wave)
+            rejected = parsed.select("seq", "body").join(ledger.where("reason IS NOT NULL"), "seq")
+            closing = [
+                partial(self.store.append, QUARANTINE, rejected.hint("rebalance")),
+                partial(self._merge, ETAGS, ledger.where(f"outcome = 'loaded' AND {HAS_ETAG}")),
+            ]
+            run_concurrently(self.store.spark, closing)
+        return ledger
+
+    def _load_wave(self, parsed: DataFrame, feeds: Sequence[Feed], blocks: Column) -> DataFrame:
+        responses = parsed.where(belongs_to(feeds))
+        judged = judge(responses, tables_of(*feeds), self._parents, self.options.strict)
+        ledger = self.store.append(LEDGER, decide(judged, self.store.read(ETAGS), blocks))
+        if self.options.fail_on_reject and (bad := ledger.where("reason IS NOT NULL").first()):
             raise RejectedResponse(f"Response {bad.seq} of {bad.endpoint}: {bad.reason}")
-        steps = [self._quarantine] if dry_run else [self._quarantine, self._merge_tables]
-        if parsed.feed is ROSTER_FEED and "turn" in parsed.responses.columns:
-            steps.append(partial(self._note_newcomers, self.store.read(ROSTERS)))
-        run_concurrently(self.store.spark, [partial(step, parsed, ledger) for step in steps])
+        accepted = ledger.where("outcome = 'loaded'").select("seq", "dropped_teams")
+        loaded = responses.join(accepted, "seq")
+        steps = [partial(self._merge_feed, loaded, feed) for feed in feeds]
+        if ROSTER_FEED in feeds and "turn" in loaded.columns:
+            steps.append(partial(self._note_newcomers, loaded, self.store.read(ROSTERS)))
+        run_concurrently(self.store.spark, steps)
         return ledger
 
     def _parents(self, table: Table) -> DataFrame:
@@ -134,21 +107,19 @@ class Loader:
             return keys
         return keys.join(self.arrivals[table], list(table.key), "left")
 
-    def _note_newcomers(self, stored_before: DataFrame, parsed: _Parsed, ledger: DataFrame) -> None:
-        listed = parsed.loaded_rows(TARGET_OF[ROSTERS], ledger, "turn")
+    def _note_newcomers(self, loaded: DataFrame, stored_before: DataFrame) -> None:
+        listed = loaded.selectExpr("turn", f"inline({kept_rows(ROSTERS)})")
         joined = listed.groupBy(*ROSTERS.key).agg(F.min("turn").alias("since"))
         newcomers = joined.join(stored_before, list(ROSTERS.key), "left_anti")
-        self.arrivals[ROSTERS] = checkpoint(newcomers)
-
-    def _quarantine(self, parsed: _Parsed, ledger: DataFrame) -> None:
-        bodies = parsed.responses.select("seq", "body")
-        self.store.append(QUARANTINE, bodies.join(ledger.where("outcome = 'rejected'"), "seq"))
+        self.arrivals[ROSTERS] = scratch_table(newcomers)
 
-    def _merge_tables(self, parsed: _Parsed, ledger: DataFrame) -> None:
-        for target in targets_of(parsed.feed):
-            self._merge(target.table, parsed.loaded_rows(target, ledger, "run_time"))
+    def _merge_feed(self, loaded: DataFrame, feed: Feed) -> None:
+        for table in tables_of(feed):
+            self._merge(table, loaded.selectExpr("seq", "run_time", f"inline({kept_rows(table)})"))
 
     def _merge(self, table: Table, rows: DataFrame) -> None:
+        if table not in self.options.merged_tables:
+            return
         versions = rows.selectExpr(*table.columns, "seq", "run_time")
         if self.many_runs:
             self.store.upsert(table, fold_runs(versions, table))

@@ -13,8 +13,8 @@ from fieldhouse.model.feeds import DETAIL_FEEDS, LISTING_FEEDS, MATCH_FEED, Feed
 from fieldhouse.operators.etags import with_stored_etag
 from fieldhouse.operators.frames import totals_by, union_all
 from fieldhouse.operators.payloads import feed_responses
-from fieldhouse.operators.scopes import Scope, events_in_scope, responses_in_scope
-from fieldhouse.plans.loader import DEFAULT_OPTIONS, Intake, Loader, Options
+from fieldhouse.operators.scopes import Scope, details_in_scope, events_in_scope, listings_in_scope
+from fieldhouse.plans.loader import DEFAULT_OPTIONS, Loader, Options
 from fieldhouse.runtime import DEFAULT_RUN_TIME, new_work_folder
 from fieldhouse.sources.log import open_log
 from fieldhouse.sources.store import Store
@@ -46,7 +46,7 @@ def refresh(
         return store
     pending = not_yet_judged(log, store)
     for stage in open_stages(store, scope, run_time, feeds):
-        Loader(store, options).load(stage_intake(store, pending, stage, scope, run_time))
+        Loader(store, options).load(stage_intake(store, pending, stage, scope, run_time), stage)
         commit_stage(store, stage, scope, run_time)
     if logger.isEnabledFor(logging.INFO):
         logger.info("Rows loaded per table: %s", dict(rows_loaded(store, run_time).collect()))
@@ -73,15 +73,13 @@ def not_yet_judged(log: DataFrame, store: Store) -> DataFrame:
 
 
 def stage_intake(
-    store: Store, log: DataFrame, feeds: Sequence[Feed], scope: Scope, run_time: datetime
-) -> Intake:
-    """The responses of each feed that a refresh takes, given the tournaments stored by now."""
-    events = store.read(tables.EVENTS)
-    stamped = log.withColumn("run_time", F.lit(run_time))
-    return {
-        feed: responses_in_scope(feed_responses(stamped, feed), feed, events, scope, run_time)
-        for feed in feeds
-    }
+    store: Store, log: DataFrame, stage: Sequence[Feed], scope: Scope, run_time: datetime
+) -> DataFrame:
+    """The responses that a stage of a refresh takes, given the tournaments stored by now."""
+    responses = feed_responses(log, stage).withColumn("run_time", F.lit(run_time))
+    if stage[0] in LISTING_FEEDS:
+        return listings_in_scope(responses, scope, run_time)
+    return details_in_scope(responses, store.read(tables.EVENTS), scope, run_time)
 
 
 def open_stages(
@@ -142,10 +140,11 @@ def refresh_copy(
     run_time: datetime,
     scope: Scope = Scope.FULL,
     feeds: Sequence[Feed] | None = None,
+    options: Options = DEFAULT_OPTIONS,
 ) -> Store:
     """Refresh a data folder's store from its own log into a new folder, leaving it untouched."""
     output_dir = new_work_folder(spark, "store")
-    return refresh(open_log(spark, data_dir), data_dir, output_dir, run_time, scope, feeds)
+    return refresh(open_log(spark, data_dir), data_dir, output_dir, run_time, scope, feeds, options)
 
 
 def refresh_full(

@@ -12,11 +12,12 @@ from fieldhouse.model.tables import Table
 from fieldhouse.operators.etags import HAS_ETAG, latest_etags
 from fieldhouse.operators.frames import latest_per_key, union_all
 from fieldhouse.operators.merge import with_outcomes
-from fieldhouse.operators.normalize import TARGET_OF, flatten
-from fieldhouse.operators.payloads import latest_sound_responses, sound_deliveries
-from fieldhouse.operators.rules import identified, with_known_parents
-from fieldhouse.runtime import DEFAULT_RUN_TIME, checkpoint, new_work_folder, run_concurrently
-from fieldhouse.sources.log import open_log
+from fieldhouse.operators.normalize import flatten, row_list
+from fieldhouse.operators.payloads import latest_versions, sound_deliveries
+from fieldhouse.operators.rules import identified
+from fieldhouse.operators.validation import ROSTERED_TABLES, TEAM_LISTS
+from fieldhouse.runtime import DEFAULT_RUN_TIME, new_work_folder, run_concurrently, scratch_table
+from fieldhouse.sources.log import open_log, open_log_for_parsing
 from fieldhouse.sources.store import Store
 
 TEAM_IDENTITY_COLUMNS = ("key", "team_number", "nickname", "name", "city")
@@ -45,23 +46,16 @@ def replay(log: DataFrame, store: Store, run_time: datetime) -> DataFrame:
     inserted rows' tables and keys.
     """
     held = log.join(store.read(tables.ETAGS), ["endpoint", "etag"], "left_semi")
+    versions = sound_deliveries(held, feeds.DETAIL_FEEDS)
+    current = scratch_table(latest_versions(versions, *map(row_list, TEAM_LISTS)))
 
     def recover(table: Table) -> DataFrame:
-        listed = flatten(latest_sound_responses(held, TARGET_OF[table].feed), table, "requested")
-        missing = listed.join(store.read(table), list(table.key), "left_anti")
-        valid = with_known_parents(missing.dropna(subset=table.required_columns), table, store.read)
-        if table is tables.APPEARANCES:
-            # A match may name another tournament than the requested one, whose roster counts too.
-            rosters = store.read(tables.ROSTERS).withColumnRenamed("event_key", "requested")
-            valid = valid.join(rosters, ["requested", "team_key"], "left_semi")
-        places = [-F.col(name) for name in ("pos", "seat", "pick_order") if name in valid.columns]
-        found = checkpoint(latest_per_key(valid, table.key, F.struct("seq", *places)))
+        found = scratch_table(_insertable_rows(current, table, store))
         store.upsert(table, found.withColumn("run_time", F.lit(run_time)))
         return identified(found, table, "event_key", "seq")
 
     rosters = recover(tables.ROSTERS)
-    on_rosters = (tables.APPEARANCES, tables.RANKINGS, tables.PICKS)
-    results = run_concurrently(store.spark, [partial(recover, table) for table in on_rosters])
+    results = run_concurrently(store.spark, [partial(recover, table) for table in ROSTERED_TABLES])
     store.commit()
     return union_all([rosters, *results])
 
@@ -80,10 +74,7 @@ def etag_checkpoint(
 
     No rows are loaded: this marks the whole log as seen, so that polls skip what it holds.
     """
-    tagged = open_log(spark, data_dir).where(HAS_ETAG)
-    sound = union_all(
-        sound_deliveries(tagged, feed).select("endpoint", "seq", "etag") for feed in feeds.FEEDS
-    )
+    sound = sound_deliveries(open_log_for_parsing(spark, data_dir).where(HAS_ETAG), feeds.FEEDS)
     store = _copy_of(spark, data_dir)
     patch(store, tables.ETAGS, latest_etags(sound), run_time)
     return store.read(tables.ETAGS)
@@ -93,7 +84,7 @@ def upsert_partial_columns(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Patch only the teams' numbers, names and cities from the log; show each team's outcome."""
-    listed = flatten(sound_deliveries(open_log(spark, data_dir), feeds.TEAM_FEED), tables.TEAMS)
+    listed = flatten(sound_deliveries(open_log(spark, data_dir), [feeds.TEAM_FEED]), tables.TEAMS)
     versions = listed.dropna(subset=tables.TEAMS.required_columns).select(
         *TEAM_IDENTITY_COLUMNS, "seq", "pos"
     )
@@ -105,5 +96,23 @@ def upsert_partial_columns(
     )
 
 
+def _insertable_rows(versions: DataFrame, table: Table, store: Store) -> DataFrame:
+    """The listed rows that the table lacks and that are complete and have all their parents."""
+    rows = (
+        versions.select("seq", "requested", F.inline(table.name))
+        .dropna(subset=table.required_columns)
+        .join(store.read(table), list(table.key), "left_anti")
+    )
+    links = {link.columns: link.parent_table for link in table.foreign_keys}
+    if table is tables.APPEARANCES:
+        # A match may name another tournament than the requested one, whose roster counts too.
+        links["requested", "team_key"] = tables.ROSTERS
+    for columns, parent in links.items():
+        known = store.read(parent).select(*parent.key).toDF(*columns)
+        rows = rows.join(known, list(columns), "left_semi")
+    places = [-F.col(name) for name in ("pos", "seat", "pick_order") if name in rows.columns]
+    return latest_per_key(rows, table.key, F.struct("seq", *places))
+
+
 def _copy_of(spark: SparkSession, data_dir: str) -> Store:
     return Store.for_writing(spark, new_work_folder(spark, "store"), source=data_dir)

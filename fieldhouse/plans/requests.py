@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldhouse.functions.endpoints import endpoint_of, feed_name
-from fieldhouse.functions.text import sorted_list
+from fieldhouse.functions.lists import sorted_list
 from fieldhouse.model.feeds import DETAIL_FEEDS, EVENT_FEED, LISTING_FEEDS, OK, TEAM_FEED, Feed
-from fieldhouse.model.tables import ETAGS, EVENTS, ROSTERS
+from fieldhouse.model.tables import ETAGS, EVENTS, ROSTERS, TEAMS
 from fieldhouse.operators import scopes
 from fieldhouse.operators.etags import latest_etags, new_versions, with_stored_etag
 from fieldhouse.operators.frames import union_all
 from fieldhouse.operators.normalize import with_row_lists
-from fieldhouse.operators.payloads import feed_responses, parse
+from fieldhouse.operators.payloads import sound_deliveries
 from fieldhouse.operators.scopes import Scope
 from fieldhouse.operators.sequences import number_within
 from fieldhouse.runtime import DEFAULT_RUN_TIME, checkpoint
@@ -117,8 +117,8 @@ def live_event_count(
 
 def team_page_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team page's latest sound version, and whether it comes before the end of the list."""
-    responses = feed_responses(open_log(spark, data_dir), TEAM_FEED)
-    pages = checkpoint(scopes.latest_pages(with_row_lists(parse(responses, TEAM_FEED), TEAM_FEED)))
+    responses = sound_deliveries(open_log(spark, data_dir), [TEAM_FEED])
+    pages = checkpoint(scopes.latest_pages(with_row_lists(responses, [TEAMS])))
     return pages.withColumn("is_loaded", F.col("page") < scopes.page_cutoff(pages))
 
 

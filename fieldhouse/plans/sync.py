@@ -33,7 +33,7 @@ def sync(
     for stage in open_stages(store, scope, run_time):
         requests = requests_for(store, stage, scope, run_time)
         answers = fetch(requests, transport, log_dir, run_time, _last_seq(spark, log_dir) + 1)
-        Loader(store).load(stage_intake(store, answers, stage, scope, run_time))
+        Loader(store).load(stage_intake(store, answers, stage, scope, run_time), stage)
         commit_stage(store, stage, scope, run_time)
     return store
 

@@ -1,66 +1,60 @@
 """Checks on everything that the log offers, before any scope or roster filter. None rejects.
 
-Each body is parsed once and checked where it is read. Only the findings are shuffled.
+The log is read once, and each body is checked where it is parsed. Only findings are shuffled.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldhouse.model.feeds import EVENT_FEED, FEEDS, Feed
-from fieldhouse.model.tables import DATA_TABLES, EVENTS, Table
+from fieldhouse.model.feeds import EVENT_FEED, FEEDS
+from fieldhouse.model.tables import DATA_TABLES, EVENTS
 from fieldhouse.operators import payloads, rules
 from fieldhouse.operators.frames import latest_per_key, union_all
-from fieldhouse.operators.normalize import exclusion, targets_of, with_row_lists
+from fieldhouse.operators.normalize import FEED_OF, exclusion, with_row_lists
 from fieldhouse.sources.log import open_log, open_log_for_parsing
 from fieldhouse.sources.store import Store
 
-_PARENT_NAMES = {link.parent for table in DATA_TABLES for link in table.foreign_keys}
-
 
 def check_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each status-200 body, and the number of records in a sound one."""
-    log = open_log_for_parsing(spark, data_dir)
-    verdicts = union_all(
-        payloads.parse(payloads.feed_responses(log, feed), feed).select(
-            "seq",
-            "endpoint",
-            F.lit(feed.name).alias("feed"),
-            "verdict",
-            F.array_size(payloads.records(feed)).alias("n_records"),
-        )
-        for feed in FEEDS
+    responses = payloads.feed_responses(open_log_for_parsing(spark, data_dir), FEEDS)
+    sizes = [F.array_size(payloads.records_of(feed)) for feed in FEEDS]
+    n_records = F.when(F.expr(payloads.IS_SOUND), F.coalesce(*sizes, F.lit(0)))
+    return (
+        payloads.parse(responses, FEEDS)
+        .select("seq", "endpoint", "feed", "verdict", n_records.alias("n_records"))
+        .distinct()
     )
-    n_records = F.expr(f"IF({payloads.IS_SOUND}, coalesce(n_records, 0), NULL)")
-    return verdicts.withColumn("n_records", n_records).distinct()
 
 
 def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per response, table and required column, how many rows lack a value."""
-    return (
-        _rare_findings(spark, data_dir, rules.row_by_row(rules.missing_values))
-        .groupBy("seq", "table_name", "column_name", "endpoint")
-        .agg(F.count("*").alias("n_rows"))
+    return _offences(spark, data_dir, rules.is_missing, "string").selectExpr(
+        "seq", "table_name", "column_name", "endpoint", "bigint(size(offending)) AS n_rows"
     )
 
 
 def check_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per response, table and column, how many numbers are out of bounds, and their range."""
-    return (
-        _rare_findings(spark, data_dir, rules.row_by_row(rules.out_of_bounds))
-        .groupBy("seq", "table_name", "column_name", "endpoint")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.min("bad_number").alias("lowest"),
-            F.max("bad_number").alias("highest"),
-        )
+    return _offences(spark, data_dir, rules.is_out_of_bounds, "double").selectExpr(
+        "seq",
+        "table_name",
+        "column_name",
+        "endpoint",
+        "bigint(size(offending)) AS n_values",
+        "array_min(offending) AS lowest",
+        "array_max(offending) AS highest",
     )
 
 
 def check_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key or code that breaks its pattern, with how often and when it first came."""
     return (
-        _rare_findings(spark, data_dir, rules.row_by_row(rules.off_pattern))
-        .groupBy("table_name", "column_name", F.col("bad_text").alias("bad_value"))
+        _offences(spark, data_dir, rules.is_off_pattern, "string")
+        .withColumn("bad_value", F.explode("offending"))
+        .groupBy("table_name", "column_name", "bad_value")
         .agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("seq").alias("n_responses"),
@@ -70,17 +64,24 @@ def check_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that a single response repeats, and whether that makes a load reject it."""
-
-    def repeats(table: Table) -> str:
-        is_fatal = bool(table.value_columns)
-        finding = f"struct(array_join(key, '|') AS row_key, {is_fatal} AS is_fatal)"
-        return f"transform({rules.repeated_keys(table)}, key -> {finding})"
+    """The keys that a single response repeats, and whether that makes a load reject it.
 
+    Keys are counted only in the few lists that hold a repeat at all.
+    """
+    suspects = (
+        f"""'{table.name}' AS table_name, {bool(table.value_columns)} AS is_fatal,
+        IF({rules.repeats_a_key(table)}, {rules.value_lists(table, table.key)}, NULL) AS keys"""
+        for table in DATA_TABLES
+    )
     return (
-        _rare_findings(spark, data_dir, repeats)
-        .groupBy("seq", "table_name", "row_key")
-        .agg((F.count("*") + 1).alias("n_rows"), F.bool_or("is_fatal").alias("is_fatal"))
+        _per_response(_sound_deliveries(spark, data_dir), suspects)
+        .where("keys IS NOT NULL")
+        .distinct()
+        .withColumn("key", F.explode("keys"))
+        .groupBy("seq", "table_name", "key", "is_fatal")
+        .agg(F.count("*").alias("n_rows"))
+        .where("n_rows > 1")
+        .selectExpr("seq", "table_name", "array_join(key, '|') AS row_key", "n_rows", "is_fatal")
     )
 
 
@@ -88,30 +89,42 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parents that incoming rows name although neither the store nor the log holds them.
 
     Rows that name a parent and rows that are one meet in a single aggregate by the parent's key.
+    A parent from the same record, such as a side's match, cannot be missing and is left out.
     """
-
-    def offer(table: Table) -> str:
-        parent = f"'{table.name}' AS parent, {rules.values_of(table.key)} AS parent_key"
-        return f"array(struct(string(NULL) AS column_names, {parent}))"
-
-    def claims_and_offer(table: Table) -> str:
-        lists = [rules.named_parents(table), offer(table) if table.name in _PARENT_NAMES else None]
-        return f"concat({', '.join(filter(None, lists))})"
-
-    store, log = Store.open(spark, data_dir), open_log(spark, data_dir)
-    stored = [rules.findings(store.read(t), t, offer) for t in DATA_TABLES if t.name in _PARENT_NAMES]
-    incoming = [
-        _findings(payloads.sound_responses(log, feed), feed, rules.row_by_row(claims_and_offer))
-        for feed in FEEDS
+    links = [
+        (table, link)
+        for table in DATA_TABLES
+        for link in table.foreign_keys
+        if link.parent_table is table or FEED_OF[link.parent_table] is not FEED_OF[table]
+    ]
+    parents = dict.fromkeys(link.parent_table for _, link in links)
+    claims = [
+        f"""'{table.name}' AS table_name, '{",".join(link.columns)}' AS column_names,
+        '{link.parent}' AS parent, {rules.value_lists(table, link.columns)} AS keys"""
+        for table, link in links
+    ]
+    offers = [
+        f"""NULL AS table_name, NULL AS column_names,
+        '{parent.name}' AS parent, {rules.value_lists(parent, parent.key)} AS keys"""
+        for parent in parents
     ]
+    responses = payloads.sound_responses(open_log(spark, data_dir), FEEDS)
+    incoming = _per_response(responses, claims + offers).withColumn("key", F.explode("keys"))
+    store = Store.open(spark, data_dir)
+    stored = [
+        store.read(parent).select(
+            F.lit(parent.name).alias("parent"), F.array(*parent.key).alias("key")
+        )
+        for parent in parents
+    ]
+    # After the aggregate, a parent has one row per foreign key at most.
+    is_held = F.bool_or(F.isnull("table_name")).over(Window.partitionBy("parent", "key"))
     return (
-        union_all(incoming + stored)
-        .groupBy("parent", "parent_key", "table_name", "column_names")
+        union_all([incoming, *stored])
+        .groupBy("parent", "key", "table_name", "column_names")
         .agg(F.count("*").alias("n_rows"), F.min("seq").alias("first_seq"))
-        # By now a parent has one row per foreign key at most.
-        .selectExpr("*", "bool_or(column_names IS NULL) OVER (PARTITION BY parent, parent_key) held")
-        .where("NOT held")
-        .withColumn("missing_key", F.array_join("parent_key", "|"))
+        .withColumns({"is_held": is_held, "missing_key": F.array_join("key", "|")})
+        .where("NOT is_held")
         .select("table_name", "column_names", "missing_key", "n_rows", "first_seq")
     )
 
@@ -121,8 +134,9 @@ def excluded_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Loads never delete, so one that was cancelled after it was loaded ``is_stored`` all the same.
     """
-    listings = payloads.sound_deliveries(open_log_for_parsing(spark, data_dir), EVENT_FEED)
-    listed = listings.selectExpr("seq", "posexplode(payload) AS (place, event)").select(
+    listings = payloads.sound_deliveries(open_log_for_parsing(spark, data_dir), [EVENT_FEED])
+    events = F.posexplode(payloads.payload_of(EVENT_FEED)).alias("place", "event")
+    listed = listings.select("seq", events).select(
         F.col("event.key").alias("event_key"),
         F.col("event.name").alias("event_name"),
         exclusion(F.col("event")).alias("reason"),
@@ -138,25 +152,27 @@ def excluded_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _findings(parsed: DataFrame, feed: Feed, rule: rules.Rule) -> DataFrame | None:
-    """One row per finding in the lists that a rule gives for the feed's tables, if it has any."""
-    per_table = [
-        f"struct('{target.table.name}' AS table_name, {found} AS found)"
-        for target in targets_of(feed)
-        if (found := rule(target.table))
-    ]
-    if not per_table:
-        return None
-    return (
-        with_row_lists(parsed, feed)
-        .selectExpr("seq", "endpoint", f"inline(array({', '.join(per_table)}))")
-        .selectExpr("*", "posexplode(found) AS (place, finding)")
-        .select("seq", "endpoint", "table_name", "place", "finding.*")
-    )
+def _sound_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.sound_deliveries(open_log_for_parsing(spark, data_dir), FEEDS)
+
+
+def _per_response(parsed: DataFrame, selections: Iterable[str]) -> DataFrame:
+    """One row per response and selection, which is a SQL select list over its lists of rows."""
+    structs = ", ".join(f"struct({selection})" for selection in selections)
+    lists = with_row_lists(parsed, DATA_TABLES)
+    return lists.selectExpr("seq", "endpoint", f"inline(array({structs}))")
 
 
-def _rare_findings(spark: SparkSession, data_dir: str, rule: rules.Rule) -> DataFrame:
-    """The findings of all feeds. Copies are dropped among the findings, not among the bodies."""
-    log = open_log_for_parsing(spark, data_dir)
-    per_feed = (_findings(payloads.sound_deliveries(log, feed), feed, rule) for feed in FEEDS)
-    return union_all(found for found in per_feed if found is not None).distinct()
+def _offences(spark: SparkSession, data_dir: str, rule: rules.Rule, value_type: str) -> DataFrame:
+    """Per response, table and column that break the rule, the list of ``offending`` values.
+
+    Copies are dropped among these few rows, not among the bodies.
+    """
+    selections = (
+        f"""'{table.name}' AS table_name, '{column}' AS column_name,
+        CAST({values} AS array<{value_type}>) AS offending"""
+        for table in DATA_TABLES
+        for column, values in rules.offending_values(table, rule).items()
+    )
+    found = _per_response(_sound_deliveries(spark, data_dir), selections)
+    return found.where("size(offending) > 0").distinct()

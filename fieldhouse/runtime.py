@@ -2,10 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +78,15 @@ def scratch_table(rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors, partitioned as they are, for the length of a block."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def run_concurrently[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once. All of them end before the first error is raised."""
     jobs = list(jobs)
@@ -86,12 +95,3 @@ def run_concurrently[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) ->
     with ThreadPoolExecutor(len(jobs)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
-
-
-def checkpoint_all[K](frames: Mapping[K, DataFrame]) -> dict[K, DataFrame]:
-    """Checkpoint independent frames at once."""
-    if not frames:
-        return {}
-    spark = next(iter(frames.values())).sparkSession
-    done = run_concurrently(spark, [partial(checkpoint, rows) for rows in frames.values()])
-    return dict(zip(frames, done, strict=True))

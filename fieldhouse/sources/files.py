@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -9,10 +10,15 @@ class Folder:
     """A folder named by a path or URI."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._make_path = self._jvm.org.apache.hadoop.fs.Path
-        self._path = self._make_path(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._make_path(path)
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(given)
+
+    @property
+    def uri(self) -> str:
+        """The folder's full name, which does not depend on the working directory."""
+        return self._path.toString()
 
     def exists(self) -> bool:
         return self._fs.isDirectory(self._path)
@@ -24,14 +30,6 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def file_sizes(self, pattern: str) -> dict[str, int]:
-        """The full path and the size in bytes of each file that a glob pattern matches."""
-        entries = self._fs.globStatus(self._child(pattern)) or []
-        return {entry.getPath().toString(): entry.getLen() for entry in entries}
-
-    def total_bytes(self) -> int:
-        return self._fs.getContentSummary(self._path).getLength()
-
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
@@ -41,14 +39,15 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all. An existing one is never replaced."""
-        draft = self._child(f".{uuid.uuid4().hex}.draft")
+        final = self._child(name)
+        draft = self._make_path(final.getParent(), f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.contains(name) or not self._fs.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self._child(name)} was written by someone else")
+        if self._fs.exists(final) or not self._fs.rename(draft, final):
+            raise FileExistsError(f"{final} was written by someone else")
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._make_path(self._path, name)

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldhouse.model.feeds import LOG_SCHEMA
+from fieldhouse.operators.frames import spread_over_cores
 from fieldhouse.sources.files import Folder
 
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 def log_path(data_dir: str) -> str:
     """Where a data folder keeps its log, next to the tables of its store."""
@@ -23,15 +22,8 @@ def open_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_log_for_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log of a data folder, for jobs that parse bodies right where they are read.
-
-    Bodies compress so well that a log too small to give every core a split is still a lot of
-    parsing. Only such a log is spread out first.
-    """
-    log = open_log(spark, data_dir)
-    cores = spark.sparkContext.defaultParallelism
-    is_small = Folder(spark, log_path(data_dir)).total_bytes() < cores * _SMALLEST_SPLIT_BYTES
-    return log.hint("rebalance", "seq") if is_small else log
+    """The log of a data folder, for jobs that parse bodies right where they are read."""
+    return spread_over_cores(open_log(spark, data_dir), "seq")
 
 
 def stream_log(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

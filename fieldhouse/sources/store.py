@@ -1,175 +1,153 @@
 """A set of Parquet tables that change together.
 
 A store starts as a folder of ``<table>.parquet`` files or folders. Jobs never overwrite anything
-in it. They write new Parquet files and then publish one small manifest that lists the current
-files of every table. So a response's rows and its etag become visible together, a stopped job
-leaves no trace in the tables, and files that hold none of the changed keys are not rewritten.
-One job at a time may write to a store.
+in it. They write the partitions that they change to new folders, and then commit one small
+snapshot file that names the current folders of every table. So a response's rows and its etag
+become visible together, and a stopped job leaves no trace in the tables. One job at a time may
+write to a store.
 """
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from bisect import bisect_left
+from collections.abc import Sequence
 from dataclasses import dataclass, field
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldhouse.model.tables import Table
+from fieldhouse.model.tables import Partitioning, Table
 from fieldhouse.operators import merge
 from fieldhouse.sources.files import Folder
 
-# Files below this size are folded into the next rewrite, so that they do not pile up.
-SMALL_FILE_BYTES = 2 * 1024 * 1024
-# A table that only grows is rewritten once it has more small files than this.
-MAX_SMALL_FILES = 256
+# A table that is appended to is rewritten in one piece once it has this many folders.
+MAX_APPENDED_FOLDERS = 500
 
-_MANIFESTS = "_manifests"
-# The recorded size of a plain ``<table>.parquet``. Being small, it is taken over whole by the
-# first write to its table.
-_PLAIN = -1
+_SNAPSHOTS = "_snapshots"
+_VERSIONS = range(1, 10**8)
 
 
 @dataclass
 class Store:
     """One version of the tables, plus the writes that have not been committed yet.
 
-    ``files`` maps each table to its paths and their sizes. ``progress`` records how far each job
-    has come, which lets a restarted one skip what it has already committed.
+    ``paths`` names the folders of each table. ``progress`` records how far each job has come,
+    which lets a restarted one skip what it has already committed.
     """
 
     spark: SparkSession
     folder: str
     version: int = 0
-    files: dict[str, dict[str, int]] = field(default_factory=dict)
+    paths: dict[str, list[str]] = field(default_factory=dict)
     progress: dict[str, str] = field(default_factory=dict)
-    _appending: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, version: int | None = None) -> "Store":
         """The latest committed version of an existing store, or the given earlier one."""
-        folder = folder.rstrip("/")
         root = Folder(spark, folder)
-        version = _latest_version(root) if version is None else version
-        if version:
-            manifest = json.loads(root.read_text(f"{_MANIFESTS}/{_manifest_name(version)}"))
-            return cls(spark, folder, version, manifest["files"], manifest["progress"])
         if not root.exists():
             raise FileNotFoundError(f"There is no store at {folder}")
+        folder = root.uri
+        version = _latest_version(root) if version is None else version
+        if version:
+            snapshot = json.loads(root.read_text(_snapshot_name(version)))
+            return cls(spark, folder, version, snapshot["paths"], snapshot["progress"])
         plain = [name for name in root.names() if name.endswith(".parquet")]
-        files = {name.removesuffix(".parquet"): {f"{folder}/{name}": _PLAIN} for name in plain}
-        return cls(spark, folder, files=files)
+        paths = {name.removesuffix(".parquet"): [f"{folder}/{name}"] for name in plain}
+        return cls(spark, folder, paths=paths)
 
     @classmethod
     def for_writing(cls, spark: SparkSession, folder: str, source: str | None = None) -> "Store":
         """The store in ``folder``. Until its first commit it holds the tables of ``source``."""
-        exists = Folder(spark, folder).exists()
-        store = cls.open(spark, folder) if exists else cls(spark, folder.rstrip("/"))
-        if store.version == 0 and source and source.rstrip("/") != store.folder:
+        root = Folder(spark, folder)
+        store = cls.open(spark, folder) if root.exists() else cls(spark, root.uri)
+        if store.version == 0 and source and Folder(spark, source).uri != store.folder:
             origin = cls.open(spark, source)
-            store.files, store.progress = origin.files, origin.progress
+            store.paths, store.progress = origin.paths, origin.progress
         return store
 
     def has(self, table: Table) -> bool:
-        return table.name in self.files
-
-    def has_written(self, table: Table) -> bool:
-        """Whether the table exists and is no longer the plain one that the store started with."""
-        return self.has(table) and _PLAIN not in self.files[table.name].values()
+        return table.name in self.paths
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; later writes do not affect the result. If missing it is empty."""
-        return self._read(table, self.files.get(table.name, {}))
+        return self._read(table, self.paths.get(table.name, []))
 
     def clear(self, table: Table) -> None:
         """Make the table an empty one with its declared schema, whether or not it existed."""
-        self.files[table.name] = self._write(table, self._read(table, []))
+        self.paths[table.name] = self._write(table, self._read(table, []), partitioning=None)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as read back. Several threads may append to one table."""
-        added = self._write(table, rows)
-        with self._appending:
-            small = self._small_files(table)
-            if len(small) > MAX_SMALL_FILES:
-                packed = self._read(table, small).repartitionByRange(*table.key)
-                self._swap(table, small, self._write(table, packed))
-            self._swap(table, [], added)
-        return self._read(table, added)
+        """Add rows, and return them as read back."""
+        current = self.paths.get(table.name, [])
+        if len(current) >= MAX_APPENDED_FOLDERS:
+            self._rewrite(table, current, self.read(table))
+        return self._read(table, self._rewrite(table, [], rows))
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str] | None = None) -> None:
         """Merge rows by key, as :func:`fieldhouse.operators.merge.upsert` describes.
 
-        Supplied rows go to files of their own. They are the ones most likely to be supplied again,
-        so frequent loads keep rewriting a few recent files and leave the history alone.
+        Only the table's own key tells a row's partition, so any other ``key`` rewrites them all.
         """
-        touched = self._files_holding(table, rows.select(*(key or table.key)))
-        merged = merge.upsert(self._read(table, touched), rows, table, key)
-        ordered = merged.sortWithinPartitions("_supplied", *table.key)
-        self._swap(table, touched, self._write(table, ordered, split_by=["_supplied"]))
+        touched = self.paths.get(table.name, []) if key else self._partitions_of(table, rows)
+        self._rewrite(table, touched, merge.upsert(self._read(table, touched), rows, table, key))
 
     def replace(self, table: Table, selection: DataFrame, rows: DataFrame) -> None:
         """Remove the rows that match a row of ``selection`` in its columns, and add ``rows``."""
-        touched = self._files_holding(table, selection)
+        touched = self._partitions_of(table, selection)
         kept = self._read(table, touched).join(selection, selection.columns, "left_anti")
-        replaced = kept.unionByName(rows.select(*kept.columns))
-        self._swap(table, touched, self._write(table, replaced))
+        self._rewrite(table, touched, kept.unionByName(rows.select(*kept.columns)))
 
     def commit(self, job: str | None = None, reached: str = "") -> None:
         """Publish all writes since the last commit at once, and note how far ``job`` has come."""
         progress = self.progress | ({job: reached} if job else {})
-        manifest = json.dumps({"files": self.files, "progress": progress}, indent=1)
-        manifests = Folder(self.spark, f"{self.folder}/{_MANIFESTS}")
-        manifests.create_text(_manifest_name(self.version + 1), manifest)
+        snapshot = json.dumps({"paths": self.paths, "progress": progress}, indent=1)
+        Folder(self.spark, self.folder).create_text(_snapshot_name(self.version + 1), snapshot)
         self.version, self.progress = self.version + 1, progress
 
-    def _read(self, table: Table, paths: Iterable[str]) -> DataFrame:
-        if paths := list(paths):
+    def _read(self, table: Table, paths: list[str]) -> DataFrame:
+        if paths:
             return self.spark.read.schema(table.schema).parquet(*paths)
         nulls = [f"CAST(NULL AS {column.type}) AS {column.name}" for column in table.stored_fields]
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
-    def _write(self, table: Table, rows: DataFrame, split_by: Sequence[str] = ()) -> dict[str, int]:
-        target = f"{self.folder}/{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        columns = [f"CAST({column.name} AS {column.type})" for column in table.stored_fields]
-        rows.selectExpr(*columns, *split_by).write.partitionBy(*split_by).parquet(target)
-        return Folder(self.spark, target).file_sizes("*/" * len(split_by) + "part-*")
-
-    def _swap(self, table: Table, removed: Iterable[str], added: dict[str, int]) -> None:
-        current, removed = self.files.get(table.name, {}), set(removed)
-        kept = {path: size for path, size in current.items() if path not in removed}
-        self.files[table.name] = kept | added
+    def _rewrite(self, table: Table, superseded: list[str], rows: DataFrame) -> list[str]:
+        """Write rows in the place of some of the table's folders, and return the new folders."""
+        written = self._write(table, rows, table.partitioning)
+        kept = [path for path in self.paths.get(table.name, []) if path not in superseded]
+        self.paths[table.name] = kept + written
+        return written
 
-    def _small_files(self, table: Table) -> list[str]:
-        sizes = self.files.get(table.name, {})
-        return [path for path, size in sizes.items() if size < SMALL_FILE_BYTES]
+    def _write(self, table: Table, rows: DataFrame, partitioning: Partitioning | None) -> list[str]:
+        target = f"{self.folder}/{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        if partitioning is None:
+            rows.selectExpr(*table.casts).write.parquet(target)
+            return [target]
+        labelled = rows.selectExpr(*table.casts, f"{partitioning.value} AS {partitioning.name}")
+        labelled.write.partitionBy(partitioning.name).parquet(target)
+        written = sorted(f"{target}/{name}" for name in Folder(self.spark, target).names())
+        return [path for path in written if _partition_value(path)]
 
-    def _files_holding(self, table: Table, selection: DataFrame) -> list[str]:
-        """The small files, and the others in which a scan of the key columns finds a match."""
-        small = self._small_files(table)
-        large = sorted(self.files.get(table.name, {}).keys() - set(small))
-        if not large:
-            return small
-        located = self._read(table, large).select(*selection.columns, "_metadata.file_path")
-        hits = located.join(selection, selection.columns, "left_semi").select("file_path")
-        found = {_file_identity(row.file_path) for row in hits.distinct().collect()}
-        return small + [path for path in large if _file_identity(path) in found]
+    def _partitions_of(self, table: Table, rows: DataFrame) -> list[str]:
+        """The folders that may hold these rows. One that is not a partition may hold any."""
+        paths = self.paths.get(table.name, [])
+        if not any(map(_partition_value, paths)):
+            return paths
+        values = rows.selectExpr(f"string({table.partitioning.value})").distinct().collect()
+        wanted = {"", *(value for (value,) in values)}
+        return [path for path in paths if _partition_value(path) in wanted]
 
 
-def _file_identity(path: str) -> tuple[str, ...]:
-    """A file's name and folder, which are the same however the store's own path is spelled."""
-    return tuple(path.split("/")[-2:])
+def _partition_value(path: str) -> str:
+    """The value in a path that ends in ``<name>=<value>``, or else empty text."""
+    return path.rpartition("/")[2].partition("=")[2]
 
 
-def _manifest_name(version: int) -> str:
-    return f"{version:08d}.json"
+def _snapshot_name(version: int) -> str:
+    return f"{_SNAPSHOTS}/{version:08d}.json"
 
 
 def _latest_version(root: Folder) -> int:
-    """Versions count up from 1 without gaps, so a galloping search finds the last one."""
-    version, stride = 0, 1
-    while stride:
-        if root.contains(f"{_MANIFESTS}/{_manifest_name(version + stride)}"):
-            version, stride = version + stride, stride * 2
-        else:
-            stride //= 2
-    return version
+    """Versions count up from 1 without gaps, so bisection finds the last without a listing."""
+    if not root.contains(_SNAPSHOTS):
+        return 0
+    return bisect_left(_VERSIONS, True, key=lambda one: not root.contains(_snapshot_name(one)))

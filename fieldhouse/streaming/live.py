@@ -17,11 +17,11 @@ from fieldhouse.model import tables
 from fieldhouse.model.feeds import DETAIL_FEEDS, MATCH_FEED, OK
 from fieldhouse.model.tables import Table, derived_table
 from fieldhouse.operators.frames import union_all
-from fieldhouse.operators.normalize import targets_of
-from fieldhouse.operators.payloads import feed_responses, without_copies
+from fieldhouse.operators.normalize import tables_of
+from fieldhouse.operators.payloads import belongs_to, without_copies
 from fieldhouse.operators.scopes import Scope, events_in_scope
 from fieldhouse.plans.loader import Loader
-from fieldhouse.plans.refresh import event_totals
+from fieldhouse.plans.refresh import event_totals, stage_intake
 from fieldhouse.plans.requests import with_endpoints
 from fieldhouse.runtime import DEFAULT_RUN_TIME, checkpoint, run_concurrently
 from fieldhouse.sources.store import Store
@@ -35,7 +35,6 @@ JOURNAL = derived_table(
     endpoint="string",
     feed="string",
     requested="string",
-    status="int",
     etag="string",
     body="string",
     run_time="timestamp",
@@ -89,11 +88,9 @@ def stream_live_load(
 
 
 def _load_batch(store: Store, base: Store, batch: DataFrame, run_time: datetime) -> None:
-    live = events_in_scope(store.read(tables.EVENTS), Scope.LIVE, run_time).toDF("requested")
-    in_scope = batch.join(with_endpoints(live, DETAIL_FEEDS), "endpoint")
+    in_scope = stage_intake(store, batch, DETAIL_FEEDS, Scope.LIVE, run_time)
     has_history, earlier = store.has(JOURNAL), store.read(JOURNAL)
-    unseen = without_copies(in_scope).join(earlier, "seq", "left_anti")
-    due = store.append(JOURNAL, unseen.withColumn("run_time", F.lit(run_time)))
+    due = store.append(JOURNAL, without_copies(in_scope).join(earlier, "seq", "left_anti"))
     if due.isEmpty():
         return
     _note_listed_matches(store, due)
@@ -102,14 +99,13 @@ def _load_batch(store: Store, base: Store, batch: DataFrame, run_time: datetime)
         if not replayed.isEmpty():
             _rewind(store, base, replayed)
             due = due.unionByName(earlier.join(replayed, "requested", "left_semi"))
-    in_turn = due.withColumn("turn", F.col("seq"))
-    Loader(store).load({feed: feed_responses(in_turn, feed) for feed in DETAIL_FEEDS})
+    Loader(store).load(due.withColumn("turn", F.col("seq")), DETAIL_FEEDS)
 
 
 def _note_listed_matches(store: Store, responses: DataFrame) -> None:
     """A lenient read of two members will do, as a surplus entry only makes a replay wider."""
     listed = "inline(from_json(body, 'array<struct<key:string, event_key:string>>'))"
-    entries = feed_responses(responses, MATCH_FEED).selectExpr("requested", listed).dropna()
+    entries = responses.where(belongs_to([MATCH_FEED])).selectExpr("requested", listed).dropna()
     entries = entries.toDF(*LISTED_MATCHES.columns)
     store.append(LISTED_MATCHES, entries.subtract(store.read(LISTED_MATCHES)))
 
@@ -149,7 +145,7 @@ def _rewind(store: Store, base: Store, tournaments: DataFrame) -> None:
     owned = dict.fromkeys((tables.ETAGS, tables.LEDGER, tables.QUARANTINE), endpoints)
     for feed in DETAIL_FEEDS:
         owners = matches.select("match_key") if feed is MATCH_FEED else tournaments
-        owned |= {target.table: owners.toDF(target.table.key[0]) for target in targets_of(feed)}
+        owned |= {table: owners.toDF(table.key[0]) for table in tables_of(feed)}
 
     def restore(table: Table, selection: DataFrame) -> None:
         original = base.read(table).join(selection, selection.columns, "left_semi")

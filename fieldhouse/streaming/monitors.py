@@ -1,7 +1,6 @@
 """Live views of the polling itself: version changes and hourly health.
 
-Both must remember every response, since a copy or a late row may come at any time. That memory is
-kept in tables ordered by ``seq``, of which a batch reads only the part from its own first row on.
+A copy or a late row may come at any time and none is dropped, so both remember every ``seq``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +10,26 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldhouse.functions.endpoints import feed_name
 from fieldhouse.functions.times import floor_instant
 from fieldhouse.model.feeds import HAS_FAILED, NOT_MODIFIED, OK
-from fieldhouse.model.tables import derived_table
+from fieldhouse.model.tables import Partitioning, derived_table
 from fieldhouse.operators.etags import IS_NEW_VERSION, latest_etags, with_previous_etag
 from fieldhouse.operators.frames import latest_per_key, totals_by, union_all
+from fieldhouse.operators.payloads import without_copies
 from fieldhouse.runtime import checkpoint, run_concurrently
 from fieldhouse.sources.store import Store
 from fieldhouse.streaming.sink import drain_log, into_store
 
-_VERSION = {"seq": "bigint", "endpoint": "string", "etag": "string", "previous_etag": "string"}
-CHANGES = derived_table("changes", ("seq",), **_VERSION)
-SEEN_VERSIONS = derived_table("seen_versions", ("seq",), **_VERSION)
+_BY_DAY = Partitioning(
+    "fetch_date", "date_from_unix_date(int(floor(unix_seconds(fetched_at) / (24 * 3600))))"
+)
+_VERSION = {
+    "seq": "bigint",
+    "endpoint": "string",
+    "fetched_at": "timestamp",
+    "etag": "string",
+    "previous_etag": "string",
+}
+CHANGES = derived_table("changes", ("seq",), _BY_DAY, **_VERSION)
+SEEN_VERSIONS = derived_table("seen_versions", ("seq",), _BY_DAY, **_VERSION)
 LAST_ETAGS = derived_table("last_etags", ("endpoint",), endpoint="string", etag="string")
 
 POLL_HEALTH = derived_table(
@@ -34,7 +43,6 @@ POLL_HEALTH = derived_table(
     n_failed="bigint",
     body_chars="bigint",
 )
-COUNTED_POLLS = derived_table("counted_polls", ("seq",), seq="bigint")
 
 _HOUR_SECONDS = 3600
 
@@ -45,8 +53,9 @@ def start_changes(
     """Keep in the ``changes`` table every response that differs in its etag from the one before.
 
     A late response takes its place in the sequence and may add, alter or withdraw later changes.
+    The sequence is kept in a table, because as keyed state a hot endpoint's would fill one task.
     """
-    headers = log.where(F.col("status") == OK).select("seq", "endpoint", "etag")
+    headers = log.where(F.col("status") == OK).select("seq", "endpoint", "fetched_at", "etag")
     return into_store(headers, CHANGES.name, output_dir, _revise_changes, every_seconds)
 
 
@@ -61,12 +70,27 @@ def start_poll_health(
         floor_instant(F.col("fetched_at"), _HOUR_SECONDS).alias("hour_start"),
         F.expr(f"IF(status = {OK}, coalesce(length(body), 0), 0) AS body_chars"),
     )
-    return into_store(polls, POLL_HEALTH.name, output_dir, _count_polls, every_seconds)
+    hours = (
+        without_copies(polls)
+        .groupBy(*POLL_HEALTH.key)
+        .agg(
+            F.expr("count(*) AS n_polls"),
+            F.expr(f"count_if(status = {OK}) AS n_data"),
+            F.expr(f"count_if(status = {NOT_MODIFIED}) AS n_unchanged"),
+            F.expr(f"count_if({HAS_FAILED}) AS n_failed"),
+            F.expr("sum(body_chars) AS body_chars"),
+        )
+    )
+
+    def apply_batch(store: Store, batch: DataFrame) -> None:
+        store.upsert(POLL_HEALTH, batch)
+
+    return into_store(hours, POLL_HEALTH.name, output_dir, apply_batch, every_seconds)
 
 
 def stream_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of version at any endpoint, after streaming the whole log."""
-    return drain_log(spark, data_dir, start_changes).read(CHANGES)
+    return drain_log(spark, data_dir, start_changes).read(CHANGES).drop("fetched_at")
 
 
 def stream_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,11 +101,9 @@ def stream_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def _revise_changes(store: Store, batch: DataFrame) -> None:
     """Chain each endpoint's etags anew from the batch's earliest response on."""
     starts = totals_by(batch, ["endpoint"], start=F.min("seq"))
-    overtaken = (
-        _from_first_seq(store.read(SEEN_VERSIONS), batch)
-        .join(starts, "endpoint")
-        .where("seq >= start")
-    )
+    # Filtering by a literal lets Parquet's statistics skip everything older than the batch.
+    recent = store.read(SEEN_VERSIONS).where(F.col("seq") >= batch.agg(F.min("seq")).first()[0])
+    overtaken = recent.join(starts, "endpoint").where("seq >= start")
     # The tag in force at the start preceded the first overtaken response, or else is the last one.
     candidates = [
         overtaken.selectExpr("endpoint", "previous_etag AS etag", "seq"),
@@ -90,7 +112,7 @@ def _revise_changes(store: Store, batch: DataFrame) -> None:
     in_force = latest_per_key(union_all(candidates), ["endpoint"], F.expr("struct(-seq)"))
     tail = checkpoint(batch.unionByName(overtaken.select(*batch.columns)).distinct())
     chained = checkpoint(with_previous_etag(tail, in_force))
-    revised = chained.select("seq")
+    revised = chained.select("seq", "fetched_at")
     run_concurrently(
         store.spark,
         [
@@ -99,34 +121,3 @@ def _revise_changes(store: Store, batch: DataFrame) -> None:
             lambda: store.upsert(LAST_ETAGS, latest_etags(chained)),
         ],
     )
-
-
-def _count_polls(store: Store, batch: DataFrame) -> None:
-    counted = _from_first_seq(store.read(COUNTED_POLLS), batch)
-    polls = checkpoint(batch.distinct().join(counted, "seq", "left_anti"))
-    key = list(POLL_HEALTH.key)
-    added = polls.groupBy(*key).agg(
-        F.expr("count(*) AS n_polls"),
-        F.expr(f"count_if(status = {OK}) AS n_data"),
-        F.expr(f"count_if(status = {NOT_MODIFIED}) AS n_unchanged"),
-        F.expr(f"count_if({HAS_FAILED}) AS n_failed"),
-        F.expr("sum(body_chars) AS body_chars"),
-    )
-    # The table has one row per feed and hour, however many polls there are.
-    totals = (
-        added.unionByName(store.read(POLL_HEALTH))
-        .groupBy(*key)
-        .agg(*[F.sum(name).alias(name) for name in POLL_HEALTH.value_columns])
-    )
-    run_concurrently(
-        store.spark,
-        [
-            lambda: store.append(COUNTED_POLLS, polls.sortWithinPartitions("seq")),
-            lambda: store.upsert(POLL_HEALTH, totals),
-        ],
-    )
-
-
-def _from_first_seq(remembered: DataFrame, batch: DataFrame) -> DataFrame:
-    """Filter by a literal, so that Parquet's statistics skip everything older than the batch."""
-    return remembered.where(F.col("seq") >= batch.agg(F.min("seq")).first()[0])

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fieldhouse.functions.lists import first_listed
 from fieldhouse.functions.teams import is_real_team
 from fieldhouse.model.feeds import MATCH_FEED, ROSTER_FEED
-from fieldhouse.model.tables import ROSTERS, derived_table
-from fieldhouse.operators.frames import latest_per_key, union_all
-from fieldhouse.operators.normalize import listed_matches, team_mentions
-from fieldhouse.operators.payloads import sound_deliveries
+from fieldhouse.model.tables import ROSTERS, by_season, derived_table
+from fieldhouse.operators.frames import latest_per_key
+from fieldhouse.operators.normalize import listed_matches, mentioned_teams
+from fieldhouse.operators.payloads import belongs_to, latest_versions, sound_deliveries
 from fieldhouse.operators.results import IS_PLAYED, record_counts, sides_of
 from fieldhouse.sources.store import Store
 from fieldhouse.streaming.sink import drain_log, into_store
@@ -23,6 +24,7 @@ from fieldhouse.streaming.sink import drain_log, into_store
 SCOREBOARD = derived_table(
     "scoreboard",
     ("match_key",),
+    by_season("match_key"),
     match_key="string",
     seq="bigint",
     event_key="string",
@@ -36,6 +38,7 @@ SCOREBOARD = derived_table(
 TEAM_RECORDS = derived_table(
     "team_records",
     ("event_key", "team_key"),
+    by_season("event_key"),
     event_key="string",
     team_key="string",
     played="bigint",
@@ -48,6 +51,7 @@ TEAM_RECORDS = derived_table(
 ROSTER_WAITS = derived_table(
     "roster_waits",
     ("event_key", "team_key"),
+    by_season("event_key"),
     event_key="string",
     team_key="string",
     first_match_seq="bigint",
@@ -61,9 +65,9 @@ def start_scoreboard(
 ) -> StreamingQuery:
     """Keep the newest known score of every match in the ``scoreboard`` table."""
     sightings = (
-        listed_matches(sound_deliveries(log, MATCH_FEED))
-        .where("match_key IS NOT NULL")
-        .withColumns({"event_key": F.col("match.event_key"), "is_played": F.expr(IS_PLAYED)})
+        sound_deliveries(log, [MATCH_FEED])
+        .select("seq", F.inline(listed_matches()))
+        .withColumn("is_played", F.expr(IS_PLAYED))
         .select(*SCOREBOARD.columns, "pos")
     )
     newest = latest_per_key(sightings, SCOREBOARD.key, F.expr("struct(seq, -pos)"))
@@ -81,33 +85,19 @@ def start_team_records(
 
     A tournament's newest version replaces its records, so corrected results are taken back.
     """
-    first_listed = "filter(payload, (m, at) -> array_position(match_keys, m.key) = at + 1)"
-    result = """struct(
-        coalesce(m.winning_alliance, '') AS winning_alliance,
-        m.alliances.red.score AS red_score,
-        m.alliances.blue.score AS blue_score,
-        array_distinct(m.alliances.red.team_keys) AS red_teams,
-        array_distinct(m.alliances.blue.team_keys) AS blue_teams)"""
-    versions = (
-        sound_deliveries(log, MATCH_FEED)
-        .selectExpr("*", "explode(array(payload.key)) AS match_keys")
-        .selectExpr(
-            "requested AS event_key", "seq", f"transform({first_listed}, m -> {result}) AS matches"
-        )
-    )
+    current = latest_versions(sound_deliveries(log, [MATCH_FEED]), listed_matches())
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
-        played = batch.selectExpr("event_key", "inline(matches)").where(IS_PLAYED)
+        matches = batch.select("requested", F.inline(first_listed(F.col("matches"), "match_key")))
         records = (
-            sides_of(played)
-            .withColumn("team_key", F.explode("teams"))
+            sides_of(matches.where(IS_PLAYED).withColumn("event_key", F.col("requested")))
+            .withColumn("team_key", F.explode(F.array_distinct("teams")))
             .where(is_real_team(F.col("team_key")))
             .groupBy(*TEAM_RECORDS.key)
             .agg(F.count("*").alias("played"), *record_counts(), F.sum("score").alias("points"))
         )
-        store.replace(TEAM_RECORDS, batch.select("event_key"), records)
+        store.replace(TEAM_RECORDS, batch.selectExpr("requested AS event_key"), records)
 
-    current = latest_per_key(versions, ["event_key"])
     return into_store(current, TEAM_RECORDS.name, output_dir, apply_batch, every_seconds)
 
 
@@ -121,15 +111,16 @@ def start_roster_waits(
     """
     key = list(ROSTER_WAITS.key)
     firsts = {"first_match_seq": MATCH_FEED, "first_roster_seq": ROSTER_FEED}
-    mentions = union_all(
-        team_mentions(sound_deliveries(log, feed), feed).selectExpr(*key, f"seq AS {name}")
-        for name, feed in firsts.items()
-    )
+    feeds = list(firsts.values())
+    lowest = [F.min(F.when(belongs_to([firsts[name]]), F.col("seq"))).alias(name) for name in firsts]
     waits = (
-        mentions.where(is_real_team(F.col("team_key")))
+        sound_deliveries(log, feeds)
+        .withColumnRenamed("requested", "event_key")
+        .withColumn("team_key", F.explode(mentioned_teams(feeds)))
         .join(rosters, key, "left_anti")
+        .where(is_real_team(F.col("team_key")))
         .groupBy(*key)
-        .agg(*[F.min(name).alias(name) for name in firsts])
+        .agg(*lowest)
     )
     outcome = """CASE
         WHEN first_roster_seq IS NULL THEN 'never'

@@ -6,13 +6,6 @@ from fieldhouse.runtime import build_session
 from tests.awkward import write_awkward
 
 
-def pytest_generate_tests(metafunc):
-    """Run tests that take a ``folder`` once per data set named in TEST_DATA_SETS."""
-    if "folder" in metafunc.fixturenames:
-        names = os.environ.get("TEST_DATA_SETS", "awkward,sf0.01").split(",")
-        metafunc.parametrize("folder", names, indirect=True)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -44,14 +37,9 @@ def any_key_may_be_hot(monkeypatch):
     monkeypatch.setattr("fieldhouse.operators.sequences.MIN_HOT_ROWS", 0)
 
 
-@pytest.fixture
-def no_file_is_small(monkeypatch):
-    """Make the store look for the files that hold a key, as it does with large tables."""
-    monkeypatch.setattr("fieldhouse.sources.store.SMALL_FILE_BYTES", 0)
-
-
-@pytest.fixture
+@pytest.fixture(params=os.environ.get("TEST_DATA_SETS", "awkward,sf0.01").split(","))
 def folder(request):
+    """Each data set that TEST_DATA_SETS names: the awkward one, or a folder of TEST_DATA_DIR."""
     if request.param == "awkward":
         request.getfixturevalue("any_key_may_be_hot")
         return request.getfixturevalue("awkward")

@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from fieldhouse.functions import endpoints, json_text, teams, times
+from fieldhouse.functions import endpoints, json_text, lists, teams, times
 from fieldhouse.model.feeds import FEEDS
 from tests.support import assert_rows
 
@@ -36,7 +36,7 @@ def test_alliances_are_named_and_seeded(spark):
 
 def test_membership_is_never_null(spark):
     cases = [("a", None, False), ("a", [None], False), ("a", [None, "a"], True), ("a", [], False)]
-    assert_maps(spark, teams.is_listed, "key string, keys array<string>", cases)
+    assert_maps(spark, lists.is_listed, "key string, keys array<string>", cases)
 
 
 def test_only_real_dates_in_the_one_format_parse(spark):
@@ -72,7 +72,7 @@ def test_an_unknown_zone_is_an_error(spark):
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 def test_endpoints_are_built_and_taken_apart(spark, feed):
     path = endpoints.endpoint_of(feed, F.lit(2024))
-    parts = spark.range(1).select(endpoints.feed_name(path), endpoints.requested_in(feed, path))
+    parts = spark.range(1).select(endpoints.feed_name(path), endpoints.requested_in(path))
     assert tuple(parts.first()) == (feed.name, "2024")
 
 

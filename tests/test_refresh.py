@@ -64,7 +64,7 @@ def test_a_stopped_refresh_ends_like_an_unstopped_one(spark, awkward, tmp_path):
     assert refresh(*arguments).version == store.version
 
 
-def test_a_later_refresh_takes_only_what_is_new(spark, awkward, tmp_path, no_file_is_small):
+def test_a_later_refresh_takes_only_what_is_new(spark, awkward, tmp_path):
     log, plain = open_log(spark, awkward), PlainStore(awkward)
     half = read_log(awkward)[:600]
     refresh(log.where(f"seq <= {half[-1].seq}"), awkward, str(tmp_path), NOW)

@@ -1,4 +1,4 @@
-"""Upserts, and what the store promises about commits and files."""
+"""Upserts, and what the store promises about commits and partitions."""
 
 from datetime import timedelta
 from pathlib import Path
@@ -83,24 +83,29 @@ def test_a_missing_store_is_an_error(spark, tmp_path):
         Store.open(spark, str(tmp_path / "nowhere"))
 
 
-def test_only_files_that_hold_a_supplied_key_are_rewritten(spark, store, no_file_is_small):
-    store.upsert(NUMBERS, numbers(spark, 1, 4, "old"))
-    history = set(store.files[NUMBERS.name])
-    store.upsert(NUMBERS, numbers(spark, 5, 8, "new"))
-    store.upsert(NUMBERS, numbers(spark, 8, 9, "live"))
-    settled = {path for path in store.files[NUMBERS.name] if "_supplied=false" in path}
-    store.upsert(NUMBERS, numbers(spark, 8, 9, "final"))
-    store.replace(NUMBERS, spark.range(9, 10), numbers(spark, 10, 10, "moved"))
-    assert settled and history | settled < set(store.files[NUMBERS.name])
-    labels = ["old"] * 4 + ["new"] * 3 + ["final"]
-    assert_rows(store.read(NUMBERS), [*enumerate(labels, 1), (10, "moved")])
+def test_only_the_seasons_of_supplied_rows_are_rewritten(spark, store):
+    def roster(*event_keys):
+        entries = [(key, "frc1", NOW, NOW, NOW) for key in event_keys]
+        return spark.createDataFrame(entries, f"{ROSTERS.schema}, run_time timestamp")
 
+    def seasons_rewritten_by(write, *arguments):
+        before = set(store.paths[ROSTERS.name])
+        write(ROSTERS, *arguments)
+        return {path.rpartition("=")[2] for path in set(store.paths[ROSTERS.name]) - before}
 
-def test_small_appended_files_are_packed(spark, store, monkeypatch):
-    monkeypatch.setattr("fieldhouse.sources.store.MAX_SMALL_FILES", 3)
+    assert seasons_rewritten_by(store.upsert, roster("2023a", "2024a")) == {"0", "2023", "2024"}
+    assert seasons_rewritten_by(store.upsert, roster("2024a", "2024b")) == {"2024"}
+    assert seasons_rewritten_by(store.upsert, roster()) == set()
+    withdrawn = roster("2023a").select("event_key")
+    assert seasons_rewritten_by(store.replace, withdrawn, roster("2023b")) == {"2023"}
+    assert_rows(store.read(ROSTERS).select("event_key"), zip(["x", "2023b", "2024a", "2024b"]))
+
+
+def test_appended_folders_do_not_pile_up(spark, store, monkeypatch):
+    monkeypatch.setattr("fieldhouse.sources.store.MAX_APPENDED_FOLDERS", 3)
     for number in range(6):
         store.append(NUMBERS, numbers(spark, number, number, "x"))
-    assert len(store.files[NUMBERS.name]) < 6
+    assert len(store.paths[NUMBERS.name]) <= 3
     assert_rows(store.read(NUMBERS), [(number, "x") for number in range(6)])
 
 

@@ -25,7 +25,7 @@ def deliveries(awkward):
 
 
 @pytest.fixture
-def feed_stream(spark, tmp_path, monkeypatch, no_file_is_small, any_key_may_be_hot):
+def feed_stream(spark, tmp_path, monkeypatch, any_key_may_be_hot):
     """Deliver batches one by one, restarting the stream for each.
 
     The second batch fails right after its commit, before Spark has noted it, and so is repeated.
@@ -59,7 +59,7 @@ def test_changes(awkward, deliveries, feed_stream):
     without_data = [row for row in deliveries if row["status"] != 200]
     store = feed_stream(monitors.start_changes, [*in_thirds(deliveries), without_data])
     expected = run_sql(awkward, statement_for(monitors.stream_changes))
-    assert_rows(store.read(monitors.CHANGES), expected)
+    assert_rows(store.read(monitors.CHANGES).drop("fetched_at"), expected)
 
 
 def test_poll_health(awkward, deliveries, feed_stream):
