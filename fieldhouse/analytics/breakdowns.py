@@ -93,7 +93,7 @@ def season_breakdown_tables(
 
 def _season_sides(store: Store) -> DataFrame:
     matches = with_event(match_headers(store), store, "year")
-    sides = spread_over_cores(store.read(SIDES), "match_key").where("score_breakdown IS NOT NULL")
+    sides = spread_over_cores(store.read(SIDES)).where("score_breakdown IS NOT NULL")
     return sides.join(matches, "match_key").select(*_IDENTITY, "score_breakdown", "year")
 
 

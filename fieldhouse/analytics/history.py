@@ -25,7 +25,7 @@ _TEAM_AT_EVENT = ["event_key", "team_key"]
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each value of the current standings with the name and precision of its metric."""
-    versions = _versions(spark, data_dir, RANKING_FEED)
+    versions = _deliveries(spark, data_dir, RANKING_FEED)
     labels = F.get(row_list(RANKING_LABELS), 0).alias("info")
     kinds = """inline(array(
         struct('sort_orders' AS kind, sort_orders AS metrics, info.sort_order_info AS labels),
@@ -47,13 +47,10 @@ def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every time that the source changed the score of a match it had reported as played.
-
-    A copy of a response follows its original with the same scores, so it need not be dropped.
-    """
+    """Every time that the source changed the score of a match it had reported as played."""
     result = ["seq", "red_score", "blue_score", "winning_alliance"]
     sightings = scratch_table(
-        _versions(spark, data_dir, MATCH_FEED)
+        sound_responses(open_log(spark, data_dir), [MATCH_FEED])
         .select("seq", listed_matches())
         .select("seq", F.inline(first_listed(F.col("matches"), "match_key")))
         .where(IS_PLAYED)
@@ -77,7 +74,7 @@ def score_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each team held each rank at a tournament. The last one is open."""
-    sightings = scratch_table(_ranks(sound_responses(open_log(spark, data_dir), [RANKING_FEED])))
+    sightings = scratch_table(_ranks(open_log(spark, data_dir)))
     blocks = hot_key_blocks(sightings, _TEAM_AT_EVENT, "seq")
     folds = {"previous_rank": last_of(F.col("rank")), "n_before": sum_of(F.lit(1))}
     compared = fold_earlier(sightings, _TEAM_AT_EVENT, ["seq"], blocks, **folds)
@@ -110,7 +107,7 @@ def rank_at_match_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     started = F.filter(listed_matches(), lambda match: match["actual_time"].isNotNull())
     appearances = (
-        latest_versions(_versions(spark, data_dir, MATCH_FEED), started.alias("matches"))
+        latest_versions(_deliveries(spark, data_dir, MATCH_FEED), started.alias("matches"))
         .select("requested", F.inline(first_listed(F.col("matches"), "match_key")))
         .selectExpr(
             "requested AS event_key",
@@ -121,7 +118,7 @@ def rank_at_match_time(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(is_real_team(F.col("team_key")))
     )
-    rankings = _ranks(_versions(spark, data_dir, RANKING_FEED)).selectExpr(
+    rankings = _ranks(open_log(spark, data_dir)).selectExpr(
         *_TEAM_AT_EVENT, "unix_micros(fetched_at) AS at", "struct(seq, rank) AS ranking"
     )
     timeline = scratch_table(union_all([appearances, rankings]))
@@ -149,7 +146,7 @@ def result_latency(
     Results posted before ``log_start`` are left out, as nobody was polling for them.
     """
     sightings = (
-        _versions(spark, data_dir, MATCH_FEED)
+        _deliveries(spark, data_dir, MATCH_FEED)
         .select("requested", "seq", "fetched_at", F.inline(listed_matches()))
         .where(f"post_result_time IS NOT NULL AND {IS_PLAYED}")
         .select("requested", "match_key", "seq", "pos", "fetched_at", "post_result_time")
@@ -168,15 +165,16 @@ def result_latency(
     )
 
 
-def _versions(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+def _deliveries(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return sound_deliveries(open_log_for_parsing(spark, data_dir), [feed])
 
 
-def _ranks(standings: DataFrame) -> DataFrame:
-    """The first rank that each parsed response gives to each real team."""
+def _ranks(log: DataFrame) -> DataFrame:
+    """The first rank that each sound response gives to each real team."""
     ranked = F.filter(row_list(RANKINGS), lambda ranking: ranking["rank"].isNotNull())
     return (
-        standings.select("seq", "fetched_at", ranked.alias("ranked"))
+        sound_responses(log, [RANKING_FEED])
+        .select("seq", "fetched_at", ranked.alias("ranked"))
         .select("seq", "fetched_at", F.inline(first_listed(F.col("ranked"), "team_key")))
         .select(*_TEAM_AT_EVENT, "seq", "fetched_at", "rank")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldhouse.functions.times import utc_date
 from fieldhouse.model.feeds import HAS_FAILED, MAX_ATTEMPTS
-from fieldhouse.operators.sequences import fold_earlier, last_of
+from fieldhouse.operators.sequences import fold_earlier, hot_key_blocks, last_of
 from fieldhouse.sources.log import open_log
 
 # An endpoint with 1 percent of a day's polls is hot. The sketch tracks so many endpoints that its
@@ -23,8 +23,9 @@ def endpoint_outages(spark: SparkSession, data_dir: str) -> DataFrame:
         "endpoint", "seq", "-seq AS recency", "fetched_at", "status", f"{HAS_FAILED} AS failed"
     )
     success = F.expr("IF(failed, NULL, struct(seq, fetched_at))")
+    blocks = hot_key_blocks(polls, ["endpoint"], "recency")
     return (
-        fold_earlier(polls.distinct(), ["endpoint"], ["recency"], recovery=last_of(success))
+        fold_earlier(polls.distinct(), ["endpoint"], ["recency"], blocks, recovery=last_of(success))
         .where("failed")
         .groupBy("endpoint", "recovery")
         .agg(

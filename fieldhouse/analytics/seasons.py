@@ -98,7 +98,11 @@ def playoff_seed_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schedule_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each tournament ran on each local day, and the median time between its matches."""
+    """How late each tournament ran on each local day, and the median time between its matches.
+
+    The exact median keeps one count per distinct gap. Gaps add up to the day's span, so even a day
+    with very many matches has few distinct ones.
+    """
     store = Store.open(spark, data_dir)
     day = ["event_key", "local_date"]
     timed = store.read(tables.MATCHES).dropna(subset=["time", "actual_time"])

@@ -43,13 +43,13 @@ def with_computed_once(rows: DataFrame, name: str, expensive: Column) -> DataFra
     return rows.select("*", F.explode(F.array(expensive)).alias(name))
 
 
-def spread_over_cores(scan: DataFrame, key: str) -> DataFrame:
+def spread_over_cores(scan: DataFrame) -> DataFrame:
     """Prepare a file scan for heavy work on each row. Only one with few splits is shuffled.
 
     JSON compresses so well that files too small to give every core a split are still much work.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def split_by_group_size(

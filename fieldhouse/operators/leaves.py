@@ -24,7 +24,7 @@ _TALLY_COLUMNS = (
     " lowest double, highest double, total double, all_whole boolean"
 )
 
-type Steps = tuple[str | None, ...]
+Steps = tuple[str | None, ...]
 
 
 def tally_leaves(rows: DataFrame, group: str, text: str) -> DataFrame:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fieldhouse.operators.frames import totals_by
 from fieldhouse.runtime import checkpoint, shuffle_partitions
 
 # A key with fewer rows than this is never worth splitting.
@@ -105,14 +106,15 @@ def fold_earlier(
         return {name: fold.running(F.col(name)).over(window) for name, fold in folds.items()}
 
     sort_key = F.struct(*order)
-    carried_in = (
-        blocked.where("_block IS NOT NULL")
-        .groupBy(*key, "_block")
-        .agg(*[fold.whole(F.col(name), sort_key).alias(name) for name, fold in folds.items()])
-        .withColumns({**running(earlier_rows(key, ["_block"])), "_is_row": F.lit(False)})
+    wholes = {name: fold.whole(F.col(name), sort_key) for name, fold in folds.items()}
+    summaries = totals_by(blocked.where("_block IS NOT NULL"), [*key, "_block"], **wholes)
+    carried_in = summaries.withColumns(
+        {**running(earlier_rows(key, ["_block"])), "_is_row": F.lit(False)}
     )
     return (
         blocked.unionByName(carried_in, allowMissingColumns=True)
+        # The window alone would be content with rows that a join has gathered by key.
+        .repartition(*key, "_block")
         .withColumns(running(earlier_rows([*key, "_block"], ["_is_row", *order])))
         .where("_is_row")
         .drop("_block", "_is_row")

@@ -18,7 +18,7 @@ from fieldhouse.operators.payloads import belongs_to, parse, without_copies
 from fieldhouse.operators.scopes import before_page_cutoff
 from fieldhouse.operators.sequences import hot_key_blocks
 from fieldhouse.operators.validation import decide, judge, kept_rows
-from fieldhouse.runtime import cached, run_concurrently, scratch_table
+from fieldhouse.runtime import cached, checkpoint, run_concurrently
 from fieldhouse.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -111,7 +111,7 @@ class Loader:
         listed = loaded.selectExpr("turn", f"inline({kept_rows(ROSTERS)})")
         joined = listed.groupBy(*ROSTERS.key).agg(F.min("turn").alias("since"))
         newcomers = joined.join(stored_before, list(ROSTERS.key), "left_anti")
-        self.arrivals[ROSTERS] = scratch_table(newcomers)
+        self.arrivals[ROSTERS] = checkpoint(newcomers)
 
     def _merge_feed(self, loaded: DataFrame, feed: Feed) -> None:
         for table in tables_of(feed):

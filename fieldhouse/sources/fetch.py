@@ -25,10 +25,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Takes requests, which have an ``endpoint`` and a ``sent_etag``, and the number of the attempt.
 # Returns the same rows with the answers' ``status``, ``etag`` and ``body``.
-type Transport = Callable[[DataFrame, int], DataFrame]
+Transport = Callable[[DataFrame, int], DataFrame]
 
 # Status, etag and body. The status is None if the service did not answer.
-type Answer = tuple[int | None, str | None, str | None]
+Answer = tuple[int | None, str | None, str | None]
 
 # Bodies can be large, so answers leave a task in small batches.
 _ANSWERS_PER_BATCH = 64

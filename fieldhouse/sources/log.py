@@ -23,7 +23,7 @@ def open_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_log_for_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of a data folder, for jobs that parse bodies right where they are read."""
-    return spread_over_cores(open_log(spark, data_dir), "seq")
+    return spread_over_cores(open_log(spark, data_dir))
 
 
 def stream_log(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
