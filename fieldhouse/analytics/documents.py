@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldhouse.functions.json_text import json_of
+from fieldhouse.functions.lists import sorted_list
 from fieldhouse.model import tables
 from fieldhouse.operators.results import PLAY_ORDER, match_headers
 from fieldhouse.runtime import checkpoint, new_work_folder
@@ -69,9 +70,14 @@ def export_event_documents(
 
 
 def _nest(
-    parents: DataFrame, children: DataFrame, on: list[str], name: str, order: list[str], element: str
+    parents: DataFrame,
+    children: DataFrame,
+    on: list[str],
+    name: str,
+    order: list[str],
+    element: str,
 ) -> DataFrame:
     """Add to each parent the ordered list of its children, which is empty if it has none."""
-    entry = f"struct({', '.join(order)}, {element} AS element)"
-    lists = children.groupBy(*on).agg(F.expr(f"sort_array(collect_list({entry})).element AS {name}"))
-    return parents.join(lists, on, "left").withColumn(name, F.expr(f"coalesce({name}, array())"))
+    entries = sorted_list(F.struct(*order, F.expr(element).alias("element")))
+    lists = children.groupBy(*on).agg(entries["element"].alias(name))
+    return parents.join(lists, on, "left").withColumn(name, F.coalesce(name, F.array()))

@@ -18,7 +18,8 @@ def season_team_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = Store.open(spark, data_dir)
     rosters = store.read(tables.ROSTERS)
-    hubs = totals_by(with_event(rosters, store, "year"), ["event_key", "year"], hub=F.min("team_key"))
+    dated = with_event(rosters, store, "year")
+    hubs = totals_by(dated, ["event_key", "year"], hub=F.min("team_key"))
     edges = rosters.join(hubs, "event_key").selectExpr("year AS graph", "team_key AS a", "hub AS b")
     circles = checkpoint(connected_components(checkpoint(edges)))
     return with_totals(circles, ["graph", "component"], component_size=F.count("*")).selectExpr(

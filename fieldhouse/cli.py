@@ -106,7 +106,8 @@ def _sync(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Archive a poller's JSON-lines files as a log."""
-    return archive_summary(ingest(spark, args.files, args.log)).orderBy(F.desc("fetch_date"), "feed")
+    archive = ingest(spark, args.files, args.log)
+    return archive_summary(archive).orderBy(F.desc("fetch_date"), "feed")
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -154,7 +155,7 @@ def _from_environment(text: str) -> tuple[str, str]:
     """Read ``NAME=VARIABLE``, which keeps secrets off the command line."""
     name, _, variable = text.partition("=")
     if variable not in os.environ:
-        raise ArgumentTypeError(f"the value of {name} must name an environment variable that is set")
+        raise ArgumentTypeError(f"{name} must name an environment variable that is set")
     return name, os.environ[variable]
 
 

@@ -41,7 +41,10 @@ def playoff_side_examples(store: Store) -> DataFrame:
         .selectExpr("*", f"{results.IS_PLAYED} AS is_played", "explode_outer(teams) AS team_key")
         .join(ratings, ["event_key", "team_key"], "left")
         .groupBy(*side)
-        .agg(F.expr("coalesce(sum(rating - prior), 0) AS added"), F.expr("count(rating) AS n_rated"))
+        .agg(
+            F.expr("coalesce(sum(rating - prior), 0) AS added"),
+            F.expr("count(rating) AS n_rated"),
+        )
         .join(baselines.withColumn("unit", F.expr("greatest(baseline, 1)")), "event_key")
     )
     return results.with_event(sides, store, "year").selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from fieldhouse.functions.json_text import enveloped_value, is_intact, read_enveloped
 from fieldhouse.learning import training
 from fieldhouse.model.tables import APPEARANCES, SIDES
-from fieldhouse.operators.frames import with_computed_once
+from fieldhouse.operators.frames import spread_over_cores, with_computed_once
 from fieldhouse.operators.results import match_headers, with_event
 from fieldhouse.runtime import checkpoint, new_work_folder
 from fieldhouse.sources.store import Store
@@ -22,10 +22,9 @@ def phase_shares(store: Store) -> DataFrame:
     """For each season and team, the share of its sides' points that each phase brought."""
     phases = f"struct<{', '.join(f'{member}:double' for member in PHASES.values())}>"
     envelope = F.col("envelope")
+    sides = spread_over_cores(store.read(SIDES)).where("score_breakdown IS NOT NULL")
     points = (
-        with_computed_once(
-            store.read(SIDES), "envelope", read_enveloped(F.col("score_breakdown"), phases)
-        )
+        with_computed_once(sides, "envelope", read_enveloped(F.col("score_breakdown"), phases))
         .where(is_intact(envelope))
         .withColumns({name: enveloped_value(envelope)[member] for name, member in PHASES.items()})
         .dropna(subset=list(PHASES))
@@ -54,7 +53,7 @@ def cluster_team_styles(
     means = KMeans(k=N_STYLES, seed=1, tol=0.001, predictionCol="style")
     model = training.fit_and_save(shares, SHARES, means, model_dir)
     fitted = model.stages[-1]
-    centres = [dict(zip(SHARES, centre.tolist(), strict=True)) for centre in fitted.clusterCenters()]
+    centres = [dict(zip(SHARES, one.tolist(), strict=True)) for one in fitted.clusterCenters()]
     training.report_quality(
         spark, model_dir, {"centres": centres, "squared_distances": fitted.summary.trainingCost}
     )

@@ -34,7 +34,10 @@ def match_examples(store: Store, first_held_out: int = training.FIRST_HELD_OUT_S
         )
         # A team listed on both sides becomes one row, so that it cannot see its own result.
         .groupBy(*visit, *results.PLAY_ORDER)
-        .agg(F.expr("sum(IF(alliance_color = 'red', 1D, -1D)) AS sign"), F.expr("avg(margin) AS margin"))
+        .agg(
+            F.expr("sum(IF(alliance_color = 'red', 1D, -1D)) AS sign"),
+            F.expr("avg(margin) AS margin"),
+        )
     )
     so_far = earlier_rows(visit, results.PLAY_ORDER)
     in_event = seats.withColumns(

@@ -40,8 +40,8 @@ class Options:
     """How a load behaves.
 
     ``strict`` also rejects responses that break a declared bound or pattern. ``fail_on_reject``
-    stops the load, with nothing committed, instead of quarantining. A rehearsal may narrow the
-    ``merged_tables``. ``on_write`` is told of each table as soon as it is written.
+    stops the load, with nothing committed, instead of quarantining. A rehearsal, whose store is
+    thrown away, may narrow the ``merged_tables``. ``on_write`` is told of each written table.
     """
 
     strict: bool = False

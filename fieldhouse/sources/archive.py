@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldhouse.functions.endpoints import feed_name
 from fieldhouse.functions.times import utc_date
-from fieldhouse.model.feeds import LOG_SCHEMA
+from fieldhouse.model.feeds import LOG_COLUMNS, LOG_SCHEMA
 from fieldhouse.operators.payloads import without_copies
 from fieldhouse.sources.files import Folder
 
@@ -21,22 +21,29 @@ def ingest(spark: SparkSession, files: str, archive_dir: str) -> DataFrame:
 
     A damaged line fails the job before anything is added. Ingesting files again adds no rows.
     """
+    if any(name.endswith(".parquet") for name in _entries(spark, archive_dir)):
+        raise ValueError(f"{archive_dir} is a log without folders, not an archive")
     delivered = spark.read.schema(LOG_SCHEMA).option("mode", "FAILFAST").json(files)
     responses = without_copies(delivered)
-    if Folder(spark, archive_dir).exists():
+    if _is_archive(spark, archive_dir):
         # A copy has its original's time, so only the folders of these days can hold one.
         day = utc_date(F.col("fetched_at"))
         days = delivered.agg(F.min(day), F.max(day)).first()
         archived = read_archive(spark, archive_dir).where(F.col("fetch_date").between(*days))
         responses = responses.join(archived, "seq", "left_anti")
-    filed = responses.withColumns(
-        {"feed": feed_name(F.col("endpoint")), "fetch_date": utc_date(F.col("fetched_at"))}
-    )
-    # Rebalancing gives each folder few files, yet splits a day that is too large for one task.
-    filed.hint("rebalance", *_FOLDERS).write.parquet(archive_dir, "append", list(_FOLDERS))
+    _file_away(responses, archive_dir)
     return read_archive(spark, archive_dir)
 
 
+def append_to_log(responses: DataFrame, log_dir: str) -> None:
+    """Add responses in the log's own layout. Spark would overlook files beside its folders."""
+    rows = responses.select(*LOG_COLUMNS)
+    if _is_archive(responses.sparkSession, log_dir):
+        _file_away(rows, log_dir)
+    else:
+        rows.write.parquet(log_dir, "append")
+
+
 def archive_summary(archive: DataFrame) -> DataFrame:
     """How many responses and how much text each folder of the archive holds."""
     return archive.groupBy(*_FOLDERS).agg(
@@ -46,3 +53,20 @@ def archive_summary(archive: DataFrame) -> DataFrame:
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
     )
+
+
+def _file_away(responses: DataFrame, archive_dir: str) -> None:
+    filed = responses.withColumns(
+        {"feed": feed_name(F.col("endpoint")), "fetch_date": utc_date(F.col("fetched_at"))}
+    )
+    # Rebalancing gives each folder few files, yet splits a day that is too large for one task.
+    filed.hint("rebalance", *_FOLDERS).write.parquet(archive_dir, "append", list(_FOLDERS))
+
+
+def _is_archive(spark: SparkSession, log_dir: str) -> bool:
+    return any(name.startswith("feed=") for name in _entries(spark, log_dir))
+
+
+def _entries(spark: SparkSession, path: str) -> list[str]:
+    folder = Folder(spark, path)
+    return folder.names() if folder.exists() else []

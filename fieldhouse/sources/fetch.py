@@ -19,6 +19,7 @@ from fieldhouse.model.feeds import HAS_FAILED, LOG_COLUMNS, MAX_ATTEMPTS, OK
 from fieldhouse.operators.frames import union_all
 from fieldhouse.operators.sequences import number_rows
 from fieldhouse.runtime import scratch_table
+from fieldhouse.sources.archive import append_to_log
 
 # Tasks get this module's code with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -61,7 +62,7 @@ def fetch(
     responses = union_all(settled).withColumns(
         {"seq": F.col("number") + (first_seq - 1), "fetched_at": F.lit(run_time)}
     )
-    responses.select(*LOG_COLUMNS).write.mode("append").parquet(log_dir)
+    append_to_log(responses, log_dir)
     return responses.select(*LOG_COLUMNS, "sent_etag", "attempts")
 
 

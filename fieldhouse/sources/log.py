@@ -28,7 +28,7 @@ def open_log_for_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_log(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The log as a stream of files. ``path`` is a folder that may grow, or a single file."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
+    reader = spark.readStream.schema(LOG_SCHEMA).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the plain path of a file, but takes a pattern that matches only it.

@@ -57,7 +57,10 @@ class Store:
 
     @classmethod
     def for_writing(cls, spark: SparkSession, folder: str, source: str | None = None) -> "Store":
-        """The store in ``folder``. Until its first commit it holds the tables of ``source``."""
+        """The store in ``folder``, or a new one there that starts with the tables of ``source``.
+
+        These are not copied: what the new store has not rewritten, it reads from the source.
+        """
         root = Folder(spark, folder)
         store = cls.open(spark, folder) if root.exists() else cls(spark, root.uri)
         if store.version == 0 and source and Folder(spark, source).uri != store.folder:

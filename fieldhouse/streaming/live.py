@@ -75,7 +75,8 @@ def start_live_load(
     def apply_batch(store: Store, batch: DataFrame) -> None:
         _load_batch(store, base, batch, clock())
 
-    return into_store(log.where(F.col("status") == OK), _JOB, output_dir, apply_batch, every_seconds)
+    answered = log.where(F.col("status") == OK)
+    return into_store(answered, _JOB, output_dir, apply_batch, every_seconds)
 
 
 def stream_live_load(
@@ -127,7 +128,10 @@ def _overtaken_tournaments(fresh: DataFrame, earlier: DataFrame, listed: DataFra
         earlier.selectExpr("requested", "seq AS last_applied"),
         entangled,
     ]
-    extremes = [F.min("first_fresh").alias("first_fresh"), F.max("last_applied").alias("last_applied")]
+    extremes = [
+        F.min("first_fresh").alias("first_fresh"),
+        F.max("last_applied").alias("last_applied"),
+    ]
     tournaments = (
         union_all(marks)
         .groupBy("requested")

@@ -110,9 +110,7 @@ def start_roster_waits(
     until then.
     """
     key = list(ROSTER_WAITS.key)
-    firsts = {"first_match_seq": MATCH_FEED, "first_roster_seq": ROSTER_FEED}
-    feeds = list(firsts.values())
-    lowest = [F.min(F.when(belongs_to([firsts[name]]), F.col("seq"))).alias(name) for name in firsts]
+    feeds = [MATCH_FEED, ROSTER_FEED]
     waits = (
         sound_deliveries(log, feeds)
         .withColumnRenamed("requested", "event_key")
@@ -120,7 +118,10 @@ def start_roster_waits(
         .join(rosters, key, "left_anti")
         .where(is_real_team(F.col("team_key")))
         .groupBy(*key)
-        .agg(*lowest)
+        .agg(
+            F.min(F.when(belongs_to([MATCH_FEED]), F.col("seq"))).alias("first_match_seq"),
+            F.min(F.when(belongs_to([ROSTER_FEED]), F.col("seq"))).alias("first_roster_seq"),
+        )
     )
     outcome = """CASE
         WHEN first_roster_seq IS NULL THEN 'never'

@@ -36,7 +36,10 @@ _EVENTS = [
     ("2024live3", date(2024, 3, 6), "Pacific/Honolulu", None),
     ("2024live4", date(2024, 3, 9), "Europe/Istanbul", None),
 ]
-_LATER_EVENTS = [("2024new", date(2024, 3, 4), None, "2024done"), ("2024sub", LOG_END, "", "2024new")]
+_LATER_EVENTS = [
+    ("2024new", date(2024, 3, 4), None, "2024done"),
+    ("2024sub", LOG_END, "", "2024new"),
+]
 
 _BREAKDOWNS = [
     None,
@@ -140,7 +143,8 @@ class _Maker:
                 "actual_time": self.mostly(planned + late, None, rate=0.1),
             }
             tables["comp_matches"].append(match)
-            for color in self.mostly(["red", "blue"], [], ["red"], ["red", "blue", "green"], rate=0.2):
+            both = ["red", "blue"]
+            for color in self.mostly(both, [], ["red"], [*both, "green"], rate=0.2):
                 side = {"match_key": match["key"], "alliance_color": color}
                 text = self.mostly(json.dumps(self.breakdown()), None, '{"a": 1} x', "{", rate=0.15)
                 score = self.mostly(self.chance.randint(0, 90), -1, 0, rate=0.1)
@@ -153,7 +157,10 @@ class _Maker:
                     tables["match_alliance_teams"].append(side | seat | flags)
         for team in self.some(roster, 0, 14):
             record = {name: self.one_of(None, 0, 0, 0, 1) for name in ("wins", "losses", "ties")}
-            standing = {"rank": self.chance.randint(0, 4), "sort_orders": self.one_of(None, [], [1.0])}
+            standing = {
+                "rank": self.chance.randint(0, 4),
+                "sort_orders": self.one_of(None, [], [1.0]),
+            }
             tables["rankings"].append({"event_key": event, "team_key": team} | standing | record)
         for name in self.some(["Alliance 1", "Alliance 1 ", "Alliance 2", "", " "], 0, 5):
             alliance = {
@@ -204,7 +211,8 @@ class _Maker:
             value = [self._team(key) for key in listed + self.mostly([], listed[:1])]
             return self.mostly(json.dumps(value), "<html>", "{}", rate=0.1)
         if requested == "events":
-            value = [self._event(*event) for event in self.some(_EVENTS[6:11] + _LATER_EVENTS, 1, 5)]
+            listed = self.some(_EVENTS[6:11] + _LATER_EVENTS, 1, 5)
+            value = [self._event(*event) for event in listed]
         elif last == "matches":
             value = [self._match(requested, number) for number in self.some(range(7), 1, 4)]
         elif last == "rankings":
@@ -307,9 +315,10 @@ class _Maker:
             "advanced_to_round_robin_finals": self.mostly(None, True, False, 1, rate=0.1),
         }
         names = ("", "North", "Alliance 2", "Alliance 1 ", "Alliance 0", "Alliance 99999999999")
+        backups = ({"in": "frc21"}, {"out": "frc9999"}, {"in": "frc2"})
         return {
             "name": self.mostly(None, *names, rate=0.4),
             "picks": self.mostly(self._team_keys(0, 4), None),
-            "backup": self.mostly(None, {"in": "frc21"}, {"out": "frc9999"}, {"in": "frc2"}, rate=0.2),
+            "backup": self.mostly(None, *backups, rate=0.2),
             "status": self.one_of(None, status),
         }

@@ -157,7 +157,8 @@ def replay_dropped_rows(folder):
 
 def etag_checkpoint(folder):
     etags = PlainStore(folder).tables["etags"]
-    for endpoint, etag in {r.endpoint: r.etag for r in read_log(folder) if r.sound and r.etag}.items():
+    latest = {r.endpoint: r.etag for r in read_log(folder) if r.sound and r.etag}
+    for endpoint, etag in latest.items():
         old = etags.get((endpoint,), {"endpoint": endpoint, "etag": None, "created_at": NOW})
         if old["etag"] != etag:
             etags[endpoint,] = old | {"etag": etag, "updated_at": NOW}

@@ -139,7 +139,9 @@ def check_patterns(folder):
 
 
 def check_unique_keys(folder):
-    counts = Counter((row["seq"], table, rules.key_of(table, row)) for table, row in incoming(folder))
+    counts = Counter(
+        (row["seq"], table, rules.key_of(table, row)) for table, row in incoming(folder)
+    )
     return [
         (seq, table, "|".join(key), n_rows, table != "event_teams")
         for (seq, table, key), n_rows in counts.items()
@@ -238,7 +240,8 @@ def score_corrections(folder):
     for response in sound(folder, "matches"):
         for key, match in first_listed(response.records, "key").items():
             if is_played(match):
-                sightings[key].append((response.seq, scores(match), match["winning_alliance"] or ""))
+                winner = match["winning_alliance"] or ""
+                sightings[key].append((response.seq, scores(match), winner))
     for key, seen in sightings.items():
         for (old_seq, old, old_winner), (seq, new, winner) in pairwise(seen):
             if old != new:
@@ -250,7 +253,8 @@ def _rank_sightings(folder):
     for response in sound(folder, "rankings"):
         ranked = [row for row in response.rows_for("rankings") if row["rank"] is not None]
         for team, row in first_listed(ranked, "team_key").items():
-            sightings[response.requested, team].append((response.fetched_at, response.seq, row["rank"]))
+            sighting = (response.fetched_at, response.seq, row["rank"])
+            sightings[response.requested, team].append(sighting)
     return sightings
 
 

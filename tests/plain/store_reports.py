@@ -150,7 +150,8 @@ def ancestry(parents, weights):
 
 def event_family_roots(folder):
     parents = {event["key"]: event["parent_event_key"] for event in stored(folder, "comp_events")}
-    return ancestry(parents, Counter(match["event_key"] for match in stored(folder, "comp_matches")))
+    n_matches = Counter(match["event_key"] for match in stored(folder, "comp_matches"))
+    return ancestry(parents, n_matches)
 
 
 def breakdown_objects(folder):

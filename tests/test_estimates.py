@@ -8,7 +8,8 @@ from tests.support import run_sql
 
 
 def assert_finds_hot_endpoints(spark, folder, exact):
-    found = {(row.fetch_date, row.endpoint): row for row in approx_hot_endpoints(spark, folder).collect()}
+    rows = approx_hot_endpoints(spark, folder).collect()
+    found = {(row.fetch_date, row.endpoint): row for row in rows}
     assert found
     for day, endpoint, n_rows, total in exact:
         if estimate := found.pop((day, endpoint), None):
@@ -31,7 +32,7 @@ def test_hot_endpoints(spark, folder):
 def test_hot_endpoints_among_more_than_the_sketch_can_track(spark, tmp_path):
     total = 200_000
     log = spark.range(total).selectExpr(
-        "CASE WHEN id % 100 = 0 THEN 'hot' WHEN id % 126 = 1 THEN 'warm' ELSE string(id) END endpoint",
+        "IF(id % 100 = 0, 'hot', IF(id % 126 = 1, 'warm', string(id))) AS endpoint",
         "TIMESTAMP '2024-03-01 12:00:00Z' AS fetched_at",
     )
     log.write.parquet(str(tmp_path / "responses.parquet"))
@@ -43,13 +44,15 @@ def test_hot_endpoints_among_more_than_the_sketch_can_track(spark, tmp_path):
 def test_season_reach(spark, folder):
     exact = run_sql(
         folder,
-        """WITH entries AS (FROM event_teams JOIN comp_events ON key = event_key WHERE week NOT NULL)
+        """
+        WITH entries AS (FROM event_teams JOIN comp_events ON key = event_key WHERE week NOT NULL)
         SELECT year, week, count(*) AS n_entries, count(DISTINCT team_key) AS teams_in_week, (
             SELECT count(DISTINCT team_key) FROM entries WHERE year = e.year AND week <= e.week
         ) AS teams_to_date
         FROM entries e GROUP BY year, week ORDER BY year, week""",
     )
-    for found, true in zip(sorted(approx_season_reach(spark, folder).collect()), exact, strict=True):
+    estimated = sorted(approx_season_reach(spark, folder).collect())
+    for found, true in zip(estimated, exact, strict=True):
         assert found[:3] == (true["year"], true["week"], true["n_entries"])
         for name in ("teams_in_week", "teams_to_date"):
             assert abs(found[name] - true[name]) <= max(0.05 * true[name], 2)

@@ -19,7 +19,8 @@ def assert_maps(spark, function, schema, cases):
 def test_real_team_keys(spark):
     real = ["frc254", "frc0", "frc007", "frc9969", "frc10000", "frc2147483647"]
     placeholders = ["frc9970", "frc9985", "frc9999", "frc09999"]
-    malformed = [None, "", "frc", "frc254B", "FRC1", "frc1\n", " frc1", "frc-1", "frc2147483648", "frc٣"]
+    malformed = [None, "", "frc", "frc254B", "FRC1", "frc1\n", " frc1", "frc-1"]
+    malformed += ["frc2147483648", "frc٣"]
     cases = [(key, True) for key in real] + [(key, False) for key in placeholders]
     assert_maps(spark, teams.is_real_team, "key string", cases + [(key, None) for key in malformed])
 
@@ -46,7 +47,8 @@ def test_only_real_dates_in_the_one_format_parse(spark):
 
 
 def test_epoch_seconds_become_utc_instants(spark):
-    cases = [(1700000000, datetime(2023, 11, 14, 22, 13, 20, tzinfo=UTC)), (None, None), (2**62, None)]
+    instant = datetime(2023, 11, 14, 22, 13, 20, tzinfo=UTC)
+    cases = [(1700000000, instant), (None, None), (2**62, None)]
     assert_maps(spark, times.from_epoch, "seconds bigint", cases)
 
 

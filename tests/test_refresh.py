@@ -69,7 +69,8 @@ def test_a_later_refresh_takes_only_what_is_new(spark, awkward, tmp_path):
     half = read_log(awkward)[:600]
     refresh(log.where(f"seq <= {half[-1].seq}"), awkward, str(tmp_path), NOW)
     second = refresh(log, awkward, str(tmp_path), NOW + timedelta(minutes=1))
-    assert_store(second, plain.refresh(half).refresh(read_log(awkward), now=NOW + timedelta(minutes=1)))
+    plain.refresh(half).refresh(read_log(awkward), now=NOW + timedelta(minutes=1))
+    assert_store(second, plain)
     third = refresh(log, awkward, str(tmp_path), NOW + timedelta(minutes=2))
     assert compare_stores(second, third).where("inserted + updated > 0").isEmpty()
 

@@ -38,7 +38,8 @@ def test_folds_equal_plain_windows(skewed):
         total=sequences.sum_of(value),
         least=sequences.least_of(value),
     )
-    earlier = Window.partitionBy("key").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("key").orderBy("position")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     windowed = skewed.select(
         "*", *[fold.over(earlier) for fold in (F.last(value, True), F.sum(value), F.min(value))]
     )

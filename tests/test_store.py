@@ -22,8 +22,8 @@ def store(spark, tmp_path):
         {"key": "frc2", "team_number": 2, "city": "Bern", "website": "two"},
     ]
     sides = [{"match_key": "m", "alliance_color": "red", "score_breakdown": '{"a": 1, "b": 2}'}]
-    folder = write_folder(tmp_path / "a store", teams=teams, match_alliances=sides, event_teams=[{}])
-    return Store.open(spark, folder)
+    tables = {"teams": teams, "match_alliances": sides, "event_teams": [{}]}
+    return Store.open(spark, write_folder(tmp_path / "a store", **tables))
 
 
 def numbers(spark, first, last, label):

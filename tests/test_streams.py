@@ -93,7 +93,8 @@ def test_live_load(awkward, deliveries, feed_stream):
     late = [row for row in ordered[::2] if "live1" in row["endpoint"] or "live3" in row["endpoint"]]
     on_time = [row for row in ordered if row not in late]
     batches = [on_time[:500], on_time[490:900], on_time[900:] + late]
-    store = feed_stream(partial(live.start_live_load, store_dir=awkward, clock=lambda: NOW), batches)
+    start = partial(live.start_live_load, store_dir=awkward, clock=lambda: NOW)
+    store = feed_stream(start, batches)
 
     plain = PlainStore(awkward).stream(read_log(awkward))
     assert_store(store, plain)
