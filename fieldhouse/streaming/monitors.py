@@ -16,7 +16,7 @@ from fieldhouse.operators.frames import latest_per_key, totals_by, union_all
 from fieldhouse.operators.payloads import without_copies
 from fieldhouse.runtime import checkpoint, run_concurrently
 from fieldhouse.sources.store import Store
-from fieldhouse.streaming.sink import drain_log, into_store
+from fieldhouse.streaming.sink import drain_log, into_store, upsert_into
 
 _BY_DAY = Partitioning(
     "fetch_date", "date_from_unix_date(int(floor(unix_seconds(fetched_at) / (24 * 3600))))"
@@ -81,11 +81,7 @@ def start_poll_health(
             F.expr("sum(body_chars) AS body_chars"),
         )
     )
-
-    def apply_batch(store: Store, batch: DataFrame) -> None:
-        store.upsert(POLL_HEALTH, batch)
-
-    return into_store(hours, POLL_HEALTH.name, output_dir, apply_batch, every_seconds)
+    return into_store(hours, POLL_HEALTH.name, output_dir, upsert_into(POLL_HEALTH), every_seconds)
 
 
 def stream_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +96,7 @@ def stream_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _revise_changes(store: Store, batch: DataFrame) -> None:
     """Chain each endpoint's etags anew from the batch's earliest response on."""
+    batch = checkpoint(batch)
     starts = totals_by(batch, ["endpoint"], start=F.min("seq"))
     # Filtering by a literal lets Parquet's statistics skip everything older than the batch.
     recent = store.read(SEEN_VERSIONS).where(F.col("seq") >= batch.agg(F.min("seq")).first()[0])

@@ -18,8 +18,9 @@ from fieldhouse.operators.frames import latest_per_key
 from fieldhouse.operators.normalize import listed_matches, mentioned_teams
 from fieldhouse.operators.payloads import belongs_to, latest_versions, sound_deliveries
 from fieldhouse.operators.results import IS_PLAYED, record_counts, sides_of
+from fieldhouse.runtime import checkpoint
 from fieldhouse.sources.store import Store
-from fieldhouse.streaming.sink import drain_log, into_store
+from fieldhouse.streaming.sink import drain_log, into_store, upsert_into
 
 SCOREBOARD = derived_table(
     "scoreboard",
@@ -71,11 +72,7 @@ def start_scoreboard(
         .select(*SCOREBOARD.columns, "pos")
     )
     newest = latest_per_key(sightings, SCOREBOARD.key, F.expr("struct(seq, -pos)"))
-
-    def apply_batch(store: Store, batch: DataFrame) -> None:
-        store.upsert(SCOREBOARD, batch)
-
-    return into_store(newest, SCOREBOARD.name, output_dir, apply_batch, every_seconds)
+    return into_store(newest, SCOREBOARD.name, output_dir, upsert_into(SCOREBOARD), every_seconds)
 
 
 def start_team_records(
@@ -88,6 +85,7 @@ def start_team_records(
     current = latest_versions(sound_deliveries(log, [MATCH_FEED]), listed_matches())
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
+        batch = checkpoint(batch)
         matches = batch.select("requested", F.inline(first_listed(F.col("matches"), "match_key")))
         records = (
             sides_of(matches.where(IS_PLAYED).withColumn("event_key", F.col("requested")))
@@ -114,7 +112,7 @@ def start_roster_waits(
     waits = (
         sound_deliveries(log, feeds)
         .withColumnRenamed("requested", "event_key")
-        .withColumn("team_key", F.explode(mentioned_teams(feeds)))
+        .withColumn("team_key", F.explode(F.array_distinct(mentioned_teams(feeds))))
         .join(rosters, key, "left_anti")
         .where(is_real_team(F.col("team_key")))
         .groupBy(*key)
@@ -127,12 +125,8 @@ def start_roster_waits(
         WHEN first_roster_seq IS NULL THEN 'never'
         WHEN first_roster_seq < first_match_seq THEN 'in_time'
         ELSE 'late' END AS outcome"""
-
-    def apply_batch(store: Store, batch: DataFrame) -> None:
-        seated = batch.where("first_match_seq IS NOT NULL")
-        store.upsert(ROSTER_WAITS, seated.selectExpr("*", outcome))
-
-    return into_store(waits, ROSTER_WAITS.name, output_dir, apply_batch, every_seconds)
+    due = waits.where("first_match_seq IS NOT NULL").selectExpr("*", outcome)
+    return into_store(due, ROSTER_WAITS.name, output_dir, upsert_into(ROSTER_WAITS), every_seconds)
 
 
 def stream_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:

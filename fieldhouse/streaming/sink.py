@@ -6,19 +6,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fieldhouse.model.tables import Table
 from fieldhouse.runtime import checkpoint, new_work_folder
 from fieldhouse.sources.log import log_path, stream_log
 from fieldhouse.sources.store import Store
 
 # Starts a job on a stream of responses and an output folder.
 type StreamJob = Callable[[DataFrame, str], StreamingQuery]
+# Writes a micro-batch to a store. To read a stateful batch more than once, it checkpoints it.
+type ApplyBatch = Callable[[Store, DataFrame], None]
 
 
 def into_store(
     updates: DataFrame,
     job: str,
     output_dir: str,
-    apply_batch: Callable[[Store, DataFrame], None],
+    apply_batch: ApplyBatch,
     every_seconds: int | None = None,
 ) -> StreamingQuery:
     """Apply each micro-batch of ``updates`` to the store in ``output_dir`` and commit it.
@@ -27,20 +30,15 @@ def into_store(
     With ``every_seconds`` the query keeps running; without, it ends once it has caught up.
     """
     spark = updates.sparkSession
-    view = f"batch_{uuid.uuid4().hex}"
 
     def commit_batch(batch: DataFrame, number: int) -> None:
-        # The view hands the batch to the caller's session, which unlike the stream's own can split
-        # skewed joins. Even a repeated batch is computed, because that advances the stream's state.
-        batch.createGlobalTempView(view)
-        try:
-            rows = checkpoint(spark.table(f"global_temp.{view}"))
-        finally:
-            spark.catalog.dropGlobalTempView(view)
         store = Store.for_writing(spark, output_dir)
         if number > int(store.progress.get(job, -1)):
-            apply_batch(store, rows)
+            apply_batch(store, _moved_to(spark, batch))
             store.commit(job, str(number))
+        else:
+            # The stream's own state advances only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -52,8 +50,23 @@ def into_store(
     return writer.trigger(processingTime=f"{every_seconds} seconds").start()
 
 
+def upsert_into(table: Table) -> ApplyBatch:
+    """For a stream whose batches hold the new values of some of the table's rows."""
+    return lambda store, batch: store.upsert(table, checkpoint(batch))
+
+
 def drain_log(spark: SparkSession, data_dir: str, start: StreamJob) -> Store:
     """Stream all of a data folder's log through a job, and return the store that it filled."""
     output_dir = new_work_folder(spark, "stream")
     start(stream_log(spark, log_path(data_dir)), output_dir).awaitTermination()
     return Store.for_writing(spark, output_dir)
+
+
+def _moved_to(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """Hand a batch to the caller's session. The stream's own may not split skewed joins."""
+    view = f"batch_{uuid.uuid4().hex}"
+    batch.createGlobalTempView(view)
+    try:
+        return spark.table(f"global_temp.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

@@ -64,6 +64,13 @@ def test_a_stopped_refresh_ends_like_an_unstopped_one(spark, awkward, tmp_path):
     assert refresh(*arguments).version == store.version
 
 
+def test_a_load_survives_the_loss_of_everything_cached(spark, awkward, tmp_path):
+    forgetful = Options(on_write=lambda table: spark.catalog.clearCache())
+    arguments = (open_log(spark, awkward), awkward, str(tmp_path), NOW)
+    store = refresh(*arguments, feeds=[feeds.MATCH_FEED], options=forgetful)
+    assert_store(store, PlainStore(awkward).refresh(read_log(awkward), feeds=["matches"]))
+
+
 def test_a_later_refresh_takes_only_what_is_new(spark, awkward, tmp_path):
     log, plain = open_log(spark, awkward), PlainStore(awkward)
     half = read_log(awkward)[:600]
@@ -106,6 +113,14 @@ def test_only_an_accepted_etag_becomes_current(spark, tmp_path):
     assert_rows(store.read(tables.LEDGER).select("seq", "outcome"), enumerate(outcomes, 1))
 
 
+def test_a_team_that_a_roster_lists_twice_is_one_loaded_row(spark, tmp_path):
+    log = [response(1, "/event/2023a/teams/keys", ["frc1", "frc2", "frc1"])]
+    folder = write_folder(tmp_path, log, teams=[{"key": "frc1"}], comp_events=[{"key": "2023a"}])
+    store = refresh(open_log(spark, folder), folder, folder, NOW, feeds=[feeds.ROSTER_FEED])
+    assert_rows(rows_loaded(store, NOW), [("event_teams", 1)])
+    assert_rows(store.read(tables.LEDGER).select("dropped_teams"), [(["frc2"],)])
+
+
 def test_a_strict_load_enforces_bounds_and_patterns(spark, tmp_path):
     pages = [[team(1, rookie_year=1992)], [team(2, rookie_year=1991)], [team(3, key="frc3B")]]
     log = [response(page, f"/teams/{page}", teams) for page, teams in enumerate(pages)]

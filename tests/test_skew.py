@@ -46,6 +46,13 @@ def test_folds_equal_plain_windows(skewed):
     assert_rows(folded, windowed.collect())
 
 
+def test_a_hot_key_is_spread_even_if_an_earlier_step_gathered_it(spark, skewed):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = sequences.number_within(skewed.repartition("key"), ["key"], ["position"], "n")
+        tasks = numbered.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in tasks if row.key == "hot"}) > 4
+
+
 def test_rows_are_numbered_across_partitions(spark, skewed):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = sequences.number_rows(skewed, ["key", "position"], "number")
