@@ -17,6 +17,9 @@ from fieldhouse.operators.results import match_headers, with_event
 from fieldhouse.runtime import new_work_folder, run_concurrently, scratch_table
 from fieldhouse.sources.store import Store
 
+# The phases of a match, and the member that holds each one's points in every season's breakdowns.
+PHASES = {"auto": "autoPoints", "teleop": "teleopPoints", "endgame": "endgamePoints"}
+
 # A season's table gets columns for this many of its most common members. If it has more, the table
 # also keeps the whole breakdown.
 MAX_DETAIL_COLUMNS = 500
@@ -44,8 +47,26 @@ class DetailColumn:
         return node.try_cast(self.type).alias(self.name)
 
 
+def phase_points(store: Store) -> DataFrame:
+    """The points of each side in each of the ``PHASES``, if its breakdown has a number for all."""
+    members = ", ".join(f"{member}:double" for member in PHASES.values())
+    parsed = read_enveloped(F.col("score_breakdown"), f"struct<{members}>")
+    envelope = F.col("envelope")
+    points = [enveloped_value(envelope)[member].alias(phase) for phase, member in PHASES.items()]
+    return (
+        with_computed_once(_sides_with_breakdowns(store), "envelope", parsed)
+        .where(is_intact(envelope))
+        .select(*SIDES.key, *points)
+        .dropna()
+    )
+
+
 def breakdown_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields each season's breakdowns hold, with their types, counts and numeric ranges."""
+    """Which fields each season's breakdowns hold, with their types, counts and numeric ranges.
+
+    This is the data dictionary that the source does not publish. A field is a path such as
+    ``shelf.top`` or ``perches[]``, and has one row per JSON type in which it comes.
+    """
     return (
         tally_leaves(_season_sides(Store.open(spark, data_dir)), "year", "score_breakdown")
         .groupBy("year", "path", "json_type")
@@ -91,10 +112,14 @@ def season_breakdown_tables(
     return union_all(written) if written else spark.createDataFrame([], _CATALOGUE)
 
 
+def _sides_with_breakdowns(store: Store) -> DataFrame:
+    return spread_over_cores(store.read(SIDES)).where("score_breakdown IS NOT NULL")
+
+
 def _season_sides(store: Store) -> DataFrame:
     matches = with_event(match_headers(store), store, "year")
-    sides = spread_over_cores(store.read(SIDES)).where("score_breakdown IS NOT NULL")
-    return sides.join(matches, "match_key").select(*_IDENTITY, "score_breakdown", "year")
+    sides = _sides_with_breakdowns(store).join(matches, "match_key")
+    return sides.select(*_IDENTITY, "score_breakdown", "year")
 
 
 def _objects(sides: DataFrame) -> DataFrame:

@@ -24,7 +24,11 @@ _TEAM_AT_EVENT = ["event_key", "team_key"]
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each value of the current standings with the name and precision of its metric."""
+    """Each value of the current standings with the name and precision of its metric.
+
+    The source sends a team's values as bare lists and their labels beside them, so the two are
+    paired by position. A value beyond the last label has no name.
+    """
     versions = _deliveries(spark, data_dir, RANKING_FEED)
     labels = F.get(row_list(RANKING_LABELS), 0).alias("info")
     kinds = """inline(array(
@@ -47,7 +51,11 @@ def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every time that the source changed the score of a match it had reported as played."""
+    """Every time that the source changed the score of a match it had reported as played.
+
+    Each played sighting of a match is compared with the one before it, so a change back counts too.
+    Of several listings of a match in one response, only the first is a sighting.
+    """
     result = ["seq", "red_score", "blue_score", "winning_alliance"]
     sightings = scratch_table(
         sound_responses(open_log(spark, data_dir), [MATCH_FEED])
@@ -73,7 +81,11 @@ def score_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranking_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which each team held each rank at a tournament. The last one is open."""
+    """The periods in which each team held each rank at a tournament. The last one is open.
+
+    A period runs from the response that first showed the rank to the one that showed another.
+    Standings that omit the team do not end it.
+    """
     sightings = scratch_table(_ranks(open_log(spark, data_dir)))
     blocks = hot_key_blocks(sightings, _TEAM_AT_EVENT, "seq")
     folds = {"previous_rank": last_of(F.col("rank")), "n_before": sum_of(F.lit(1))}
@@ -143,7 +155,8 @@ def result_latency(
 ) -> DataFrame:
     """How many seconds each tournament's results took from being posted to being polled.
 
-    Results posted before ``log_start`` are left out, as nobody was polling for them.
+    A result counts from the first response that shows it as played and posted. Those posted before
+    ``log_start`` are left out, as nobody was polling for them.
     """
     sightings = (
         _deliveries(spark, data_dir, MATCH_FEED)

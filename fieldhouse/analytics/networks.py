@@ -28,7 +28,11 @@ def season_team_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_family_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tournament's topmost parent and depth, and the divisions and matches beneath it."""
+    """Each tournament's topmost parent and depth, and the divisions and matches beneath it.
+
+    Parents may nest to any depth. Nothing stops them from forming a cycle, and a tournament whose
+    chain runs into one has neither root nor depth.
+    """
     store = Store.open(spark, data_dir)
     matches = store.read(tables.MATCHES).groupBy(F.col("event_key").alias("key")).count()
     nodes = (

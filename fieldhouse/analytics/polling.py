@@ -1,18 +1,27 @@
 """How the polling itself went."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldhouse.functions.times import utc_date
-from fieldhouse.model.feeds import HAS_FAILED, MAX_ATTEMPTS
+from fieldhouse.model.feeds import DETAIL_FEEDS, HAS_FAILED, LIVE_POLL_SECONDS, MAX_ATTEMPTS
+from fieldhouse.model.tables import EVENTS
+from fieldhouse.operators.scopes import Scope, events_in_scope, with_endpoints
 from fieldhouse.operators.sequences import fold_earlier, hot_key_blocks, last_of
+from fieldhouse.runtime import DEFAULT_RUN_TIME
 from fieldhouse.sources.log import open_log
+from fieldhouse.sources.store import Store
 
 # An endpoint with 1 percent of a day's polls is hot. The sketch tracks so many endpoints that its
 # counts are off by under 0.05 percent of the day, so cutting just below the mark misses none.
 HOT_SHARE_CUTOFF = 0.009
 TRACKED_ENDPOINTS = 10_000
 
+# An endpoint of a running tournament may miss one poll before it counts as overdue.
+OVERDUE_SECONDS = 2 * LIVE_POLL_SECONDS
+
 
 def endpoint_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of failed polls long enough to use up all attempts, and when each endpoint recovered.
@@ -41,6 +50,36 @@ def endpoint_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def endpoint_freshness(
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """When each endpoint of a live tournament was last polled and last answered, at ``run_time``.
+
+    This shows whose live scores cannot be trusted, including endpoints that nobody is polling.
+    """
+    live = events_in_scope(Store.open(spark, data_dir).read(EVENTS), Scope.LIVE, run_time)
+    endpoints = with_endpoints(live.withColumn("requested", F.col("event_key")), DETAIL_FEEDS)
+    polled = (
+        open_log(spark, data_dir)
+        .where(F.col("fetched_at") <= F.lit(run_time))
+        .groupBy("endpoint")
+        .agg(
+            F.expr("max(fetched_at) AS last_polled_at"),
+            F.expr(f"max(IF({HAS_FAILED}, NULL, fetched_at)) AS last_answered_at"),
+        )
+    )
+    age = F.unix_seconds(F.lit(run_time)) - F.unix_seconds("last_answered_at")
+    return endpoints.join(polled, "endpoint", "left").select(
+        "endpoint",
+        "event_key",
+        "feed",
+        "last_polled_at",
+        "last_answered_at",
+        age.alias("age_seconds"),
+        (age.isNull() | (age > OVERDUE_SECONDS)).alias("is_overdue"),
+    )
+
+
 def approx_hot_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The endpoints that take about a hundredth or more of a day's deliveries.
 

@@ -78,7 +78,11 @@ def season_score_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def playoff_seed_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each seed reaches the final and wins, per season, in decided tournaments."""
+    """How often each seed reaches the final and wins, per season, in decided tournaments.
+
+    A tournament is decided once one of its alliances has won. Leaving out the others keeps playoffs
+    that are still running from lowering the rates.
+    """
     store = Store.open(spark, data_dir)
     alliances = store.read(tables.ALLIANCES)
     decided = alliances.where("status = 'won'").select("event_key")
@@ -150,7 +154,11 @@ def approx_season_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the distribution of side scores per season and competition level."""
+    """Estimates of the distribution of side scores per season and competition level.
+
+    Each season's game scores differently, so this is the yardstick for a single score. Unplayed
+    sides are left out.
+    """
     store = Store.open(spark, data_dir)
     sides = store.read(tables.SIDES).where("score >= 0").join(match_headers(store), "match_key")
     fractions = [percent / 100 for percent in SCORE_PERCENTILES]

@@ -13,7 +13,10 @@ from fieldhouse.sources.store import Store
 
 
 def district_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tournament with its district, if any, and its place in that district's calendar."""
+    """Each tournament with its district, if any, and its place in that district's calendar.
+
+    The calendar runs by start date, then key. A tournament without a district has no place in one.
+    """
     store = Store.open(spark, data_dir)
     events = store.read(tables.EVENTS).selectExpr(
         "key AS event_key", "name AS event_name", "year", "district_key", "start_date"
@@ -44,7 +47,11 @@ def district_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_divisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tournament's parent and divisions, and whether its own division list agrees."""
+    """Each tournament's parent and divisions, and whether its own division list agrees.
+
+    Divisions are the tournaments that name it as their parent. The source also publishes them as a
+    list, which can drift from those links; order and repeats in it do not matter.
+    """
     events = Store.open(spark, data_dir).read(tables.EVENTS)
     parents = events.selectExpr("key AS parent_event_key", "name AS parent_name")
     # Most tournaments have no parent. Linking only the others keeps that null out of the shuffle.
@@ -68,7 +75,10 @@ def event_divisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who attends which tournament, with the roster's size and the number of the team's visit."""
+    """Who attends which tournament, with the roster's size and the number of the team's visit.
+
+    Visits are numbered across all seasons by the tournament's start date, then its key.
+    """
     store = Store.open(spark, data_dir)
     events = store.read(tables.EVENTS).selectExpr("key", "name AS event_name", "year", "start_date")
     calendar = with_start_order(events).withColumnRenamed("key", "event_key")
@@ -95,7 +105,10 @@ def event_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_sides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each match on one line, with its tournament and both scores."""
+    """Each match on one line, with its tournament and both scores.
+
+    A score is -1 until the match is played, and null if the side is missing altogether.
+    """
     store = Store.open(spark, data_dir)
     return _with_event_title(scored_matches(store), store).selectExpr(
         "match_key",
@@ -114,7 +127,11 @@ def match_sides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each appearance with the details of its side, match, tournament and team."""
+    """Each appearance with the details of its side, match, tournament and team.
+
+    This is the wide table for ad-hoc analysis. It includes unplayed matches, and a team that is
+    stored on both sides of a match has two rows.
+    """
     store = Store.open(spark, data_dir)
     sides = store.read(tables.SIDES).join(match_headers(store).drop("event_key"), "match_key")
     seats = store.read(tables.APPEARANCES).join(sides, list(tables.SIDES.key))
@@ -132,7 +149,11 @@ def match_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published standings with tournament and team details."""
+    """The published standings with tournament and team details.
+
+    Ranks are the source's and are never renumbered, so a dropped team leaves a gap. ``n_ranked``
+    counts the tournament's rows.
+    """
     store = Store.open(spark, data_dir)
     standings = _with_team(store.read(tables.RANKINGS), store)
     title = ["event_key", "event_name", "year"]
@@ -156,7 +177,10 @@ def event_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alliance_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each playoff pick with its alliance's result and the tournament and team details."""
+    """Each playoff pick with its alliance's result and the tournament and team details.
+
+    The first pick is the captain. If that team was dropped by a load, the alliance has none.
+    """
     store = Store.open(spark, data_dir)
     alliances = store.read(tables.ALLIANCES).withColumnRenamed("name", "alliance_name")
     picks = store.read(tables.PICKS).join(alliances, ["event_key", "alliance_name"])
@@ -174,7 +198,10 @@ def alliance_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alliance_backups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each alliance, the team that was called in as a backup and the one that it replaced."""
+    """For each alliance, the team that was called in as a backup and the one that it replaced.
+
+    Alliances without a backup are listed too, and either of the two teams may be absent by itself.
+    """
     store = Store.open(spark, data_dir)
     alliances = store.read(tables.ALLIANCES).withColumnRenamed("name", "alliance_name")
     key = ["event_key", "alliance_name"]
@@ -191,7 +218,10 @@ def alliance_backups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each roster entry with its appearances, picks and ranking, summed up before the joins."""
+    """Each roster entry with its appearances, picks and ranking, summed up before the joins.
+
+    Appearances count whether played or not. Of several picks, the earliest is shown.
+    """
     store = Store.open(spark, data_dir)
     key = list(tables.ROSTERS.key)
     appearances = (

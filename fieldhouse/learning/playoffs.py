@@ -66,7 +66,11 @@ def predict_playoff_scores(
     model_dir: str | None = None,
     first_held_out: int = training.FIRST_HELD_OUT_SEASON,
 ) -> DataFrame:
-    """Learn from earlier seasons what a playoff side will score, for those of later seasons."""
+    """Learn from earlier seasons what a playoff side will score, for those of later seasons.
+
+    The model is a linear regression on :func:`playoff_side_examples`. It is saved in ``model_dir``
+    with its error on the held-out seasons, next to that of the ``baseline``.
+    """
     model_dir = model_dir or new_work_folder(spark, "playoff-scores")
     examples = checkpoint(playoff_side_examples(Store.open(spark, data_dir)).where("is_played"))
     regression = LinearRegression(regParam=0.001, solver="normal")
@@ -122,7 +126,11 @@ def predict_alliance_selection(
     model_dir: str | None = None,
     first_held_out: int = training.FIRST_HELD_OUT_SEASON,
 ) -> DataFrame:
-    """Learn from earlier seasons which ranked teams get picked, for those of later seasons."""
+    """Learn from earlier seasons which ranked teams get picked, for those of later seasons.
+
+    The model is a logistic regression on :func:`selection_examples`, for tournaments that have made
+    their picks. It is saved in ``model_dir`` with its quality on the held-out seasons.
+    """
     model_dir = model_dir or new_work_folder(spark, "alliance-selection")
     store = Store.open(spark, data_dir)
     key = list(tables.RANKINGS.key)

@@ -4,32 +4,20 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldhouse.functions.json_text import enveloped_value, is_intact, read_enveloped
+from fieldhouse.analytics.breakdowns import PHASES, phase_points
 from fieldhouse.learning import training
 from fieldhouse.model.tables import APPEARANCES, SIDES
-from fieldhouse.operators.frames import spread_over_cores, with_computed_once
 from fieldhouse.operators.results import match_headers, with_event
 from fieldhouse.runtime import checkpoint, new_work_folder
 from fieldhouse.sources.store import Store
 
-# The phases of a match, and the member of a score breakdown that holds each one's points.
-PHASES = {"auto": "autoPoints", "teleop": "teleopPoints", "endgame": "endgamePoints"}
 SHARES = tuple(f"{phase}_share" for phase in PHASES)
 N_STYLES = 4
 
 
 def phase_shares(store: Store) -> DataFrame:
     """For each season and team, the share of its sides' points that each phase brought."""
-    phases = f"struct<{', '.join(f'{member}:double' for member in PHASES.values())}>"
-    envelope = F.col("envelope")
-    sides = spread_over_cores(store.read(SIDES)).where("score_breakdown IS NOT NULL")
-    points = (
-        with_computed_once(sides, "envelope", read_enveloped(F.col("score_breakdown"), phases))
-        .where(is_intact(envelope))
-        .withColumns({name: enveloped_value(envelope)[member] for name, member in PHASES.items()})
-        .dropna(subset=list(PHASES))
-        .join(with_event(match_headers(store), store, "year"), "match_key")
-    )
+    points = phase_points(store).join(with_event(match_headers(store), store, "year"), "match_key")
     total = " + ".join(PHASES)
     return (
         points.join(store.read(APPEARANCES), list(SIDES.key))

@@ -39,6 +39,7 @@ def match_examples(store: Store, first_held_out: int = training.FIRST_HELD_OUT_S
             F.expr("avg(margin) AS margin"),
         )
     )
+    # A team plays one match at a time, so even a huge tournament holds few of any one team.
     so_far = earlier_rows(visit, results.PLAY_ORDER)
     in_event = seats.withColumns(
         {"total": F.sum("margin").over(so_far), "n": F.count("margin").over(so_far)}
@@ -73,7 +74,11 @@ def predict_match_winner(
     model_dir: str | None = None,
     first_held_out: int = training.FIRST_HELD_OUT_SEASON,
 ) -> DataFrame:
-    """Learn from earlier seasons the chance that red wins, for each decided match of later ones."""
+    """Learn from earlier seasons the chance that red wins, for each decided match of later ones.
+
+    The model is a logistic regression on :func:`match_examples`. It is saved in ``model_dir`` with
+    its quality on the held-out seasons.
+    """
     model_dir = model_dir or new_work_folder(spark, "match-winner")
     examples = match_examples(Store.open(spark, data_dir), first_held_out)
     decided = checkpoint(examples.where("label IS NOT NULL"))

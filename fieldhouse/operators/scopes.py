@@ -1,11 +1,13 @@
 """Which team pages, seasons and tournaments each kind of refresh covers."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldhouse.functions.endpoints import endpoint_of
 from fieldhouse.functions.times import local_date
 from fieldhouse.model.feeds import DETAIL_FEEDS, FEEDS, TEAM_FEED, Feed
 from fieldhouse.model.tables import FIRST_SEASON
@@ -63,6 +65,17 @@ def events_in_scope(events: DataFrame, scope: Scope, run_time: datetime) -> Data
     return with_scopes(events, run_time).where(f"in_{scope}").selectExpr("key AS event_key")
 
 
+def with_endpoints(requested: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """One row per ``requested`` page, season or tournament and ``feed``, with its ``endpoint``."""
+    paths = [
+        F.struct(
+            F.lit(feed.name).alias("feed"), endpoint_of(feed, F.col("requested")).alias("endpoint")
+        )
+        for feed in feeds
+    ]
+    return requested.select("*", F.inline(F.array(*paths)))
+
+
 def listings_in_scope(responses: DataFrame, scope: Scope, run_time: datetime) -> DataFrame:
     """Keep the team pages and season listings that the refresh asks for."""
     number = F.col("requested").try_cast("int")

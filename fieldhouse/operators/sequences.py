@@ -16,8 +16,8 @@ from fieldhouse.runtime import checkpoint, shuffle_partitions
 # A key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = 2_000
 
-_FEWEST_BLOCK_BITS = 4
-_MOST_BLOCK_BITS = 12
+_FEWEST_BLOCKS = 2**4
+_MOST_BLOCKS = 2**12
 
 
 @dataclass(frozen=True)
@@ -58,8 +58,7 @@ def hot_key_blocks(rows: DataFrame, key: Sequence[str], position: str) -> Column
     ``position``. The sketches only steer how work is divided; they never change a result.
     """
     bits = (shuffle_partitions(rows.sparkSession) - 1).bit_length()
-    bits = min(max(bits, _FEWEST_BLOCK_BITS), _MOST_BLOCK_BITS)
-    n_blocks = 2**bits
+    n_blocks = min(max(2**bits, _FEWEST_BLOCKS), _MOST_BLOCKS)
     key_hash = f"xxhash64({', '.join(key)})"
     fractions = ", ".join(f"{block / n_blocks}D" for block in range(n_blocks))
     n_rows, frequent, starts = rows.selectExpr(
@@ -70,13 +69,8 @@ def hot_key_blocks(rows: DataFrame, key: Sequence[str], position: str) -> Column
     fewest = max(n_rows / n_blocks, MIN_HOT_ROWS)
     hot = [f"{hashed}L" for hashed, count in frequent if count > fewest]
     if not hot:
-        return F.lit(None).cast("int")
-    strides = ", ".join(str(2**bit) for bit in reversed(range(bits)))
-    start = f"array({', '.join(f'{start}L' for start in starts)})[found + stride]"
-    bisect = f"(found, stride) -> IF({position} >= {start}, found + stride, found)"
-    return F.expr(
-        f"IF({key_hash} IN ({', '.join(hot)}), aggregate(array({strides}), 0, {bisect}), NULL)"
-    )
+        return F.lit(None).cast("bigint")
+    return F.expr(f"IF({key_hash} IN ({', '.join(hot)}), {_bisect(starts, position)}, NULL)")
 
 
 def earlier_rows(partition: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
@@ -142,5 +136,17 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     for part, first_id, n_rows in parts:
         shifts[part] = next_number - first_id
         next_number += n_rows
-    number = F.expr(f"_id + array({', '.join(f'{shift}L' for shift in shifts)})[_part]")
+    number = F.expr(f"_id + {_bigints(shifts)}[_part]")
     return ranged.withColumn(name, number).drop("_part", "_id")
+
+
+def _bisect(starts: Sequence[int], position: str) -> str:
+    """SQL for the index of the last of 2^n ascending ``starts`` that ``position`` has reached."""
+    strides = [len(starts) >> shift for shift in range(1, len(starts).bit_length())]
+    start = f"{_bigints(starts)}[found + stride]"
+    step = f"(found, stride) -> IF({position} >= {start}, found + stride, found)"
+    return f"aggregate({_bigints(strides)}, 0L, {step})"
+
+
+def _bigints(numbers: Sequence[int]) -> str:
+    return f"array({', '.join(f'{number}L' for number in numbers)})"

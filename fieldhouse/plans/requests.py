@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldhouse.functions.endpoints import endpoint_of, feed_name
+from fieldhouse.functions.endpoints import feed_name
 from fieldhouse.functions.lists import sorted_list
 from fieldhouse.model.feeds import DETAIL_FEEDS, EVENT_FEED, LISTING_FEEDS, OK, TEAM_FEED, Feed
 from fieldhouse.model.tables import ETAGS, EVENTS, ROSTERS, TEAMS
@@ -15,24 +15,13 @@ from fieldhouse.operators.etags import latest_etags, new_versions, with_stored_e
 from fieldhouse.operators.frames import union_all
 from fieldhouse.operators.normalize import with_row_lists
 from fieldhouse.operators.payloads import sound_deliveries
-from fieldhouse.operators.scopes import Scope
+from fieldhouse.operators.scopes import Scope, with_endpoints
 from fieldhouse.operators.sequences import number_within
 from fieldhouse.runtime import DEFAULT_RUN_TIME, checkpoint
 from fieldhouse.sources.log import open_log
 from fieldhouse.sources.store import Store
 
 
-def with_endpoints(requested: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """One row per ``requested`` page, season or tournament and ``feed``, with its ``endpoint``."""
-    paths = [
-        F.struct(
-            F.lit(feed.name).alias("feed"), endpoint_of(feed, F.col("requested")).alias("endpoint")
-        )
-        for feed in feeds
-    ]
-    return requested.select("*", F.inline(F.array(*paths)))
-
-
 def requested_by(store: Store, feed: Feed, scope: Scope, run_time: datetime) -> DataFrame:
     """The pages, seasons or tournaments for which a refresh requests the feed."""
     if feed is TEAM_FEED:
@@ -64,7 +53,11 @@ def tournament_requests(store: Store) -> DataFrame:
 def event_scopes(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Whether each tournament is running in its own time zone, and which refreshes cover it."""
+    """Whether each tournament is running in its own time zone, and which refreshes cover it.
+
+    A tournament runs from the day before its start to the day after its end. One that is running
+    but belongs to another season is in no scope.
+    """
     scoped = scopes.with_scopes(Store.open(spark, data_dir).read(EVENTS), run_time)
     flags = ["local_date", "is_active", *(f"in_{scope}" for scope in Scope)]
     ordered = scopes.with_start_order(scoped.select("key", "start_date", *flags))
@@ -74,7 +67,11 @@ def event_scopes(
 def request_plan(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """The endpoints that each kind of refresh would request, in order, with the etags to send."""
+    """The endpoints that each kind of refresh would request, in order, with the etags to send.
+
+    Within a refresh and feed, requests are numbered by page, by season or by the tournament's
+    start.
+    """
     store = Store.open(spark, data_dir)
     covering = ", ".join(f"IF(in_{scope}, '{scope}', NULL)" for scope in Scope)
     covered = event_scopes(spark, data_dir, run_time).selectExpr(
@@ -141,7 +138,11 @@ def etags_for_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_sets(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """The set of rostered teams of each tournament that a full refresh covers."""
+    """The set of rostered teams of each tournament that a full refresh covers.
+
+    These are the teams whose results that refresh will keep. Tournaments without a roster are
+    absent.
+    """
     store = Store.open(spark, data_dir)
     covered = scopes.events_in_scope(store.read(EVENTS), Scope.FULL, run_time)
     return (
@@ -156,5 +157,9 @@ def roster_sets(
 
 
 def changed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The responses that carry a new version of their endpoint, found without reading a body."""
+    """The responses that carry a new version of their endpoint, found without reading a body.
+
+    Each etag is compared with the endpoint's one before it, starting from the stored one, so a
+    return to an earlier version is a change. A response without an etag always counts as one.
+    """
     return new_versions(open_log(spark, data_dir), Store.open(spark, data_dir).read(ETAGS))

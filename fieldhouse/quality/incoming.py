@@ -18,7 +18,11 @@ from fieldhouse.sources.store import Store
 
 
 def check_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on each status-200 body, and the number of records in a sound one."""
+    """The verdict on each status-200 body, and the number of records in a sound one.
+
+    This tells a feed that is legitimately ``empty`` from a body that is ``missing``, is
+    ``malformed`` JSON or is ``mistyped``, such as an error object in the place of a list.
+    """
     responses = payloads.feed_responses(open_log_for_parsing(spark, data_dir), FEEDS)
     sizes = [F.array_size(payloads.records_of(feed)) for feed in FEEDS]
     n_records = F.when(F.expr(payloads.IS_SOUND), F.coalesce(*sizes, F.lit(0)))
@@ -30,14 +34,20 @@ def check_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per response, table and required column, how many rows lack a value."""
+    """Per response, table and required column, how many rows lack a value.
+
+    Defaults are filled in first, and a date that is not a real one counts as missing.
+    """
     return _offences(spark, data_dir, rules.is_missing, "string").selectExpr(
         "seq", "table_name", "column_name", "endpoint", "bigint(size(offending)) AS n_rows"
     )
 
 
 def check_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per response, table and column, how many numbers are out of bounds, and their range."""
+    """Per response, table and column, how many numbers are out of bounds, and their range.
+
+    Only strict loads enforce the bounds, so this shows what ordinary ones let into the store.
+    """
     return _offences(spark, data_dir, rules.is_out_of_bounds, "double").selectExpr(
         "seq",
         "table_name",
@@ -50,7 +60,10 @@ def check_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each key or code that breaks its pattern, with how often and when it first came."""
+    """Each key or code that breaks its pattern, with how often and when it first came.
+
+    A pattern must cover the whole value. Like bounds, patterns are enforced only by strict loads.
+    """
     return (
         _offences(spark, data_dir, rules.is_off_pattern, "string")
         .withColumn("bad_value", F.explode("offending"))

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 # are repeatable; the command line passes the current time instead.
 DEFAULT_RUN_TIME = datetime(2024, 3, 10, 3, tzinfo=UTC)
 
+MAX_CONCURRENT_JOBS = 16
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -92,6 +94,6 @@ def run_concurrently[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) ->
     jobs = list(jobs)
     if len(jobs) <= 1:
         return [job() for job in jobs]
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

@@ -19,10 +19,9 @@ from fieldhouse.model.tables import Table, derived_table
 from fieldhouse.operators.frames import union_all
 from fieldhouse.operators.normalize import tables_of
 from fieldhouse.operators.payloads import belongs_to, without_copies
-from fieldhouse.operators.scopes import Scope, events_in_scope
+from fieldhouse.operators.scopes import Scope, events_in_scope, with_endpoints
 from fieldhouse.plans.loader import Loader
 from fieldhouse.plans.refresh import event_totals, stage_intake
-from fieldhouse.plans.requests import with_endpoints
 from fieldhouse.runtime import DEFAULT_RUN_TIME, checkpoint, run_concurrently
 from fieldhouse.sources.store import Store
 from fieldhouse.streaming.sink import drain_log, into_store

@@ -7,7 +7,7 @@ from itertools import groupby, pairwise
 from statistics import fmean
 
 from tests.plain import rules
-from tests.plain.feeds import dig, exclusion, is_real, number_in
+from tests.plain.feeds import SHAPES, dig, exclusion, is_real, number_in
 from tests.plain.loading import DETAIL_FEEDS, ROSTERED_TABLES, read_log, read_table
 
 COLORS = ("red", "blue")
@@ -169,6 +169,25 @@ def excluded_events(folder):
     return [(key, *found, (key,) in stored) for key, found in listed.items() if found[1]]
 
 
+def feed_member_drift(folder):
+    found = defaultdict(list)
+    for response in read_log(folder):
+        if response.verdict not in ("ok", "mistyped") or response.feed == "event_teams":
+            continue
+        records, shape = json.loads(response.body), SHAPES[response.feed]
+        if response.feed == "rankings":
+            records = records.get("rankings") if isinstance(records, dict) else None
+            shape = shape["rankings"]
+        if isinstance(records, list) and all(isinstance(one, dict | None) for one in records):
+            for record in filter(None, records):
+                for name, value in record.items():
+                    found[response.feed, name, name in shape[0]].append((response.seq, value))
+    for (feed, name, is_declared), sent in found.items():
+        seqs, values = zip(*sent, strict=True)
+        n_filled = sum(value is not None for value in values)
+        yield feed, name, len(sent), n_filled, min(seqs), max(seqs), is_declared
+
+
 def team_page_cutoff(folder):
     pages = {int(page): response for page, response in latest(folder, "teams").items()}
     cutoff = min([50, *(page for page, response in pages.items() if not response.rows)])

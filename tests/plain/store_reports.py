@@ -55,12 +55,15 @@ def played_matches(folder):
             }
 
 
-def _design_matrices(folder, group):
+def _both_scores(match, side):
+    return match["scores"][side], match["scores"][1 - side]
+
+
+def _design_matrices(folder, group, targets=_both_scores):
     sides = defaultdict(list)
     for match in played_matches(folder):
         for side, teams in enumerate(match["teams"]):
-            if teams and match["comp_level"] == "qm":
-                scores = match["scores"][side], match["scores"][1 - side]
+            if teams and match["comp_level"] == "qm" and (scores := targets(match, side)):
                 sides[match["event"][group]].append((teams, scores))
     for name, listed in sides.items():
         teams = sorted({team for lineup, _ in listed for team in lineup})
@@ -71,13 +74,18 @@ def _design_matrices(folder, group):
         yield name, teams, matrix, np.array([scores for _, scores in listed], dtype=float)
 
 
-def event_power_ratings(folder):
-    for event, teams, matrix, scores in _design_matrices(folder, "key"):
+def event_power_ratings(folder, targets=_both_scores):
+    for event, teams, matrix, scores in _design_matrices(folder, "key", targets):
         values = np.linalg.solve(matrix.T @ matrix + 0.1 * np.eye(len(teams)), matrix.T @ scores)
         for team, n_sides, pair in zip(teams, matrix.sum(axis=0), values.tolist(), strict=True):
             yield event, team, int(n_sides), *pair
 
 
+def phase_power_ratings(folder):
+    points = {side: found for _, side, found in _phase_points(folder)}
+    return event_power_ratings(folder, lambda match, at: points.get((match["key"], COLORS[at])))
+
+
 def season_power_ratings(folder):
     for year, teams, matrix, scores in _design_matrices(folder, "year"):
         pulled = matrix.T @ scores[:, 0] + 5 * scores[:, 0].mean() / 3
@@ -189,14 +197,19 @@ def breakdown_field_profile(folder):
         yield *field, len(values), len(set(sides)), *ranges
 
 
-def phase_shares(folder):
-    seats = grouped(stored(folder, "match_alliance_teams"), "match_key", "alliance_color")
-    sums = defaultdict(lambda: np.zeros(3))
+def _phase_points(folder):
     for year, side, breakdown in breakdown_objects(folder):
         points = [breakdown.get(f"{phase}Points") for phase in ("auto", "teleop", "endgame")]
         if all(type(value) in (int, float) for value in points):
-            for seat in seats[side]:
-                sums[year, seat["team_key"]] += points
+            yield year, side, points
+
+
+def phase_shares(folder):
+    seats = grouped(stored(folder, "match_alliance_teams"), "match_key", "alliance_color")
+    sums = defaultdict(lambda: np.zeros(3))
+    for year, side, points in _phase_points(folder):
+        for seat in seats[side]:
+            sums[year, seat["team_key"]] += points
     return [(*key, *(one / one.sum()).tolist()) for key, one in sums.items() if one.sum() > 0]
 
 
