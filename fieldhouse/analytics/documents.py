@@ -7,7 +7,7 @@ from fieldhouse.functions.json_text import json_of
 from fieldhouse.functions.lists import sorted_list
 from fieldhouse.model import tables
 from fieldhouse.operators.results import PLAY_ORDER, match_headers
-from fieldhouse.runtime import checkpoint, new_work_folder
+from fieldhouse.runtime import new_work_folder, scratch_table
 from fieldhouse.sources.store import Store
 
 
@@ -63,7 +63,7 @@ def export_event_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the tournaments' documents as JSON lines in folders by year, and return them."""
-    documents = checkpoint(event_documents(Store.open(spark, data_dir)))
+    documents = scratch_table(event_documents(Store.open(spark, data_dir)))
     lines = documents.select("year", "document")
     lines.write.partitionBy("year").text(output_dir or new_work_folder(spark, "documents"))
     return documents

@@ -7,7 +7,7 @@ from fieldhouse.model import tables
 from fieldhouse.operators.frames import totals_by, with_totals
 from fieldhouse.operators.graphs import connected_components, trace_ancestry
 from fieldhouse.operators.results import with_event
-from fieldhouse.runtime import checkpoint
+from fieldhouse.runtime import scratch_table
 from fieldhouse.sources.store import Store
 
 
@@ -21,7 +21,7 @@ def season_team_components(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = with_event(rosters, store, "year")
     hubs = totals_by(dated, ["event_key", "year"], hub=F.min("team_key"))
     edges = rosters.join(hubs, "event_key").selectExpr("year AS graph", "team_key AS a", "hub AS b")
-    circles = checkpoint(connected_components(checkpoint(edges)))
+    circles = scratch_table(connected_components(scratch_table(edges)))
     return with_totals(circles, ["graph", "component"], component_size=F.count("*")).selectExpr(
         "graph AS year", "node AS team_key", "component", "component_size"
     )

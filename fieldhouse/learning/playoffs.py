@@ -10,7 +10,7 @@ from fieldhouse.learning import training
 from fieldhouse.model import tables
 from fieldhouse.operators import results
 from fieldhouse.operators.frames import totals_by, with_totals
-from fieldhouse.runtime import checkpoint, new_work_folder
+from fieldhouse.runtime import new_work_folder, scratch_table
 from fieldhouse.sources.store import Store
 
 SCORE_FEATURES = ("strength", "missing_teams", "is_semifinal", "is_final")
@@ -72,7 +72,7 @@ def predict_playoff_scores(
     with its error on the held-out seasons, next to that of the ``baseline``.
     """
     model_dir = model_dir or new_work_folder(spark, "playoff-scores")
-    examples = checkpoint(playoff_side_examples(Store.open(spark, data_dir)).where("is_played"))
+    examples = scratch_table(playoff_side_examples(Store.open(spark, data_dir)).where("is_played"))
     regression = LinearRegression(regParam=0.001, solver="normal")
     scored = training.predict_held_out(
         examples, SCORE_FEATURES, regression, model_dir, first_held_out, neutral_labels=(-0.1, 0.1)
@@ -100,9 +100,9 @@ def selection_examples(store: Store) -> DataFrame:
         .groupBy(*key)
         .agg(F.avg("score").alias("mean_score"))
     )
-    ranked = checkpoint(store.read(tables.RANKINGS).select(*key, "rank").join(scores, key, "left"))
+    ranks = store.read(tables.RANKINGS).select(*key, "rank")
     fields = with_totals(
-        ranked,
+        scratch_table(ranks.join(scores, key, "left")),
         ["event_key"],
         n_ranked=F.count("*"),
         typical=F.avg("mean_score"),
@@ -135,7 +135,7 @@ def predict_alliance_selection(
     store = Store.open(spark, data_dir)
     key = list(tables.RANKINGS.key)
     picked = store.read(tables.PICKS).select(*key).distinct().withColumn("label", F.lit(1.0))
-    examples = checkpoint(
+    examples = scratch_table(
         selection_examples(store)
         .join(totals_by(picked, ["event_key"], n_picks=F.count("*")), "event_key", "left_semi")
         .join(picked, key, "left")

@@ -1,13 +1,13 @@
 """Predict a match's winner from what was known before it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldhouse.learning import training
 from fieldhouse.operators import results
 from fieldhouse.operators.frames import union_all
-from fieldhouse.operators.sequences import earlier_rows, fold_earlier, sum_of
-from fieldhouse.runtime import checkpoint, new_work_folder
+from fieldhouse.operators.sequences import earlier_rows
+from fieldhouse.runtime import new_work_folder, scratch_table
 from fieldhouse.sources.store import Store
 
 # Each feature is the red teams' total minus the blue teams'.
@@ -18,6 +18,8 @@ _PRIOR_MATCHES = 5
 # A match at an earlier tournament counts this much against one at the current tournament.
 _CAREER_WEIGHT = 0.5
 
+_TEAM_DAY = ["team_key", "held_out", "day"]
+
 
 def match_examples(store: Store, first_held_out: int = training.FIRST_HELD_OUT_SEASON) -> DataFrame:
     """The features of every match, played or not, with a ``label`` if red or blue has won it.
@@ -25,44 +27,39 @@ def match_examples(store: Store, first_held_out: int = training.FIRST_HELD_OUT_S
     A team's form is its sides' mean margin as a share of the points, which is comparable between
     seasons. It draws only on earlier matches of the tournament and on tournaments that had ended.
     """
-    visit = ["event_key", "team_key"]
-    matches = results.scored_matches(store)
-    margin = f"IF({results.IS_PLAYED}, (score - other_score) / (score + 1D + other_score), NULL)"
-    seats = checkpoint(
-        results.appearances_in(matches, store).selectExpr(
-            *visit, *results.PLAY_ORDER, "alliance_color", f"{margin} AS margin"
-        )
-        # A team listed on both sides becomes one row, so that it cannot see its own result.
-        .groupBy(*visit, *results.PLAY_ORDER)
-        .agg(
-            F.expr("sum(IF(alliance_color = 'red', 1D, -1D)) AS sign"),
-            F.expr("avg(margin) AS margin"),
-        )
+    matches = results.with_event(
+        results.scored_matches(store),
+        store,
+        "year",
+        f"year >= {first_held_out} AS held_out",
+        "start_date AS day",
+        "date_add(greatest(start_date, end_date), 1) AS day_after",
     )
+    seats = scratch_table(_margins(matches, store))
     # A team plays one match at a time, so even a huge tournament holds few of any one team.
-    so_far = earlier_rows(visit, results.PLAY_ORDER)
-    in_event = seats.withColumns(
-        {"total": F.sum("margin").over(so_far), "n": F.count("margin").over(so_far)}
-    )
-    weighted = {name: f"({name} + {_CAREER_WEIGHT}D * career_{name})" for name in ("total", "n")}
+    so_far = earlier_rows(["event_key", "team_key"], results.PLAY_ORDER)
+    in_event = {"total": F.sum("margin").over(so_far), "n": F.count("margin").over(so_far)}
+    forms = {
+        "event_form": ("total", "n"),
+        "career_form": ("career_total", "career_n"),
+        "overall_form": [f"{name} + {_CAREER_WEIGHT}D * career_{name}" for name in ("total", "n")],
+    }
     features = (
-        in_event.join(_careers_before(seats, store, first_held_out), visit)
-        .fillna(0, ["total", "career_total", "career_n"])
+        seats.withColumns(in_event)
+        .join(_careers(seats), _TEAM_DAY)
+        .fillna(0, ["total", "career_total"])
         .groupBy("match_key")
         .agg(
-            F.expr(f"sum(sign * total / (n + {_PRIOR_MATCHES})) AS event_form"),
-            F.expr(f"sum(sign * career_total / (career_n + {_PRIOR_MATCHES})) AS career_form"),
-            F.expr(
-                f"sum(sign * {weighted['total']} / ({weighted['n']} + {_PRIOR_MATCHES}))"
-                " AS overall_form"
-            ),
+            *[
+                F.expr(f"sum(sign * ({total}) / ({n} + {_PRIOR_MATCHES})) AS {name}")
+                for name, (total, n) in forms.items()
+            ],
             F.expr("sum(sign) AS n_teams"),
         )
     )
     decided = F.expr(f"{results.IS_PLAYED} AND winning_alliance IN ('red', 'blue')")
     return (
-        results.with_event(matches, store, "year")
-        .select("match_key", "year", F.when(decided, results.red_result()).alias("label"))
+        matches.select("match_key", "year", F.when(decided, results.red_result()).alias("label"))
         .join(features, "match_key", "left")
         .fillna(0.0, list(FEATURES))
     )
@@ -81,7 +78,7 @@ def predict_match_winner(
     """
     model_dir = model_dir or new_work_folder(spark, "match-winner")
     examples = match_examples(Store.open(spark, data_dir), first_held_out)
-    decided = checkpoint(examples.where("label IS NOT NULL"))
+    decided = scratch_table(examples.where("label IS NOT NULL"))
     scored = training.predict_held_out(
         decided, FEATURES, training.classifier(), model_dir, first_held_out
     ).withColumn("red_probability", training.positive_probability())
@@ -94,38 +91,38 @@ def predict_match_winner(
     return scored.selectExpr("match_key", "label = 1 AS red_won", "red_probability")
 
 
-def _careers_before(seats: DataFrame, store: Store, first_held_out: int) -> DataFrame:
-    """For each visit of a team, its margins at the tournaments that ended before this one began.
+def _margins(matches: DataFrame, store: Store) -> DataFrame:
+    """Each team's ``margin`` in each of its matches, and its ``sign``: 1 on red and -1 on blue.
 
-    Visits of the training seasons do not see held-out ones, even where their dates would allow it.
+    A team listed on both sides becomes one row, so that it cannot see its own result.
     """
-    per_visit = seats.groupBy("event_key", "team_key").agg(
-        F.sum("margin").alias("total"), F.count("margin").alias("n")
-    )
-    visits = results.with_event(
-        per_visit,
-        store,
-        f"year >= {first_held_out} AS held_out",
-        "unix_date(start_date) AS first_day",
-        "unix_date(greatest(start_date, end_date)) AS last_day",
-    )
-    visits = checkpoint(visits)
-    ends = visits.selectExpr("team_key", "held_out", "last_day + 1 AS day", "total", "n")
-    # On one day, ends sort before starts because their event_key is null.
-    timeline = union_all(
-        [
-            visits.selectExpr("team_key", "held_out", "first_day AS day", "event_key"),
-            ends,
-            ends.where("NOT held_out").withColumn("held_out", F.lit(True)),
-        ]
-    )
-    careers = fold_earlier(
-        timeline,
-        ["team_key", "held_out"],
-        ["day", "event_key"],
-        career_total=sum_of(F.col("total")),
-        career_n=sum_of(F.col("n")),
+    margin = f"IF({results.IS_PLAYED}, (score - other_score) / (score + 1D + other_score), NULL)"
+    return (
+        results.appearances_in(matches, store)
+        .groupBy("event_key", *results.PLAY_ORDER, *_TEAM_DAY, "day_after")
+        .agg(
+            F.expr("sum(IF(alliance_color = 'red', 1D, -1D)) AS sign"),
+            F.expr(f"avg({margin}) AS margin"),
+        )
     )
-    return careers.where("event_key IS NOT NULL").select(
-        "event_key", "team_key", "career_total", "career_n"
+
+
+def _careers(seats: DataFrame) -> DataFrame:
+    """For each day on which a team starts a tournament, its margins at those that have ended.
+
+    The training seasons do not see held-out ones, even where their dates would allow it. Summing
+    by day first leaves the window no more rows of a team than the calendar has days.
+    """
+    ended = seats.selectExpr("team_key", "held_out", "day_after AS day", "margin")
+    passed_on = ended.where("NOT held_out").withColumn("held_out", F.lit(True))
+    to_date = Window.partitionBy("team_key", "held_out").orderBy("day")
+    return (
+        union_all([seats.select(*_TEAM_DAY), ended, passed_on])
+        .groupBy(*_TEAM_DAY)
+        .agg(F.sum("margin").alias("total"), F.count("margin").alias("n"))
+        .select(
+            *_TEAM_DAY,
+            F.sum("total").over(to_date).alias("career_total"),
+            F.sum("n").over(to_date).alias("career_n"),
+        )
     )

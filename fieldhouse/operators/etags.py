@@ -1,6 +1,6 @@
 """Change detection by version tag. A null or empty etag says nothing about the version."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.model.feeds import OK
@@ -18,7 +18,7 @@ def with_stored_etag(rows: DataFrame, etags: DataFrame, name: str) -> DataFrame:
 
 
 def with_previous_etag(
-    responses: DataFrame, etags: DataFrame, counts: str = "true", blocks: Column | None = None
+    responses: DataFrame, etags: DataFrame, counts: str = "true", blocks: str | None = None
 ) -> DataFrame:
     """Add ``previous_etag``: the endpoint's last tag before this response, or else the stored one.
 

@@ -16,6 +16,7 @@ from fieldhouse.runtime import checkpoint, shuffle_partitions
 # A key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = 2_000
 
+_NO_BLOCKS = "NULL"
 _FEWEST_BLOCKS = 2**4
 _MOST_BLOCKS = 2**12
 
@@ -50,8 +51,8 @@ def least_of(value: Column) -> Fold:
     return Fold(value, F.min, lambda values, _: F.min(values))
 
 
-def hot_key_blocks(rows: DataFrame, key: Sequence[str], position: str) -> Column:
-    """A block number that rises with ``position`` for rows of hot keys and is null for the rest.
+def hot_key_blocks(rows: DataFrame, key: Sequence[str], position: str) -> str:
+    """SQL for a block number that rises with ``position`` for hot keys and is null for the rest.
 
     With about as many blocks as shuffle partitions, a key is hot if it fills more than a block.
     One pass with two fixed-size sketches finds these keys and the quantiles of the numeric
@@ -69,8 +70,8 @@ def hot_key_blocks(rows: DataFrame, key: Sequence[str], position: str) -> Column
     fewest = max(n_rows / n_blocks, MIN_HOT_ROWS)
     hot = [f"{hashed}L" for hashed, count in frequent if count > fewest]
     if not hot:
-        return F.lit(None).cast("bigint")
-    return F.expr(f"IF({key_hash} IN ({', '.join(hot)}), {_bisect(starts, position)}, NULL)")
+        return _NO_BLOCKS
+    return f"IF({key_hash} IN ({', '.join(hot)}), {_bisect(starts, position)}, NULL)"
 
 
 def earlier_rows(partition: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
@@ -83,7 +84,7 @@ def fold_earlier(
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
-    blocks: Column | None = None,
+    blocks: str | None = None,
     **folds: Fold,
 ) -> DataFrame:
     """Add one column per fold, over the earlier rows of the same key; null if there are none.
@@ -92,13 +93,14 @@ def fold_earlier(
     checkpoint it first if it is expensive, or pass the ``blocks`` of a cheaper frame like it.
     """
     values = {name: fold.value for name, fold in folds.items()}
-    if blocks is None:
-        blocks = hot_key_blocks(rows, key, order[0])
-    blocked = rows.withColumns({**values, "_block": blocks, "_is_row": F.lit(True)})
+    blocks = blocks or hot_key_blocks(rows, key, order[0])
 
     def running(window: WindowSpec) -> dict[str, Column]:
         return {name: fold.running(F.col(name)).over(window) for name, fold in folds.items()}
 
+    if blocks == _NO_BLOCKS:
+        return rows.withColumns(values).withColumns(running(earlier_rows(key, order)))
+    blocked = rows.withColumns({**values, "_block": F.expr(blocks), "_is_row": F.lit(True)})
     sort_key = F.struct(*order)
     wholes = {name: fold.whole(F.col(name), sort_key) for name, fold in folds.items()}
     summaries = totals_by(blocked.where("_block IS NOT NULL"), [*key, "_block"], **wholes)

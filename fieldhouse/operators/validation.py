@@ -8,7 +8,7 @@ of them at once: judge each, then carry the last valid etag forward along each e
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.model import tables
@@ -124,7 +124,7 @@ def judge(
     )
 
 
-def decide(judged: DataFrame, etags: DataFrame, blocks: Column | None = None) -> DataFrame:
+def decide(judged: DataFrame, etags: DataFrame, blocks: str | None = None) -> DataFrame:
     """Give each judged response its ``outcome``: ``unchanged``, ``rejected`` or ``loaded``."""
     is_loaded = f"{IS_NEW_VERSION} AND reason IS NULL"
     outcome = f"IF({is_loaded}, 'loaded', IF({IS_NEW_VERSION}, 'rejected', 'unchanged'))"

@@ -5,7 +5,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.model.feeds import LISTING_FEEDS, RESULT_FEEDS, ROSTER_FEED, TEAM_FEED, Feed
@@ -87,7 +87,7 @@ class Loader:
             run_concurrently(self.store.spark, closing)
         return ledger
 
-    def _load_wave(self, parsed: DataFrame, feeds: Sequence[Feed], blocks: Column) -> DataFrame:
+    def _load_wave(self, parsed: DataFrame, feeds: Sequence[Feed], blocks: str) -> DataFrame:
         responses = parsed.where(belongs_to(feeds))
         judged = judge(responses, tables_of(*feeds), self._parents, self.options.strict)
         ledger = self.store.append(LEDGER, decide(judged, self.store.read(ETAGS), blocks))

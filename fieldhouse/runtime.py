@@ -73,7 +73,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: reads are pruned and the true size is known."""
+    """Like :func:`checkpoint`, for large frames: Parquet is compact and reads of it are pruned."""
     spark = rows.sparkSession
     folder = new_work_folder(spark, "scratch")
     rows.write.partitionBy(*folders).parquet(folder)

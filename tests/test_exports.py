@@ -46,7 +46,8 @@ def test_breakdown_members_become_typed_columns(spark, tmp_path):
 def test_a_season_with_too_many_members_keeps_its_whole_breakdowns(spark, tmp_path):
     season_breakdown_tables(spark, one_season(tmp_path), str(tmp_path / "tables"), max_columns=2)
     written = spark.read.parquet(str(tmp_path / "tables" / "season_2024"))
-    assert_rows(written.select("score_breakdown"), [(json.dumps(one),) for one in BREAKDOWNS])
+    expected = zip(("red", "blue"), map(json.dumps, BREAKDOWNS), strict=True)
+    assert_rows(written.select("alliance_color", "score_breakdown"), expected)
 
 
 def test_every_side_with_a_breakdown_is_in_its_seasons_table(spark, folder, tmp_path):

@@ -23,7 +23,7 @@ def skewed(spark):
 
 def test_only_hot_keys_are_split_and_into_even_blocks(skewed):
     blocks = sequences.hot_key_blocks(skewed, ["key"], "position")
-    sizes = skewed.groupBy("key", blocks.alias("block")).count().collect()
+    sizes = skewed.groupBy("key", F.expr(blocks).alias("block")).count().collect()
     assert {size.key for size in sizes if size.block is not None} == {"hot", None}
     assert max(size["count"] for size in sizes) < N_ROWS / 30
 
