@@ -33,6 +33,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -41,11 +43,14 @@ def build_session(
     builder = SparkSession.builder.appName("fieldhouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    if _is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,7 +58,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="fieldhouse-")
     if context.getCheckpointDir() is None:
@@ -97,3 +102,7 @@ def run_concurrently[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) ->
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

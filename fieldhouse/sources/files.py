@@ -7,18 +7,14 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder named by a path or URI."""
+    """A folder named by a path or URI. Its ``uri`` does not depend on the working directory."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._make_path(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
-
-    @property
-    def uri(self) -> str:
-        """The folder's full name, which does not depend on the working directory."""
-        return self._path.toString()
+        self.uri = self._path.toString()
 
     def exists(self) -> bool:
         return self._fs.isDirectory(self._path)

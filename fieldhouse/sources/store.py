@@ -46,14 +46,18 @@ class Store:
         root = Folder(spark, folder)
         if not root.exists():
             raise FileNotFoundError(f"There is no store at {folder}")
-        folder = root.uri
         version = _latest_version(root) if version is None else version
         if version:
             snapshot = json.loads(root.read_text(_snapshot_name(version)))
-            return cls(spark, folder, version, snapshot["paths"], snapshot["progress"])
-        plain = [name for name in root.names() if name.endswith(".parquet")]
-        paths = {name.removesuffix(".parquet"): [f"{folder}/{name}"] for name in plain}
-        return cls(spark, folder, paths=paths)
+            named, progress = snapshot["paths"], snapshot["progress"]
+        else:
+            plain = [name for name in root.names() if name.endswith(".parquet")]
+            named, progress = {name.removesuffix(".parquet"): [name] for name in plain}, {}
+        paths = {
+            table: [name if ":/" in name else f"{root.uri}/{name}" for name in names]
+            for table, names in named.items()
+        }
+        return cls(spark, root.uri, version, paths, progress)
 
     @classmethod
     def for_writing(cls, spark: SparkSession, folder: str, source: str | None = None) -> "Store":
@@ -103,7 +107,12 @@ class Store:
     def commit(self, job: str | None = None, reached: str = "") -> None:
         """Publish all writes since the last commit at once, and note how far ``job`` has come."""
         progress = self.progress | ({job: reached} if job else {})
-        snapshot = json.dumps({"paths": self.paths, "progress": progress}, indent=1)
+        # The store's own folders are named relative to it, so that it can be copied elsewhere.
+        named = {
+            table: [path.removeprefix(f"{self.folder}/") for path in paths]
+            for table, paths in self.paths.items()
+        }
+        snapshot = json.dumps({"paths": named, "progress": progress}, indent=1)
         Folder(self.spark, self.folder).create_text(_snapshot_name(self.version + 1), snapshot)
         self.version, self.progress = self.version + 1, progress
 

@@ -1,6 +1,5 @@
 """Run a stream into a store, exactly once across restarts."""
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +33,7 @@ def into_store(
     def commit_batch(batch: DataFrame, number: int) -> None:
         store = Store.for_writing(spark, output_dir)
         if number > int(store.progress.get(job, -1)):
-            apply_batch(store, _moved_to(spark, batch))
+            apply_batch(store, batch)
             store.commit(job, str(number))
         else:
             # The stream's own state advances only if the batch is computed.
@@ -60,13 +59,3 @@ def drain_log(spark: SparkSession, data_dir: str, start: StreamJob) -> Store:
     output_dir = new_work_folder(spark, "stream")
     start(stream_log(spark, log_path(data_dir)), output_dir).awaitTermination()
     return Store.for_writing(spark, output_dir)
-
-
-def _moved_to(spark: SparkSession, batch: DataFrame) -> DataFrame:
-    """Hand a batch to the caller's session. The stream's own may not split skewed joins."""
-    view = f"batch_{uuid.uuid4().hex}"
-    batch.createGlobalTempView(view)
-    try:
-        return spark.table(f"global_temp.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)

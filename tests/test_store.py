@@ -1,7 +1,7 @@
 """Upserts, and what the store promises about commits and partitions."""
 
+import shutil
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
 
@@ -110,8 +110,16 @@ def test_appended_folders_do_not_pile_up(spark, store, monkeypatch):
 
 
 def test_writing_elsewhere_leaves_the_source_untouched(spark, store, tmp_path):
-    before = sorted(Path(store.folder).rglob("*"))
+    before = sorted((tmp_path / "a store").rglob("*"))
     copy = Store.for_writing(spark, str(tmp_path / "copy"), source=store.folder)
     patch(copy, TEAMS, spark.sql("SELECT 'frc3' AS key"), NOW)
-    assert sorted(Path(store.folder).rglob("*")) == before
+    assert sorted((tmp_path / "a store").rglob("*")) == before
     assert (copy.read(TEAMS).count(), copy.read(SIDES).count()) == (3, 1)
+
+
+def test_a_copied_store_reads_its_own_files(spark, store, tmp_path):
+    patch(store, ROSTERS, spark.sql("SELECT '2024a' AS event_key, 'frc1' AS team_key"), NOW)
+    shutil.copytree(tmp_path / "a store", tmp_path / "backup")
+    backup = Store.open(spark, str(tmp_path / "backup"))
+    files = [name for table in (TEAMS, ROSTERS) for name in backup.read(table).inputFiles()]
+    assert len(files) == 3 and all("/backup/" in name for name in files)
