@@ -16,6 +16,7 @@ from fieldhouse.functions.json_text import enveloped_value, is_intact, is_json,
 from fieldhouse.functions.text import fully_matches
 from fieldhouse.model.feeds import OK, Feed
 from fieldhouse.operators.frames import latest_per_key, with_computed_once
+from fieldhouse.runtime import scratch_table
 
 IS_SOUND = "verdict IN ('ok', 'empty')"
 
@@ -45,6 +46,16 @@ def feed_responses(log: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return answered.withColumns(derived).where(belongs_to(feeds))
 
 
+def with_bodies_read_last(chosen: DataFrame, log: DataFrame) -> DataFrame:
+    """The responses ``chosen`` from the log, but picked out before any body is read.
+
+    The joins that choose them then move no bodies, and those of older row groups stay unread.
+    """
+    headers = scratch_table(chosen.drop("body").distinct())
+    first_seq = headers.agg(F.min("seq")).first()[0]
+    return log.where(F.col("seq") >= first_seq).select("seq", "body").join(headers, "seq")
+
+
 def parse(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Read each body with the schema of its own feed, so that one pass serves several feeds.
 
@@ -78,10 +89,10 @@ def sound_responses(log: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return parse(without_copies(feed_responses(log, feeds)), feeds).where(IS_SOUND)
 
 
-def latest_versions(parsed: DataFrame, *kept: Column | str) -> DataFrame:
+def latest_versions(responses: DataFrame, *kept: Column | str) -> DataFrame:
     """Each endpoint's response with the highest ``seq``. Only the ``kept`` parts are shuffled."""
     endpoint = ["feed", "requested"]
-    return latest_per_key(parsed.select(*endpoint, "seq", *kept), endpoint)
+    return latest_per_key(responses.select(*endpoint, "seq", *kept), endpoint)
 
 
 @cache

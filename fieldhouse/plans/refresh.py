@@ -12,7 +12,7 @@ from fieldhouse.model import tables
 from fieldhouse.model.feeds import DETAIL_FEEDS, LISTING_FEEDS, MATCH_FEED, Feed
 from fieldhouse.operators.etags import with_stored_etag
 from fieldhouse.operators.frames import totals_by, union_all
-from fieldhouse.operators.payloads import feed_responses
+from fieldhouse.operators.payloads import feed_responses, with_bodies_read_last
 from fieldhouse.operators.scopes import Scope, details_in_scope, events_in_scope, listings_in_scope
 from fieldhouse.plans.loader import DEFAULT_OPTIONS, Loader, Options
 from fieldhouse.runtime import DEFAULT_RUN_TIME, new_work_folder
@@ -44,9 +44,11 @@ def refresh(
     if is_idle(store, scope, run_time):
         logger.info("No tournament is live at %s", run_time)
         return store
-    pending = not_yet_judged(log, store)
+    pending, has_history = not_yet_judged(log, store), store.has(tables.LEDGER)
     for stage in open_stages(store, scope, run_time, feeds):
-        Loader(store, options).load(stage_intake(store, pending, stage, scope, run_time), stage)
+        due = stage_intake(store, pending, stage, scope, run_time)
+        # A first load takes most of the log. A later one takes only a little, from its end.
+        Loader(store, options).load(with_bodies_read_last(due, log) if has_history else due, stage)
         commit_stage(store, stage, scope, run_time)
     if logger.isEnabledFor(logging.INFO):
         logger.info("Rows loaded per table: %s", dict(rows_loaded(store, run_time).collect()))
