@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldhouse.functions.json_text import enveloped_value, is_intact, read_enveloped
 from fieldhouse.model.tables import SIDES
-from fieldhouse.operators.frames import spread_over_cores, union_all, with_computed_once
+from fieldhouse.operators.frames import large, spread_over_cores, union_all, with_computed_once
 from fieldhouse.operators.leaves import tally_leaves
 from fieldhouse.operators.results import match_headers, with_event
 from fieldhouse.runtime import new_work_folder, run_concurrently, scratch_table
@@ -54,7 +54,7 @@ def phase_points(store: Store) -> DataFrame:
     envelope = F.col("envelope")
     points = [enveloped_value(envelope)[member].alias(phase) for phase, member in PHASES.items()]
     return (
-        with_computed_once(_sides_with_breakdowns(store), "envelope", parsed)
+        with_computed_once(spread_over_cores(store.read(SIDES)), "envelope", parsed)
         .where(is_intact(envelope))
         .select(*SIDES.key, *points)
         .dropna()
@@ -112,14 +112,10 @@ def season_breakdown_tables(
     return union_all(written) if written else spark.createDataFrame([], _CATALOGUE)
 
 
-def _sides_with_breakdowns(store: Store) -> DataFrame:
-    return spread_over_cores(store.read(SIDES)).where("score_breakdown IS NOT NULL")
-
-
 def _season_sides(store: Store) -> DataFrame:
     matches = with_event(match_headers(store), store, "year")
-    sides = _sides_with_breakdowns(store).join(matches, "match_key")
-    return sides.select(*_IDENTITY, "score_breakdown", "year")
+    sides = store.read(SIDES).where("score_breakdown IS NOT NULL")
+    return sides.join(large(matches), "match_key").select(*_IDENTITY, "score_breakdown", "year")
 
 
 def _objects(sides: DataFrame) -> DataFrame:

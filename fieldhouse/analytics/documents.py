@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fieldhouse.functions.json_text import json_of
 from fieldhouse.functions.lists import sorted_list
 from fieldhouse.model import tables
+from fieldhouse.operators.frames import large
 from fieldhouse.operators.results import PLAY_ORDER, match_headers
 from fieldhouse.runtime import new_work_folder, scratch_table
 from fieldhouse.sources.store import Store
@@ -80,4 +81,4 @@ def _nest(
     """Add to each parent the ordered list of its children, which is empty if it has none."""
     entries = sorted_list(F.struct(*order, F.expr(element).alias("element")))
     lists = children.groupBy(*on).agg(entries["element"].alias(name))
-    return parents.join(lists, on, "left").withColumn(name, F.coalesce(name, F.array()))
+    return parents.join(large(lists), on, "left").withColumn(name, F.coalesce(name, F.array()))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldhouse.functions.times import local_date
 from fieldhouse.model import tables
+from fieldhouse.operators.frames import large
 from fieldhouse.operators.results import match_headers, played_matches, with_event
 from fieldhouse.operators.sequences import fold_earlier, last_of
 from fieldhouse.sources.store import Store
@@ -160,7 +161,8 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     sides are left out.
     """
     store = Store.open(spark, data_dir)
-    sides = store.read(tables.SIDES).where("score >= 0").join(match_headers(store), "match_key")
+    scored = store.read(tables.SIDES).where("score >= 0")
+    sides = scored.join(large(match_headers(store)), "match_key")
     fractions = [percent / 100 for percent in SCORE_PERCENTILES]
     quantiles = F.percentile_approx("score", fractions, QUANTILE_ACCURACY)
     return (

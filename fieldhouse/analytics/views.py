@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldhouse.functions.lists import sorted_list
 from fieldhouse.model import tables
-from fieldhouse.operators.frames import totals_by, with_totals
+from fieldhouse.operators.frames import large, totals_by, with_totals
 from fieldhouse.operators.results import IS_PLAYED, match_headers, scored_matches, with_event
 from fieldhouse.operators.scopes import with_start_order
 from fieldhouse.operators.sequences import number_rows, number_within
@@ -133,8 +133,9 @@ def match_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
     stored on both sides of a match has two rows.
     """
     store = Store.open(spark, data_dir)
-    sides = store.read(tables.SIDES).join(match_headers(store).drop("event_key"), "match_key")
-    seats = store.read(tables.APPEARANCES).join(sides, list(tables.SIDES.key))
+    headers = match_headers(store).drop("event_key")
+    sides = store.read(tables.SIDES).join(large(headers), "match_key")
+    seats = store.read(tables.APPEARANCES).join(large(sides), list(tables.SIDES.key))
     return _with_team(_with_event_title(seats, store), store).select(
         *tables.APPEARANCES.columns,
         "score",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from fieldhouse.analytics.breakdowns import PHASES, phase_points
 from fieldhouse.learning import training
 from fieldhouse.model.tables import APPEARANCES, SIDES
+from fieldhouse.operators.frames import large
 from fieldhouse.operators.results import match_headers, with_event
 from fieldhouse.runtime import checkpoint, new_work_folder
 from fieldhouse.sources.store import Store
@@ -17,10 +18,12 @@ N_STYLES = 4
 
 def phase_shares(store: Store) -> DataFrame:
     """For each season and team, the share of its sides' points that each phase brought."""
-    points = phase_points(store).join(with_event(match_headers(store), store, "year"), "match_key")
+    matches = with_event(match_headers(store), store, "year")
     total = " + ".join(PHASES)
     return (
-        points.join(store.read(APPEARANCES), list(SIDES.key))
+        phase_points(store)
+        .join(large(matches), "match_key")
+        .join(large(store.read(APPEARANCES)), list(SIDES.key))
         .groupBy("year", "team_key")
         .agg(*[F.sum(phase).alias(phase) for phase in PHASES])
         .where(f"{total} > 0")

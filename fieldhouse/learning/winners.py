@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldhouse.learning import training
 from fieldhouse.operators import results
-from fieldhouse.operators.frames import union_all
+from fieldhouse.operators.frames import large, union_all
 from fieldhouse.operators.sequences import earlier_rows
 from fieldhouse.runtime import new_work_folder, scratch_table
 from fieldhouse.sources.store import Store
@@ -46,7 +46,7 @@ def match_examples(store: Store, first_held_out: int = training.FIRST_HELD_OUT_S
     }
     features = (
         seats.withColumns(in_event)
-        .join(_careers(seats), _TEAM_DAY)
+        .join(large(_careers(seats)), _TEAM_DAY)
         .fillna(0, ["total", "career_total"])
         .groupBy("match_key")
         .agg(
@@ -60,7 +60,7 @@ def match_examples(store: Store, first_held_out: int = training.FIRST_HELD_OUT_S
     decided = F.expr(f"{results.IS_PLAYED} AND winning_alliance IN ('red', 'blue')")
     return (
         matches.select("match_key", "year", F.when(decided, results.red_result()).alias("label"))
-        .join(features, "match_key", "left")
+        .join(large(features), "match_key", "left")
         .fillna(0.0, list(FEATURES))
     )
 

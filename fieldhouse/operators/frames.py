@@ -12,6 +12,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), frames)
 
 
+def large(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join between frames that both grow with the matches.
+
+    Their keys compress so well that Spark, judging by file sizes, would broadcast millions of rows.
+    """
+    return rows.hint("merge")
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Column | str = "seq") -> DataFrame:
     """Keep each key's row with the greatest ``order``.
 

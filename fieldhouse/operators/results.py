@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.model.tables import APPEARANCES, COLORS, EVENTS, LEVELS, MATCHES, SIDES, Table
+from fieldhouse.operators.frames import large
 
 IS_PLAYED = "(red_score >= 0 AND blue_score >= 0) IS TRUE"
 IS_QUALIFICATION = "comp_level = 'qm'"
@@ -45,7 +46,7 @@ def scored_matches(store: Tables) -> DataFrame:
         for color in COLORS
     ]
     per_match = store.read(SIDES).groupBy("match_key").agg(*scores)
-    return match_headers(store).join(per_match, "match_key", "left")
+    return match_headers(store).join(large(per_match), "match_key", "left")
 
 
 def played_matches(store: Tables) -> DataFrame:
@@ -63,7 +64,7 @@ def with_lineups(matches: DataFrame, store: Tables) -> DataFrame:
         f"{color}_teams": F.expr(f"sort_array(coalesce({color}_teams, array()))")
         for color in COLORS
     }
-    return matches.join(lineups, "match_key", "left").withColumns(filled)
+    return matches.join(large(lineups), "match_key", "left").withColumns(filled)
 
 
 def seen_from_side(rows: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def appearances_in(matches: DataFrame, store: Tables) -> DataFrame:
     """Red and blue appearances in scored matches, with the match's columns, seen from the side."""
     seats = store.read(APPEARANCES).where(F.col("alliance_color").isin(*COLORS))
     narrow = seats.select(*APPEARANCES.key, "is_surrogate", "is_dq")
-    return seen_from_side(narrow.join(matches, "match_key"))
+    return seen_from_side(narrow.join(large(matches), "match_key"))
 
 
 def played_appearances(store: Tables) -> DataFrame:

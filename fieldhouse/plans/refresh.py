@@ -11,7 +11,7 @@ from fieldhouse.functions.endpoints import endpoint_of
 from fieldhouse.model import tables
 from fieldhouse.model.feeds import DETAIL_FEEDS, LISTING_FEEDS, MATCH_FEED, Feed
 from fieldhouse.operators.etags import with_stored_etag
-from fieldhouse.operators.frames import totals_by, union_all
+from fieldhouse.operators.frames import large, totals_by, union_all
 from fieldhouse.operators.payloads import feed_responses, with_bodies_read_last
 from fieldhouse.operators.scopes import Scope, details_in_scope, events_in_scope, listings_in_scope
 from fieldhouse.plans.loader import DEFAULT_OPTIONS, Loader, Options
@@ -118,7 +118,7 @@ def event_totals(store: Store, event_keys: DataFrame | None = None) -> DataFrame
         "n_picks": tables.PICKS,
     }
     matches = store.read(tables.MATCHES).selectExpr("key AS match_key", "event_key")
-    sides = store.read(tables.SIDES).join(matches, "match_key")
+    sides = store.read(tables.SIDES).join(large(matches), "match_key")
     parts = [store.read(table).selectExpr("event_key", f"1 AS {n}") for n, table in counted.items()]
     parts.append(sides.selectExpr("event_key", "score AS score_total"))
     parts.append(store.read(tables.RANKINGS).selectExpr("event_key", "wins AS ranking_wins"))
