@@ -10,6 +10,7 @@ from fieldhouse.operators.payloads import without_copies
 from fieldhouse.sources.files import Folder
 
 _FOLDERS = ("feed", "fetch_date")
+_REQUIRED = ("endpoint", "seq", "fetched_at")
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -19,11 +20,15 @@ def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
 def ingest(spark: SparkSession, files: str, archive_dir: str) -> DataFrame:
     """Add the responses in JSON-lines files that the archive lacks, and return the archive.
 
-    A damaged line fails the job before anything is added. Ingesting files again adds no rows.
+    A line that is damaged, or lacks its endpoint, ``seq`` or time, fails the job before anything
+    is added. Ingesting files again adds no rows.
     """
     if any(name.endswith(".parquet") for name in _entries(spark, archive_dir)):
         raise ValueError(f"{archive_dir} is a log without folders, not an archive")
-    delivered = spark.read.schema(LOG_SCHEMA).option("mode", "FAILFAST").json(files)
+    lines = spark.read.schema(LOG_SCHEMA).option("mode", "FAILFAST").json(files)
+    delivered = lines.withColumns(
+        {name: F.coalesce(name, F.raise_error(f"A line has no {name}")) for name in _REQUIRED}
+    )
     responses = without_copies(delivered)
     if _is_archive(spark, archive_dir):
         # A copy has its original's time, so only the folders of these days can hold one.
