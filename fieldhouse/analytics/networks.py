@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldhouse.model import tables
+from fieldhouse.operators.contraction import contract_edges
 from fieldhouse.operators.frames import totals_by, with_totals
-from fieldhouse.operators.graphs import connected_components, trace_ancestry
+from fieldhouse.operators.graphs import connected_components, trace_ancestry, with_component
 from fieldhouse.operators.results import with_event
-from fieldhouse.runtime import scratch_table
 from fieldhouse.sources.store import Store
 
 
@@ -15,15 +15,21 @@ def season_team_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's circles of teams linked by shared rosters. Ratings compare only within one.
 
     Linking every team to the first of its roster connects as much as linking all pairs would.
+    All seasons form one graph, whose nodes are a season and a team.
     """
     store = Store.open(spark, data_dir)
-    rosters = store.read(tables.ROSTERS)
-    dated = with_event(rosters, store, "year")
-    hubs = totals_by(dated, ["event_key", "year"], hub=F.min("team_key"))
-    edges = rosters.join(hubs, "event_key").selectExpr("year AS graph", "team_key AS a", "hub AS b")
-    circles = scratch_table(connected_components(scratch_table(edges)))
-    return with_totals(circles, ["graph", "component"], component_size=F.count("*")).selectExpr(
-        "graph AS year", "node AS team_key", "component", "component_size"
+    entries = with_event(store.read(tables.ROSTERS), store, "year").selectExpr(
+        "event_key", "year", "team_key", "concat(year, ' ', team_key) AS node"
+    )
+    edges = with_totals(entries, ["event_key"], b=F.min("node")).withColumnRenamed("node", "a")
+    components = connected_components(contract_edges(edges))
+    members = with_component(entries.drop("event_key").distinct(), "node", components)
+    others = totals_by(components, ["component"], n_others=F.count("*"))
+    return members.join(others, "component", "left").selectExpr(
+        "year",
+        "team_key",
+        "substring(component, instr(component, ' ') + 1) AS component",
+        "1 + coalesce(n_others, 0) AS component_size",
     )
 
 

@@ -1,32 +1,33 @@
 """Graph algorithms on DataFrames. Their passes grow with the logarithm of the longest path."""
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldhouse.operators.frames import split_by_group_size, totals_by, with_totals
-from fieldhouse.runtime import scratch_table
+from fieldhouse.operators.frames import totals_by, with_totals
+from fieldhouse.runtime import Keep, checkpoint, scratch_space
 
-# Tasks get this module's code with their closure, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_TASK_EDGES = 500_000
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Point each ``node`` to the least node of its ``component``, unless it is that node itself.
 
+    Edges have two ends ``a`` and ``b`` of any ordered type; one with a null end links nothing.
+    The large-star and small-star steps of Kiveris et al. (2014) alternate until all components
+    are stars. Both are aggregates and joins, so a node with very many edges is split over tasks.
+    """
+    downwards = edges.where("a <> b").selectExpr(
+        "greatest(a, b) AS node", "least(a, b) AS component"
+    )
+    with scratch_space(edges.sparkSession) as keep:
+        stars = keep(downwards.distinct())
+        while not _only_stars(stars):
+            stars = keep(_small_star(keep(_large_star(stars))))
+        return checkpoint(stars)
 
-def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """Label each ``node`` with the least node of its ``component``, for each ``graph`` on its own.
 
-    Edges have a ``graph`` and two ends ``a`` and ``b``, and are read more than once. A lone node
-    needs an edge to itself. A graph of checked, modest size is labelled inside one task.
-    """
-    modest, large = split_by_group_size(edges.select("graph", "a", "b"), "graph", max_task_edges)
-    schema = modest.toDF("graph", "node", "component").schema
-    labelled = modest.groupBy("graph").applyInPandas(_label_in_task, schema)
-    return labelled if large is None else labelled.unionByName(_label_across_tasks(large))
+def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
+    """Add the ``component`` of each row's node, given the :func:`connected_components`."""
+    labelled = rows.join(components.withColumnRenamed("node", node), node, "left")
+    return labelled.withColumn("component", F.coalesce("component", node))
 
 
 def trace_ancestry(nodes: DataFrame) -> DataFrame:
@@ -38,67 +39,46 @@ def trace_ancestry(nodes: DataFrame) -> DataFrame:
     hands its totals there, so no list of ancestor pairs is ever built.
     """
     links = nodes.join(nodes.selectExpr("node AS parent"), "parent", "left_semi")
-    state = scratch_table(
-        nodes.join(links.selectExpr("node", "parent AS ahead"), "node", "left").selectExpr(
-            "node", "ahead", "node AS root", "0 AS depth", "1L AS size", "bigint(weight) AS weight"
-        )
-    )
-    distance, n_targets = 1, None
-    # The set of nodes pointed at shrinks with every pass until only those on cycles are left.
-    while (counted := state.agg(F.count_distinct("ahead")).first()[0]) not in (0, n_targets):
-        state, distance, n_targets = scratch_table(_double(state, distance)), distance * 2, counted
-    if counted:
-        state = _with_cycle_totals(state, links)
-    return state.selectExpr(
-        "node",
-        "IF(ahead IS NULL, root, NULL) AS root",
-        "IF(ahead IS NULL, depth, NULL) AS depth",
-        "size - 1 AS n_descendants",
-        "weight AS family_weight",
+    start = nodes.join(links.selectExpr("node", "parent AS ahead"), "node", "left").selectExpr(
+        "node", "ahead", "node AS root", "0 AS depth", "1L AS size", "bigint(weight) AS weight"
     )
+    with scratch_space(nodes.sparkSession) as keep:
+        state, distance, n_targets = keep(start), 1, None
+        # The set of nodes pointed at shrinks with every pass until only those on cycles are left.
+        while (counted := state.agg(F.count_distinct("ahead")).first()[0]) not in (0, n_targets):
+            state, distance, n_targets = keep(_double(state, distance)), distance * 2, counted
+        if counted:
+            state = _with_cycle_totals(state, links, keep)
+        return checkpoint(
+            state.selectExpr(
+                "node",
+                "IF(ahead IS NULL, root, NULL) AS root",
+                "IF(ahead IS NULL, depth, NULL) AS depth",
+                "size - 1 AS n_descendants",
+                "weight AS family_weight",
+            )
+        )
 
 
-def _label_in_task(edges: pd.DataFrame) -> pd.DataFrame:
-    codes, nodes = pd.factorize(pd.concat([edges.a, edges.b]), sort=True)
-    a, b = np.split(codes, 2)
-    label = np.arange(len(nodes))
-    while (label[a] != label[b]).any():
-        np.minimum.at(label, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))
-        while (label[label] != label).any():
-            label = label[label]
-    return pd.DataFrame({"graph": edges.graph.iloc[0], "node": nodes, "component": nodes[label]})
-
+def _large_star(stars: DataFrame) -> DataFrame:
+    """Point each node past a lesser neighbour to the least neighbour of that one."""
+    least = totals_by(stars, ["node"], least=F.min("component")).toDF("component", "least")
+    lifted = stars.join(least, "component", "left")
+    return lifted.selectExpr("node", "coalesce(least, component) AS component")
 
-def _label_across_tasks(edges: DataFrame) -> DataFrame:
-    """Alternate the large-star and small-star steps of Kiveris et al. (2014) until all are stars.
 
-    Each ``node`` keeps edges only to lesser nodes, which are its candidates for ``component``.
-    """
-    node = ["graph", "node"]
-    downwards = edges.where("a <> b").selectExpr(
-        "graph", "greatest(a, b) AS node", "least(a, b) AS component"
-    )
-    stars = scratch_table(downwards.distinct())
-    while not _only_stars(stars):
-        least = totals_by(stars, node, least=F.min("component")).toDF("graph", "component", "least")
-        lifted = scratch_table(
-            stars.join(least, ["graph", "component"], "left").selectExpr(
-                *node, "coalesce(least, component) AS component"
-            )
-        )
-        gathered = with_totals(lifted, node, least=F.min("component")).selectExpr(
-            "graph", "IF(component = least, node, component) AS node", "least AS component"
-        )
-        stars = scratch_table(gathered.distinct())
-    ends = edges.selectExpr("graph", "explode(array(a, b)) AS node")
-    candidates = stars.unionByName(ends.withColumn("component", F.col("node")))
-    return candidates.groupBy(*node).agg(F.min("component").alias("component"))
+def _small_star(stars: DataFrame) -> DataFrame:
+    """Point each node and its lesser neighbours to the least of them."""
+    gathered = with_totals(stars, ["node"], least=F.min("component"))
+    return gathered.selectExpr(
+        "IF(component = least, node, component) AS node", "least AS component"
+    ).distinct()
 
 
 def _only_stars(stars: DataFrame) -> bool:
     """Whether every node that points to a lesser one has no other edge."""
-    ends = stars.selectExpr("graph", "stack(2, node, true, component, false) AS (tip, points)")
-    degrees = ends.groupBy("graph", "tip").agg(F.expr("bool_or(points) AND count(*) > 1 AS open"))
+    ends = stars.selectExpr("stack(2, node, true, component, false) AS (tip, points)")
+    degrees = ends.groupBy("tip").agg(F.expr("bool_or(points) AND count(*) > 1 AS open"))
     return degrees.where("open").isEmpty()
 
 
@@ -125,15 +105,11 @@ def _double(state: DataFrame, distance: int) -> DataFrame:
     )
 
 
-def _with_cycle_totals(state: DataFrame, links: DataFrame) -> DataFrame:
+def _with_cycle_totals(state: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
     """Correct the nodes on cycles: everything that runs into a cycle lies beneath each of them."""
-    trapped = links.join(state.where("ahead IS NOT NULL").select("node"), "node", "left_semi")
-    trapped = scratch_table(trapped)
-    members = scratch_table(
-        connected_components(trapped.selectExpr("0 AS graph", "node AS a", "parent AS b"))
-        .join(trapped, "node")
-        .select("node", "component", "weight")
-    )
+    trapped = keep(links.join(state.where("ahead IS NOT NULL").select("node"), "node", "left_semi"))
+    components = connected_components(trapped.selectExpr("node AS a", "parent AS b"))
+    members = keep(with_component(trapped.select("node", "weight"), "node", components))
     on_cycles = (
         with_totals(members, ["component"], all_size=F.count("*"), all_weight=F.sum("weight"))
         .join(state.selectExpr("ahead AS node").distinct(), "node", "left_semi")

@@ -34,6 +34,9 @@ SESSION_SETTINGS = {
 }
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+type Keep = Callable[[DataFrame], DataFrame]
 
 
 def build_session(
@@ -85,6 +88,41 @@ def scratch_table(rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Keep]:
+    """Give a block a function that keeps frames as scratch tables, and remove those afterwards.
+
+    The shuffle files behind a table go as soon as it is written, so a long job holds only those of
+    one step. Whatever outlives the block must leave it as a :func:`checkpoint` or as output.
+    """
+    folder = new_work_folder(spark, "scratch")
+
+    def keep(rows: DataFrame) -> DataFrame:
+        table = f"{folder}/{uuid.uuid4().hex}"
+        with session_settings(spark, {_REMOVE_SHUFFLE_FILES: "true"}):
+            rows.write.parquet(table, compression="zstd")
+        return spark.read.schema(rows.schema).parquet(table)
+
+    try:
+        yield keep
+    finally:
+        made = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors, partitioned as they are, for the length of a block."""

@@ -3,7 +3,6 @@
 import json
 import math
 from collections import Counter
-from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -65,18 +64,6 @@ def response(seq, endpoint, body, etag=None, status=200, fetched_at=LONG_AGO):
     }
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def run_sql(folder, statement):
     """The rows of a DuckDB query in which the folder's tables are views."""
     with duckdb.connect() as database:

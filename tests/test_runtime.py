@@ -1,7 +1,9 @@
 """Shared scratch space and concurrent jobs."""
 
 import time
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
@@ -41,3 +43,14 @@ def test_no_job_is_left_running_when_another_fails(spark):
     with pytest.raises(ZeroDivisionError):
         runtime.run_concurrently(spark, [lambda: 1 / 0, slow])
     assert finished
+
+
+def test_scratch_tables_go_with_their_block_and_a_checkpoint_outlives_them(spark):
+    other = runtime.scratch_table(spark.range(2))
+    with runtime.scratch_space(spark) as keep:
+        kept = keep(spark.range(3))
+        files = [Path(urlparse(name).path) for name in kept.inputFiles()]
+        assert files and all(file.exists() for file in files)
+        result = runtime.checkpoint(kept)
+    assert not any(file.exists() for file in files)
+    assert (result.count(), other.count()) == (3, 2)

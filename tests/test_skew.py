@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from fieldhouse.operators import sequences
 from fieldhouse.operators.frames import with_totals
-from tests.support import assert_rows, session_settings
+from fieldhouse.runtime import session_settings
+from tests.support import assert_rows
 
 N_ROWS = 30_000
 
