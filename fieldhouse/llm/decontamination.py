@@ -23,14 +23,9 @@ _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _BLOCK_POSITIONS = 32
 
 
-def words_of(text: Column) -> Column:
-    """The words of a text, with A to Z in lower case."""
-    return F.regexp_extract_all(lower_ascii(text), F.lit(_WORD), 0)
-
-
 def build_index(docs: DataFrame) -> DataFrame:
     """The postings of all documents. Store them to search several benchmarks with one index."""
-    words = keyed_texts(docs).select("doc", F.posexplode(words_of(F.col("text"))))
+    words = keyed_texts(docs).select("doc", F.posexplode(_words(_folded(F.col("text")))))
     return words.select(F.xxhash64("col").alias("term"), "doc", F.col("pos").alias("position"))
 
 
@@ -43,10 +38,10 @@ def find_matches(
 ) -> DataFrame:
     """Where each ``phrase``, a window of a benchmark ``text``, occurs in each ``doc``.
 
-    A window is ``window_words`` consecutive words, or all words of a shorter item. A match has
-    the word positions ``start`` and ``end``, and is ``exact`` or one of proximity: aligned at the
-    phrase's rarest word, each other word stands within ``slop`` positions of its place. Without
-    an ``index`` of ``docs``, one is built and stored for this search.
+    A window is ``window_words`` consecutive words, or all words of a shorter item, with A to Z in
+    lower case. A match has the word positions ``start`` and ``end``, and is ``exact`` or one of
+    proximity: aligned at the phrase's rarest word, each other word stands within ``slop`` positions
+    of its place. Without an ``index`` of ``docs``, one is built and stored for this search.
     """
     with scratch_space(docs.sparkSession) as keep:
         postings = keep(build_index(docs)) if index is None else index
@@ -110,13 +105,25 @@ def drop_contaminated(
     return keyed_rows(docs).join(large(matched), "doc", "left_anti").select("row.*")
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
+def _folded(text: Column) -> Column:
+    """Terms ignore the case of all letters, which is far cheaper than that of A to Z alone.
+
+    Only the lower case of sigma depends on its neighbours, so it is given one form.
+    """
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     def phrases(words: Column) -> Column:
         count = F.greatest(F.size(words) - window_words + 1, F.least(F.size(words), F.lit(1)))
         return F.transform(indexes(count), lambda at: F.slice(words, at + 1, window_words))
 
     return benchmark.select(
-        "item_id", F.explode(let(words_of(whole_text()), phrases)).alias("phrase")
+        "item_id", F.explode(let(_words(lower_ascii(whole_text())), phrases)).alias("phrase")
     )
 
 
@@ -126,7 +133,7 @@ def _rarest_terms(phrases: DataFrame, postings: DataFrame, keep: Keep) -> DataFr
     A single word is its own partner. A phrase with a word that the corpus lacks is left out.
     """
     words = phrases.select("phrase", F.posexplode("phrase").alias("offset", "word"))
-    terms = words.select("phrase", "offset", F.xxhash64("word").alias("term"))
+    terms = words.select("phrase", "offset", F.xxhash64(_folded(F.col("word"))).alias("term"))
     asked = _broadcast_if_few(keep(terms.select("term").distinct()))
     counts = keep(postings.join(asked, "term", "left_semi").groupBy("term").count())
     ranked = F.sort_array(F.collect_list(F.struct("count", "offset", "term")))
@@ -180,7 +187,7 @@ def _compare(
     def with_surroundings(words: Column) -> Column:
         def surrounded(place: Column) -> Column:
             first = F.greatest(place["position"] - reach, F.lit(0))
-            around = F.slice(words, first + 1, 2 * reach + 1)
+            around = F.transform(F.slice(words, first + 1, 2 * reach + 1), lower_ascii)
             return place.withField("first", first).withField("around", around)
 
         return F.transform("places", surrounded)
@@ -196,7 +203,7 @@ def _compare(
     listed = places.groupBy("doc").agg(F.collect_set(F.struct(*probe, "position")).alias("places"))
     return (
         texts.join(large(listed), "doc")
-        .select("doc", F.inline(let(words_of(F.col("text")), with_surroundings)))
+        .select("doc", F.inline(let(_words(F.col("text")), with_surroundings)))
         .join(plans, probe)
         .withColumn("start", F.col("position") - F.col("offset"))
         .where(in_place(slop))

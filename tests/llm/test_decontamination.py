@@ -25,7 +25,7 @@ def test_the_report_equals_brute_force(spark, tmp_path, corpus, corpus_texts):
     chance = random.Random(0)
 
     def babble(n_words):
-        return " ".join(chance.choices(["ho", "HA,", "É", "é"], [9, 9, 1, 1], k=n_words))
+        return " ".join(chance.choices(["ho", "HA,", "ÉΣ.", "éσ"], [9, 9, 1, 1], k=n_words))
 
     odd_items = [(900, None), (901, "?!"), (902, "x"), (None, "42"), (9, ITEM), (9, "ho " * 12)]
     items = [*read_column(corpus, "benchmark", "text").items(), *odd_items * 2]
