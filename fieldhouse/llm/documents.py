@@ -35,6 +35,11 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
 
 
+def between_spaces(text: Column) -> Column:
+    """The non-empty parts between spaces. This is many times faster than a pattern for words."""
+    return F.array_remove(F.split(text, " "), "")
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and no other letter."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.llm.arrays import covered, indexes, let, merged_spans, span, spans_between, total
-from fieldhouse.llm.documents import keyed_texts
+from fieldhouse.llm.documents import between_spaces, keyed_texts
 from fieldhouse.operators.frames import large, totals_by
 from fieldhouse.runtime import Keep, checkpoint, scratch_space
 
 REPEAT_WINDOW = 3
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_OTHER_WHITE_SPACE = "\t\n\v\f\r"
+_ANY_WORD = r"\S"
 _SYMBOL = "[#*$%&|<>]"
 _POSITION_BITS = 31
 
@@ -91,7 +92,7 @@ def text_counts(text: Column) -> Column:
     """
 
     def counts(words: Column) -> Column:
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
+        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_ANY_WORD))
         named = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
@@ -101,15 +102,21 @@ def text_counts(text: Column) -> Column:
         }
         return F.struct(*[count.cast("long").alias(name) for name, count in named.items()])
 
-    return let(F.regexp_extract_all(text, F.lit(_WORD), 0), counts)
+    return let(_words(text), counts)
+
+
+def _words(text: Column) -> Column:
+    for character in _OTHER_WHITE_SPACE:
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return between_spaces(text)
 
 
 def _boilerplate_lines(texts: DataFrame, limits: QualityLimits, keep: Keep) -> DataFrame:
     """The ``number`` and ``n_words`` of each line of a ``doc`` that its host repeats too often."""
-    words = F.regexp_extract_all(F.regexp_replace(F.lower("line"), "[0-9]+", "0"), F.lit(_WORD), 0)
+    words = _words(F.regexp_replace(F.lower("line"), "[0-9]+", "0"))
     lines = keep(
         texts.select("doc", "host", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .where(F.col("line").rlike(_WORD))
+        .where(F.col("line").rlike(_ANY_WORD))
         .withColumn("words", words)
         .selectExpr("doc", "host", "number", "size(words) AS n_words", "xxhash64(words) AS hash")
     )
