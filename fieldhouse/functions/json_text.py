@@ -3,6 +3,7 @@
 On its own ``from_json`` reads ``null`` and cut-off text alike, ignores whatever follows the first
 value, and takes an object for a list of one. So the text is placed in an envelope: only a single,
 complete value leaves the envelope's list with two elements and lets the parser reach its end.
+That end is sealed with a hash of the text, so a text cannot close the envelope by itself.
 """
 
 from pyspark.sql import Column
@@ -18,20 +19,22 @@ _STRICT = {
 
 def read_enveloped(text: Column, value_type: str) -> Column:
     """Parse the text as ``value_type``, for :func:`is_intact` and :func:`enveloped_value`."""
-    envelope = F.concat(F.lit('{"content":['), text, F.lit('\n,null],"closed":true}'))
-    schema = f"content array<{value_type}>, closed boolean, error string"
-    return F.from_json(envelope, schema, _STRICT)
+    seal = F.xxhash64(text)
+    envelope = F.concat(F.lit('{"content":['), text, F.lit('\n,null],"seal":'), seal, F.lit("}"))
+    schema = f"content array<{value_type}>, seal bigint, error string"
+    return F.struct(F.from_json(envelope, schema, _STRICT).alias("read"), seal.alias("seal"))
 
 
 def is_intact(envelope: Column) -> Column:
     """Whether the text was exactly one JSON value of the declared type. Never null."""
-    content = envelope["content"]
-    single = (F.size(content) == 2) & F.get(content, 1).isNull()
-    return F.coalesce(envelope["error"].isNull() & envelope["closed"] & single, F.lit(False))
+    read = envelope["read"]
+    single = (F.size(read["content"]) == 2) & F.get(read["content"], 1).isNull()
+    sealed = read["seal"] == envelope["seal"]
+    return F.coalesce(read["error"].isNull() & sealed & single, F.lit(False))
 
 
 def enveloped_value(envelope: Column) -> Column:
-    return F.get(envelope["content"], 0)
+    return F.get(envelope["read"]["content"], 0)
 
 
 def is_json(text: Column) -> Column:

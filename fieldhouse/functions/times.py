@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from fieldhouse.functions.text import fully_matches
 
-# Epoch seconds of the first instant of year 1 and the last of year 9999.
-_CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
+# A timestamp counts microseconds in 64 bits, which reach about 292,000 years either way.
+MAX_EPOCH_SECONDS = (2**63 - 1) // 10**6
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -16,9 +17,14 @@ def iso_date(text: Column) -> Column:
     return F.when(well_formed, text.try_cast("date"))
 
 
+def is_instant(seconds: Column) -> Column:
+    """Whether a timestamp can hold these epoch seconds."""
+    return seconds.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
+
+
 def from_epoch(seconds: Column) -> Column:
-    """The instant of epoch seconds. One outside the calendar is null and does not fail the job."""
-    return F.when(seconds.between(*_CALENDAR_SECONDS), F.timestamp_seconds(seconds))
+    """The instant of epoch seconds, or null if they fail :func:`is_instant`."""
+    return F.when(is_instant(seconds), F.timestamp_seconds(seconds))
 
 
 def floor_instant(instant: Column, step_seconds: int) -> Column:

@@ -10,6 +10,7 @@ from fieldhouse.learning import training
 from fieldhouse.model import tables
 from fieldhouse.operators import results
 from fieldhouse.operators.frames import totals_by, with_totals
+from fieldhouse.operators.ridge import solve_small_systems
 from fieldhouse.runtime import new_work_folder, scratch_table
 from fieldhouse.sources.store import Store
 
@@ -33,7 +34,8 @@ def playoff_side_examples(store: Store) -> DataFrame:
     baselines = totals_by(
         qualifiers, ["event_key"], baseline=(F.avg("red_score") + F.avg("blue_score")) / 2
     )
-    ratings = contributions(qualification_sides(store), "event_key", _CONTRIBUTION_PENALTY)
+    qualifying = qualification_sides(store)
+    ratings = contributions(qualifying, "event_key", _CONTRIBUTION_PENALTY, solve_small_systems)
     playoffs = results.scored_matches(store).where(F.col("comp_level").isin(*tables.LEVELS[1:]))
     side = ["match_key", "alliance_color", "event_key", "comp_level", "score", "is_played"]
     sides = (

@@ -67,4 +67,4 @@ def predict_held_out(
 def report_quality(spark: SparkSession, model_dir: str, measures: Mapping[str, object]) -> None:
     """Log how good a model is, and keep the figures beside it in ``quality.json``."""
     logger.info("Quality of the model in %s: %s", model_dir, measures)
-    Folder(spark, model_dir).create_text("quality.json", json.dumps(measures, indent=1))
+    Folder(spark, model_dir).write_text("quality.json", json.dumps(measures, indent=1))

@@ -55,16 +55,28 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Rows are kept in folders ``<name>=<value>``. The SQL ``value`` never changes for a row."""
+    """Rows are kept in folders ``<name>=<value>``. The SQL ``value`` never changes for a row.
+
+    With ``spread_by``, the rows of one value are divided further by a hash of that SQL.
+    """
 
     name: str
     value: str
+    spread_by: str | None = None
+
+    def value_among(self, buckets: int) -> str:
+        if self.spread_by is None:
+            return self.value
+        return f"concat({self.value}, '-', pmod(hash({self.spread_by}), {buckets}))"
 
 
-def by_season(column: str) -> Partitioning:
-    """Partition by the season with which a key, or the key in an endpoint, starts; 0 if none."""
-    digits = f"regexp_extract({column}, '^(?:/event/)?((?:19|20)[0-9][0-9])')"
-    return Partitioning("season", f"int(concat('0', {digits}))")
+def by_tournament(column: str) -> Partitioning:
+    """Partition by the season, or 0, and the bucket of the tournament in a key or an endpoint."""
+    season, tournament = (
+        f"regexp_extract({column}, '^(?:/event/)?({part})')"
+        for part in ("(?:19|20)[0-9][0-9]", "[^_/]*")
+    )
+    return Partitioning("part", f"int(concat('0', {season}))", spread_by=tournament)
 
 
 @dataclass(frozen=True)
@@ -95,6 +107,10 @@ class Table:
     def json_columns(self) -> list[str]:
         return [field.name for field in self.fields if field.is_json]
 
+    @property
+    def instant_columns(self) -> list[str]:
+        return [field.name for field in self.fields if field.type == "timestamp"]
+
     @property
     def stored_fields(self) -> tuple[Field, ...]:
         audit = tuple(Field(name, "timestamp", required=True) for name in AUDIT_COLUMNS)
@@ -194,7 +210,7 @@ ROSTERS = Table(
     key=("event_key", "team_key"),
     fields=(_EVENT, _TEAM),
     foreign_keys=(_OF_EVENT, ForeignKey(("team_key",), "teams")),
-    partitioning=by_season("event_key"),
+    partitioning=by_tournament("event_key"),
 )
 
 MATCHES = Table(
@@ -213,7 +229,7 @@ MATCHES = Table(
         Field("post_result_time", "timestamp"),
     ),
     foreign_keys=(_OF_EVENT,),
-    partitioning=by_season("key"),
+    partitioning=by_tournament("key"),
 )
 
 SIDES = Table(
@@ -221,7 +237,7 @@ SIDES = Table(
     key=("match_key", "alliance_color"),
     fields=(*_SIDE, Field("score", "int", required=True), Field("score_breakdown", is_json=True)),
     foreign_keys=(ForeignKey(("match_key",), "comp_matches"),),
-    partitioning=by_season("match_key"),
+    partitioning=by_tournament("match_key"),
 )
 
 APPEARANCES = Table(
@@ -235,7 +251,7 @@ APPEARANCES = Table(
         Field("is_dq", "boolean", required=True),
     ),
     foreign_keys=(ForeignKey(("match_key", "alliance_color"), "match_alliances"), _ON_ROSTER),
-    partitioning=by_season("match_key"),
+    partitioning=by_tournament("match_key"),
 )
 
 RANKING_LABELS = Table(
@@ -247,6 +263,7 @@ RANKING_LABELS = Table(
         Field("sort_order_info", LABELS, minimum=0, bounded_member="precision"),
     ),
     foreign_keys=(_OF_EVENT,),
+    partitioning=by_tournament("event_key"),
 )
 
 RANKINGS = Table(
@@ -264,7 +281,7 @@ RANKINGS = Table(
         Field("sort_orders", "array<double>"),
     ),
     foreign_keys=(_ON_ROSTER,),
-    partitioning=by_season("event_key"),
+    partitioning=by_tournament("event_key"),
 )
 
 ALLIANCES = Table(
@@ -291,7 +308,7 @@ ALLIANCES = Table(
         ForeignKey(("backup_in",), "teams"),
         ForeignKey(("backup_out",), "teams"),
     ),
-    partitioning=by_season("event_key"),
+    partitioning=by_tournament("event_key"),
 )
 
 PICKS = Table(
@@ -304,13 +321,14 @@ PICKS = Table(
         Field("pick_order", "int", required=True, minimum=1),
     ),
     foreign_keys=(ForeignKey(("event_key", "alliance_name"), "alliances"), _ON_ROSTER),
-    partitioning=by_season("event_key"),
+    partitioning=by_tournament("event_key"),
 )
 
 ETAGS = Table(
     "etags",
     key=("endpoint",),
     fields=(Field("endpoint", required=True), Field("etag", required=True)),
+    partitioning=by_tournament("endpoint"),
 )
 
 # Parents come before their children, and the etags after all the rows that they vouch for.
@@ -339,18 +357,21 @@ _JUDGED_RESPONSE = {
     "reason": "string",
 }
 
-# What the loads did with each response in their scope.
+# What the loads did with each response in their scope. Its ``flaw`` is the ``reason`` to reject it
+# only if it was not skipped as unchanged.
 LEDGER = derived_table(
     "load_ledger",
     ("seq",),
-    by_season("endpoint"),
+    by_tournament("endpoint"),
     **_JUDGED_RESPONSE,
     outcome="string",
+    flaw="string",
+    is_late="boolean",
     rows_by_table="map<string,bigint>",
     dropped_teams="array<string>",
 )
 
 # The rejected responses, kept whole for inspection.
 QUARANTINE = derived_table(
-    "quarantine", ("seq",), by_season("endpoint"), **_JUDGED_RESPONSE, body="string"
+    "quarantine", ("seq",), by_tournament("endpoint"), **_JUDGED_RESPONSE, body="string"
 )

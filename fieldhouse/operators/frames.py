@@ -2,10 +2,18 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldhouse.sources.files import Folder
+
+# So many rows of a few numbers or keys each take some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+
+_BYTES_WORTH_A_CORE = 1 << 23
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
@@ -20,6 +28,11 @@ def large(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count stored, narrow rows, and mark them to be broadcast, or shuffled if they are many."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else large(rows)
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Column | str = "seq") -> DataFrame:
     """Keep each key's row with the greatest ``order``.
 
@@ -52,19 +65,12 @@ def with_computed_once(rows: DataFrame, name: str, expensive: Column) -> DataFra
 
 
 def spread_over_cores(scan: DataFrame) -> DataFrame:
-    """Prepare a file scan for heavy work on each row. Only one with few splits is shuffled.
+    """Prepare a file scan for heavy work on each row. Only one of a few small files is shuffled.
 
-    JSON compresses so well that files too small to give every core a split are still much work.
+    Text compresses so well that files too small to give every core a split are still much work.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
-
-def split_by_group_size(
-    rows: DataFrame, key: str, max_rows: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups with at most ``max_rows``, which a task can hold, and the rest, if any."""
-    oversized = totals_by(rows, [key], n_rows=F.count("*")).where(F.col("n_rows") > max_rows)
-    if oversized.isEmpty():
-        return rows, None
-    return rows.join(oversized, key, "left_anti"), rows.join(oversized, key, "left_semi")
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    sizes = (Folder(spark, unquote(file)).size() for file in files)
+    is_small = len(files) < cores and sum(sizes) < cores * _BYTES_WORTH_A_CORE
+    return scan.repartition(cores) if is_small else scan

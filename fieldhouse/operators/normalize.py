@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldhouse.functions import teams
 from fieldhouse.functions.lists import is_listed
-from fieldhouse.functions.times import from_epoch, iso_date
+from fieldhouse.functions.times import from_epoch, is_instant, iso_date
 from fieldhouse.model import feeds, tables
 from fieldhouse.model.feeds import Feed
 from fieldhouse.model.tables import COLORS, Table
@@ -73,10 +73,20 @@ def roster_rows(payload: Column) -> Column:
 
 
 def match_rows(payload: Column) -> Column:
-    """Match headers. ``event_key`` is the body's and may differ from the requested one."""
-    return F.transform(
-        payload, lambda match, index: _row(tables.MATCHES, match, index, **_cleaned(match))
-    )
+    """Match headers. ``event_key`` is the body's and may differ from the requested one.
+
+    Epoch seconds that no timestamp holds leave their column null, and are its ``lost_times``.
+    """
+
+    def row(match: Column, index: Column) -> Column:
+        times = [
+            F.struct(F.lit(name).alias("column_name"), match[name].alias("seconds"))
+            for name in tables.MATCHES.instant_columns
+        ]
+        lost = F.filter(F.array(*times), lambda time: ~is_instant(time["seconds"]))
+        return _row(tables.MATCHES, match, index, **_cleaned(match), lost_times=lost)
+
+    return F.transform(payload, row)
 
 
 def side_rows(payload: Column) -> Column:
@@ -260,9 +270,8 @@ def _row(table: Table, record: Column, index: Column, **derived: Column) -> Colu
 
 
 def _cleaned(match: Column) -> dict[str, Column]:
-    instants = [field.name for field in tables.MATCHES.fields if field.type == "timestamp"]
-    winner = F.coalesce(match["winning_alliance"], F.lit(""))
-    return {"winning_alliance": winner, **{name: from_epoch(match[name]) for name in instants}}
+    instants = {name: from_epoch(match[name]) for name in tables.MATCHES.instant_columns}
+    return {"winning_alliance": F.coalesce(match["winning_alliance"], F.lit("")), **instants}
 
 
 def _with_quoted_breakdowns(matches: Column, body: Column) -> Column:

@@ -15,8 +15,13 @@ from fieldhouse.functions.endpoints import feed_name, requested_in
 from fieldhouse.functions.json_text import enveloped_value, is_intact, is_json, read_enveloped
 from fieldhouse.functions.text import fully_matches
 from fieldhouse.model.feeds import OK, Feed
-from fieldhouse.operators.frames import latest_per_key, with_computed_once
-from fieldhouse.runtime import scratch_table
+from fieldhouse.operators.frames import (
+    MAX_BROADCAST_ROWS,
+    broadcast_if_few,
+    latest_per_key,
+    with_computed_once,
+)
+from fieldhouse.runtime import checkpoint
 
 IS_SOUND = "verdict IN ('ok', 'empty')"
 
@@ -28,6 +33,20 @@ def without_copies(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["seq"])
 
 
+def once_each(responses: DataFrame) -> DataFrame:
+    """Like :func:`without_copies`, for a scan: only the bodies that came twice are shuffled.
+
+    The headers tell which those are. If they are too many to broadcast, all bodies are shuffled.
+    """
+    repeated = checkpoint(responses.groupBy("seq").count().where("count > 1").select("seq"))
+    if repeated.count() > MAX_BROADCAST_ROWS:
+        return without_copies(responses)
+    singles, copies = (
+        responses.join(F.broadcast(repeated), "seq", how) for how in ("left_anti", "left_semi")
+    )
+    return singles.unionByName(without_copies(copies))
+
+
 def belongs_to(feeds: Sequence[Feed]) -> Column:
     """A filter on responses that have their ``feed``."""
     return F.col("feed").isin([feed.name for feed in feeds])
@@ -46,14 +65,15 @@ def feed_responses(log: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return answered.withColumns(derived).where(belongs_to(feeds))
 
 
-def with_bodies_read_last(chosen: DataFrame, log: DataFrame) -> DataFrame:
-    """The responses ``chosen`` from the log, but picked out before any body is read.
+def with_bodies(headers: DataFrame, log: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Add to stored rows that name responses of the feeds by ``seq`` their ``body``, or null.
 
-    The joins that choose them then move no bodies, and those of older row groups stay unread.
+    Choosing responses by their headers moves no bodies, and those of older row groups stay unread.
     """
-    headers = scratch_table(chosen.drop("body").distinct())
     first_seq = headers.agg(F.min("seq")).first()[0]
-    return log.where(F.col("seq") >= first_seq).select("seq", "body").join(headers, "seq")
+    recent = feed_responses(log, feeds).where(F.col("seq") >= first_seq).select("seq", "body")
+    wanted = recent.join(broadcast_if_few(headers.select("seq")), "seq", "left_semi")
+    return headers.join(without_copies(wanted), "seq", "left")
 
 
 def parse(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -86,7 +106,7 @@ def sound_deliveries(log: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 def sound_responses(log: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The feeds' sound responses, parsed, once each."""
-    return parse(without_copies(feed_responses(log, feeds)), feeds).where(IS_SOUND)
+    return parse(once_each(feed_responses(log, feeds)), feeds).where(IS_SOUND)
 
 
 def latest_versions(responses: DataFrame, *kept: Column | str) -> DataFrame:

@@ -7,7 +7,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldhouse.functions.endpoints import endpoint_of
+from fieldhouse.functions.endpoints import endpoint_of, requested_in
 from fieldhouse.functions.times import local_date
 from fieldhouse.model.feeds import DETAIL_FEEDS, FEEDS, TEAM_FEED, Feed
 from fieldhouse.model.tables import FIRST_SEASON
@@ -105,10 +105,17 @@ def page_cutoff(pages: DataFrame) -> int:
     return pages.where("n_teams = 0").agg(F.least(F.min("page"), F.lit(MAX_TEAM_PAGES))).first()[0]
 
 
-def before_page_cutoff(responses: DataFrame) -> DataFrame:
-    """Drop the team pages from the cutoff on, and the sound versions that hold no team."""
+def before_page_cutoff(responses: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Drop the team pages from the cutoff on, and the sound versions that hold no team.
+
+    The sound pages in the ``ledger`` all had teams, so an empty version before one is outdated.
+    """
     is_page = belongs_to([TEAM_FEED])
-    cutoff = page_cutoff(latest_pages(responses.where(is_page)))
+    filled = ledger.where(is_page & ~F.col("flaw").eqNullSafe("unsound")).select(
+        requested_in(F.col("endpoint")).try_cast("int").alias("filled"), F.col("seq").alias("at")
+    )
+    pages = latest_pages(responses.where(is_page))
+    cutoff = page_cutoff(pages.join(filled, F.expr("page = filled AND seq < at"), "left_anti"))
     counts = f"try_cast(requested AS int) < {cutoff} AND (size(teams) > 0 OR NOT {IS_SOUND})"
     return responses.where(~is_page | F.expr(counts))
 

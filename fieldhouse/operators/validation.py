@@ -27,6 +27,8 @@ ROSTERED_TABLES = (tables.APPEARANCES, tables.RANKINGS, tables.PICKS)
 # The tables that list teams. Rosters keep only the teams that are stored.
 TEAM_LISTS = (tables.ROSTERS, *ROSTERED_TABLES)
 
+IS_VALID = "flaw IS NULL"
+
 
 class _Lookup(NamedTuple):
     """For each ``one`` of the SQL list ``among``, the ``parent`` table is searched for ``key``.
@@ -93,8 +95,8 @@ def judge(
     """Judge responses that have their lists of rows for the ``filled`` tables.
 
     Gives each its ``dropped_teams``, which are unknown or off the requested roster, the number of
-    the other rows as ``rows_by_table``, and the ``reason`` to reject it, if there is one. Broken
-    bounds and patterns are reasons only if ``strict``.
+    the other rows as ``rows_by_table``, and its first ``flaw``, if it has one. Broken bounds and
+    patterns are flaws only if ``strict``.
     """
     flaws = {
         "unsound": [f"NOT {IS_SOUND}"],
@@ -103,6 +105,8 @@ def judge(
         "repeated_key": [rules.repeats_a_key(table) for table in filled if table.value_columns],
         "reference": ["size(unknown_parents) + size(array_except(stray_teams, dropped_teams)) > 0"],
     }
+    if tables.MATCHES in filled:
+        flaws["instant"] = ["exists(comp_matches, one -> size(one.lost_times) > 0)"]
     if strict:
         flaws["bound"] = _breaches(filled, rules.is_out_of_bounds)
         flaws["pattern"] = _breaches(filled, rules.is_off_pattern)
@@ -119,21 +123,23 @@ def judge(
             "run_time",
             "dropped_teams",
             f"map_filter(map({counts}), (name, n_rows) -> n_rows > 0) AS rows_by_table",
-            f"CASE {' '.join(cases)} END AS reason",
+            f"CASE {' '.join(cases)} END AS flaw",
         )
     )
 
 
 def decide(judged: DataFrame, etags: DataFrame, blocks: str | None = None) -> DataFrame:
-    """Give each judged response its ``outcome``: ``unchanged``, ``rejected`` or ``loaded``."""
-    is_loaded = f"{IS_NEW_VERSION} AND reason IS NULL"
-    outcome = f"IF({is_loaded}, 'loaded', IF({IS_NEW_VERSION}, 'rejected', 'unchanged'))"
-    return with_previous_etag(judged, etags, "reason IS NULL", blocks).withColumns(
+    """Give each judged response its ``outcome``: ``unchanged``, ``rejected`` or ``loaded``.
+
+    One that ``is_late`` stands outside its endpoint's chain of etags.
+    """
+    is_new = f"(is_late OR {IS_NEW_VERSION})"
+    is_loaded = f"{is_new} AND {IS_VALID}"
+    return with_previous_etag(judged, etags, f"{IS_VALID} AND NOT is_late", blocks).withColumns(
         {
-            "outcome": F.expr(outcome),
-            "reason": F.expr(f"IF({IS_NEW_VERSION}, reason, NULL)"),
+            "outcome": F.expr(f"IF({is_loaded}, 'loaded', IF({is_new}, 'rejected', 'unchanged'))"),
+            "reason": F.expr(f"IF({is_new}, flaw, NULL)"),
             "rows_by_table": F.expr(f"IF({is_loaded}, rows_by_table, NULL)"),
-            "dropped_teams": F.expr(f"IF({is_loaded}, dropped_teams, NULL)"),
         }
     )
 

@@ -3,28 +3,33 @@
 import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldhouse.functions.endpoints import requested_in
 from fieldhouse.model.feeds import LISTING_FEEDS, RESULT_FEEDS, ROSTER_FEED, TEAM_FEED, Feed
 from fieldhouse.model.tables import ETAGS, LEDGER, QUARANTINE, ROSTERS, STORE_TABLES, Table
 from fieldhouse.operators.etags import HAS_ETAG
-from fieldhouse.operators.frames import latest_per_key, union_all
+from fieldhouse.operators.frames import broadcast_if_few, latest_per_key, union_all
+from fieldhouse.operators.lateness import overtakers, with_lateness, without_superseded
 from fieldhouse.operators.merge import fold_runs
-from fieldhouse.operators.normalize import tables_of, with_row_lists
-from fieldhouse.operators.payloads import belongs_to, parse, without_copies
+from fieldhouse.operators.normalize import FEED_OF, tables_of, with_row_lists
+from fieldhouse.operators.payloads import belongs_to, parse, with_bodies, without_copies
 from fieldhouse.operators.scopes import before_page_cutoff
 from fieldhouse.operators.sequences import hot_key_blocks
-from fieldhouse.operators.validation import decide, judge, kept_rows
-from fieldhouse.runtime import cached, checkpoint, run_concurrently
+from fieldhouse.operators.validation import IS_VALID, decide, judge, kept_rows
+from fieldhouse.runtime import cached, checkpoint, run_concurrently, scratch_table
 from fieldhouse.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
 # The feeds that are judged together. Each wave is checked against the tables of those before it.
 _WAVES = (LISTING_FEEDS, (ROSTER_FEED,), RESULT_FEEDS)
+# What a row remembers of its response until it is merged.
+_ORIGIN = ("endpoint", "seq", "run_time", "is_late", "turn")
 
 
 def log_write(table: Table) -> None:
@@ -57,6 +62,8 @@ DEFAULT_OPTIONS = Options()
 class Loader:
     """Writes responses into a store. The caller commits, which publishes them all at once.
 
+    The ``log`` is where the bodies of responses that were judged before are looked up again.
+
     Results normally see all rosters that are loaded with them. If the responses have a ``turn``
     column, each sees only the roster entries that were stored by the end of its own turn.
     ``arrivals`` does the same for other parents: it holds the keys of stored rows and ``since``,
@@ -65,39 +72,57 @@ class Loader:
     """
 
     store: Store
+    log: DataFrame
     options: Options = DEFAULT_OPTIONS
     many_runs: bool = False
     arrivals: dict[Table, DataFrame] = field(default_factory=dict)
 
     def load(self, responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         """Load the feeds' responses, each with its ``run_time``, and return their ledger rows."""
-        lists = with_row_lists(parse(without_copies(responses), feeds), tables_of(*feeds))
         # The cache stays partitioned by seq, as dropping copies left it, so that no later join by
-        # seq moves the bodies again. Lost blocks are recomputed from the log.
-        with cached(lists):
+        # seq moves the rows again. Lost blocks are recomputed from the log.
+        with cached(_row_lists(without_copies(responses), feeds)) as lists:
             blocks = hot_key_blocks(lists, ["endpoint"], "seq")
-            parsed = before_page_cutoff(lists) if TEAM_FEED in feeds else lists
-            waves = ([feed for feed in wave if feed in feeds] for wave in _WAVES)
-            ledger = union_all(self._load_wave(parsed, wave, blocks) for wave in waves if wave)
-            rejected = parsed.select("seq", "body").join(ledger.where("reason IS NOT NULL"), "seq")
-            closing = [
-                partial(self.store.append, QUARANTINE, rejected.hint("rebalance")),
-                partial(self._merge, ETAGS, ledger.where(f"outcome = 'loaded' AND {HAS_ETAG}")),
-            ]
-            run_concurrently(self.store.spark, closing)
+            history = self.store.read(LEDGER, near=lists)
+            parsed = before_page_cutoff(lists, history) if TEAM_FEED in feeds else lists
+            waves = filter(None, ([feed for feed in wave if feed in feeds] for wave in _WAVES))
+            ledger = union_all(self._load_wave(parsed, wave, history, blocks) for wave in waves)
+        current = ledger.where(f"outcome = 'loaded' AND NOT is_late AND {HAS_ETAG}")
+        closing = [
+            partial(self.store.append, LEDGER, ledger),
+            partial(self._quarantine, responses, ledger.where("reason IS NOT NULL")),
+            partial(self._merge, ETAGS, current),
+        ]
+        run_concurrently(self.store.spark, closing)
         return ledger
 
-    def _load_wave(self, parsed: DataFrame, feeds: Sequence[Feed], blocks: str) -> DataFrame:
+    def refill(self, table: Table, ledger: DataFrame, run_time: datetime) -> None:
+        """Insert the rows that valid responses of a ledger have listed but the table has lost."""
+        feeds = [FEED_OF[table]]
+        listed = self._read_again(ledger.where(IS_VALID).where(belongs_to(feeds)), feeds)
+        rows = listed.selectExpr("seq", f"inline({kept_rows(table)})")
+        lost = rows.join(self.store.read(table), list(table.key), "left_anti")
+        self._merge(table, lost.withColumn("run_time", F.lit(run_time)))
+
+    def _load_wave(
+        self, parsed: DataFrame, feeds: Sequence[Feed], history: DataFrame, blocks: str
+    ) -> DataFrame:
         responses = parsed.where(belongs_to(feeds))
         judged = judge(responses, tables_of(*feeds), self._parents, self.options.strict)
-        ledger = self.store.append(LEDGER, decide(judged, self.store.read(ETAGS), blocks))
+        timed = with_lateness(judged, history, self.many_runs)
+        decided = decide(timed, self.store.read(ETAGS), blocks)
+        ledger = scratch_table(decided.selectExpr(*LEDGER.casts))
         if self.options.fail_on_reject and (bad := ledger.where("reason IS NOT NULL").first()):
             raise RejectedResponse(f"Response {bad.seq} of {bad.endpoint}: {bad.reason}")
-        accepted = ledger.where("outcome = 'loaded'").select("seq", "dropped_teams")
-        loaded = responses.join(accepted, "seq")
-        steps = [partial(self._merge_feed, loaded, feed) for feed in feeds]
+        accepted = ledger.where("outcome = 'loaded'")
+        late, newer = accepted.where("is_late"), None
+        if (self.many_runs or self.store.has(LEDGER)) and not late.isEmpty():
+            newer = self._read_again(overtakers(late, history.unionByName(ledger)), feeds)
+            newer = checkpoint(newer)
+        loaded = responses.join(accepted.select("seq", "dropped_teams", "is_late"), "seq")
+        steps = [partial(self._merge_feed, loaded, feed, newer) for feed in feeds]
         if ROSTER_FEED in feeds and "turn" in loaded.columns:
-            steps.append(partial(self._note_newcomers, loaded, self.store.read(ROSTERS)))
+            steps.append(partial(self._note_newcomers, loaded, newer, self.store.read(ROSTERS)))
         run_concurrently(self.store.spark, steps)
         return ledger
 
@@ -107,22 +132,48 @@ class Loader:
             return keys
         return keys.join(self.arrivals[table], list(table.key), "left")
 
-    def _note_newcomers(self, loaded: DataFrame, stored_before: DataFrame) -> None:
-        listed = loaded.selectExpr("turn", f"inline({kept_rows(ROSTERS)})")
+    def _read_again(self, entries: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+        """The lists of rows of the responses that some ledger entries stand for."""
+        headers = checkpoint(entries.withColumn("requested", requested_in(F.col("endpoint"))))
+        return _row_lists(with_bodies(headers, self.log, feeds), feeds)
+
+    def _supplied(
+        self, loaded: DataFrame, table: Table, newer: DataFrame | None, stored: DataFrame
+    ) -> DataFrame:
+        """The rows that loaded responses give a table, given those that overtook the late ones."""
+        origin = [name for name in _ORIGIN if name in loaded.columns]
+        rows = loaded.selectExpr(*origin, f"inline({kept_rows(table)})")
+        if newer is None:
+            return rows
+        return without_superseded(rows, newer, stored, table, self.many_runs)
+
+    def _note_newcomers(
+        self, loaded: DataFrame, newer: DataFrame | None, stored_before: DataFrame
+    ) -> None:
+        listed = self._supplied(loaded, ROSTERS, newer, stored_before)
         joined = listed.groupBy(*ROSTERS.key).agg(F.min("turn").alias("since"))
         newcomers = joined.join(stored_before, list(ROSTERS.key), "left_anti")
         self.arrivals[ROSTERS] = checkpoint(newcomers)
 
-    def _merge_feed(self, loaded: DataFrame, feed: Feed) -> None:
+    def _merge_feed(self, loaded: DataFrame, feed: Feed, newer: DataFrame | None) -> None:
         for table in tables_of(feed):
-            self._merge(table, loaded.selectExpr("seq", "run_time", f"inline({kept_rows(table)})"))
+            self._merge(table, self._supplied(loaded, table, newer, self.store.read(table)))
 
     def _merge(self, table: Table, rows: DataFrame) -> None:
         if table not in self.options.merged_tables:
             return
         versions = rows.selectExpr(*table.columns, "seq", "run_time")
-        if self.many_runs:
-            self.store.upsert(table, fold_runs(versions, table))
-        else:
-            self.store.upsert(table, latest_per_key(versions, table.key))
+        rows = fold_runs(versions, table) if self.many_runs else latest_per_key(versions, table.key)
+        # The rows for a partitioned table are read twice, first to find their partitions.
+        self.store.upsert(table, checkpoint(rows) if self.store.is_partitioned(table) else rows)
         self.options.on_write(table)
+
+    def _quarantine(self, responses: DataFrame, rejected: DataFrame) -> None:
+        """Bodies are not cached, so the few rejected ones are fetched again by their seq."""
+        wanted = broadcast_if_few(rejected.select("seq"))
+        bodies = without_copies(responses.select("seq", "body").join(wanted, "seq", "left_semi"))
+        self.store.append(QUARANTINE, rejected.join(bodies, "seq", "left"))
+
+
+def _row_lists(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    return with_row_lists(parse(responses, feeds), tables_of(*feeds)).drop("body")

@@ -11,11 +11,11 @@ from fieldhouse.functions.endpoints import endpoint_of
 from fieldhouse.model import tables
 from fieldhouse.model.feeds import DETAIL_FEEDS, LISTING_FEEDS, MATCH_FEED, Feed
 from fieldhouse.operators.etags import with_stored_etag
-from fieldhouse.operators.frames import large, totals_by, union_all
-from fieldhouse.operators.payloads import feed_responses, with_bodies_read_last
+from fieldhouse.operators.frames import large, union_all
+from fieldhouse.operators.payloads import feed_responses, with_bodies
 from fieldhouse.operators.scopes import Scope, details_in_scope, events_in_scope, listings_in_scope
 from fieldhouse.plans.loader import DEFAULT_OPTIONS, Loader, Options
-from fieldhouse.runtime import DEFAULT_RUN_TIME, new_work_folder
+from fieldhouse.runtime import DEFAULT_RUN_TIME, checkpoint, new_work_folder
 from fieldhouse.sources.log import open_log
 from fieldhouse.sources.store import Store
 
@@ -36,19 +36,17 @@ def refresh(
 ) -> Store:
     """Load the responses in scope into the store, and publish the result in ``output_dir``.
 
-    The two folders may be the same. ``feeds`` narrows the refresh to some of its feeds. Each stage
-    commits its rows, etags and rejections together, so running a stopped refresh again with the
-    same arguments does only the remaining stages and ends with the same tables.
+    If the two folders are the same, only the partitions that change are rewritten. ``feeds``
+    narrows the refresh to some of its feeds. Each stage commits its rows, etags and rejections
+    together, so running a stopped refresh again with the same arguments does only the remaining
+    stages and ends with the same tables.
     """
     store = Store.for_writing(log.sparkSession, output_dir, source=store_dir)
     if is_idle(store, scope, run_time):
         logger.info("No tournament is live at %s", run_time)
         return store
-    pending, has_history = not_yet_judged(log, store), store.has(tables.LEDGER)
     for stage in open_stages(store, scope, run_time, feeds):
-        due = stage_intake(store, pending, stage, scope, run_time)
-        # A first load takes most of the log. A later one takes only a little, from its end.
-        Loader(store, options).load(with_bodies_read_last(due, log) if has_history else due, stage)
+        load_stage(Loader(store, log, options), stage, scope, run_time)
         commit_stage(store, stage, scope, run_time)
     if logger.isEnabledFor(logging.INFO):
         logger.info("Rows loaded per table: %s", dict(rows_loaded(store, run_time).collect()))
@@ -62,16 +60,22 @@ def is_idle(store: Store, scope: Scope, run_time: datetime) -> bool:
     return events_in_scope(store.read(tables.EVENTS), scope, run_time).isEmpty()
 
 
-def not_yet_judged(log: DataFrame, store: Store) -> DataFrame:
-    """The responses that are newer than the last one that a load judged for their endpoint.
-
-    Loading an older one would put stale values over newer ones.
-    """
-    if not store.has(tables.LEDGER):
-        return log
-    judged = totals_by(store.read(tables.LEDGER), ["endpoint"], judged_to=F.max("seq"))
-    newer = log.join(judged, "endpoint", "left").where("judged_to IS NULL OR seq > judged_to")
-    return newer.drop("judged_to")
+def load_stage(
+    loader: Loader, stage: Sequence[Feed], scope: Scope, run_time: datetime
+) -> DataFrame:
+    """Load those of the log's responses that are due in a stage, and return their ledger rows."""
+    due = stage_intake(loader.store, loader.log, stage, scope, run_time)
+    # A first load takes most of the log. A later one takes only a little, mostly from its end.
+    if loader.store.has(tables.LEDGER):
+        headers = not_yet_judged(due.drop("body"), loader.store).distinct()
+        due = with_bodies(checkpoint(headers), loader.log, stage)
+    return loader.load(due, stage)
+
+
+def not_yet_judged(responses: DataFrame, store: Store) -> DataFrame:
+    """The responses that the ledger lacks, however late they have come."""
+    judged = store.read(tables.LEDGER, near=responses).select("seq")
+    return responses.join(judged, "seq", "left_anti")
 
 
 def stage_intake(

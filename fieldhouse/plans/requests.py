@@ -36,10 +36,20 @@ def requested_by(store: Store, feed: Feed, scope: Scope, run_time: datetime) ->
 def requests_for(
     store: Store, feeds: Sequence[Feed], scope: Scope, run_time: datetime
 ) -> DataFrame:
-    """The ``endpoint`` and ``sent_etag`` of each request that a refresh makes for these feeds."""
-    endpoints = union_all(
-        with_endpoints(requested_by(store, feed, scope, run_time), [feed]).select("endpoint")
-        for feed in feeds
+    """The ``endpoint`` and ``sent_etag`` of each request that a refresh makes for these feeds.
+
+    Within a feed, ``place`` orders them by page, by season, or by the tournament's start and key.
+    """
+    starts = store.read(EVENTS).selectExpr("key AS requested", "unix_date(start_date) AS number")
+
+    def placed(feed: Feed) -> DataFrame:
+        requested = requested_by(store, feed, scope, run_time)
+        if feed in LISTING_FEEDS:
+            return requested.selectExpr("string(requested) AS requested", "requested AS number")
+        return requested.join(starts, "requested")
+
+    endpoints = union_all(with_endpoints(placed(feed), [feed]) for feed in feeds).select(
+        "endpoint", F.struct("feed", "number", "requested").alias("place")
     )
     return with_stored_etag(endpoints, store.read(ETAGS), "sent_etag")
 

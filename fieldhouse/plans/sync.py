@@ -1,44 +1,121 @@
 """A refresh that polls the service itself."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldhouse.operators.scopes import Scope
+from fieldhouse.functions.endpoints import feed_name, requested_in
+from fieldhouse.model.feeds import HAS_FAILED, NOT_MODIFIED, TEAM_FEED, Feed
+from fieldhouse.model.tables import ETAGS, LEDGER, TEAMS, derived_table
+from fieldhouse.operators.etags import with_stored_etag
+from fieldhouse.operators.frames import union_all
+from fieldhouse.operators.normalize import with_row_lists
+from fieldhouse.operators.payloads import belongs_to, sound_deliveries
+from fieldhouse.operators.scopes import Scope, latest_pages, page_cutoff
 from fieldhouse.plans.loader import Loader
+from fieldhouse.plans.loads import ROWS_LOADED
 from fieldhouse.plans.refresh import commit_stage, is_idle, open_stages, stage_intake
 from fieldhouse.plans.requests import requests_for
-from fieldhouse.sources.fetch import Transport, fetch
+from fieldhouse.sources.fetch import BACKOFF_SECONDS, Transport, fetch
 from fieldhouse.sources.files import Folder
 from fieldhouse.sources.log import read_log
 from fieldhouse.sources.store import Store
 
+# How each request of the latest sync ended.
+LAST_POLLS = derived_table(
+    "last_polls",
+    ("endpoint",),
+    endpoint="string",
+    feed="string",
+    attempts="int",
+    status="int",
+    outcome="string",
+    rows_loaded="bigint",
+    final_etag="string",
+)
+
+_ENDPOINTS_NAMED = 5
+
+
+class FailedPolls(ConnectionError):
+    """Some requests used up their attempts. The answers to all others are loaded and committed.
+
+    ``polls`` tells how every request ended, and ``failed`` holds the rows of those that failed.
+    """
+
+    def __init__(self, polls: DataFrame):
+        self.polls, self.failed = polls, polls.where("outcome = 'failed'")
+        named = [row.endpoint for row in self.failed.orderBy("endpoint").take(_ENDPOINTS_NAMED)]
+        super().__init__(f"{self.failed.count()} requests failed, among them {', '.join(named)}")
+
 
 def sync(
     spark: SparkSession,
     transport: Transport,
     log_dir: str,
     store_dir: str,
+    output_dir: str,
     run_time: datetime,
     scope: Scope = Scope.FULL,
+    backoff_seconds: float = BACKOFF_SECONDS,
 ) -> Store:
     """Fetch and load stage by stage, so that a new tournament gets its details in the same run.
 
-    Every answer is also appended to the log. A stopped run continues as a refresh does.
+    Every answer is appended to the log, and every request's outcome goes to ``LAST_POLLS``. A
+    failed request blocks no other, but the run is recorded as failed and ends in
+    :class:`FailedPolls`. Running a failed or stopped sync again repeats its unfinished stages.
     """
-    store = Store.for_writing(spark, store_dir)
-    if is_idle(store, scope, run_time):
-        return store
-    for stage in open_stages(store, scope, run_time):
+    store = Store.for_writing(spark, output_dir, source=store_dir)
+    stages = [] if is_idle(store, scope, run_time) else open_stages(store, scope, run_time)
+    polls, has_failed = [], False
+    for stage in stages:
         requests = requests_for(store, stage, scope, run_time)
-        answers = fetch(requests, transport, log_dir, run_time, _last_seq(spark, log_dir) + 1)
-        Loader(store).load(stage_intake(store, answers, stage, scope, run_time), stage)
-        commit_stage(store, stage, scope, run_time)
+        first_seq = _last_seq(store, log_dir) + 1
+        answers = fetch(requests, transport, log_dir, run_time, first_seq, backoff_seconds)
+        due = stage_intake(store, answers, stage, scope, run_time)
+        ledger = Loader(store, answers).load(due, stage)
+        polls.append(_outcomes(_up_to_last_page(answers, stage), ledger, store))
+        store.overwrite(LAST_POLLS, union_all(polls))
+        has_failed = not store.read(LAST_POLLS).where("outcome = 'failed'").isEmpty()
+        if has_failed:
+            store.commit(f"{scope} sync", f"failed at {run_time.isoformat()}")
+        else:
+            commit_stage(store, stage, scope, run_time)
+    if has_failed:
+        raise FailedPolls(store.read(LAST_POLLS))
+    if stages:
+        store.commit(f"{scope} sync", f"finished at {run_time.isoformat()}")
     return store
 
 
-def _last_seq(spark: SparkSession, log_dir: str) -> int:
-    if not Folder(spark, log_dir).exists():
-        return 0
-    return read_log(spark, log_dir).agg(F.max("seq")).first()[0] or 0
+def _up_to_last_page(answers: DataFrame, stage: Sequence[Feed]) -> DataFrame:
+    """Team pages are asked for all at once. Those beyond the first empty one do not count."""
+    named = answers.withColumn("feed", feed_name(F.col("endpoint")))
+    if TEAM_FEED not in stage:
+        return named
+    pages = latest_pages(with_row_lists(sound_deliveries(answers, [TEAM_FEED]), [TEAMS]))
+    page = requested_in(F.col("endpoint")).try_cast("int")
+    return named.where(~belongs_to([TEAM_FEED]) | (page <= page_cutoff(pages)))
+
+
+def _outcomes(answers: DataFrame, ledger: DataFrame, store: Store) -> DataFrame:
+    outcome = f"""CASE
+        WHEN {HAS_FAILED} THEN 'failed'
+        WHEN status = {NOT_MODIFIED} THEN 'unchanged'
+        ELSE coalesce(outcome, 'out_of_scope') END"""
+    judged = answers.join(ledger.select("seq", "outcome", "rows_by_table"), "seq", "left")
+    return (
+        with_stored_etag(judged, store.read(ETAGS), "final_etag")
+        .withColumns({"outcome": F.expr(outcome), "rows_loaded": F.expr(ROWS_LOADED)})
+        .select(*LAST_POLLS.columns)
+    )
+
+
+def _last_seq(store: Store, log_dir: str) -> int:
+    """New answers come after all that the log holds, and all that loads have judged."""
+    known = store.read(LEDGER).select("seq")
+    if Folder(store.spark, log_dir).exists():
+        known = known.union(read_log(store.spark, log_dir).select("seq"))
+    return known.agg(F.max("seq")).first()[0] or 0

@@ -8,14 +8,17 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldhouse.model.feeds import EVENT_FEED, FEEDS
-from fieldhouse.model.tables import DATA_TABLES, EVENTS
+from fieldhouse.functions.times import is_instant
+from fieldhouse.model.feeds import EVENT_FEED, FEEDS, MATCH_FEED
+from fieldhouse.model.tables import DATA_TABLES, EVENTS, MATCHES
 from fieldhouse.operators import payloads, rules
 from fieldhouse.operators.frames import latest_per_key, union_all
 from fieldhouse.operators.normalize import FEED_OF, exclusion, with_row_lists
 from fieldhouse.sources.log import open_log, open_log_for_parsing
 from fieldhouse.sources.store import Store
 
+_LAST_FOUR_DIGIT_SECOND = 253_402_300_799
+
 
 def check_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each status-200 body, and the number of records in a sound one.
@@ -76,6 +79,28 @@ def check_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_instants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per time of a match: how many epochs the log has, and how many can hardly be meant.
+
+    One before 1970 or after 9999, as milliseconds are, is doubtful, but loads store it. One that
+    no timestamp holds is lost: it is null in the flat rows, and loads reject its response.
+    """
+    responses = payloads.sound_responses(open_log(spark, data_dir), [MATCH_FEED])
+    matches = responses.select("seq", F.inline(payloads.payload_of(MATCH_FEED)))
+    seconds = F.col("seconds")
+    is_doubtful = ~seconds.between(0, _LAST_FOUR_DIGIT_SECOND)
+    return (
+        matches.unpivot("seq", MATCHES.instant_columns, "column_name", "seconds")
+        .groupBy("column_name")
+        .agg(
+            F.count(seconds).alias("n_values"),
+            F.count_if(is_doubtful).alias("n_doubtful"),
+            F.count_if(~is_instant(seconds)).alias("n_lost"),
+            F.min(F.when(is_doubtful, F.col("seq"))).alias("first_doubtful_seq"),
+        )
+    )
+
+
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that a single response repeats, and whether that makes a load reject it.
 

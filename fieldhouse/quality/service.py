@@ -7,7 +7,7 @@ from pyspark.sql.types import DataType
 from fieldhouse.functions.json_text import enveloped_value, is_intact, read_enveloped
 from fieldhouse.model.feeds import FEEDS, OK, ROSTER_FEED, Feed
 from fieldhouse.operators.etags import HAS_ETAG
-from fieldhouse.operators.payloads import belongs_to, feed_responses, without_copies
+from fieldhouse.operators.payloads import belongs_to, feed_responses, once_each
 from fieldhouse.sources.log import open_log
 
 # A roster's records are bare keys. Those of all other feeds are objects.
@@ -42,7 +42,7 @@ def feed_member_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     records = F.coalesce(*[F.when(belongs_to([feed]), _untyped(feed)) for feed in _OBJECT_FEEDS])
     declared = [f"{feed.name}.{name}" for feed in _OBJECT_FEEDS for name in _member_names(feed)]
     return (
-        without_copies(feed_responses(open_log(spark, data_dir), _OBJECT_FEEDS))
+        once_each(feed_responses(open_log(spark, data_dir), _OBJECT_FEEDS))
         .select("feed", "seq", F.explode(records).alias("record"))
         .selectExpr("feed", "seq", "explode(record) AS (member, value)")
         .groupBy("feed", "member")

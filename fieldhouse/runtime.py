@@ -99,12 +99,12 @@ def scratch_space(spark: SparkSession) -> Iterator[Keep]:
 
     def keep(rows: DataFrame) -> DataFrame:
         table = f"{folder}/{uuid.uuid4().hex}"
-        with session_settings(spark, {_REMOVE_SHUFFLE_FILES: "true"}):
-            rows.write.parquet(table, compression="zstd")
+        rows.write.parquet(table, compression="zstd")
         return spark.read.schema(rows.schema).parquet(table)
 
     try:
-        yield keep
+        with session_settings(spark, {_REMOVE_SHUFFLE_FILES: "true"}):
+            yield keep
     finally:
         made = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
         made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)

@@ -31,6 +31,8 @@ Transport = Callable[[DataFrame, int], DataFrame]
 # Status, etag and body. The status is None if the service did not answer.
 Answer = tuple[int | None, str | None, str | None]
 
+BACKOFF_SECONDS = 2.0
+
 # Bodies can be large, so answers leave a task in small batches.
 _ANSWERS_PER_BATCH = 64
 
@@ -41,15 +43,17 @@ def fetch(
     log_dir: str,
     run_time: datetime,
     first_seq: int = 1,
-    backoff_seconds: float = 2.0,
+    backoff_seconds: float = BACKOFF_SECONDS,
 ) -> DataFrame:
     """Send every request, retry the failed ones, and append the last answers to the log.
 
     All open requests make each attempt together, with a doubling pause in between. An attempt is
     written down before anything reads it, so no later action sends a request again. Returns the
-    answers with the columns of the log, the ``sent_etag`` and the number of ``attempts``.
+    answers with the columns of the log, the ``sent_etag`` and the number of ``attempts``. Their
+    ``seq`` follows the requests' ``place``, if they have one, and then their endpoint.
     """
-    pending = number_rows(requests.select("endpoint", "sent_etag"), ["endpoint"], "number")
+    order = [name for name in ("place", "endpoint") if name in requests.columns]
+    pending = number_rows(requests, order, "number").select("endpoint", "sent_etag", "number")
     settled = []
     for attempt in range(1, MAX_ATTEMPTS + 1):
         answers = scratch_table(transport(pending, attempt)).withColumn("attempts", F.lit(attempt))

@@ -13,12 +13,20 @@ class Folder:
         self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._make_path(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(given)
+        if self._fs.getUri().getScheme() == "file":
+            # Checksums in a file of their own could not be renamed in one step with their text.
+            self._fs = self._fs.getRawFileSystem()
+        self._spark, self._path = spark, self._fs.makeQualified(given)
         self.uri = self._path.toString()
 
     def exists(self) -> bool:
         return self._fs.isDirectory(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files at or beneath the path."""
+        is_there = self._fs.exists(self._path)
+        return self._fs.getContentSummary(self._path).getLength() if is_there else 0
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
@@ -33,17 +41,22 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all. An existing one is never replaced."""
-        final = self._child(name)
-        draft = self._make_path(final.getParent(), f".{uuid.uuid4().hex}.draft")
+    def write_text(self, name: str, text: str) -> None:
+        """Give a file this text in one step: readers see all of the old or all of the new."""
+        draft = self._child(f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(final) or not self._fs.rename(draft, final):
-            raise FileExistsError(f"{final} was written by someone else")
+        if not self._fs.rename(draft, self._child(name)):
+            # Distributed file systems rename onto an existing file only when asked in this way.
+            rename = getattr(self._spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+            options = self._spark.sparkContext._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            contexts = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileContext")
+            context = contexts.getFileContext(self._path.toUri(), self._fs.getConf())
+            context.rename(draft, self._child(name), options)
 
     def _child(self, name: str) -> JavaObject:
         return self._make_path(self._path, name)

@@ -1,120 +1,134 @@
-"""A set of Parquet tables that change together.
+"""A folder of Parquet tables that change together.
 
-A store starts as a folder of ``<table>.parquet`` files or folders. Jobs never overwrite anything
-in it. They write the partitions that they change to new folders, and then commit one small
-snapshot file that names the current folders of every table. So a response's rows and its etag
-become visible together, and a stopped job leaves no trace in the tables. One job at a time may
-write to a store.
+A store starts as plain ``<table>.parquet`` files or folders. Parquet cannot be overwritten while
+it is read, so a job writes the partitions that it changes to new folders, and then updates the one
+marker file that names the current folders. A response's rows and its etag thus become visible
+together, and a stopped job leaves no trace in the tables. One job at a time may write to a store.
 """
 
 import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldhouse.model.tables import Partitioning, Table
+from fieldhouse.model.tables import Table
 from fieldhouse.operators import merge
 from fieldhouse.sources.files import Folder
 
-# A table that is appended to is rewritten in one piece once it has this many folders.
-MAX_APPENDED_FOLDERS = 500
+MARKER = "_current.json"
 
-_SNAPSHOTS = "_snapshots"
-_VERSIONS = range(1, 10**8)
+# Unless it is told otherwise, a new store gets a bucket for every so many bytes of its source.
+BYTES_PER_BUCKET = 1 << 28
+MAX_BUCKETS = 512
 
 
 @dataclass
 class Store:
-    """One version of the tables, plus the writes that have not been committed yet.
+    """The tables as a job sees them: as last committed, plus its own writes since.
 
     ``paths`` names the folders of each table. ``progress`` records how far each job has come,
-    which lets a restarted one skip what it has already committed.
+    which lets a restarted one skip what it has committed. A season's tournaments are spread over
+    a fixed number of ``buckets``, so that a change to one of them rewrites only its own.
     """
 
     spark: SparkSession
     folder: str
-    version: int = 0
     paths: dict[str, list[str]] = field(default_factory=dict)
     progress: dict[str, str] = field(default_factory=dict)
+    buckets: int = 1
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, version: int | None = None) -> "Store":
-        """The latest committed version of an existing store, or the given earlier one."""
+    def open(cls, spark: SparkSession, folder: str) -> "Store":
+        """The committed tables of an existing store."""
         root = Folder(spark, folder)
         if not root.exists():
             raise FileNotFoundError(f"There is no store at {folder}")
-        version = _latest_version(root) if version is None else version
-        if version:
-            snapshot = json.loads(root.read_text(_snapshot_name(version)))
-            named, progress = snapshot["paths"], snapshot["progress"]
+        if root.contains(MARKER):
+            state = json.loads(root.read_text(MARKER))
         else:
             plain = [name for name in root.names() if name.endswith(".parquet")]
-            named, progress = {name.removesuffix(".parquet"): [name] for name in plain}, {}
-        paths = {
-            table: [name if ":/" in name else f"{root.uri}/{name}" for name in names]
-            for table, names in named.items()
-        }
-        return cls(spark, root.uri, version, paths, progress)
+            state = {"paths": {name.removesuffix(".parquet"): [name] for name in plain}}
+        for names in state["paths"].values():
+            names[:] = [f"{root.uri}/{name}" for name in names]
+        return cls(spark, root.uri, **state)
 
     @classmethod
-    def for_writing(cls, spark: SparkSession, folder: str, source: str | None = None) -> "Store":
-        """The store in ``folder``, or a new one there that starts with the tables of ``source``.
+    def for_writing(
+        cls, spark: SparkSession, folder: str, source: str | None = None, buckets: int | None = None
+    ) -> "Store":
+        """The tables of a job that writes to ``folder``, which need not exist yet.
 
-        These are not copied: what the new store has not rewritten, it reads from the source.
+        The job reads a table from the store ``source`` until it has written that table, whole, to
+        its own folder. ``buckets`` counts only until the first commit.
         """
-        root = Folder(spark, folder)
+        root, origin = Folder(spark, folder), Folder(spark, source or folder)
         store = cls.open(spark, folder) if root.exists() else cls(spark, root.uri)
-        if store.version == 0 and source and Folder(spark, source).uri != store.folder:
-            origin = cls.open(spark, source)
-            store.paths, store.progress = origin.paths, origin.progress
+        given = store if origin.uri == root.uri else cls.open(spark, source)
+        store.paths, store.progress = given.paths | store.paths, given.progress | store.progress
+        if not root.contains(MARKER):
+            by_size = min(origin.size() // BYTES_PER_BUCKET, MAX_BUCKETS)
+            store.buckets = buckets or max(given.buckets, by_size)
         return store
 
     def has(self, table: Table) -> bool:
         return table.name in self.paths
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now; later writes do not affect the result. If missing it is empty."""
+    def is_partitioned(self, table: Table) -> bool:
+        """Whether the table lies in this store's own partitions, which can be used one by one."""
+        paths = self.paths.get(table.name, [])
+        return self._owns(paths) and any(map(_partition_value, paths))
+
+    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now; later writes do not affect the result. If missing it is empty.
+
+        Given some rows ``near``, the partitions that cannot hold any of them are left out.
+        """
+        if near is not None and self.is_partitioned(table):
+            return self._read(table, self._touched(table, near) or [])
         return self._read(table, self.paths.get(table.name, []))
 
-    def clear(self, table: Table) -> None:
-        """Make the table an empty one with its declared schema, whether or not it existed."""
-        self.paths[table.name] = self._write(table, self._read(table, []), partitioning=None)
+    def overwrite(self, table: Table, rows: DataFrame) -> None:
+        """Make these rows the whole table."""
+        self._rewrite(table, self.paths.get(table.name, []), rows)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as read back."""
-        current = self.paths.get(table.name, [])
-        if len(current) >= MAX_APPENDED_FOLDERS:
-            self._rewrite(table, current, self.read(table))
-        return self._read(table, self._rewrite(table, [], rows))
+    def append(self, table: Table, rows: DataFrame) -> None:
+        if (touched := self._touched(table, rows)) is not None:
+            added = rows.selectExpr(*table.casts)
+            self._rewrite(table, touched, self._read(table, touched).unionByName(added))
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str] | None = None) -> None:
         """Merge rows by key, as :func:`fieldhouse.operators.merge.upsert` describes.
 
         Only the table's own key tells a row's partition, so any other ``key`` rewrites them all.
         """
-        touched = self.paths.get(table.name, []) if key else self._partitions_of(table, rows)
-        self._rewrite(table, touched, merge.upsert(self._read(table, touched), rows, table, key))
+        touched = self.paths.get(table.name, []) if key else self._touched(table, rows)
+        if touched is not None:
+            merged = merge.upsert(self._read(table, touched), rows, table, key)
+            self._rewrite(table, touched, merged)
 
     def replace(self, table: Table, selection: DataFrame, rows: DataFrame) -> None:
         """Remove the rows that match a row of ``selection`` in its columns, and add ``rows``."""
-        touched = self._partitions_of(table, selection)
-        kept = self._read(table, touched).join(selection, selection.columns, "left_anti")
-        self._rewrite(table, touched, kept.unionByName(rows.select(*kept.columns)))
+        if (touched := self._touched(table, selection)) is not None:
+            kept = self._read(table, touched).join(selection, selection.columns, "left_anti")
+            self._rewrite(table, touched, kept.unionByName(rows.select(*kept.columns)))
 
     def commit(self, job: str | None = None, reached: str = "") -> None:
         """Publish all writes since the last commit at once, and note how far ``job`` has come."""
         progress = self.progress | ({job: reached} if job else {})
-        # The store's own folders are named relative to it, so that it can be copied elsewhere.
-        named = {
+        # Folders are named relative to the store, so that it can be copied elsewhere.
+        own = {
             table: [path.removeprefix(f"{self.folder}/") for path in paths]
             for table, paths in self.paths.items()
+            if self._owns(paths)
         }
-        snapshot = json.dumps({"paths": named, "progress": progress}, indent=1)
-        Folder(self.spark, self.folder).create_text(_snapshot_name(self.version + 1), snapshot)
-        self.version, self.progress = self.version + 1, progress
+        state = {"paths": own, "progress": progress, "buckets": self.buckets}
+        Folder(self.spark, self.folder).write_text(MARKER, json.dumps(state, indent=1))
+        self.progress = progress
+
+    def _owns(self, paths: list[str]) -> bool:
+        return all(path.startswith(f"{self.folder}/") for path in paths)
 
     def _read(self, table: Table, paths: list[str]) -> DataFrame:
         if paths:
@@ -122,44 +136,31 @@ class Store:
         nulls = [f"CAST(NULL AS {column.type}) AS {column.name}" for column in table.stored_fields]
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
-    def _rewrite(self, table: Table, superseded: list[str], rows: DataFrame) -> list[str]:
-        """Write rows in the place of some of the table's folders, and return the new folders."""
-        written = self._write(table, rows, table.partitioning)
-        kept = [path for path in self.paths.get(table.name, []) if path not in superseded]
-        self.paths[table.name] = kept + written
-        return written
-
-    def _write(self, table: Table, rows: DataFrame, partitioning: Partitioning | None) -> list[str]:
-        target = f"{self.folder}/{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        if partitioning is None:
+    def _rewrite(self, table: Table, superseded: list[str], rows: DataFrame) -> None:
+        """Write rows in the place of some of the table's folders."""
+        target = f"{self.folder}/{table.name}/{uuid.uuid4().hex}"
+        if layout := table.partitioning:
+            label = f"{layout.value_among(self.buckets)} AS {layout.name}"
+            # Rebalancing gives a partition few files, yet splits one that is too large for a task.
+            labelled = rows.selectExpr(*table.casts, label).hint("rebalance", layout.name)
+            labelled.write.partitionBy(layout.name).parquet(target)
+            names = filter(_partition_value, sorted(Folder(self.spark, target).names()))
+            written = [f"{target}/{name}" for name in names]
+        else:
             rows.selectExpr(*table.casts).write.parquet(target)
-            return [target]
-        labelled = rows.selectExpr(*table.casts, f"{partitioning.value} AS {partitioning.name}")
-        labelled.write.partitionBy(partitioning.name).parquet(target)
-        written = sorted(f"{target}/{name}" for name in Folder(self.spark, target).names())
-        return [path for path in written if _partition_value(path)]
-
-    def _partitions_of(self, table: Table, rows: DataFrame) -> list[str]:
-        """The folders that may hold these rows. One that is not a partition may hold any."""
+            written = [target]
+        self.paths[table.name] = sorted({*self.paths.get(table.name, []), *written} - {*superseded})
+
+    def _touched(self, table: Table, rows: DataFrame) -> list[str] | None:
+        """The folders that a change to these rows rewrites, or None if nothing need be written."""
         paths = self.paths.get(table.name, [])
-        if not any(map(_partition_value, paths)):
-            return paths
-        values = rows.selectExpr(f"string({table.partitioning.value})").distinct().collect()
-        wanted = {"", *(value for (value,) in values)}
-        return [path for path in paths if _partition_value(path) in wanted]
+        if self.is_partitioned(table):
+            labels = rows.selectExpr(f"string({table.partitioning.value_among(self.buckets)})")
+            values = {value for (value,) in labels.distinct().collect()}
+            return [path for path in paths if _partition_value(path) in values] if values else None
+        return None if paths and self._owns(paths) and rows.isEmpty() else paths
 
 
 def _partition_value(path: str) -> str:
     """The value in a path that ends in ``<name>=<value>``, or else empty text."""
     return path.rpartition("/")[2].partition("=")[2]
-
-
-def _snapshot_name(version: int) -> str:
-    return f"{_SNAPSHOTS}/{version:08d}.json"
-
-
-def _latest_version(root: Folder) -> int:
-    """Versions count up from 1 without gaps, so bisection finds the last without a listing."""
-    if not root.contains(_SNAPSHOTS):
-        return 0
-    return bisect_left(_VERSIONS, True, key=lambda one: not root.contains(_snapshot_name(one)))

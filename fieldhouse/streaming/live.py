@@ -2,54 +2,52 @@
 
 The tables always equal those of applying the responses so far one at a time by ascending ``seq``.
 Responses that arrive in order are simply merged. A late one can change what its successors should
-have done, so its tournament is put back as it was before the stream and its journal is replayed.
+have done, so its tournament is put back as the source store has it and its journal is replayed.
+A batch reads and rewrites only the partitions of its own tournaments.
 """
 
 from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldhouse.model import tables
-from fieldhouse.model.feeds import DETAIL_FEEDS, MATCH_FEED, OK
-from fieldhouse.model.tables import Table, derived_table
-from fieldhouse.operators.frames import union_all
+from fieldhouse.model.feeds import DETAIL_FEEDS, LOG_SCHEMA, MATCH_FEED, OK
+from fieldhouse.model.tables import LEDGER, Table, by_tournament, derived_table
+from fieldhouse.operators.frames import totals_by, union_all
+from fieldhouse.operators.graphs import connected_components, with_component
 from fieldhouse.operators.normalize import tables_of
-from fieldhouse.operators.payloads import belongs_to, without_copies
+from fieldhouse.operators.payloads import belongs_to, feed_responses, without_copies
 from fieldhouse.operators.scopes import Scope, events_in_scope, with_endpoints
 from fieldhouse.plans.loader import Loader
-from fieldhouse.plans.refresh import event_totals, stage_intake
-from fieldhouse.runtime import DEFAULT_RUN_TIME, checkpoint, run_concurrently
+from fieldhouse.plans.refresh import event_totals, not_yet_judged, stage_intake
+from fieldhouse.runtime import DEFAULT_RUN_TIME, checkpoint, run_concurrently, scratch_space
+from fieldhouse.sources.files import Folder
 from fieldhouse.sources.store import Store
 from fieldhouse.streaming.sink import drain_log, into_store
 
-# Every response that the stream has taken, once.
-JOURNAL = derived_table(
-    "live_journal",
-    ("seq",),
-    seq="bigint",
-    endpoint="string",
-    feed="string",
-    requested="string",
-    etag="string",
-    body="string",
-    run_time="timestamp",
+# The newest response that has been applied for each requested tournament.
+APPLIED = derived_table(
+    "live_applied", ("requested",), by_tournament("requested"), requested="string", seq="bigint"
 )
 
 # The matches that each requested tournament's responses have listed, and the tournament they named.
 LISTED_MATCHES = derived_table(
     "live_listed_matches",
     ("requested", "match_key", "event_key"),
+    by_tournament("match_key"),
     requested="string",
     match_key="string",
     event_key="string",
 )
 
+# The few pairs of tournaments whose responses list the same match, or name each other.
+LINKS = derived_table("live_links", ("a", "b"), a="string", b="string")
+
 _JOB = "live_load"
-_BASE_VERSION = "live_load base"
 
 
 def start_live_load(
@@ -60,22 +58,20 @@ def start_live_load(
     store_dir: str,
     clock: Callable[[], datetime] = partial(datetime.now, UTC),
 ) -> StreamingQuery:
-    """Keep the live tournaments of the store in ``store_dir`` current in ``output_dir``.
+    """Keep the live tournaments of the store in ``store_dir`` current in another folder.
 
     ``clock`` gives each batch its run time, which decides what is live and stamps the rows. The
-    stream must be the only job that loads these tournaments into the output.
+    stream must be the only job that writes to the output.
     """
     spark = log.sparkSession
-    store = Store.for_writing(spark, output_dir, source=store_dir)
-    if _BASE_VERSION not in store.progress:
-        store.commit(_BASE_VERSION, str(store.version + 1))
-    base = Store.open(spark, output_dir, int(store.progress[_BASE_VERSION]))
+    if Folder(spark, store_dir).uri == Folder(spark, output_dir).uri:
+        raise ValueError("A replay starts from the store, so the stream must write elsewhere.")
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
-        _load_batch(store, base, batch, clock())
+        _load_batch(store, store_dir, batch, clock())
 
     answered = log.where(F.col("status") == OK)
-    return into_store(answered, _JOB, output_dir, apply_batch, every_seconds)
+    return into_store(answered, _JOB, output_dir, apply_batch, every_seconds, store_dir)
 
 
 def stream_live_load(
@@ -83,75 +79,99 @@ def stream_live_load(
 ) -> DataFrame:
     """Stream the whole log into the tournaments that are live at ``run_time``; total the result."""
     start = partial(start_live_load, store_dir=data_dir, clock=lambda: run_time)
-    store = drain_log(spark, data_dir, start)
+    store = Store.for_writing(spark, drain_log(spark, data_dir, start).folder, source=data_dir)
     return event_totals(store, events_in_scope(store.read(tables.EVENTS), Scope.LIVE, run_time))
 
 
-def _load_batch(store: Store, base: Store, batch: DataFrame, run_time: datetime) -> None:
+def _load_batch(store: Store, store_dir: str, batch: DataFrame, run_time: datetime) -> None:
     in_scope = stage_intake(store, batch, DETAIL_FEEDS, Scope.LIVE, run_time)
-    has_history, earlier = store.has(JOURNAL), store.read(JOURNAL)
-    due = store.append(JOURNAL, without_copies(in_scope).join(earlier, "seq", "left_anti"))
-    if due.isEmpty():
-        return
-    _note_listed_matches(store, due)
-    if has_history:
-        replayed = checkpoint(_overtaken_tournaments(due, earlier, store.read(LISTED_MATCHES)))
-        if not replayed.isEmpty():
-            _rewind(store, base, replayed)
-            due = due.unionByName(earlier.join(replayed, "requested", "left_semi"))
-    Loader(store).load(due.withColumn("turn", F.col("seq")), DETAIL_FEEDS)
-
-
-def _note_listed_matches(store: Store, responses: DataFrame) -> None:
+    with scratch_space(store.spark) as keep:
+        due = keep(without_copies(not_yet_judged(in_scope, store)))
+        if due.isEmpty():
+            return
+        journal = _add_to_journal(store, due)
+        _note_links(store, due)
+        replayed = _overtaken_tournaments(store, due) if store.has(APPLIED) else None
+        store.upsert(APPLIED, _newest(due, store.read(APPLIED, near=due)))
+        if replayed is not None and not replayed.isEmpty():
+            earlier = keep(_journalled(store, journal, replayed))
+            _rewind(store, Store.open(store.spark, store_dir), replayed, earlier)
+            due = due.unionByName(earlier)
+        Loader(store, journal).load(due.withColumn("turn", F.col("seq")), DETAIL_FEEDS)
+
+
+def _newest(due: DataFrame, applied: DataFrame) -> DataFrame:
+    known = applied.union(due.select(*APPLIED.columns))
+    return known.groupBy("requested").agg(F.max("seq").alias("seq"))
+
+
+def _journal_part(store: Store) -> Column:
+    return F.expr(LEDGER.partitioning.value_among(store.buckets))
+
+
+def _add_to_journal(store: Store, responses: DataFrame) -> DataFrame:
+    """Append to a plain log of all that the stream took. A repeated batch only adds copies."""
+    folder = f"{store.folder}/_streams/{_JOB}_journal"
+    logged = responses.withColumns({"status": F.lit(OK), "part": _journal_part(store)})
+    logged.hint("rebalance", "part").write.parquet(folder, "append", "part")
+    return store.spark.read.schema(f"{LOG_SCHEMA}, part string").parquet(folder)
+
+
+def _journalled(store: Store, journal: DataFrame, tournaments: DataFrame) -> DataFrame:
+    """The responses that have been applied for these tournaments, each at its own run time."""
+    endpoints = with_endpoints(tournaments, DETAIL_FEEDS).select("endpoint")
+    parts = [part for (part,) in endpoints.select(_journal_part(store)).distinct().collect()]
+    applied = store.read(LEDGER, near=endpoints).join(endpoints, "endpoint", "left_semi")
+    responses = feed_responses(journal.where(F.col("part").isin(parts)).drop("part"), DETAIL_FEEDS)
+    return responses.join(applied.select("seq", "run_time"), "seq")
+
+
+def _listed_matches(responses: DataFrame) -> DataFrame:
     """A lenient read of two members will do, as a surplus entry only makes a replay wider."""
     listed = "inline(from_json(body, 'array<struct<key:string, event_key:string>>'))"
-    entries = responses.where(belongs_to([MATCH_FEED])).selectExpr("requested", listed).dropna()
-    entries = entries.toDF(*LISTED_MATCHES.columns)
-    store.append(LISTED_MATCHES, entries.subtract(store.read(LISTED_MATCHES)))
+    entries = responses.where(belongs_to([MATCH_FEED])).selectExpr("requested", listed)
+    return entries.dropna().toDF(*LISTED_MATCHES.columns).distinct()
 
 
-def _overtaken_tournaments(fresh: DataFrame, earlier: DataFrame, listed: DataFrame) -> DataFrame:
+def _note_links(store: Store, responses: DataFrame) -> None:
+    entries = checkpoint(_listed_matches(responses))
+    store.upsert(LISTED_MATCHES, entries)
+    listed = store.read(LISTED_MATCHES, near=entries)
+    firsts = totals_by(listed, ["match_key"], first=F.min("requested"))
+    links = listed.join(firsts, "match_key").selectExpr(
+        "requested AS a", "explode(array(first, event_key)) AS b"
+    )
+    store.upsert(LINKS, links.where("a <> b").distinct())
+
+
+def _overtaken_tournaments(store: Store, fresh: DataFrame) -> DataFrame:
     """The tournaments for which a fresh response is older than one that is already applied.
 
-    Tournaments are independent, except for the few whose responses list each other's matches or
-    name each other. These are ordered, and replayed, as one group.
+    Tournaments are independent unless they are linked. Those that are, directly or through others,
+    are ordered and replayed together.
     """
-    shared = listed.groupBy("match_key").agg(F.expr("min(requested) <> max(requested) AS shared"))
-    entangled = (
-        listed.join(shared, "match_key")
-        .where("shared OR event_key <> requested")
-        .selectExpr("explode(array(requested, event_key)) AS requested", "true AS entangled")
-    )
+    groups = connected_components(store.read(LINKS))
     marks = [
-        fresh.selectExpr("requested", "seq AS first_fresh"),
-        earlier.selectExpr("requested", "seq AS last_applied"),
-        entangled,
+        fresh.selectExpr("requested", "seq AS fresh"),
+        store.read(APPLIED).selectExpr("requested", "seq AS applied"),
     ]
-    extremes = [
-        F.min("first_fresh").alias("first_fresh"),
-        F.max("last_applied").alias("last_applied"),
-    ]
-    tournaments = (
-        union_all(marks)
-        .groupBy("requested")
-        .agg(*extremes, F.expr("IF(bool_or(entangled), '', requested) AS ordering_group"))
-    )
-    groups = tournaments.groupBy("ordering_group").agg(*extremes)
-    overtaken = groups.where("first_fresh < last_applied").select("ordering_group")
-    return tournaments.join(overtaken, "ordering_group", "left_semi").select("requested")
+    members = with_component(union_all(marks), "requested", groups)
+    spans = totals_by(members, ["component"], overtaken=F.min("fresh") < F.max("applied"))
+    overtaken = members.join(spans.where("overtaken"), "component", "left_semi")
+    return checkpoint(overtaken.select("requested").distinct())
 
 
-def _rewind(store: Store, base: Store, tournaments: DataFrame) -> None:
+def _rewind(store: Store, base: Store, tournaments: DataFrame, responses: DataFrame) -> None:
     """Put everything that these tournaments' responses wrote back as it is in ``base``."""
     endpoints = with_endpoints(tournaments, DETAIL_FEEDS).select("endpoint")
-    matches = store.read(LISTED_MATCHES).join(tournaments, "requested", "left_semi")
-    owned = dict.fromkeys((tables.ETAGS, tables.LEDGER, tables.QUARANTINE), endpoints)
+    matches = checkpoint(_listed_matches(responses).select("match_key"))
+    owned = dict.fromkeys((tables.ETAGS, LEDGER, tables.QUARANTINE), endpoints)
     for feed in DETAIL_FEEDS:
-        owners = matches.select("match_key") if feed is MATCH_FEED else tournaments
+        owners = matches if feed is MATCH_FEED else tournaments
         owned |= {table: owners.toDF(table.key[0]) for table in tables_of(feed)}
 
     def restore(table: Table, selection: DataFrame) -> None:
-        original = base.read(table).join(selection, selection.columns, "left_semi")
+        original = base.read(table, near=selection).join(selection, selection.columns, "left_semi")
         store.replace(table, selection, original)
 
     run_concurrently(store.spark, [partial(restore, *entry) for entry in owned.items()])

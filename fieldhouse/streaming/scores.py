@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldhouse.functions.lists import first_listed
 from fieldhouse.functions.teams import is_real_team
 from fieldhouse.model.feeds import MATCH_FEED, ROSTER_FEED
-from fieldhouse.model.tables import ROSTERS, by_season, derived_table
+from fieldhouse.model.tables import ROSTERS, by_tournament, derived_table
 from fieldhouse.operators.frames import latest_per_key
 from fieldhouse.operators.normalize import listed_matches, mentioned_teams
 from fieldhouse.operators.payloads import belongs_to, latest_versions, sound_deliveries
@@ -25,7 +25,7 @@ from fieldhouse.streaming.sink import drain_log, into_store, upsert_into
 SCOREBOARD = derived_table(
     "scoreboard",
     ("match_key",),
-    by_season("match_key"),
+    by_tournament("match_key"),
     match_key="string",
     seq="bigint",
     event_key="string",
@@ -39,7 +39,7 @@ SCOREBOARD = derived_table(
 TEAM_RECORDS = derived_table(
     "team_records",
     ("event_key", "team_key"),
-    by_season("event_key"),
+    by_tournament("event_key"),
     event_key="string",
     team_key="string",
     played="bigint",
@@ -52,7 +52,7 @@ TEAM_RECORDS = derived_table(
 ROSTER_WAITS = derived_table(
     "roster_waits",
     ("event_key", "team_key"),
-    by_season("event_key"),
+    by_tournament("event_key"),
     event_key="string",
     team_key="string",
     first_match_seq="bigint",
@@ -61,17 +61,22 @@ ROSTER_WAITS = derived_table(
 )
 
 
-def start_scoreboard(
-    log: DataFrame, output_dir: str, every_seconds: int | None = None
-) -> StreamingQuery:
-    """Keep the newest known score of every match in the ``scoreboard`` table."""
+def newest_scores(log: DataFrame) -> DataFrame:
+    """Each match as the newest response that lists it has it, from a log or a stream."""
     sightings = (
         sound_deliveries(log, [MATCH_FEED])
         .select("seq", F.inline(listed_matches()))
         .withColumn("is_played", F.expr(IS_PLAYED))
         .select(*SCOREBOARD.columns, "pos")
     )
-    newest = latest_per_key(sightings, SCOREBOARD.key, F.expr("struct(seq, -pos)"))
+    return latest_per_key(sightings, SCOREBOARD.key, F.expr("struct(seq, -pos)"))
+
+
+def start_scoreboard(
+    log: DataFrame, output_dir: str, every_seconds: int | None = None
+) -> StreamingQuery:
+    """Keep the newest known score of every match in the ``scoreboard`` table."""
+    newest = newest_scores(log)
     return into_store(newest, SCOREBOARD.name, output_dir, upsert_into(SCOREBOARD), every_seconds)
 
 

@@ -22,16 +22,18 @@ def into_store(
     output_dir: str,
     apply_batch: ApplyBatch,
     every_seconds: int | None = None,
+    source: str | None = None,
 ) -> StreamingQuery:
     """Apply each micro-batch of ``updates`` to the store in ``output_dir`` and commit it.
 
     The commit records the batch's number, so a batch that a restart repeats is not applied again.
-    With ``every_seconds`` the query keeps running; without, it ends once it has caught up.
+    With ``every_seconds`` the query keeps running; without, it ends once it has caught up. Tables
+    that the output lacks are read from the store ``source``.
     """
     spark = updates.sparkSession
 
     def commit_batch(batch: DataFrame, number: int) -> None:
-        store = Store.for_writing(spark, output_dir)
+        store = Store.for_writing(spark, output_dir, source)
         if number > int(store.progress.get(job, -1)):
             apply_batch(store, batch)
             store.commit(job, str(number))

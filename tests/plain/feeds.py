@@ -222,9 +222,10 @@ def _roster_entry(team_key, pos, requested):
 
 def _match(match, pos, requested):
     header = _without(match, "alliances", "score_breakdown")
+    header["lost_times"] = [name for name in INSTANTS if abs(match[name] or 0) * 10**6 >= 2**63]
     for name in INSTANTS:
-        in_calendar = match[name] is not None and abs(match[name]) < 10**10
-        header[name] = datetime.fromtimestamp(match[name], UTC) if in_calendar else None
+        is_instant = match[name] is not None and name not in header["lost_times"]
+        header[name] = datetime.fromtimestamp(match[name], UTC) if is_instant else None
     yield "comp_matches", header | {"winning_alliance": match["winning_alliance"] or ""}
     for color in ("red", "blue"):
         side, breakdown = dig(match, "alliances", color), dig(match, "score_breakdown", color)

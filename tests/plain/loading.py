@@ -1,6 +1,7 @@
 """A store in dictionaries, into which responses are loaded one at a time."""
 
 import json
+from collections import defaultdict
 from datetime import UTC, datetime, timedelta
 from functools import cache
 from pathlib import Path
@@ -16,7 +17,7 @@ FEEDS = list(PATHS)
 DETAIL_FEEDS = FEEDS[2:]
 ROSTERED_TABLES = ("match_alliance_teams", "rankings", "alliance_teams")
 
-_NOT_VALUES = ("seq", "pos", "seat", "endpoint", "created_at", "updated_at")
+_NOT_VALUES = ("seq", "pos", "seat", "endpoint", "lost_times", "created_at", "updated_at")
 
 
 @cache
@@ -49,7 +50,7 @@ class PlainStore:
             name: dict(read_table(folder, name)) if name in tables else {} for name in rules.KEYS
         }
         self.report = {}
-        self.judged_to = {}
+        self.valid, self.sound_pages = defaultdict(list), {}
         self._begin(NOW)
 
     def rows(self, table):
@@ -65,7 +66,7 @@ class PlainStore:
         return {event["key"] for event in self.rows("comp_events") if is_covered(event)}
 
     def refresh(self, log, scope="full", now=NOW, feeds=None):
-        log = [r for r in log if r.status == 200 and r.seq > self.judged_to.get(r.endpoint, -1)]
+        log = [r for r in log if r.status == 200 and r.seq not in self.report]
         self._begin(now)
         for feed in feeds or (DETAIL_FEEDS if scope == "live" else FEEDS):
             if responses := [response for response in log if response.feed == feed]:
@@ -92,7 +93,8 @@ class PlainStore:
 
     def _in_scope(self, responses, feed, scope):
         if feed == "teams":
-            latest = {int(r.requested): r for r in responses if r.sound}
+            self.sound_pages |= {r.seq: r for r in responses if r.sound}
+            latest = {int(r.requested): r for _, r in sorted(self.sound_pages.items())}
             cutoff = min([50, *(page for page, r in latest.items() if not r.rows)])
             return [r for r in responses if int(r.requested) < cutoff and (r.rows or not r.sound)]
         if feed == "events":
@@ -103,20 +105,23 @@ class PlainStore:
         return [response for response in responses if response.requested in events]
 
     def _apply(self, response):
-        self.judged_to[response.endpoint] = response.seq
         entry = self.report[response.seq] = {"reason": None, "rows_loaded": 0, "run_time": self.now}
         stored = self.tables["etags"].get((response.endpoint,))
         kept = [pair for pair in response.rows if self.admits(*pair, response.requested)]
-        if response.etag and stored and stored["etag"] == response.etag:
+        keys = {(table, rules.key_of(table, row)) for table, row in kept}
+        newer = [listed for seq, listed in self.valid[response.endpoint] if seq > response.seq]
+        if not (flaw := self._flaw(response, kept)):
+            self.valid[response.endpoint].append((response.seq, keys))
+        if response.etag and stored and stored["etag"] == response.etag and not newer:
             entry["outcome"] = "unchanged"
-        elif reason := self._flaw(response, kept):
-            entry.update(outcome="rejected", reason=reason)
+        elif flaw:
+            entry.update(outcome="rejected", reason=flaw)
         else:
-            keys = {(table, rules.key_of(table, row)) for table, row in kept}
             entry.update(outcome="loaded", rows_loaded=len(keys))
             for table, row in kept:
-                self._put(table, row)
-            if response.etag:
+                if not any((table, rules.key_of(table, row)) in listed for listed in newer):
+                    self._put(table, row)
+            if response.etag and not newer:
                 self._put("etags", {"endpoint": response.endpoint, "etag": response.etag})
 
     def _flaw(self, response, kept):
@@ -134,7 +139,7 @@ class PlainStore:
                     stored = self.at_start.get((parent, key), stored)
                 if not stored and (parent, key) not in own:
                     return "reference"
-        return None
+        return "instant" if any(row.get("lost_times") for _, row in kept) else None
 
     def _put(self, table, row):
         key = rules.key_of(table, row)

@@ -2,23 +2,25 @@
 
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from fieldhouse.model import feeds, tables
 from fieldhouse.operators.scopes import Scope
-from fieldhouse.plans.bootstrap import bootstrap
+from fieldhouse.plans.bootstrap import CORE_TABLES, UnreadableTable, bootstrap, bootstrap_counts
 from fieldhouse.plans.loader import Options, RejectedResponse
 from fieldhouse.plans.refresh import refresh, rows_loaded
 from fieldhouse.plans.requests import event_scopes
 from fieldhouse.plans.schedule import calendar_runs, catch_up
+from fieldhouse.quality.incoming import check_instants
 from fieldhouse.quality.stored import audit_foreign_keys, compare_stores
 from fieldhouse.sources.log import open_log
 from fieldhouse.sources.store import Store
 from tests.awkward import LOG_START
 from tests.plain.jobs import run_schedule
 from tests.plain.loading import NOW, PlainStore, read_log
-from tests.support import assert_rows, assert_store, response, write_folder
+from tests.support import LONG_AGO, assert_rows, assert_store, response, write_folder
 
 
 class Stop(Exception):
@@ -50,18 +52,18 @@ def test_a_stopped_refresh_ends_like_an_unstopped_one(spark, awkward, tmp_path):
     assert written.index(tables.DISTRICTS) < written.index(tables.EVENTS)
     assert written.index(tables.ROSTERS) < written.index(tables.MATCHES)
     listings_only = PlainStore(awkward).refresh(log, feeds=["teams", "events"])
-    assert_store(Store.open(spark, str(tmp_path)), listings_only)
+    assert_store(Store.for_writing(spark, str(tmp_path), awkward), listings_only)
 
     store, plain = refresh(*arguments), PlainStore(awkward).refresh(log)
     assert_store(store, plain)
     judged = [vars(one) | plain.report[one.seq] for one in log if one.seq in plain.report]
     assert_rows(store.read(tables.QUARANTINE), [row for row in judged if row["reason"]])
-    reasons = {None, "unsound", "required", "repeated_key", "reference"}
+    reasons = {None, "unsound", "required", "repeated_key", "reference", "instant"}
     assert {row["reason"] for row in judged} == reasons
     per_table = dict(rows_loaded(store, NOW).collect())
     assert sum(per_table.values()) == sum(row["rows_loaded"] for row in judged)
     assert audit_foreign_keys(spark, store.folder).where("n_orphans > 0").isEmpty()
-    assert refresh(*arguments).version == store.version
+    assert refresh(*arguments).paths == store.paths
 
 
 def test_a_load_survives_the_loss_of_everything_cached(spark, awkward, tmp_path):
@@ -71,17 +73,82 @@ def test_a_load_survives_the_loss_of_everything_cached(spark, awkward, tmp_path)
     assert_store(store, PlainStore(awkward).refresh(read_log(awkward), feeds=["matches"]))
 
 
-def test_a_later_refresh_takes_only_what_is_new(spark, awkward, tmp_path):
+def test_a_later_refresh_takes_what_is_new_or_late(spark, awkward, tmp_path):
     log, plain = open_log(spark, awkward), PlainStore(awkward)
-    half = read_log(awkward)[:600]
-    refresh(log.where(f"seq <= {half[-1].seq}"), awkward, str(tmp_path), NOW)
+    half = [one for one in read_log(awkward)[:600] if one.seq % 5]
+    refresh(log.where(f"seq <= {half[-1].seq} AND seq % 5 > 0"), awkward, str(tmp_path), NOW)
     second = refresh(log, awkward, str(tmp_path), NOW + timedelta(minutes=1))
     plain.refresh(half).refresh(read_log(awkward), now=NOW + timedelta(minutes=1))
     assert_store(second, plain)
+    outcomes = [(seq, entry["outcome"]) for seq, entry in plain.report.items()]
+    assert_rows(second.read(tables.LEDGER).select("seq", "outcome"), outcomes)
     third = refresh(log, awkward, str(tmp_path), NOW + timedelta(minutes=2))
     assert compare_stores(second, third).where("inserted + updated > 0").isEmpty()
 
 
+@pytest.mark.parametrize("last_etag", ["A", "C"])
+def test_a_late_response_gives_the_rows_of_one_load_of_all(spark, tmp_path, last_etag):
+    first = [team(1, city="first"), team(3, city="first")]
+    last = first if last_etag == "A" else [team(1, city="last")]
+    log = [
+        response(0, "/teams/0", []),
+        response(1, "/teams/0", first, etag="A"),
+        response(2, "/teams/0", [team(number, city="late") for number in (1, 2, 3)], etag="B"),
+        response(3, "/teams/0", last, etag=last_etag),
+    ]
+    at_once = load_team_pages(spark, tmp_path / "at once", log)
+    whole, folder = open_log(spark, at_once.folder), str(tmp_path / "in turn")
+    for part, run_time in ((whole.where("seq <> 2"), LONG_AGO), (whole, NOW)):
+        in_turn = refresh(part, folder, folder, run_time, feeds=[feeds.TEAM_FEED])
+    for table in (tables.TEAMS, tables.ETAGS):
+        rows = [store.read(table).select(table.columns) for store in (in_turn, at_once)]
+        assert_rows(rows[0], rows[1].collect())
+    assert_rows(in_turn.read(tables.LEDGER).select("seq"), zip([1, 2, 3]))
+
+
+def test_a_late_response_overwrites_nothing_if_the_newer_body_is_gone(spark, tmp_path):
+    log = [
+        response(1, "/teams/0", [team(1, city="late"), team(2, city="late")]),
+        response(2, "/teams/0", [team(1, city="newer")]),
+    ]
+    folder = write_folder(tmp_path, log)
+    for seq, run_time in ((2, LONG_AGO), (1, NOW)):
+        part = open_log(spark, folder).where(f"seq = {seq}")
+        store = refresh(part, folder, folder, run_time, feeds=[feeds.TEAM_FEED])
+    assert_rows(store.read(tables.TEAMS).select("team_number", "city"), [(1, "newer"), (2, "late")])
+
+
+def test_one_changed_tournament_rewrites_only_its_bucket(spark, tmp_path):
+    running = {"year": 2024, "start_date": NOW.date(), "end_date": NOW.date()}
+    events = [{"key": f"2024{code}"} | running for code in "abcdefghijkl"]
+    paths = [f"/event/{event['key']}/teams/keys" for event in events]
+    log = [response(seq, path, ["frc1"], etag="A") for seq, path in enumerate(paths)]
+    log.append(response(99, paths[0], ["frc2"], etag="B"))
+    folder = write_folder(tmp_path, log, teams=[team(1), team(2)], comp_events=events)
+    Store.for_writing(spark, folder, buckets=8).commit()
+    whole = open_log(spark, folder)
+    before = refresh(whole.where("seq < 99"), folder, folder, NOW, Scope.LIVE).paths
+    after = refresh(whole, folder, folder, NOW + timedelta(minutes=7), Scope.LIVE).paths
+    rewritten = [name for name, paths in after.items() for _ in set(paths) - set(before[name])]
+    assert len(before["event_teams"]) > 4
+    assert sorted(rewritten) == ["etags", "event_teams", "load_ledger"]
+
+
+def test_an_epoch_is_stored_as_sent_or_else_reported(spark, tmp_path):
+    match = {"key": "m", "event_key": "2023a", "comp_level": "qm"}
+    match |= {"set_number": 1, "match_number": 1}
+    match["alliances"] = {"red": {"score": 1}, "blue": {"score": 2}}
+    log = [
+        response(seq, "/event/2023a/matches", [match | {"time": seconds}])
+        for seq, seconds in enumerate([1709000000000, 2**62])
+    ]
+    folder = write_folder(tmp_path, log, comp_events=[{"key": "2023a"}])
+    assert_rows(check_instants(spark, folder).where("n_values > 0"), [("time", 2, 2, 1, 0)])
+    store = refresh(open_log(spark, folder), folder, folder, NOW, feeds=[feeds.MATCH_FEED])
+    assert_rows(store.read(tables.MATCHES).selectExpr("unix_seconds(time)"), [(1709000000000,)])
+    assert_rows(store.read(tables.QUARANTINE).select("seq", "reason"), [(1, "instant")])
+
+
 def test_a_live_refresh_writes_nothing_while_no_tournament_runs(spark, awkward, tmp_path):
     in_summer = datetime(2024, 7, 1, tzinfo=UTC)
     refresh(open_log(spark, awkward), awkward, str(tmp_path), in_summer, Scope.LIVE)
@@ -132,27 +199,49 @@ def test_a_load_can_fail_instead_of_quarantining(spark, tmp_path):
     log = [response(1, "/teams/0", [team(1)]), response(2, "/teams/1", [team(2), team(2)])]
     with pytest.raises(RejectedResponse, match="/teams/1: repeated_key"):
         load_team_pages(spark, tmp_path, log, fail_on_reject=True)
-    assert Store.open(spark, str(tmp_path)).version == 0
+    assert not Store.open(spark, str(tmp_path)).has(tables.TEAMS)
 
 
-def test_start_up_rebuilds_a_store_with_an_unreadable_table_once(spark, awkward, tmp_path):
-    # The damaged file is made up for the test. The etags would have loads skip the lost teams.
-    etags = [{"endpoint": f"/teams/{page}", "etag": "A"} for page in range(3)]
-    folder = write_folder(tmp_path, etags=etags)
-    Path(folder, "teams.parquet").write_text("not a Parquet file")
-    log = open_log(spark, awkward)
-    plain = PlainStore(awkward, tables=()).refresh(read_log(awkward))
-    core = ("teams", "comp_events", "comp_matches", "rankings", "alliances")
-    sizes = {name: len(rows) for name, rows in plain.tables.items()}
+def damage(store, table):
+    """Put a file beside a table's own that is made up for the test and is not Parquet."""
+    Path(urlparse(store.paths[table.name][0]).path, "damaged.parquet").write_text("damaged")
 
-    first = bootstrap(log, folder, folder, NOW)
-    assert_rows(first, [(t, 3 if t == "etags" else 0, n, t in core) for t, n in sizes.items()])
+
+def test_start_up_mends_a_core_table_and_loses_nothing(spark, tmp_path):
+    log = [
+        response(1, "/teams/0", [team(1)], etag="A"),
+        response(2, "/teams/0", [team(2, name=None)]),
+        response(3, "/teams/1", [team(3)], etag="B"),
+    ]
+    folder = write_folder(tmp_path, log, etags=[{"endpoint": "/teams/1", "etag": "B"}])
+    whole = open_log(spark, folder)
+    store = refresh(whole.where("seq < 3"), folder, folder, LONG_AGO, feeds=[feeds.TEAM_FEED])
+    # Teams 1 and 3, which the ledger and an etag vouch for, were in the damaged file.
+    store.overwrite(tables.TEAMS, store.read(tables.TEAMS).replace("frc1", "frc7"))
+    store.commit()
+    damage(store, tables.TEAMS)
+    counts = bootstrap_counts(spark, folder).where("table_name = 'teams'")
+    assert_rows(counts, [("teams", None, None, True)])
+
+    outcome = bootstrap(whole, folder, folder, NOW)
+    assert_rows(outcome.where("table_name = 'teams'"), [("teams", 0, 3, True)])
     store = Store.open(spark, folder)
-    assert_store(store, plain)
+    assert_rows(store.read(tables.TEAMS).select("key"), zip(["frc1", "frc3", "frc7"]))
+    assert_rows(store.read(tables.ETAGS).select("etag"), zip("AB"))
+    assert_rows(store.read(tables.QUARANTINE).select("seq"), [(2,)])
 
-    second = bootstrap(log, folder, folder, NOW + timedelta(days=30))
-    assert_rows(second, [(name, size, size, False) for name, size in sizes.items()])
-    assert Store.open(spark, folder).version == store.version
+
+def test_start_up_leaves_a_filled_store_alone_even_if_it_cannot_read_it_all(spark, tmp_path):
+    log = [response(1, "/teams/0", [team(1)])]
+    folder = write_folder(tmp_path, log, **{table.name: [{}] for table in CORE_TABLES})
+    outcome = bootstrap(open_log(spark, folder), folder, folder, NOW)
+    assert outcome.where("triggered OR rows_before <> rows_after").isEmpty()
+    store = Store.open(spark, folder)
+    assert all(map(store.has, tables.STORE_TABLES))
+    damage(store, tables.DISTRICTS)
+    with pytest.raises(UnreadableTable, match="event_districts"):
+        bootstrap(open_log(spark, folder), folder, folder, NOW)
+    assert Store.open(spark, folder).paths == store.paths
 
 
 def test_the_calendar_has_monthly_and_weekly_refreshes():
@@ -166,4 +255,4 @@ def test_catching_up_in_two_calls_equals_running_every_refresh(spark, awkward, t
     run_schedule(plain, read_log(awkward), LOG_START, NOW)
     for until in (NOW - timedelta(days=2, minutes=3), NOW):
         catch_up(open_log(spark, awkward), awkward, str(tmp_path), LOG_START, until)
-    assert_store(Store.open(spark, str(tmp_path)), plain)
+    assert_store(Store.for_writing(spark, str(tmp_path), awkward), plain)

@@ -59,23 +59,15 @@ def test_respelled_json_is_no_change(spark, store):
     assert_rows(store.read(SIDES).select("updated_at"), [(LONG_AGO,)])
 
 
-def test_writes_show_only_once_committed_and_old_versions_stay(spark, store):
+def test_writes_show_only_once_committed_and_a_reader_keeps_what_it_opened(spark, store):
     store.upsert(NUMBERS, numbers(spark, 1, 1, "first"))
     assert not Store.open(spark, store.folder).has(NUMBERS)
     store.commit()
+    reader = Store.open(spark, store.folder)
     store.upsert(NUMBERS, numbers(spark, 1, 1, "second"))
-    for _ in range(5):
-        store.commit()
-    assert Store.open(spark, store.folder).version == 6
-    assert_rows(Store.open(spark, store.folder).read(NUMBERS), [(1, "second")])
-    assert_rows(Store.open(spark, store.folder, version=1).read(NUMBERS), [(1, "first")])
-
-
-def test_a_second_writer_is_refused(spark, store):
-    rival = Store.open(spark, store.folder)
     store.commit()
-    with pytest.raises(FileExistsError):
-        rival.commit()
+    assert_rows(Store.open(spark, store.folder).read(NUMBERS), [(1, "second")])
+    assert_rows(reader.read(NUMBERS), [(1, "first")])
 
 
 def test_a_missing_store_is_an_error(spark, tmp_path):
@@ -91,7 +83,8 @@ def test_only_the_seasons_of_supplied_rows_are_rewritten(spark, store):
     def seasons_rewritten_by(write, *arguments):
         before = set(store.paths[ROSTERS.name])
         write(ROSTERS, *arguments)
-        return {path.rpartition("=")[2] for path in set(store.paths[ROSTERS.name]) - before}
+        written = set(store.paths[ROSTERS.name]) - before
+        return {path.rpartition("=")[2].removesuffix("-0") for path in written}
 
     assert seasons_rewritten_by(store.upsert, roster("2023a", "2024a")) == {"0", "2023", "2024"}
     assert seasons_rewritten_by(store.upsert, roster("2024a", "2024b")) == {"2024"}
@@ -101,11 +94,10 @@ def test_only_the_seasons_of_supplied_rows_are_rewritten(spark, store):
     assert_rows(store.read(ROSTERS).select("event_key"), zip(["x", "2023b", "2024a", "2024b"]))
 
 
-def test_appended_folders_do_not_pile_up(spark, store, monkeypatch):
-    monkeypatch.setattr("fieldhouse.sources.store.MAX_APPENDED_FOLDERS", 3)
+def test_appended_folders_do_not_pile_up(spark, store):
     for number in range(6):
         store.append(NUMBERS, numbers(spark, number, number, "x"))
-    assert len(store.paths[NUMBERS.name]) <= 3
+    assert len(store.paths[NUMBERS.name]) == 1
     assert_rows(store.read(NUMBERS), [(number, "x") for number in range(6)])
 
 
@@ -115,6 +107,7 @@ def test_writing_elsewhere_leaves_the_source_untouched(spark, store, tmp_path):
     patch(copy, TEAMS, spark.sql("SELECT 'frc3' AS key"), NOW)
     assert sorted((tmp_path / "a store").rglob("*")) == before
     assert (copy.read(TEAMS).count(), copy.read(SIDES).count()) == (3, 1)
+    assert list(Store.open(spark, copy.folder).paths) == [TEAMS.name]
 
 
 def test_a_copied_store_reads_its_own_files(spark, store, tmp_path):

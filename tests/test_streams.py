@@ -84,7 +84,7 @@ def test_roster_waits(spark, awkward, deliveries, feed_stream):
     assert_rows(store.read(scores.ROSTER_WAITS), log_reports.stream_roster_wait(awkward))
 
 
-def test_live_load(awkward, deliveries, feed_stream):
+def test_live_load(spark, awkward, deliveries, feed_stream):
     """The second batch is in order; the third has late rows for two of the four live tournaments.
 
     One of those two shares matches with a tournament that has no late rows.
@@ -94,7 +94,7 @@ def test_live_load(awkward, deliveries, feed_stream):
     on_time = [row for row in ordered if row not in late]
     batches = [on_time[:500], on_time[490:900], on_time[900:] + late]
     start = partial(live.start_live_load, store_dir=awkward, clock=lambda: NOW)
-    store = feed_stream(start, batches)
+    store = Store.for_writing(spark, feed_stream(start, batches).folder, awkward)
 
     plain = PlainStore(awkward).stream(read_log(awkward))
     assert_store(store, plain)
