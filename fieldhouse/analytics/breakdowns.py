@@ -6,24 +6,31 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fieldhouse.functions.json_text import enveloped_value, is_intact, read_enveloped
 from fieldhouse.model.tables import SIDES
-from fieldhouse.operators.frames import large, spread_over_cores, union_all, with_computed_once
-from fieldhouse.operators.leaves import tally_leaves
+from fieldhouse.operators.frames import (
+    broadcast_if_few,
+    spread_over_cores,
+    union_all,
+    with_computed_once,
+)
+from fieldhouse.operators.leaves import LAST_MEMBER_WINS, tally_leaves, with_objects
 from fieldhouse.operators.results import match_headers, with_event
-from fieldhouse.runtime import new_work_folder, run_concurrently, scratch_table
+from fieldhouse.runtime import (
+    checkpoint,
+    new_work_folder,
+    run_concurrently,
+    scratch_table,
+    session_settings,
+)
 from fieldhouse.sources.store import Store
 
 # The phases of a match, and the member that holds each one's points in every season's breakdowns.
 PHASES = {"auto": "autoPoints", "teleop": "teleopPoints", "endgame": "endgamePoints"}
 
-# A season's table gets columns for this many of its most common members. If it has more, the table
-# also keeps the whole breakdown.
-MAX_DETAIL_COLUMNS = 500
-
 _EXACT_DOUBLES = 2**53
 _IDENTITY = ("event_key", "match_key", "alliance_color", "score")
 _SQL_TYPES = {"integer": "bigint", "number": "double", "boolean": "boolean", "string": "string"}
@@ -41,8 +48,8 @@ class DetailColumn:
     type: str
 
     def value(self) -> Column:
-        node = enveloped_value(F.col("envelope"))
-        for member in self.members:
+        node = F.col("members")[self.members[0]]
+        for member in self.members[1:]:
             node = node.try_cast("map<string,variant>")[member]
         return node.try_cast(self.type).alias(self.name)
 
@@ -81,52 +88,56 @@ def breakdown_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_breakdown_tables(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    max_columns: int = MAX_DETAIL_COLUMNS,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write one wide, typed table of score details per season, as ``season_<year>``.
 
-    A table has one row per side with a breakdown. Nested objects become prefixed columns, lists of
-    one type become arrays, and members of mixed type become text. Returns a catalogue of the
-    detail columns, with how many rows of the written table fill each.
+    A table has one row per side with a breakdown, and a column for every member. Nested objects
+    become prefixed columns, lists of one type become arrays, and members of mixed type become
+    text. Returns a catalogue of the detail columns, with how many rows of the table fill each.
     """
     output_dir = output_dir or new_work_folder(spark, "breakdowns")
     sides = scratch_table(_season_sides(Store.open(spark, data_dir)), folders=["year"])
 
     def write_season(year: int, members: list[Row]) -> DataFrame:
-        columns = _detail_columns(members[:max_columns])
-        overflow = ["score_breakdown"] if len(members) > max_columns else []
-        table = _objects(sides.where(F.col("year") == year)).select(
-            *_IDENTITY, *[column.value() for column in columns], *overflow
-        )
+        columns = _detail_columns(members)
+        objects = with_objects(sides.where(F.col("year") == year), "score_breakdown", "root")
+        opened = with_computed_once(objects, "members", F.col("root").cast("map<string,variant>"))
+        table = opened.select(*_IDENTITY, *[column.value() for column in columns])
         path = f"{output_dir}/season_{year}"
         table.write.parquet(path)
         return _catalogue(spark.read.schema(table.schema).parquet(path), year, columns)
 
     seasons = defaultdict(list)
-    for member in _common_members(sides, max_columns + 1):
+    for member in _members(sides):
         seasons[member.year].append(member)
-    written = run_concurrently(spark, [partial(write_season, *one) for one in seasons.items()])
+    with session_settings(spark, LAST_MEMBER_WINS):
+        written = run_concurrently(spark, [partial(write_season, *one) for one in seasons.items()])
     return union_all(written) if written else spark.createDataFrame([], _CATALOGUE)
 
 
 def _season_sides(store: Store) -> DataFrame:
-    matches = with_event(match_headers(store), store, "year")
-    sides = store.read(SIDES).where("score_breakdown IS NOT NULL")
-    return sides.join(large(matches), "match_key").select(*_IDENTITY, "score_breakdown", "year")
-
+    """Sides with a breakdown, and the ``event_key`` and ``year`` of their match, which is stored.
 
-def _objects(sides: DataFrame) -> DataFrame:
-    """The sides whose breakdown is a JSON object, with its members in an ``envelope``."""
-    envelope = read_enveloped(F.col("score_breakdown"), "map<string,variant>")
-    opened = sides.where(F.col("score_breakdown").rlike(r"\A\s*\{"))
-    return with_computed_once(opened, "envelope", envelope).where(is_intact(F.col("envelope")))
+    Nearly every match's key spells out both. Only the others are joined, so that the breakdowns
+    stay where they are read.
+    """
+    spelled = F.expr("""struct(
+        substring_index(match_key, '_', 1) AS event_key,
+        try_cast(left(match_key, 4) AS int) AS year)""")
+    matches = with_event(match_headers(store), store, "year")
+    origins = matches.select("match_key", F.struct("event_key", "year").alias("origin"))
+    irregular = checkpoint(origins.where(F.col("origin") != spelled))
+    return (
+        spread_over_cores(store.read(SIDES).where("score_breakdown IS NOT NULL"))
+        .join(broadcast_if_few(irregular), "match_key", "left")
+        .withColumn("origin", F.coalesce("origin", spelled))
+        .select("origin.*", *SIDES.columns)
+    )
 
 
-def _common_members(sides: DataFrame, most: int) -> list[Row]:
-    """Each season's most common members, in that order, with the shapes in which they come.
+def _members(sides: DataFrame) -> list[Row]:
+    """Each season's members, which become its table's schema, with the shapes that they come in.
 
     A member ends at its first list. Its ``nesting`` counts the levels from there to the leaf.
     """
@@ -134,23 +145,17 @@ def _common_members(sides: DataFrame, most: int) -> list[Row]:
     is_integer = f"all_whole AND greatest(-lowest, highest) < {_EXACT_DOUBLES}"
     shaped = tally_leaves(sides, "year", "score_breakdown").selectExpr(
         "year",
-        "n_values",
         f"slice(steps, 1, {first_list} - 1) AS members",
         "size(steps) - size(members) AS nesting",
         f"IF({is_integer}, 'integer', json_type) AS kind",
     )
-    counted = shaped.groupBy("year", "members").agg(
-        F.sum("n_values").alias("n_values"),
-        F.collect_set(F.struct("nesting", "kind")).alias("shapes"),
-    )
-    by_count = Window.partitionBy("year").orderBy(F.desc("n_values"), "members")
-    ranked = counted.withColumn("place", F.row_number().over(by_count)).where(f"place <= {most}")
-    return sorted(ranked.collect(), key=lambda member: member.place)
+    shapes = F.collect_set(F.struct("nesting", "kind")).alias("shapes")
+    return shaped.groupBy("year", "members").agg(shapes).collect()
 
 
 def _detail_columns(members: Iterable[Row]) -> list[DetailColumn]:
     """Give each member a snake-case name of its own and the narrowest type that holds it."""
-    columns, taken = [], {*_IDENTITY, "score_breakdown"}
+    columns, taken = [], set(_IDENTITY)
     for member in sorted(members, key=lambda member: member.members):
         words = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", "_".join(member.members))
         name = re.sub(r"\W", "_", words).lower()

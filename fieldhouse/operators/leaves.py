@@ -1,87 +1,88 @@
 """Statistics on the leaves of JSON objects whose members are not known in advance.
 
-Built-in functions reach a fixed depth per pass. A recursive walk reaches any depth in one, and
-sums up each batch before it leaves the task, so the leaves themselves are never shuffled.
+An object is parsed into a variant, whose containers are opened level by level inside its row until
+none is left. Any depth thus takes one scan, and only totals are shuffled, never the leaves.
 """
 
-import json
-import sys
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-# Tasks get this module's code with their closure, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_JSON_TYPES = {str: "string", bool: "boolean", float: "number", type(None): "null"}
-_TALLY_COLUMNS = (
-    "path string, steps array<string>, json_type string, n_values bigint, n_objects bigint,"
-    " lowest double, highest double, total double, all_whole boolean"
-)
-
-Steps = tuple[str | None, ...]
+from pyspark.sql import functions as F
+
+from fieldhouse.functions.json_text import is_json
+from fieldhouse.operators.frames import with_computed_once
+from fieldhouse.runtime import checkpoint, session_settings
+
+# With this setting the last of several members of one name counts. Without, parsing fails.
+LAST_MEMBER_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+_NODE = "struct<path: string, steps: array<string>, value: variant, kind: string>"
+
+# A node's kind is the first character of its JSON text.
+_CHILDREN = """CASE node.kind
+    WHEN '{' THEN transform(
+        map_entries(CAST(node.value AS map<string, variant>)),
+        member -> (
+            concat_ws('.', node.path, member.key) AS path,
+            array_append(node.steps, member.key) AS steps,
+            member.value AS value,
+            left(to_json(member.value), 1) AS kind))
+    WHEN '[' THEN transform(
+        CAST(node.value AS array<variant>),
+        element -> (
+            concat(node.path, '[]') AS path,
+            array_append(node.steps, string(NULL)) AS steps,
+            element AS value,
+            left(to_json(element), 1) AS kind))
+    ELSE array(node) END"""
+
+_LEAF = """(
+    node.path AS path,
+    CASE node.kind
+        WHEN '"' THEN 'string' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null'
+        ELSE 'number' END AS json_type,
+    node.steps AS steps,
+    IF(node.kind IN ('"', 't', 'f', 'n'), NULL, CAST(node.value AS double)) AS number)"""
+
+
+def with_objects(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Keep the rows whose ``text`` is exactly one JSON object, and add that as a variant."""
+    opened = rows.where(F.col(text).rlike(r"\A\s*\{") & is_json(F.col(text)))
+    return with_computed_once(opened, name, F.parse_json(text))
 
 
 def tally_leaves(rows: DataFrame, group: str, text: str) -> DataFrame:
-    """Partial totals of the leaves in a column of JSON ``text``. Only valid objects count.
+    """Totals of the leaves in a column of JSON ``text``, by ``group``. Only valid objects count.
 
     ``path`` joins a leaf's member names by dots and marks each list level with ``[]``. ``steps``
     lists the same names, with a null for a list level. Summed by ``group``, ``path`` and
     ``json_type``, ``n_values`` counts the leaves and ``n_objects`` the objects that hold one.
     Numbers also have their ``lowest``, ``highest`` and ``total``, and may be ``all_whole``.
     """
-    schema = StructType([rows.schema[group], *StructType.fromDDL(_TALLY_COLUMNS)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tallies = [dict(zip(schema.names, one, strict=True)) for one in _tallies(batch)]
-            yield pa.RecordBatch.from_pylist(tallies, arrow_schema)
-
-    return rows.select(group, text).dropna(subset=text).mapInArrow(tally_batches, schema)
-
-
-def _tallies(batch: pa.RecordBatch) -> Iterator[tuple]:
-    decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse)
-    values, n_objects = defaultdict(list), Counter()
-    for group, text in zip(*batch.to_pydict().values(), strict=True):
-        held = {}
-        for name, member in _members(decoder, text).items():
-            for path, steps, value in _leaves(member, name, (name,)):
-                json_type = _JSON_TYPES[type(value)]
-                held[path, json_type] = leaf = (group, path, steps, json_type)
-                values[leaf].append(value)
-        n_objects.update(held.values())
-    for leaf, found in values.items():
-        numbers = (None,) * 4
-        if isinstance(found[0], float):
-            numbers = (min(found), max(found), sum(found), all(map(float.is_integer, found)))
-        yield *leaf, len(found), n_objects[leaf], *numbers
-
-
-def _members(decoder: json.JSONDecoder, text: str) -> dict:
-    try:
-        value = decoder.decode(text)
-    except ValueError:
-        return {}
-    return value if isinstance(value, dict) else {}
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _leaves(value: object, path: str, steps: Steps) -> Iterator[tuple[str, Steps, object]]:
-    if isinstance(value, dict):
-        for name, member in value.items():
-            yield from _leaves(member, f"{path}.{name}", (*steps, name))
-    elif isinstance(value, list):
-        for element in value:
-            yield from _leaves(element, f"{path}[]", (*steps, None))
-    else:
-        yield path, steps, value
+    # No object is nested deeper than it has opening brackets.
+    leaves = f"""aggregate(
+        sequence(1, regexp_count({text}, r'[\\[{{]')),
+        CAST(array((NULL, array(), root, '{{')) AS array<{_NODE}>),
+        (nodes, level) -> IF(
+            exists(nodes, node -> node.kind IN ('{{', '[')),
+            flatten(transform(nodes, node -> {_CHILDREN})),
+            nodes),
+        nodes -> sort_array(transform(nodes, node -> {_LEAF})))"""
+    marked = """transform(leaves, (leaf, at) -> (
+        leaf AS leaf,
+        at = 0 OR leaf.path <> leaves[at - 1].path OR leaf.json_type <> leaves[at - 1].json_type
+            AS is_first))"""
+    with session_settings(rows.sparkSession, LAST_MEMBER_WINS):
+        objects = with_objects(rows.select(group, text), text, "root")
+        return checkpoint(
+            with_computed_once(objects, "leaves", F.expr(leaves))
+            .selectExpr(group, f"inline({marked})")
+            .select(group, "leaf.*", "is_first")
+            .groupBy(group, "path", "steps", "json_type")
+            .agg(
+                F.count("*").alias("n_values"),
+                F.count_if("is_first").alias("n_objects"),
+                F.min("number").alias("lowest"),
+                F.max("number").alias("highest"),
+                F.sum("number").alias("total"),
+                F.bool_and(F.col("number") == F.rint("number")).alias("all_whole"),
+            )
+        )
