@@ -1,4 +1,4 @@
-"""One nested JSON document per tournament, for serving without joins."""
+"""Nested JSON documents per tournament and per team, for serving without joins."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from fieldhouse.functions.json_text import json_of
 from fieldhouse.functions.lists import sorted_list
 from fieldhouse.model import tables
-from fieldhouse.operators.frames import large
-from fieldhouse.operators.results import PLAY_ORDER, match_headers
+from fieldhouse.operators.frames import large, union_all
+from fieldhouse.operators.results import PLAY_ORDER, match_headers, with_event
+from fieldhouse.operators.sequences import number_within
 from fieldhouse.runtime import new_work_folder, scratch_table
 from fieldhouse.sources.store import Store
 
+EVENTS_PER_PAGE = 8
+
 
 def event_documents(store: Store) -> DataFrame:
     """Each tournament's roster, matches, standings and alliances as a ``document``, with counts."""
@@ -64,9 +67,68 @@ def export_event_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the tournaments' documents as JSON lines in folders by year, and return them."""
-    documents = scratch_table(event_documents(Store.open(spark, data_dir)))
-    lines = documents.select("year", "document")
-    lines.write.partitionBy("year").text(output_dir or new_work_folder(spark, "documents"))
+    return _export(event_documents(Store.open(spark, data_dir)), output_dir)
+
+
+def team_documents(store: Store, page_size: int = EVENTS_PER_PAGE) -> DataFrame:
+    """Each team's tournaments of a season, in pages, as a ``document`` with counts.
+
+    A team has a tournament if it is on the roster or was called in or replaced as a backup. Pages
+    bound a document's size, and those of a team that plays everywhere are built by many tasks.
+    """
+    key = ["event_key", "team_key"]
+    roles = {
+        role: store.read(tables.ALLIANCES).select("event_key", role, "name").toDF(*key, "name")
+        for role in ("backup_in", "backup_out")
+    }
+    roles = {role: named.dropna(subset="team_key") for role, named in roles.items()}
+    attended = union_all([store.read(tables.ROSTERS), *roles.values()]).select(*key).distinct()
+    dated = scratch_table(with_event(attended, store, "year", "unix_date(start_date) AS day"))
+    entries = number_within(dated, ["team_key", "year"], ["day", "event_key"], "place")
+    seat = ["match_key", "alliance_color"]
+    contents = {
+        "appearances": (
+            store.read(tables.APPEARANCES),
+            seat,
+            f"struct({', '.join(seat)}, is_surrogate, is_dq)",
+        ),
+        "picks": (store.read(tables.PICKS), ["alliance_name"], "struct(alliance_name, pick_order)"),
+        **{role: (named, ["name"], "name") for role, named in roles.items()},
+    }
+    entries = entries.join(large(store.read(tables.RANKINGS).select(*key, "rank")), key, "left")
+    for name, (children, order, element) in contents.items():
+        entries = _nest(entries, children, key, name, order, element)
+    event = F.struct("place", F.struct("event_key", "rank", *contents).alias("event"))
+    page = F.expr(f"int((place - 1) DIV {page_size} + 1) AS page")
+    events = sorted_list(event)["event"].alias("events")
+    pages = entries.groupBy("team_key", "year", page).agg(events)
+    teams = store.read(tables.TEAMS).selectExpr("key AS team_key", "key", "team_number", "nickname")
+    members = F.struct("key", "team_number", "nickname", "year", "page", "events")
+    return pages.join(teams, "team_key").select(
+        "team_key",
+        "year",
+        "page",
+        F.expr("array_join(events.event_key, ',') AS event_keys"),
+        F.expr("bigint(size(events)) AS n_events"),
+        F.expr("bigint(size(flatten(events.appearances))) AS n_appearances"),
+        F.expr("bigint(size(flatten(events.picks))) AS n_picks"),
+        F.expr("bigint(size(array_compact(events.rank))) AS n_rankings"),
+        F.expr("bigint(size(flatten(concat(events.backup_in, events.backup_out)))) AS n_backups"),
+        json_of(members).alias("document"),
+    )
+
+
+def export_team_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the teams' paged documents as JSON lines in folders by year, and return them."""
+    return _export(team_documents(Store.open(spark, data_dir)), output_dir)
+
+
+def _export(documents: DataFrame, output_dir: str | None) -> DataFrame:
+    output_dir = output_dir or new_work_folder(documents.sparkSession, "documents")
+    documents = scratch_table(documents)
+    documents.select("year", "document").write.partitionBy("year").text(output_dir)
     return documents
 
 

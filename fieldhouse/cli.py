@@ -14,16 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldhouse import analytics, learning, plans, quality, streaming
+from fieldhouse.learning.winners import forecast
 from fieldhouse.model.feeds import LIVE_POLL_SECONDS
 from fieldhouse.model.tables import ROSTERS
 from fieldhouse.operators.scopes import Scope
-from fieldhouse.plans.bootstrap import bootstrap
+from fieldhouse.plans.bootstrap import bootstrap, bootstrap_counts
 from fieldhouse.plans.loader import Options
-from fieldhouse.plans.publish import publish_store
+from fieldhouse.plans.publish import import_store, publish_store
 from fieldhouse.plans.refresh import refresh, rows_loaded
 from fieldhouse.plans.repair import replay
 from fieldhouse.plans.schedule import catch_up
-from fieldhouse.plans.sync import sync
+from fieldhouse.plans.sync import FailedPolls, sync
 from fieldhouse.runtime import build_session
 from fieldhouse.sources.archive import archive_summary, ingest
 from fieldhouse.sources.database import DERBY, POSTGRESQL, Database
@@ -82,7 +83,8 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _bootstrap(spark: SparkSession, args: Namespace) -> DataFrame:
     """Create missing tables, and backfill the store if it has never been filled."""
-    return bootstrap(_log(spark, args), args.store, args.output or args.store, args.at)
+    output = args.output or args.store
+    return bootstrap(_log(spark, args), args.store, output, args.at, args.buckets)
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -101,7 +103,12 @@ def _sync(spark: SparkSession, args: Namespace) -> DataFrame:
     """Poll the service, append its answers to the log and load them."""
     get = HttpGet(args.base_url, dict(args.header), pause_seconds=args.pause)
     transport = per_request(get, args.connections)
-    return rows_loaded(sync(spark, transport, args.log, args.store, args.at, args.scope), args.at)
+    folders = (args.log, args.store, args.output or args.store)
+    try:
+        return rows_loaded(sync(spark, transport, *folders, args.at, args.scope), args.at)
+    except FailedPolls as failure:
+        failure.failed.orderBy("endpoint").show(_ROWS_SHOWN, truncate=60)
+        raise SystemExit(str(failure)) from failure
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -125,16 +132,39 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Upsert the store into a relational database."""
-    dialect = DERBY if args.url.startswith("jdbc:derby:") else POSTGRESQL
-    database = Database(args.url, dialect, dict(args.property), args.connections)
-    publish_store(Store.open(spark, args.store), database, args.since)
+    publish_store(Store.open(spark, args.store), _database(args), args.since)
+
+
+def _import(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Make a new store from a filled relational database."""
+    store = import_store(spark, _database(args), args.store, args.buckets)
+    return bootstrap_counts(spark, store.folder)
+
+
+def _forecast(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Score the unplayed matches of running tournaments with a saved model."""
+    return _shown_or_written(forecast(Store.open(spark, args.store), args.model, args.at), args)
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run a report on a data folder, which holds a store and its log as responses.parquet."""
     report = reports()[args.name]
-    timing = {"run_time": args.at} if "run_time" in inspect.signature(report).parameters else {}
-    result = report(spark, args.data, **timing)
+    parameters = dict(list(inspect.signature(report).parameters.items())[2:])
+    values = {"run_time": args.at} if "run_time" in parameters else {}
+    for name, _, text in (setting.partition("=") for setting in args.set):
+        if name not in parameters:
+            raise SystemExit(f"{args.name} takes these parameters: {', '.join(parameters) or '-'}")
+        convert = {int: int, float: float, datetime: _instant}.get(parameters[name].annotation, str)
+        values[name] = convert(text)
+    return _shown_or_written(report(spark, args.data, **values), args)
+
+
+def _database(args: Namespace) -> Database:
+    dialect = DERBY if args.url.startswith("jdbc:derby:") else POSTGRESQL
+    return Database(args.url, dialect, dict(args.property), args.connections)
+
+
+def _shown_or_written(result: DataFrame, args: Namespace) -> DataFrame | None:
     if args.output is None:
         return result
     result.write.parquet(args.output)
@@ -169,6 +199,9 @@ def _parser() -> ArgumentParser:
         "--since": {"type": _instant, "help": "ignore what is older than this time"},
         "--scope": {"type": Scope, "choices": list(Scope), "default": Scope.FULL},
         "--connections": {"type": int, "default": 8, "help": "most connections at a time"},
+        "--buckets": {"type": int, "help": "partitions per season of a new store"},
+        "--url": {"required": True, "help": "JDBC address of PostgreSQL 15+ or Derby"},
+        "--property": {**secret, "help": "a JDBC property, from an environment variable"},
     }
     parser = ArgumentParser(prog="fieldhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master, if the environment names none")
@@ -183,7 +216,7 @@ def _parser() -> ArgumentParser:
         return added
 
     loading = ("--log", "--store", "--output", "--at", "--since")
-    command("bootstrap", _bootstrap, *loading)
+    command("bootstrap", _bootstrap, *loading, "--buckets")
 
     added = command("refresh", _refresh, *loading, "--scope")
     added.add_argument("--strict", action="store_true", help="also enforce bounds and patterns")
@@ -194,7 +227,7 @@ def _parser() -> ArgumentParser:
 
     command("replay", _replay, *loading)
 
-    added = command("sync", _sync, "--log", "--store", "--at", "--scope", "--connections")
+    added = command("sync", _sync, *loading[:-1], "--scope", "--connections")
     added.add_argument("--base-url", required=True, help="the address that endpoints follow")
     added.add_argument("--header", **secret, help="a header, from an environment variable")
     added.add_argument("--pause", type=float, default=0.5, help="seconds after each request")
@@ -209,11 +242,17 @@ def _parser() -> ArgumentParser:
     added.add_argument("--files-per-batch", type=int)
     added.add_argument("--follow", action="store_true", help="keep running, every seven minutes")
 
-    added = command("publish", _publish, "--store", "--since", "--connections")
-    added.add_argument("--url", required=True, help="JDBC address of PostgreSQL 15+ or Derby")
-    added.add_argument("--property", **secret, help="a JDBC property, from an environment variable")
+    connecting = ("--store", "--url", "--property", "--connections")
+    command("publish", _publish, *connecting, "--since")
+    command("import", _import, *connecting, "--buckets")
+
+    added = command("forecast", _forecast, "--store", "--at", "--output")
+    added.add_argument("--model", required=True, help="where predict_match_winner saved its model")
 
     added = command("report", _report, "--at", "--output")
     added.add_argument("name", choices=sorted(reports()), metavar="NAME", help="%(choices)s")
     added.add_argument("data", help="the data folder")
+    added.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the report"
+    )
     return parser

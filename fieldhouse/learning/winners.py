@@ -1,14 +1,21 @@
 """Predict a match's winner from what was known before it."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldhouse.analytics.history import DEFAULT_LOG_START
 from fieldhouse.learning import training
+from fieldhouse.model.tables import EVENTS
 from fieldhouse.operators import results
 from fieldhouse.operators.frames import large, union_all
+from fieldhouse.operators.scopes import Scope, events_in_scope
 from fieldhouse.operators.sequences import earlier_rows
 from fieldhouse.runtime import new_work_folder, scratch_table
+from fieldhouse.sources.log import open_log_for_parsing
 from fieldhouse.sources.store import Store
+from fieldhouse.streaming.scores import newest_scores
 
 # Each feature is the red teams' total minus the blue teams'.
 FEATURES = ("event_form", "career_form", "overall_form", "n_teams")
@@ -91,6 +98,38 @@ def predict_match_winner(
     return scored.selectExpr("match_key", "label = 1 AS red_won", "red_probability")
 
 
+def forecast(store: Store, model_dir: str, run_time: datetime) -> DataFrame:
+    """A saved model's ``red_probability`` for each unplayed match of the running tournaments."""
+    live = events_in_scope(store.read(EVENTS), Scope.LIVE, run_time)
+    unplayed = results.scored_matches(store).where(f"NOT ({results.IS_PLAYED})")
+    due = unplayed.join(live, "event_key", "left_semi")
+    examples = due.join(large(match_examples(store)), "match_key")
+    chance = training.positive_probability().alias("red_probability")
+    scored = training.load_model(model_dir).transform(examples)
+    return scored.select("match_key", "event_key", "comp_level", "time", chance)
+
+
+def forecast_unplayed_matches(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = DEFAULT_LOG_START,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Fit and save the winner model, and :func:`forecast` with it from the store as it stands.
+
+    ``red_won`` tells what the log later reported, to judge the forecast by. It is null for a tie
+    and for a match without a result.
+    """
+    model_dir = model_dir or new_work_folder(spark, "match-winner")
+    predict_match_winner(spark, data_dir, model_dir)
+    outcomes = newest_scores(open_log_for_parsing(spark, data_dir)).selectExpr(
+        "match_key",
+        "CASE winning_alliance WHEN 'red' THEN true WHEN 'blue' THEN false END AS red_won",
+    )
+    forecasts = forecast(Store.open(spark, data_dir), model_dir, run_time)
+    return forecasts.join(large(outcomes), "match_key", "left")
+
+
 def _margins(matches: DataFrame, store: Store) -> DataFrame:
     """Each team's ``margin`` in each of its matches, and its ``sign``: 1 on red and -1 on blue.
 

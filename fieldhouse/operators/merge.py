@@ -42,6 +42,34 @@ def with_outcomes(before: DataFrame, after: DataFrame, table: Table) -> DataFram
     return paired.selectExpr(*table.key, *others, "_outcome AS outcome")
 
 
+def column_changes(before: DataFrame, after: DataFrame, table: Table) -> DataFrame:
+    """One row per column: the rows stored before and inserted since, and how stored values moved.
+
+    A value is *filled* if it was null, *cleared* if it has become null, and otherwise *replaced*.
+    """
+    is_kept = F.col("_stored") & F.col("_incoming")
+
+    def entry(name: str) -> Column:
+        was_null, is_null = F.isnull(f"old.{name}"), F.isnull(f"new.{name}")
+        changed = is_kept & ~_same_values(table, [name])
+        return F.struct(
+            F.lit(table.name).alias("table_name"),
+            F.lit(name).alias("column_name"),
+            F.count("_stored").alias("n_stored"),
+            F.count_if(F.isnull("_stored")).alias("n_inserted"),
+            F.count_if(changed & was_null).alias("n_filled"),
+            F.count_if(changed & is_null).alias("n_cleared"),
+            F.count_if(changed & ~was_null & ~is_null).alias("n_replaced"),
+            F.count_if(changed).alias("n_changed"),
+        )
+
+    old = before.withColumn("_stored", F.lit(True)).alias("old")
+    new = after.withColumn("_incoming", F.lit(True)).alias("new")
+    same_key = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in table.key]
+    entries = F.array(*map(entry, table.columns)).alias("entries")
+    return old.join(new, same_key, "full").agg(entries).select(F.inline("entries"))
+
+
 def fold_runs(versions: DataFrame, table: Table) -> DataFrame:
     """Reduce the row versions of many runs to one upsert that has the effect of all of them.
 

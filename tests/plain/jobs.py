@@ -3,8 +3,9 @@
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
+from fieldhouse.model.tables import TABLES_BY_NAME
 from tests.plain import rules
-from tests.plain.loading import DETAIL_FEEDS, NOW, ROSTERED_TABLES, PlainStore, read_log
+from tests.plain.loading import DETAIL_FEEDS, NOW, ROSTERED_TABLES, PlainStore, read_log, values_of
 
 
 def grouped(rows, *names):
@@ -99,6 +100,17 @@ def refresh_live(folder):
     return event_totals(PlainStore(folder).refresh(read_log(folder), "live"))
 
 
+def refresh_changes(folder):
+    given = PlainStore(folder).tables
+    for table, rows in PlainStore(folder).refresh(read_log(folder)).tables.items():
+        pairs = [(values_of(old), values_of(rows[key])) for key, old in given[table].items()]
+        for name in TABLES_BY_NAME[table].columns:
+            values = [(old[name], new[name]) for old, new in pairs]
+            moves = [(old is None, new is None) for old, new in values if old != new]
+            kinds = map(moves.count, [(True, False), (False, True), (False, False)])
+            yield table, name, len(pairs), len(rows) - len(pairs), *kinds, len(moves)
+
+
 def stream_live_load(folder):
     store = PlainStore(folder).stream(read_log(folder))
     live = store.events_in("live")

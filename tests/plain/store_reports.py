@@ -4,6 +4,7 @@ import json
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import batched
 from statistics import fmean
 
 import numpy as np
@@ -260,3 +261,43 @@ def export_event_documents(folder):
             "n_picks": sum(len(one["picks"]) for one in lists["alliances"]),
             "document": json.dumps(only(event, "key", "name", "year") | lists),
         }
+
+
+def export_team_documents(folder):
+    key, flags = ("event_key", "team_key"), ("is_surrogate", "is_dq")
+    seats = grouped(stored(folder, "match_alliance_teams"), *key)
+    picks = grouped(stored(folder, "alliance_teams"), *key)
+    backups = {
+        role: grouped(stored(folder, "alliances"), "event_key", role)
+        for role in ("backup_in", "backup_out")
+    }
+
+    def listed(rows, *names):
+        ordered = sorted([row[name] for name in names] for row in rows)
+        return [dict(zip(names, values, strict=True)) for values in ordered]
+
+    def described(entry):
+        return {
+            "event_key": entry[0],
+            "rank": read_table(folder, "rankings").get(entry, {}).get("rank"),
+            "appearances": listed(seats[entry], "match_key", "alliance_color", *flags),
+            "picks": listed(picks[entry], "alliance_name", "pick_order"),
+        } | {role: sorted(row["name"] for row in named[entry]) for role, named in backups.items()}
+
+    seasons = defaultdict(list)
+    for entry in set(read_table(folder, "event_teams")).union(*backups.values()):
+        event = read_table(folder, "comp_events")[entry[:1]]
+        seasons[entry[1], event["year"]].append((event["start_date"], entry))
+    for (team_key, year), entries in seasons.items():
+        team = read_table(folder, "teams").get((team_key,))
+        for page, some in enumerate(batched(sorted(entries), 8) if team else (), 1):
+            events = [described(entry) for _, entry in some]
+            sizes = {name: sum(len(e[name]) for e in events) for name in list(events[0])[2:]}
+            document = {name: team[name] for name in ("key", "team_number", "nickname")}
+            yield (
+                *(team_key, year, page, ",".join(event["event_key"] for event in events)),
+                *(len(events), sizes["appearances"], sizes["picks"]),
+                sum(event["rank"] is not None for event in events),
+                sizes["backup_in"] + sizes["backup_out"],
+                json.dumps(document | {"year": year, "page": page, "events": events}),
+            )

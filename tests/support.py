@@ -9,7 +9,6 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -74,17 +73,6 @@ def run_sql(folder, statement):
         return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
 
 
-def published(spark, database, table):
-    """A table as the database holds it, with its lists restored from their JSON text."""
-    rows = database.query(spark, f'SELECT * FROM "{table.name}"')
-    return rows.select(
-        *[
-            F.from_json(one.name, one.type).alias(one.name) if "array" in one.type else one.name
-            for one in table.stored_fields
-        ]
-    )
-
-
 def assert_rows(frame, expected):
     """Compare in any order. Expected rows are tuples, or dictionaries with the frame's columns."""
     columns = frame.columns

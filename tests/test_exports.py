@@ -1,9 +1,10 @@
 """The files that the export jobs write."""
 
 import json
+from datetime import date
 
-from fieldhouse.analytics.breakdowns import season_breakdown_tables
-from fieldhouse.analytics.documents import export_event_documents
+from fieldhouse.analytics.breakdowns import breakdown_field_profile, season_breakdown_tables
+from fieldhouse.analytics.documents import export_event_documents, export_team_documents
 from tests.plain import store_reports
 from tests.support import assert_rows, write_folder
 
@@ -13,20 +14,21 @@ BREAKDOWNS = [
 ]
 
 
-def one_season(folder):
+def one_season(folder, breakdowns):
     return write_folder(
         folder,
         comp_events=[{"key": "2024a", "year": 2024}],
         comp_matches=[{"key": "m", "event_key": "2024a"}],
         match_alliances=[
-            {"match_key": "m", "alliance_color": color, "score_breakdown": json.dumps(breakdown)}
-            for color, breakdown in zip(("red", "blue", "green"), [*BREAKDOWNS, []], strict=True)
+            {"match_key": "m", "alliance_color": color, "score_breakdown": breakdown}
+            for color, breakdown in zip(("red", "blue", "green"), breakdowns, strict=False)
         ],
     )
 
 
 def test_breakdown_members_become_typed_columns(spark, tmp_path):
-    catalogue = season_breakdown_tables(spark, one_season(tmp_path), str(tmp_path / "tables"))
+    folder = one_season(tmp_path, map(json.dumps, [*BREAKDOWNS, []]))
+    catalogue = season_breakdown_tables(spark, folder, str(tmp_path / "tables"))
     columns = {
         "auto_points": ("AutoPoints", "string", None, "7"),
         "auto_points_": ("autoPoints", "bigint", 3, None),
@@ -43,11 +45,22 @@ def test_breakdown_members_become_typed_columns(spark, tmp_path):
     assert_rows(written, [("2024a", "m", "red", 1, *red), ("2024a", "m", "blue", 1, *blue)])
 
 
-def test_a_season_with_too_many_members_keeps_its_whole_breakdowns(spark, tmp_path):
-    season_breakdown_tables(spark, one_season(tmp_path), str(tmp_path / "tables"), max_columns=2)
-    written = spark.read.parquet(str(tmp_path / "tables" / "season_2024"))
-    expected = zip(("red", "blue"), map(json.dumps, BREAKDOWNS), strict=True)
-    assert_rows(written.select("alliance_color", "score_breakdown"), expected)
+def test_every_member_of_a_very_wide_season_is_typed_and_catalogued(spark, tmp_path):
+    wide = json.dumps({f"m{number:03d}": number for number in range(600)})
+    catalogue = season_breakdown_tables(spark, one_season(tmp_path, [wide]), f"{tmp_path}/tables")
+    assert catalogue.where("data_type = 'bigint' AND n_filled = 1").count() == 600
+    assert spark.read.parquet(f"{tmp_path}/tables/season_2024").first()[4:] == tuple(range(600))
+
+
+def test_deep_repeated_and_recased_members_are_profiled(spark, tmp_path):
+    deep = '{"d":[' * 100 + "1, 3" + "]}" * 100
+    folder = one_season(tmp_path, [deep, '{"a": "first", "a": 2, "A": {"b": 1, "b": false}}'])
+    expected = [
+        (2024, ".".join(["d[]"] * 100), "number", 2, 1, 1.0, 3.0, 2.0),
+        (2024, "a", "number", 1, 1, 2.0, 2.0, 2.0),
+        (2024, "A.b", "boolean", 1, 1, None, None, None),
+    ]
+    assert_rows(breakdown_field_profile(spark, folder), expected)
 
 
 def test_every_side_with_a_breakdown_is_in_its_seasons_table(spark, folder, tmp_path):
@@ -67,3 +80,19 @@ def test_documents_are_json_lines_in_folders_by_year(spark, awkward, tmp_path):
         "get_json_object(value, '$.key') AS event_key", "year", "value AS document"
     )
     assert_rows(lines, store_reports.export_event_documents(awkward))
+
+
+def test_a_team_that_plays_everywhere_gets_many_pages(spark, tmp_path, any_key_may_be_hot):
+    keys = [f"2024e{number:03d}" for number in range(203)]
+    folder = write_folder(
+        tmp_path,
+        teams=[{"key": "frc1"}],
+        comp_events=[
+            {"key": key, "year": 2024, "start_date": date(2024, 3, 1 + number % 30)}
+            for number, key in enumerate(keys)
+        ],
+        event_teams=[{"event_key": key, "team_key": "frc1"} for key in keys],
+    )
+    expected = list(store_reports.export_team_documents(folder))
+    assert_rows(export_team_documents(spark, folder, f"{tmp_path}/documents"), expected)
+    assert spark.read.text(f"{tmp_path}/documents/year=2024").count() == len(expected) == 26
