@@ -4,17 +4,22 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 the last return the columns that they were given, extra ones too. No documents give no rows.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldhouse.llm.decontamination import drop_contaminated
 from fieldhouse.llm.documents import in_fold
 from fieldhouse.llm.language import fit_language_profiles, keep_identified
+from fieldhouse.llm.packing import assemble_sequences, pack_pieces
 from fieldhouse.llm.personal_data import mask_personal_data
-from fieldhouse.llm.reports import LANGUAGE_FOLD, packing_manifest, read_table
+from fieldhouse.llm.reports import LANGUAGE_FOLD, read_table
 from fieldhouse.llm.simhash import drop_near_duplicates
+from fieldhouse.llm.tokens import tokenize_pieces
 from fieldhouse.operators.frames import spread_over_cores
-from fieldhouse.runtime import checkpoint, scratch_space
+from fieldhouse.runtime import build_session, scratch_space, scratch_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +49,8 @@ def mask_private_details(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a training sequence. A null text is an end mark alone."""
-    return packing_manifest(docs)
+    """Place the token ids of every row in training sequences. A null text is an end mark alone."""
+    return pack_pieces(tokenize_pieces(docs))
 
 
 STAGES = [
@@ -60,7 +65,20 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's ``documents``, writing and rereading Parquet after each."""
     docs = read_table(spark, sf_dir, "documents")
+    *cleaning, (_, pack) = STAGES
     with scratch_space(spark) as keep:
-        for _, stage in STAGES:
+        for _, stage in cleaning:
             docs = keep(stage(spark, spread_over_cores(docs), sf_dir))
-        return checkpoint(docs)
+        return scratch_table(pack(spark, spread_over_cores(docs), sf_dir))
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    parser = ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args(arguments)
+    assemble_sequences(run(spark or build_session(), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

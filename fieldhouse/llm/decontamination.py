@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from fieldhouse.llm.arrays import covered, indexes, let, merged_spans, span
 from fieldhouse.llm.documents import keyed_rows, keyed_texts, lower_ascii, whole_text
-from fieldhouse.operators.frames import large, totals_by
+from fieldhouse.operators.frames import broadcast_if_few, large, totals_by
 from fieldhouse.runtime import Keep, checkpoint, scratch_space
 
 WINDOW_WORDS = 10
 SLOP = 2
-MAX_BROADCAST_ROWS = 1_000_000
 
 # Any run of ASCII letters and digits and of characters beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -134,7 +133,7 @@ def _rarest_terms(phrases: DataFrame, postings: DataFrame, keep: Keep) -> DataFr
     """
     words = phrases.select("phrase", F.posexplode("phrase").alias("offset", "word"))
     terms = words.select("phrase", "offset", F.xxhash64(_folded(F.col("word"))).alias("term"))
-    asked = _broadcast_if_few(keep(terms.select("term").distinct()))
+    asked = broadcast_if_few(keep(terms.select("term").distinct()))
     counts = keep(postings.join(asked, "term", "left_semi").groupBy("term").count())
     ranked = F.sort_array(F.collect_list(F.struct("count", "offset", "term")))
     return (
@@ -163,10 +162,10 @@ def _intersect(postings: DataFrame, plans: DataFrame, slop: int, keep: Keep) ->
 
     probes = keep(plans.select("term", "partner", "gap").distinct())
     expected = F.col("position") + F.col("gap")
-    leads = postings.join(_broadcast_if_few(probes), "term").withColumn(
+    leads = postings.join(broadcast_if_few(probes), "term").withColumn(
         "block", F.explode(F.sequence(block(expected - slop), block(expected + slop)))
     )
-    wanted = _broadcast_if_few(probes.selectExpr("partner AS term"))
+    wanted = broadcast_if_few(probes.selectExpr("partner AS term"))
     partners = postings.join(wanted, "term", "left_semi").toDF("found", "found_in", "found_at")
     meet = [
         F.col("found") == F.col("partner"),
@@ -215,8 +214,3 @@ def _compare(
             in_place(0).alias("exact"),
         )
     )
-
-
-def _broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Broadcast stored rows of a few numbers each, after counting them. Too many are shuffled."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else large(rows)

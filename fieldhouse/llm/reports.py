@@ -129,14 +129,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_manifest(read_texts(spark, data_dir))
-
-
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Tokenize and pack documents, keeping a checksum of each piece's ids in place of the ids."""
-    pieces = tokenize_pieces(docs)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """Where each piece of each document lies in the training sequences, with its ids' checksum."""
+    return pack_pieces(tokenize_pieces(read_texts(spark, data_dir)).drop("ids"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,8 +36,9 @@ def tokenize_pieces(
     """Tokenize each ``text``, append ``end_id``, and cut what exceeds ``max_tokens`` into pieces.
 
     Only a document's first piece may be short. Returns ``doc_id``, the ``piece`` from 0, its
-    ``start`` and ``length`` in tokens, and its ``ids`` as little-endian 32-bit integers. The file
-    is read here and sent to the executors; by default it lies in the folder ``TOKENIZER_DIR``.
+    ``start`` and ``length`` in tokens, its ``ids`` as little-endian 32-bit integers, and their
+    checksum ``ids_crc32``. The file is read here and sent to the executors; by default it lies in
+    the folder ``TOKENIZER_DIR``.
 
     A null or empty text is the end mark alone. Every row is cut on its own, repeated ones too.
     Other columns are ignored, and no rows give no rows.
@@ -55,7 +56,8 @@ def tokenize_pieces(
             yield _cut(block["doc_id"], encode(block["text"]), max_tokens, end_id)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
-    return texts.mapInArrow(pieces, "doc_id long, piece int, start long, length long, ids binary")
+    cut = texts.mapInArrow(pieces, "doc_id long, piece int, start long, length long, ids binary")
+    return cut.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _cut(doc_ids: pa.Array, encoded: pa.ListArray, max_tokens: int, end_id: int) -> pa.RecordBatch:

@@ -41,14 +41,16 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, with_benchmark, t
     counted = [(n, text, len(text)) for n, text in texts.items()]
     assert_rows(docs.select("doc_id", "text", "n_chars"), counted)
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, with_benchmark)
-    assert_rows(packed.drop("sequence_id", "offset"), plain.pieces(texts, tokenizer))
+    assert_rows(packed.drop("ids", "sequence_id", "offset"), plain.pieces(texts, tokenizer))
 
 
-def test_a_run_packs_the_clean_first_copies(spark, corpus, corpus_texts):
+def test_a_run_packs_the_clean_first_copies(spark, corpus, corpus_texts, tmp_path):
     firsts = {least: corpus_texts[least] for _, _, least in plain.near_duplicates(corpus_texts)}
     items = spark.read.parquet(f"{corpus}/benchmark.parquet").collect()
     clean = {row[0] for row in plain.benchmark_overlap(firsts, items) if not row[-1]}
-    assert {row.doc_id for row in corpus_pipeline.run(spark, corpus).collect()} == clean
+    corpus_pipeline.main([corpus, f"{tmp_path}/sequences"], spark)
+    sequences = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    assert {piece.doc_id for sequence in sequences for piece in sequence.pieces} == clean
 
 
 def test_a_run_without_documents(spark, with_benchmark):
