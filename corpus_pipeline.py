@@ -41,11 +41,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_private_details(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and recount ``n_chars``. Every row stays, and a null text stays null."""
-    masked = mask_personal_data(docs)
-    if "n_chars" not in docs.columns:
-        return masked
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Mask personal data, and recount ``n_chars`` where that changes a text. All rows stay."""
+    masked = mask_personal_data(docs.select(F.struct("*").alias("row"), "text"))
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        recounted = F.when(F.col("text") != F.col("row.text"), F.length("text"))
+        row = row.withField("n_chars", recounted.otherwise(F.col("row.n_chars")))
+    return masked.select(row.alias("row")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,14 +16,17 @@ from fieldhouse.llm.documents import whole_text
 from fieldhouse.llm.markup import Block, Element, parse_html
 
 MIN_PARAGRAPH_CHARS = 25
-MIN_SIBLING_SHARE = 0.2
+MIN_SIBLING_CHARS = 80
+# A sibling needs a fifth of the best score, and either half of it or so many points.
+MIN_SIBLING_POINTS = 10
 MAX_LINK_DENSITY = 0.5
 
 # The share of a paragraph's points that its container and each further ancestor get.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_BONUS = 25
 _COMMAS = ",،、，"
-_PARAGRAPHS = frozenset("address blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
+_HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+_PARAGRAPHS = _HEADINGS | {"address", "blockquote", "dd", "dt", "figcaption", "li", "p", "pre"}
 _PARTS_OF_PROSE = _PARAGRAPHS | {"dl", "figure", "hgroup", "ol", "ul"}
 
 # Tags, and words in classes, ids and roles, that mark a page's furniture or its content.
@@ -36,6 +39,8 @@ _FURNITURE_NAMES = frozenset(
 )
 _CONTENT_NAMES = frozenset(("article", "content", "entry", "main", "post", "story"))
 
+Measure = dict[Element, float]
+
 
 def extract_articles(pages: DataFrame) -> DataFrame:
     """Each page's ``page_id`` and ``url``, the :func:`article_text` of its ``html``, ``n_chars``.
@@ -60,12 +65,12 @@ def article_text(html: str) -> str:
     blocks = [block for block in blocks if block.element not in furniture]
     if not blocks:
         return ""
-    density = _link_densities(elements, blocks)
+    chars, density = _text_beneath(elements, blocks)
     scores = {
         container: points * (1 - density[container])
         for container, points in _container_points(blocks).items()
     }
-    kept = _best_with_siblings(elements, scores, density)
+    kept = _best_with_siblings(elements, scores, chars, density)
     for element in elements:
         if element.parent in kept:
             kept.add(element)
@@ -105,8 +110,8 @@ def _is_content(element: Element) -> bool:
     return element.tag in ("article", "main") or bool(element.names & _CONTENT_NAMES)
 
 
-def _link_densities(elements: list[Element], blocks: list[Block]) -> dict[Element, float]:
-    """The share of links in all the text beneath each element that has any text."""
+def _text_beneath(elements: list[Element], blocks: list[Block]) -> tuple[Measure, Measure]:
+    """The length of the text beneath each element that has any, and the share of links in it."""
     chars, linked = Counter(), Counter()
     for block in blocks:
         chars[block.element] += len(block.text)
@@ -114,11 +119,12 @@ def _link_densities(elements: list[Element], blocks: list[Block]) -> dict[Elemen
     for element in reversed(elements[1:]):
         chars[element.parent] += chars[element]
         linked[element.parent] += linked[element]
-    return {element: linked[element] / count for element, count in chars.items() if count}
+    return chars, {element: linked[element] / count for element, count in chars.items() if count}
 
 
-def _container_points(blocks: list[Block]) -> dict[Element, float]:
-    points = {}
+def _container_points(blocks: list[Block]) -> Measure:
+    """A name like "content" counts only on a direct container, as whole pages are so named too."""
+    points, marked = Counter(), set()
     for block in blocks:
         length = len(block.text)
         earned = 1 + sum(map(block.text.count, _COMMAS)) + min(length // 100, 3)
@@ -126,24 +132,28 @@ def _container_points(blocks: list[Block]) -> dict[Element, float]:
             earned = length / MIN_PARAGRAPH_CHARS
         container = block.element.parent if block.element.tag in _PARAGRAPHS else block.element
         for share, ancestor in zip(_ANCESTOR_SHARES, _lineage(container), strict=False):
-            start = _CONTENT_BONUS * _is_content(ancestor)
-            points[ancestor] = points.get(ancestor, start) + share * earned
-    return points
+            points[ancestor] += share * earned
+            if ancestor.tag == "article" or ancestor is container and _is_content(container):
+                marked.add(ancestor)
+    return {element: own + _CONTENT_BONUS * (element in marked) for element, own in points.items()}
 
 
 def _best_with_siblings(
-    elements: list[Element], scores: dict[Element, float], density: dict[Element, float]
+    elements: list[Element], scores: Measure, chars: Measure, density: Measure
 ) -> set[Element]:
     best = max(scores, key=scores.get)
-    enough = MIN_SIBLING_SHARE * scores[best]
+    enough = max(scores[best] / 5, min(scores[best] / 2, MIN_SIBLING_POINTS))
     # A section, list or quotation may outscore the article that it is only a part of.
     best = next((element for element in _lineage(best) if element.tag == "article"), best)
     while best.tag in _PARTS_OF_PROSE:
         best = best.parent
+    before_best = set(elements[: elements.index(best)])
 
     def belongs(sibling: Element) -> bool:
+        if sibling.tag in _HEADINGS:
+            return sibling in before_best
         if sibling.tag in _PARTS_OF_PROSE:
-            return sibling.tag == "h1" or not _is_content(best)
+            return chars[sibling] >= MIN_SIBLING_CHARS and best.tag != "article"
         if best.tag == "article" and not _is_content(sibling):
             return False
         alike = (sibling.tag, sibling.names) == (best.tag, best.names)

@@ -22,6 +22,8 @@ LAYOUTS = {
     "named": f'<div id="cookieNotice">{NOISE}</div><div class="post-body">{BODY}</div>'
     f'<div class="comments">{f"<p>{NOISE}" * 30}</div>',
     "unnamed": f"<div><ul>{LINKS}</ul></div><div>{BODY}</div><div>All rights reserved</div>",
+    "unnamed in a named page": f'<div id="main"><div>We use cookies, as all sites do.</div>'
+    f"<div>{BODY}</div><h3>Comments</h3><div><div><p>{NOISE}</div></div><p>Imprint</div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{A}<br><br>{B}<br> <br>{C}</table>",
     "siblings": f'<div><div><p>{A}<p>{B}</div><div class="ad">{NOISE}</div><div><p>{C}</div></div>',
     "sections": f"<article><div><section><p>{A}<p>{B}</section></div><ul><li>{C}</ul></article>",
