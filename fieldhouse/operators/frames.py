@@ -12,6 +12,7 @@ from fieldhouse.sources.files import Folder
 # So many rows of a few numbers or keys each take some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
+_BYTES_WORTH_A_SHUFFLE = 1 << 20
 _BYTES_WORTH_A_CORE = 1 << 23
 
 
@@ -71,6 +72,8 @@ def spread_over_cores(scan: DataFrame) -> DataFrame:
     """
     spark, files = scan.sparkSession, scan.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    sizes = (Folder(spark, unquote(file)).size() for file in files)
-    is_small = len(files) < cores and sum(sizes) < cores * _BYTES_WORTH_A_CORE
+    if len(files) >= cores:
+        return scan
+    size = sum(Folder(spark, unquote(file)).size() for file in files)
+    is_small = _BYTES_WORTH_A_SHUFFLE < size < cores * _BYTES_WORTH_A_CORE
     return scan.repartition(cores) if is_small else scan

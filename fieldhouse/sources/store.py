@@ -9,7 +9,7 @@ together, and a stopped job leaves no trace in the tables. One job at a time may
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,6 +89,10 @@ class Store:
             return self._read(table, self._touched(table, near) or [])
         return self._read(table, self.paths.get(table.name, []))
 
+    def create(self, table: Table) -> None:
+        """Write a missing table as one empty file with its declared schema."""
+        self._rewrite(replace(table, partitioning=None), [], self.read(table))
+
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make these rows the whole table."""
         self._rewrite(table, self.paths.get(table.name, []), rows)
