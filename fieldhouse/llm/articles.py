@@ -16,7 +16,7 @@ from fieldhouse.llm.documents import whole_text
 from fieldhouse.llm.markup import Block, Element, parse_html
 
 MIN_PARAGRAPH_CHARS = 25
-MIN_SIBLING_CHARS = 80
+LONG_PARAGRAPH_CHARS = 80
 # A sibling needs a fifth of the best score, and either half of it or so many points.
 MIN_SIBLING_POINTS = 10
 MAX_LINK_DENSITY = 0.5
@@ -123,7 +123,7 @@ def _text_beneath(elements: list[Element], blocks: list[Block]) -> tuple[Measure
 
 
 def _container_points(blocks: list[Block]) -> Measure:
-    """A name like "content" counts only on a direct container, as whole pages are so named too."""
+    """A name like "content" counts only right above a long paragraph, as whole pages have it."""
     points, marked = Counter(), set()
     for block in blocks:
         length = len(block.text)
@@ -133,8 +133,9 @@ def _container_points(blocks: list[Block]) -> Measure:
         container = block.element.parent if block.element.tag in _PARAGRAPHS else block.element
         for share, ancestor in zip(_ANCESTOR_SHARES, _lineage(container), strict=False):
             points[ancestor] += share * earned
-            if ancestor.tag == "article" or ancestor is container and _is_content(container):
-                marked.add(ancestor)
+        if length >= LONG_PARAGRAPH_CHARS and _is_content(container):
+            marked.add(container)
+    marked.update(element for element in points if element.tag == "article")
     return {element: own + _CONTENT_BONUS * (element in marked) for element, own in points.items()}
 
 
@@ -153,7 +154,7 @@ def _best_with_siblings(
         if sibling.tag in _HEADINGS:
             return sibling in before_best
         if sibling.tag in _PARTS_OF_PROSE:
-            return chars[sibling] >= MIN_SIBLING_CHARS and best.tag != "article"
+            return chars[sibling] >= LONG_PARAGRAPH_CHARS and best.tag != "article"
         if best.tag == "article" and not _is_content(sibling):
             return False
         alike = (sibling.tag, sibling.names) == (best.tag, best.names)

@@ -28,7 +28,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, with_benchmark, t
         30: f"{prose(30, 90)} {QUESTION.title()}",
         40: f"{prose(40, 90)} ann@example.com",
     }
-    rows = [(n, text, "en" if n in range(6) else None) for n, text in texts.items()]
+    langs = dict.fromkeys(range(6), "en")
+    rows = [(n, text, langs.get(n), None, len(text or "")) for n, text in texts.items()]
     docs = documents(spark, [*rows, rows[0]])
     gone = [(10, 11, 12), (20, 21), (30,), ()]
     for (_, stage), dropped in zip(corpus_pipeline.STAGES, gone, strict=False):
