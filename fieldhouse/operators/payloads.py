@@ -19,6 +19,7 @@ from fieldhouse.operators.frames import (
     MAX_BROADCAST_ROWS,
     broadcast_if_few,
     latest_per_key,
+    spread_over_cores,
     with_computed_once,
 )
 from fieldhouse.runtime import checkpoint
@@ -44,7 +45,7 @@ def once_each(responses: DataFrame) -> DataFrame:
     singles, copies = (
         responses.join(F.broadcast(repeated), "seq", how) for how in ("left_anti", "left_semi")
     )
-    return singles.unionByName(without_copies(copies))
+    return spread_over_cores(singles).unionByName(without_copies(copies))
 
 
 def belongs_to(feeds: Sequence[Feed]) -> Column:

@@ -128,14 +128,15 @@ def judge(
     )
 
 
-def decide(judged: DataFrame, etags: DataFrame, blocks: str | None = None) -> DataFrame:
+def decide(judged: DataFrame, etags: DataFrame, blocks: str, order: Sequence[str]) -> DataFrame:
     """Give each judged response its ``outcome``: ``unchanged``, ``rejected`` or ``loaded``.
 
     One that ``is_late`` stands outside its endpoint's chain of etags.
     """
     is_new = f"(is_late OR {IS_NEW_VERSION})"
     is_loaded = f"{is_new} AND {IS_VALID}"
-    return with_previous_etag(judged, etags, f"{IS_VALID} AND NOT is_late", blocks).withColumns(
+    chained = with_previous_etag(judged, etags, f"{IS_VALID} AND NOT is_late", blocks, order)
+    return chained.withColumns(
         {
             "outcome": F.expr(f"IF({is_loaded}, 'loaded', IF({is_new}, 'rejected', 'unchanged'))"),
             "reason": F.expr(f"IF({is_new}, flaw, NULL)"),

@@ -82,7 +82,8 @@ class Loader:
         # The cache stays partitioned by seq, as dropping copies left it, so that no later join by
         # seq moves the rows again. Lost blocks are recomputed from the log.
         with cached(_row_lists(without_copies(responses), feeds)) as lists:
-            blocks = hot_key_blocks(lists, ["endpoint"], "seq")
+            position = "unix_seconds(run_time)" if self.many_runs else "seq"
+            blocks = hot_key_blocks(lists, ["endpoint"], position)
             history = self.store.read(LEDGER, near=lists)
             parsed = before_page_cutoff(lists, history) if TEAM_FEED in feeds else lists
             waves = filter(None, ([feed for feed in wave if feed in feeds] for wave in _WAVES))
@@ -110,7 +111,8 @@ class Loader:
         responses = parsed.where(belongs_to(feeds))
         judged = judge(responses, tables_of(*feeds), self._parents, self.options.strict)
         timed = with_lateness(judged, history, self.many_runs)
-        decided = decide(timed, self.store.read(ETAGS), blocks)
+        order = ["run_time", "seq"] if self.many_runs else ["seq"]
+        decided = decide(timed, self.store.read(ETAGS), blocks, order)
         ledger = scratch_table(decided.selectExpr(*LEDGER.casts))
         if self.options.fail_on_reject and (bad := ledger.where("reason IS NOT NULL").first()):
             raise RejectedResponse(f"Response {bad.seq} of {bad.endpoint}: {bad.reason}")

@@ -105,7 +105,7 @@ def refresh_changes(folder):
     for table, rows in PlainStore(folder).refresh(read_log(folder)).tables.items():
         pairs = [(values_of(old), values_of(rows[key])) for key, old in given[table].items()]
         for name in TABLES_BY_NAME[table].columns:
-            values = [(old[name], new[name]) for old, new in pairs]
+            values = [(old.get(name), new.get(name)) for old, new in pairs]
             moves = [(old is None, new is None) for old, new in values if old != new]
             kinds = map(moves.count, [(True, False), (False, True), (False, False)])
             yield table, name, len(pairs), len(rows) - len(pairs), *kinds, len(moves)
