@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldhouse.llm.batches import run_starts, text_blocks, unroll
-from fieldhouse.runtime import shuffle_partitions
 
 UNDETERMINED = "und"
 MAX_GRAM = 4
@@ -23,6 +22,7 @@ DOCUMENT_PROFILE_SIZE = 300
 MAX_LANGUAGES = 500
 MIN_SCORE = 0.3
 
+_RANKING_SLICES = 64
 _SLICE_CHARS = 1 << 18
 _BLOCK_BYTES = 1 << 23
 # Above every code point: n-grams of up to three letters get exact codes, and longer ones a hash.
@@ -69,8 +69,8 @@ def fit_language_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> Language
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
     )
-    # A language's n-grams are first ranked in slices, so that no task sorts them all.
-    slices = F.pmod(F.xxhash64("gram"), F.lit(shuffle_partitions(docs.sparkSession)))
+    # N-grams are first ranked in slices, so the task for a language gets a fixed number at most.
+    slices = F.pmod(F.xxhash64("gram"), F.lit(_RANKING_SLICES))
     for key in (["lang", slices], ["lang"]):
         rank = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("n"), "gram")) - 1
         counts = counts.withColumn("rank", rank).where(F.col("rank") < size)
