@@ -10,15 +10,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.llm.arrays import covered, indexes, let, merged_spans, span
-from fieldhouse.llm.documents import keyed_rows, keyed_texts, lower_ascii, whole_text
+from fieldhouse.llm.documents import (
+    between_spaces,
+    keyed_rows,
+    keyed_texts,
+    lower_ascii,
+    whole_text,
+)
 from fieldhouse.operators.frames import broadcast_if_few, large, totals_by
 from fieldhouse.runtime import Keep, checkpoint, scratch_space
 
 WINDOW_WORDS = 10
 SLOP = 2
 
-# Any run of ASCII letters and digits and of characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are parted by all of ASCII but letters and digits. Listed one by one rather than as ranges,
+# these are tested with a single lookup.
+_PARTING_CODES = [code for code in range(128) if not chr(code).isalnum() and chr(code) != " "]
+_PARTING = "[{}]".format("".join(rf"\x{code:02X}" for code in _PARTING_CODES))
 _BLOCK_POSITIONS = 32
 
 
@@ -78,7 +86,7 @@ def find_contamination(
             F.sort_array(F.collect_set("item_id")).alias("all_items"),
         )
     )
-    n_words = F.regexp_count("text", F.lit(_WORD)).cast("long")
+    n_words = F.size(_words(F.col("text"))).cast("long")
     found = (
         keyed_texts(docs)
         .select("doc", "doc_id", n_words.alias("n_words"))
@@ -105,7 +113,7 @@ def drop_contaminated(
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    return between_spaces(F.regexp_replace(text, _PARTING, " "))
 
 
 def _folded(text: Column) -> Column:
