@@ -5,6 +5,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldhouse.operators.frames import broadcast_if_few
+
 KEY_TYPE = "struct<id: long, version: long>"
 
 _LAST_ID = 2**63 - 1
@@ -35,6 +37,17 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
 
 
+def only_documents(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose ``doc`` is among some stored ``keys``. Few keys cause no shuffle."""
+    return keyed.join(broadcast_if_few(keys.select("doc")), "doc", "left_semi")
+
+
+def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The whole rows whose key is no ``doc`` of some stored ``keys``. Few keys cause no shuffle."""
+    others = keyed_rows(docs).join(broadcast_if_few(keys.select("doc")), "doc", "left_anti")
+    return others.select("row.*")
+
+
 def between_spaces(text: Column) -> Column:
     """The non-empty parts between spaces. This is many times faster than a pattern for words."""
     return F.array_remove(F.split(text, " "), "")

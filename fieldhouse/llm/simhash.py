@@ -11,12 +11,12 @@ from itertools import batched, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.llm.batches import run_starts, whole_groups
 from fieldhouse.llm.bit_planes import BITS, close_pairs, unpack
-from fieldhouse.llm.documents import keyed_rows, keyed_texts
+from fieldhouse.llm.documents import keyed_rows, keyed_texts, only_documents, without_documents
 from fieldhouse.operators.contraction import merge_labels
 from fieldhouse.operators.frames import large, totals_by, union_all
 from fieldhouse.operators.graphs import connected_components, with_component
@@ -74,13 +74,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row, with all its columns, of each group of :func:`group_near_duplicates`.
 
-    It is the first of the group, and only one of its rows if that document is repeated.
+    It is the first of the group, and only one of its rows if that document is repeated. Those rows
+    collapse in every task before they meet, so one document may fill any share of the table.
     """
     groups = group_near_duplicates(docs, shingle_words, radius)
-    copy = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
-    single = keyed_rows(docs).withColumn("copy", copy).where("copy = 1")
-    firsts = groups.where("is_first").select("doc").distinct()
-    return single.join(large(firsts), "doc", "left_semi").select("row.*")
+    sizes = groups.groupBy("doc", "is_first").count()
+    with_surplus = checkpoint(sizes.where("NOT is_first OR count > 1"))
+    repeated_firsts = only_documents(keyed_rows(docs), with_surplus.where("is_first"))
+    once_each = repeated_firsts.dropDuplicates(["doc"]).select("row.*")
+    return without_documents(docs, with_surplus).union(once_each)
 
 
 def link_fingerprints(prints: DataFrame, radius: int, max_bucket: int = MAX_BUCKET) -> DataFrame:

@@ -18,6 +18,14 @@ def corpus_texts(corpus):
     return read_column(corpus, "documents", "text")
 
 
+@pytest.fixture(params=["few keys", "many keys"])
+def keys_are_few(request, monkeypatch):
+    """Run a test once as it is, and once as if no set of keys were small enough to broadcast."""
+    if request.param == "many keys":
+        monkeypatch.setattr("fieldhouse.operators.frames.MAX_BROADCAST_ROWS", 0)
+    return request.param == "few keys"
+
+
 @pytest.fixture(scope="session")
 def tokenizer():
     return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)))

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fieldhouse.llm import reports
 from fieldhouse.llm.bit_planes import close_pairs
@@ -50,11 +51,12 @@ def test_the_report_equals_brute_force(spark, tmp_path, corpus_texts):
     assert_rows(reports.near_duplicates(spark, str(tmp_path)), plain.near_duplicates(texts))
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, keys_are_few):
     first, second, third = (prose(n, 3000) for n in range(3))
     kept = [(2, first), (3, second), (None, third), (7, None)]
     dropped = [(5, f"{first} more"), (None, first), (3, second), (8, ""), (9, " ")]
-    docs = documents(spark, dropped + kept)
+    dropped += [(7, None)] * 3000 + [(None, third), (8, "")] * 2
+    docs = documents(spark, dropped + kept).withColumn("tags", F.create_map(F.lit("id"), "doc_id"))
     remaining = drop_near_duplicates(docs)
     assert remaining.columns == docs.columns
     assert_rows(remaining.select("doc_id", "text"), kept)
