@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from fieldhouse.llm.arrays import covered, indexes, let, merged_spans, span
 from fieldhouse.llm.documents import (
     between_spaces,
-    keyed_rows,
     keyed_texts,
     lower_ascii,
+    only_documents,
     whole_text,
+    without_documents,
 )
 from fieldhouse.operators.frames import broadcast_if_few, large, totals_by
 from fieldhouse.runtime import Keep, checkpoint, scratch_space
@@ -28,6 +29,7 @@ SLOP = 2
 _PARTING_CODES = [code for code in range(128) if not chr(code).isalnum() and chr(code) != " "]
 _PARTING = "[{}]".format("".join(rf"\x{code:02X}" for code in _PARTING_CODES))
 _BLOCK_POSITIONS = 32
+_PROBE = ["term", "partner", "gap"]
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def find_matches(
         postings = keep(build_index(docs)) if index is None else index
         phrases = keep(_windows(benchmark, window_words).select("phrase").distinct())
         plans = keep(_rarest_terms(phrases, postings, keep))
-        places = _intersect(postings, plans, slop, keep)
+        places = keep(_intersect(postings, plans, slop, keep))
         return checkpoint(keep(_compare(keyed_texts(docs), places, plans, window_words, slop)))
 
 
@@ -109,7 +111,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_matches` finds nothing."""
     matched = find_matches(docs, benchmark, window_words, slop).select("doc").distinct()
-    return keyed_rows(docs).join(large(matched), "doc", "left_anti").select("row.*")
+    return without_documents(docs, checkpoint(matched))
 
 
 def _words(text: Column) -> Column:
@@ -159,7 +161,7 @@ def _rarest_terms(phrases: DataFrame, postings: DataFrame, keep: Keep) -> DataFr
 
 
 def _intersect(postings: DataFrame, plans: DataFrame, slop: int, keep: Keep) -> DataFrame:
-    """The postings of a planned term that have its partner at the planned gap, give or take.
+    """Each ``doc``'s ``places`` where a planned term has its partner at their gap, give or take.
 
     The lists meet in short blocks of positions, so a text that repeats two words for pages does
     not pair all their occurrences.
@@ -168,7 +170,7 @@ def _intersect(postings: DataFrame, plans: DataFrame, slop: int, keep: Keep) ->
     def block(position: Column) -> Column:
         return F.floor(position / _BLOCK_POSITIONS)
 
-    probes = keep(plans.select("term", "partner", "gap").distinct())
+    probes = keep(plans.select(_PROBE).distinct())
     expected = F.col("position") + F.col("gap")
     leads = postings.join(broadcast_if_few(probes), "term").withColumn(
         "block", F.explode(F.sequence(block(expected - slop), block(expected + slop)))
@@ -181,14 +183,14 @@ def _intersect(postings: DataFrame, plans: DataFrame, slop: int, keep: Keep) ->
         block(F.col("found_at")) == F.col("block"),
         F.abs(F.col("found_at") - expected) <= slop,
     ]
-    return leads.join(large(partners), meet, "left_semi").drop("block")
+    places = F.collect_set(F.struct(*_PROBE, "position")).alias("places")
+    return leads.join(large(partners), meet, "left_semi").groupBy("doc").agg(places)
 
 
 def _compare(
     texts: DataFrame, places: DataFrame, plans: DataFrame, window_words: int, slop: int
 ) -> DataFrame:
     """Fetch the words around each place, and hold them against the phrases planned there."""
-    probe = ["term", "partner", "gap"]
     reach = window_words - 1 + slop
 
     def with_surroundings(words: Column) -> Column:
@@ -207,11 +209,11 @@ def _compare(
 
         return F.array_min(F.transform("phrase", is_near))
 
-    listed = places.groupBy("doc").agg(F.collect_set(F.struct(*probe, "position")).alias("places"))
     return (
-        texts.join(large(listed), "doc")
+        only_documents(texts, places)
+        .join(large(places), "doc")
         .select("doc", F.inline(let(_words(F.col("text")), with_surroundings)))
-        .join(plans, probe)
+        .join(plans, _PROBE)
         .withColumn("start", F.col("position") - F.col("offset"))
         .where(in_place(slop))
         .select(

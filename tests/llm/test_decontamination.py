@@ -39,7 +39,7 @@ def test_the_report_equals_brute_force(spark, tmp_path, corpus, corpus_texts):
     assert_rows(found, plain.benchmark_overlap(texts, items))
 
 
-def test_proximity_matches_and_odd_rows_with_a_given_index(spark):
+def test_proximity_matches_and_odd_rows_with_a_given_index(spark, keys_are_few):
     exact, near, clean = (10, [7], []), (0, [], [7]), (0, [], [])
     cases = [
         (1, f"so {ITEM}!", exact),

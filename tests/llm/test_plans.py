@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+import corpus_pipeline
 from fieldhouse.llm import reports
 from fieldhouse.runtime import session_settings
 
@@ -34,6 +35,19 @@ def test_built_in_functions_and_joins_on_keys_do_all_the_work(plans_of, report):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plans_of(report))
 
 
+@pytest.mark.parametrize(
+    "stage", [corpus_pipeline.keep_first_of_near_duplicates, corpus_pipeline.drop_benchmark_leaks]
+)
+def test_a_filter_shuffles_texts_only_if_it_drops_many(spark, corpus, capsys, stage, keys_are_few):
+    kept = stage(spark, reports.read_table(spark, corpus, "documents"), corpus)
+    assert kept.collect()
+    kept.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert executed.count("FileScan") == 1
+    # With many keys there is one exchange for them, and one for the texts.
+    assert executed.count("Exchange hashpartitioning") == (0 if keys_are_few else 2)
+
+
 def test_personal_data_takes_one_scan_and_searches_each_text_once(plans_of):
     plan = plans_of(reports.personal_data)
     assert not re.search("Python|Exchange", plan)
