@@ -30,6 +30,12 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def binary_array(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Values of some sizes in bytes that lie end to end, without copying them."""
+    buffers = [None, pa.py_buffer(np.append(0, np.cumsum(sizes))), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Slices whose ``text`` exceeds ``max_bytes`` by at most their last row."""
     for batch in batches:
@@ -38,6 +44,19 @@ def text_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
             yield batch.slice(start, end - start)
 
 
+def full_text_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Blocks with about ``size`` bytes of ``text``, however small or large the batches are."""
+    held, n_bytes = [], 0
+    for part in text_blocks(batches, size // 8 + 1):
+        held.append(part)
+        n_bytes += len(flat_bytes(part["text"])[0])
+        if n_bytes >= size:
+            yield pa.concat_batches(held)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], key: Sequence[str], max_rows: int
 ) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """Each operator applied to a data folder with its production parameters, as a flat report.
 
-The folder holds the Parquet tables ``documents``, ``pages``, ``benchmark`` and ``labels``.
+The folder holds the Parquet tables ``documents``, ``pages``, ``benchmark``, ``labels`` and
+``embeddings``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,13 +9,16 @@ from pyspark.sql import functions as F
 
 from fieldhouse.llm.arrays import covered
 from fieldhouse.llm.articles import extract_articles
+from fieldhouse.llm.collocations import mine_collocations, top_collocations
 from fieldhouse.llm.decontamination import find_contamination
 from fieldhouse.llm.documents import in_fold
+from fieldhouse.llm.infilling import fill_in_middle, restored_text
 from fieldhouse.llm.language import fit_language_profiles, identify_languages
 from fieldhouse.llm.packing import pack_pieces
 from fieldhouse.llm.personal_data import RECOGNISERS, find_personal_data
 from fieldhouse.llm.quality_model import fit_quality_model, score_quality
 from fieldhouse.llm.quality_rules import apply_quality_rules
+from fieldhouse.llm.range_join import group_similar_vectors
 from fieldhouse.llm.repeats import remove_repeats
 from fieldhouse.llm.simhash import group_near_duplicates
 from fieldhouse.llm.tokens import tokenize_pieces
@@ -136,3 +140,23 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts of flaws and of its source's boilerplate, and whether it is kept."""
     return apply_quality_rules(read_texts(spark, data_dir)).drop("text")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many near copies each vector has under its label, and the first vector of its group."""
+    return group_similar_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for infilling, with digests of its output and of the way back."""
+    examples = fill_in_middle(read_texts(spark, data_dir))
+    digests = {
+        "output_sha256": F.sha2("output", 256),
+        "restored_sha256": F.sha2(restored_text(F.col("output"), F.col("form")), 256),
+    }
+    return examples.withColumns(digests).drop("output")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's most tightly bound phrases."""
+    return top_collocations(mine_collocations(read_texts(spark, data_dir)))
