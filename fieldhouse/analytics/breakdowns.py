@@ -13,6 +13,7 @@ from fieldhouse.functions.json_text import enveloped_value, is_intact, read_enve
 from fieldhouse.model.tables import SIDES
 from fieldhouse.operators.frames import (
     broadcast_if_few,
+    large,
     spread_over_cores,
     union_all,
     with_computed_once,
@@ -119,18 +120,23 @@ def season_breakdown_tables(
 def _season_sides(store: Store) -> DataFrame:
     """Sides with a breakdown, and the ``event_key`` and ``year`` of their match, which is stored.
 
-    Nearly every match's key spells out both. Only the others are joined, so that the breakdowns
-    stay where they are read.
+    Nearly every match's key spells out both. Only the others, and the keys that lack their match,
+    are joined, so that the breakdowns stay where they are read.
     """
     spelled = F.expr("""struct(
         substring_index(match_key, '_', 1) AS event_key,
         try_cast(left(match_key, 4) AS int) AS year)""")
     matches = with_event(match_headers(store), store, "year")
     origins = matches.select("match_key", F.struct("event_key", "year").alias("origin"))
-    irregular = checkpoint(origins.where(F.col("origin") != spelled))
+    keys = store.read(SIDES).select("match_key").distinct()
+    traced = keys.join(large(origins), "match_key", "left")
+    irregular = checkpoint(
+        traced.where(~F.col("origin").eqNullSafe(spelled)).selectExpr("*", "origin IS NULL AS lost")
+    )
     return (
         spread_over_cores(store.read(SIDES).where("score_breakdown IS NOT NULL"))
         .join(broadcast_if_few(irregular), "match_key", "left")
+        .where("lost IS NOT TRUE")
         .withColumn("origin", F.coalesce("origin", spelled))
         .select("origin.*", *SIDES.columns)
     )

@@ -6,9 +6,10 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # The instant at which jobs and reports run when the caller names none. It is fixed so that they
 # are repeatable; the command line passes the current time instead.
@@ -88,6 +89,15 @@ def scratch_table(rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def observed[T](
+    rows: DataFrame, write: Callable[[DataFrame], T], **aggregates: Column
+) -> tuple[T, dict[str, Any]]:
+    """Write rows as they are, and take aggregates of them on the way instead of in another job."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return write(rows.observe(observation, *named)), observation.get
+
+
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[Keep]:
     """Give a block a function that keeps frames as scratch tables, and remove those afterwards.
@@ -123,6 +133,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows in another session of the application, whose settings then apply to them."""
+    name = f"fieldhouse_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors, partitioned as they are, for the length of a block."""

@@ -96,3 +96,15 @@ def test_a_team_that_plays_everywhere_gets_many_pages(spark, tmp_path, any_key_m
     expected = list(store_reports.export_team_documents(folder))
     assert_rows(export_team_documents(spark, folder, f"{tmp_path}/documents"), expected)
     assert spark.read.text(f"{tmp_path}/documents/year=2024").count() == len(expected) == 26
+
+
+def test_sides_without_a_stored_match_or_tournament_are_ignored(spark, tmp_path):
+    keys = ["2024a_qm1", "2024b_qm1", "2024a_qm2"]
+    folder = write_folder(
+        tmp_path,
+        comp_events=[{"key": "2024a", "year": 2024}],
+        comp_matches=[{"key": key, "event_key": key[:5]} for key in keys[:2]],
+        match_alliances=[{"match_key": key, "score_breakdown": '{"ramp": 1}'} for key in keys],
+    )
+    profile = breakdown_field_profile(spark, folder)
+    assert_rows(profile.select("year", "path", "n_sides"), [(2024, "ramp", 1)])
