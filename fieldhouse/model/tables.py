@@ -57,26 +57,47 @@ class ForeignKey:
 class Partitioning:
     """Rows are kept in folders ``<name>=<value>``. The SQL ``value`` never changes for a row.
 
-    With ``spread_by``, the rows of one value are divided further by a hash of that SQL.
+    With SQL for a row's ``tournament``, they are divided further by its week and by a hash of it.
     """
 
     name: str
+    type: str
     value: str
-    spread_by: str | None = None
+    tournament: str | None = None
 
-    def value_among(self, buckets: int) -> str:
-        if self.spread_by is None:
-            return self.value
-        return f"concat({self.value}, '-', pmod(hash({self.spread_by}), {buckets}))"
+    @property
+    def columns(self) -> dict[str, str]:
+        """The types of the columns that name a row's folder."""
+        finer = {"closing_week": "int", "bucket": "int"} if self.tournament else {}
+        return {self.name: self.type} | finer
 
 
 def by_tournament(column: str) -> Partitioning:
-    """Partition by the season, or 0, and the bucket of the tournament in a key or an endpoint."""
+    """Partition by the tournament in a key or an endpoint, and first by its season, or 0."""
     season, tournament = (
         f"regexp_extract({column}, '^(?:/event/)?({part})')"
         for part in ("(?:19|20)[0-9][0-9]", "[^_/]*")
     )
-    return Partitioning("part", f"int(concat('0', {season}))", spread_by=tournament)
+    return Partitioning("season", "int", f"int(concat('0', {season}))", tournament)
+
+
+def by_day(name: str, instant: str) -> Partitioning:
+    """Partition by the UTC date of an instant."""
+    days = f"int(floor(unix_seconds({instant}) / (24 * 3600)))"
+    return Partitioning(name, "date", f"date_from_unix_date({days})")
+
+
+# What an audited row remembers of the responses that supplied it: the one whose values it holds,
+# the first, their number, whether they had several endpoints, and whether the row is older than
+# all of them. Tables that no load has written yet read as nulls here.
+PROVENANCE = (
+    Field("source_seq", "bigint"),
+    Field("source_endpoint"),
+    Field("first_seq", "bigint"),
+    Field("n_responses", "bigint"),
+    Field("is_shared", "boolean"),
+    Field("was_stored", "boolean"),
+)
 
 
 @dataclass(frozen=True)
@@ -116,6 +137,11 @@ class Table:
         audit = tuple(Field(name, "timestamp", required=True) for name in AUDIT_COLUMNS)
         return self.fields + audit if self.audited else self.fields
 
+    @property
+    def file_fields(self) -> tuple[Field, ...]:
+        """What the store's files hold: beyond the table's columns, the provenance of its rows."""
+        return self.stored_fields + PROVENANCE if self.audited else self.fields
+
     @property
     def casts(self) -> list[str]:
         """A SQL select list of the stored columns, each cast to its declared type."""
@@ -357,21 +383,31 @@ _JUDGED_RESPONSE = {
     "reason": "string",
 }
 
+_BY_RUN_DATE = by_day("run_date", "run_time")
+
 # What the loads did with each response in their scope. Its ``flaw`` is the ``reason`` to reject it
-# only if it was not skipped as unchanged.
+# only if it was not skipped as unchanged. Where a late response alters that, another entry follows
+# with a higher ``revision``. The ``effect`` is 1 if an entry loads the response, and -1 if it takes
+# that back.
 LEDGER = derived_table(
     "load_ledger",
-    ("seq",),
-    by_tournament("endpoint"),
+    ("seq", "revision"),
+    _BY_RUN_DATE,
     **_JUDGED_RESPONSE,
     outcome="string",
     flaw="string",
+    previous_etag="string",
     is_late="boolean",
+    revision="int",
+    effect="int",
     rows_by_table="map<string,bigint>",
     dropped_teams="array<string>",
 )
 
 # The rejected responses, kept whole for inspection.
-QUARANTINE = derived_table(
-    "quarantine", ("seq",), by_tournament("endpoint"), **_JUDGED_RESPONSE, body="string"
+QUARANTINE = derived_table("quarantine", ("seq",), _BY_RUN_DATE, **_JUDGED_RESPONSE, body="string")
+
+# The week of the year in which each tournament was first scheduled to end. It never changes.
+CLOSING_WEEKS = derived_table(
+    "closing_weeks", ("tournament",), tournament="string", closing_week="int"
 )

@@ -1,7 +1,5 @@
 """Change detection by version tag. A null or empty etag says nothing about the version."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,19 +18,15 @@ def with_stored_etag(rows: DataFrame, etags: DataFrame, name: str) -> DataFrame:
 
 
 def with_previous_etag(
-    responses: DataFrame,
-    etags: DataFrame,
-    counts: str = "true",
-    blocks: str | None = None,
-    order: Sequence[str] = ("seq",),
+    responses: DataFrame, etags: DataFrame, counts: str = "true", blocks: str | None = None
 ) -> DataFrame:
     """Add ``previous_etag``: the endpoint's last tag before this response, or else the stored one.
 
-    Only responses that meet the SQL condition ``counts`` pass their tag on. ``blocks`` and
-    ``order`` are as in :func:`fieldhouse.operators.sequences.fold_earlier`.
+    Only responses that meet the SQL condition ``counts`` pass their tag on. ``blocks`` is
+    as in :func:`fieldhouse.operators.sequences.fold_earlier`.
     """
     tag = F.expr(f"IF({HAS_ETAG} AND ({counts}), etag, NULL)")
-    chained = fold_earlier(responses, ["endpoint"], order, blocks, previous_etag=last_of(tag))
+    chained = fold_earlier(responses, ["endpoint"], ["seq"], blocks, previous_etag=last_of(tag))
     return (
         with_stored_etag(chained, etags, "stored_etag")
         .withColumn("previous_etag", F.coalesce("previous_etag", "stored_etag"))

@@ -31,7 +31,12 @@ def large(rows: DataFrame) -> DataFrame:
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Count stored, narrow rows, and mark them to be broadcast, or shuffled if they are many."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else large(rows)
+    return F.broadcast(rows) if are_few(rows.count()) else large(rows)
+
+
+def are_few(n_rows: int) -> bool:
+    """Whether so many narrow rows may be broadcast."""
+    return n_rows <= MAX_BROADCAST_ROWS
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Column | str = "seq") -> DataFrame:

@@ -1,64 +1,73 @@
-"""Responses that reach a load only after a newer, valid one of their endpoint has been judged.
+"""Responses that reach a load only after a newer one of their endpoint has been judged.
 
-Such a *late* response still counts, because pages list slices and nothing is ever deleted. It
-supplies the rows that no newer response of its endpoint has listed, and leaves the etag alone.
+Such a *late* response takes its place in its endpoint's chain of etags, and those that overtook it
+are decided again. One that was skipped for repeating an etag may now be a change, and is loaded.
+One that was loaded may now repeat the late one's etag, and no longer counts as the source of its
+rows. Whether a response is valid, and which teams it keeps, stays as it was first judged.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldhouse.model.tables import Table
-from fieldhouse.operators.frames import totals_by
-from fieldhouse.operators.sequences import fold_earlier, least_of
-from fieldhouse.operators.validation import IS_VALID, kept_rows
-from fieldhouse.runtime import checkpoint
+from fieldhouse.operators.frames import latest_per_key, totals_by, union_all
+from fieldhouse.operators.validation import decide
 
 
-def with_lateness(judged: DataFrame, ledger: DataFrame, many_runs: bool) -> DataFrame:
-    """Add ``is_late``. With ``many_runs``, a response of an earlier run among these counts too."""
-    newest = totals_by(ledger.where(IS_VALID), ["endpoint"], valid_to=F.max("seq"))
-    is_late = F.col("seq") < F.col("valid_to")
-    compared = judged
-    if many_runs:
-        first_run = least_of(F.when(F.expr(IS_VALID), F.col("run_time")))
-        backwards = checkpoint(judged.withColumn("recency", -F.col("seq")))
-        compared = fold_earlier(backwards, ["endpoint"], ["recency"], newer_run=first_run)
-        is_late |= F.col("newer_run") < F.col("run_time")
-    compared = compared.join(newest, "endpoint", "left")
-    return compared.select(*judged.columns, is_late.eqNullSafe(True).alias("is_late"))
+def latest_entries(ledger: DataFrame) -> DataFrame:
+    """The entry that now holds for each response."""
+    return latest_per_key(ledger, ["seq"], F.expr("coalesce(revision, 0)"))
 
 
-def overtakers(late: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The ledger's valid responses that are newer than a late one of their endpoint."""
-    oldest = totals_by(late, ["endpoint"], oldest=F.min("seq"))
-    return ledger.where(IS_VALID).join(oldest, "endpoint").where("seq > oldest").drop("oldest")
+def overtakers(responses: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ledger's responses that are newer than one of these of their endpoint, to be revised."""
+    oldest = totals_by(responses, ["endpoint"], oldest=F.min("seq"), arrival=F.min("run_time"))
+    newer = latest_entries(ledger.join(oldest, "endpoint").where("seq > oldest"))
+    return (
+        newer.withColumn("revision", F.expr("coalesce(revision, 0) + 1"))
+        .drop("oldest", "run_time", "reason", "effect")
+        .withColumnsRenamed(
+            {"arrival": "run_time", "previous_etag": "etag_was", "outcome": "outcome_was"}
+        )
+    )
 
 
-def without_superseded(
-    rows: DataFrame, newer: DataFrame, stored: DataFrame, table: Table, many_runs: bool
+def new_entries(
+    judged: DataFrame, newer: DataFrame | None, etags: DataFrame, blocks: str
 ) -> DataFrame:
-    """Drop those of the table's late ``rows`` whose key a ``newer`` response has already listed.
+    """The ledger entries of judged responses, and of the ``newer`` ones whose predecessor changes.
 
-    Where a newer body is no longer at hand, every key that is ``stored`` is taken to be among its.
+    Those are their :func:`overtakers`, if they have any.
     """
-    key = list(table.key)
-    origin = ["endpoint", "seq", "run_time"]
-    overtook = "theirs.endpoint = ours.endpoint AND theirs.seq > ours.seq"
-    if many_runs:
-        overtook += " AND theirs.run_time < ours.run_time"
-    same_key = " AND ".join(f"theirs.{name} = ours.{name}" for name in key)
-    listed = newer.selectExpr(*origin, f"inline({kept_rows(table)})").select(*origin, *key)
-    late = checkpoint(rows.where("is_late"))
-    unknown = totals_by(
-        newer.where("verdict = 'missing'"),
-        ["endpoint"],
-        seq=F.max("seq"),
-        run_time=F.min("run_time"),
+    if newer is None:
+        decided = decide(judged, etags, blocks)
+        return decided.selectExpr("*", "false AS is_late", "int(outcome = 'loaded') AS effect")
+    chains = totals_by(newer, ["endpoint"], start=F.min_by("etag_was", "seq"), newest=F.max("seq"))
+    starts = (
+        etags.join(chains, "endpoint", "left_anti")
+        .select("endpoint", "etag")
+        .union(chains.select("endpoint", "start"))
+    )
+    arrivals = judged.join(chains, "endpoint", "left").selectExpr(
+        *judged.columns, "(seq < newest) IS TRUE AS is_late"
     )
-    assumed = late.select("endpoint", *key).join(unknown, "endpoint").join(stored, key, "left_semi")
-    unlisted = late.alias("ours").join(
-        listed.unionByName(assumed).alias("theirs"),
-        F.expr(f"{overtook} AND {same_key}"),
-        "left_anti",
+    return (
+        decide(union_all([arrivals, newer]), starts, blocks)
+        .where("outcome_was IS NULL OR previous_etag IS DISTINCT FROM etag_was")
+        .withColumn("effect", F.expr("int(outcome = 'loaded') - int(outcome_was <=> 'loaded')"))
+    )
+
+
+def loaded_within(ledger: DataFrame, spans: DataFrame) -> DataFrame:
+    """The loaded responses in some spans of an ``endpoint`` or, if that is null, of a ``feed``.
+
+    Each gets the ``run_time`` of its span.
+    """
+    owned = spans.withColumn("owner", F.coalesce("endpoint", "feed"))
+    bounds = {"low": F.min("low"), "high": F.max("high"), "run_time": F.min("run_time")}
+    within = (
+        ledger.drop("run_time")
+        .withColumn("owner", F.explode(F.array("endpoint", "feed")))
+        .join(totals_by(owned, ["owner"], **bounds), "owner")
+        .where("seq BETWEEN low AND high")
     )
-    return rows.where("NOT is_late").unionByName(unlisted)
+    return latest_entries(within.select(*ledger.columns)).where("outcome = 'loaded'")

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.functions.json_text import same_json
 from fieldhouse.model.tables import Table
-from fieldhouse.operators.frames import latest_per_key
+from fieldhouse.operators import provenance
+from fieldhouse.operators.sequences import earlier_rows
 
 
 def upsert(
@@ -16,25 +17,41 @@ def upsert(
     """Merge ``incoming``, which has one row per key, into ``stored``. Nothing is deleted.
 
     The columns that ``incoming`` has are overwritten, nulls included, and the others stay. ``key``
-    defaults to the table's own.
+    defaults to the table's own. If both sides have their provenance, the values of the newer
+    response count.
 
     In an audited table, inserted and changed rows are stamped with their incoming ``run_time``,
     and ``updated_at`` with ``revised_at`` where :func:`fold_runs` has set one.
     """
     key = list(key or table.key)
     supplied = [name for name in table.columns if name in incoming.columns and name not in key]
-    values = {name: f"old.{name}" for name in table.columns}
-    values |= {name: name for name in key}
+    kept = [field.name for field in table.file_fields if field.name in stored.columns]
+    values = {name: name if name in key else f"old.{name}" for name in kept}
     values |= {name: f"IF(_outcome = 'unchanged', old.{name}, new.{name})" for name in supplied}
     if table.audited:
         revised = "new.revised_at" if "revised_at" in incoming.columns else "NULL"
         changed = "IF(_outcome <> 'unchanged', new.run_time, NULL)"
         values["created_at"] = "coalesce(old.created_at, new.run_time)"
         values["updated_at"] = f"coalesce({revised}, {changed}, old.updated_at)"
-    paired = _paired(stored, incoming, table, key, supplied)
+    if "withdrawn_seq" in incoming.columns:
+        values |= provenance.MERGED_PROVENANCE
+        paired = _paired(stored, incoming, table, key, supplied, provenance.NEW_PREVAILS)
+        paired = paired.where("_stored OR new.source_seq IS NOT NULL")
+    else:
+        paired = _paired(stored, incoming, table, key, supplied)
     return paired.selectExpr(*[f"{value} AS {name}" for name, value in values.items()])
 
 
+def touched_by(stored: DataFrame, few_keys: DataFrame) -> DataFrame:
+    """The stored rows that have one of some keys, which are known to be few. None is shuffled."""
+    return stored.join(F.broadcast(few_keys), few_keys.columns, "left_semi")
+
+
+def untouched_by(stored: DataFrame, few_keys: DataFrame) -> DataFrame:
+    """The rows that :func:`touched_by` leaves out. A merge can pass them on where they are."""
+    return stored.join(F.broadcast(few_keys), few_keys.columns, "left_anti")
+
+
 def with_outcomes(before: DataFrame, after: DataFrame, table: Table) -> DataFrame:
     """The rows of ``after``, each with its ``outcome``: inserted, updated or unchanged."""
     paired = _paired(before, after, table, table.key, table.value_columns).where("_incoming")
@@ -70,38 +87,48 @@ def column_changes(before: DataFrame, after: DataFrame, table: Table) -> DataFra
     return old.join(new, same_key, "full").agg(entries).select(F.inline("entries"))
 
 
-def fold_runs(versions: DataFrame, table: Table) -> DataFrame:
+def fold_runs(versions: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     """Reduce the row versions of many runs to one upsert that has the effect of all of them.
 
-    Each key gets its last values, the ``run_time`` of the first run that supplied it, and as
-    ``revised_at`` that of the last later run that changed it. A key has one row per run at most.
+    Each key gets its newest values, the ``run_time`` of the first run that supplied any newer than
+    the ``stored`` ones, and as ``revised_at`` that of the last later run that changed them. A key
+    has one row per run at most in the window.
     """
-    per_run = latest_per_key(versions, [*table.key, "run_time"])
-    values = F.struct(*table.columns)
-    history = Window.partitionBy(*table.key).orderBy("run_time")
-    steps = per_run.select(
-        *table.key, "run_time", values.alias("new"), F.lag(values).over(history).alias("old")
+    held = stored.where("source_seq IS NOT NULL").selectExpr(*table.key, "source_seq AS held_seq")
+    per_run = (
+        provenance.newest_versions(versions, table, apart=["run_time"])
+        .join(held, list(table.key), "left")
+        .withColumn("fresh_seq", F.expr("IF(source_seq < held_seq, NULL, source_seq)"))
+        .withColumn("new", F.struct(*table.value_columns, "source_endpoint", "fresh_seq"))
     )
-    revised = F.col("old").isNotNull() & ~_same_values(table, table.value_columns)
+    before = F.max_by("new", "fresh_seq").over(earlier_rows(table.key, ["run_time"]))
+    revised = F.expr("new.fresh_seq > old.fresh_seq") & ~_same_values(table, table.value_columns)
     return (
-        steps.groupBy(*table.key)
+        per_run.withColumns({"old": before, "version": F.col("new")})
+        .groupBy(*table.key)
         .agg(
-            F.max_by("new", "run_time").alias("latest"),
-            F.min("run_time").alias("run_time"),
+            *provenance.combined(),
+            F.expr("min(struct(fresh_seq IS NULL, run_time)).run_time AS run_time"),
             F.max(F.when(revised, F.col("run_time"))).alias("revised_at"),
         )
-        .select("latest.*", "run_time", "revised_at")
+        .select("*", "version.*")
+        .drop("version", "fresh_seq")
     )
 
 
 def _paired(
-    stored: DataFrame, incoming: DataFrame, table: Table, key: Sequence[str], compared: list[str]
+    stored: DataFrame,
+    incoming: DataFrame,
+    table: Table,
+    key: Sequence[str],
+    compared: list[str],
+    prevails: str = "_incoming",
 ) -> DataFrame:
     old = stored.withColumn("_stored", F.lit(True)).alias("old")
     new = incoming.withColumn("_incoming", F.lit(True)).alias("new")
     outcome = (
         F.when(F.col("_stored").isNull(), "inserted")
-        .when(F.col("_incoming") & ~_same_values(table, compared), "updated")
+        .when(F.expr(prevails) & ~_same_values(table, compared), "updated")
         .otherwise("unchanged")
     )
     return old.join(new, list(key), "full").select("*", outcome.alias("_outcome"))

@@ -4,7 +4,7 @@ A status-200 response is *sound* if its body is one complete JSON value of its f
 shape. The bodies ``null`` and ``[]`` are sound in every feed and hold no records.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache, reduce
 from operator import or_
 
@@ -17,12 +17,13 @@ from fieldhouse.functions.text import fully_matches
 from fieldhouse.model.feeds import OK, Feed
 from fieldhouse.operators.frames import (
     MAX_BROADCAST_ROWS,
-    broadcast_if_few,
+    are_few,
+    large,
     latest_per_key,
     spread_over_cores,
     with_computed_once,
 )
-from fieldhouse.runtime import checkpoint
+from fieldhouse.runtime import checkpoint, observed
 
 IS_SOUND = "verdict IN ('ok', 'empty')"
 
@@ -39,8 +40,11 @@ def once_each(responses: DataFrame) -> DataFrame:
 
     The headers tell which those are. If they are too many to broadcast, all bodies are shuffled.
     """
-    repeated = checkpoint(responses.groupBy("seq").count().where("count > 1").select("seq"))
-    if repeated.count() > MAX_BROADCAST_ROWS:
+    twice = responses.groupBy("seq").count().where("count > 1").select("seq")
+    repeated, seen = observed(twice, checkpoint, n_rows=F.count("*"))
+    if not seen["n_rows"]:
+        return spread_over_cores(responses)
+    if seen["n_rows"] > MAX_BROADCAST_ROWS:
         return without_copies(responses)
     singles, copies = (
         responses.join(F.broadcast(repeated), "seq", how) for how in ("left_anti", "left_semi")
@@ -66,14 +70,20 @@ def feed_responses(log: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return answered.withColumns(derived).where(belongs_to(feeds))
 
 
-def with_bodies(headers: DataFrame, log: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Add to stored rows that name responses of the feeds by ``seq`` their ``body``, or null.
+def with_bodies(
+    headers: DataFrame, log_since: Callable[[int], DataFrame], feeds: Sequence[Feed]
+) -> DataFrame:
+    """Add to rows that name responses of the feeds by ``seq`` their ``body``, or null.
 
-    Choosing responses by their headers moves no bodies, and those of older row groups stay unread.
+    ``log_since`` gives a part of the log that holds all of it from some ``seq`` on. Choosing
+    responses by their headers moves no bodies, and those of older row groups stay unread.
     """
-    first_seq = headers.agg(F.min("seq")).first()[0]
-    recent = feed_responses(log, feeds).where(F.col("seq") >= first_seq).select("seq", "body")
-    wanted = recent.join(broadcast_if_few(headers.select("seq")), "seq", "left_semi")
+    headers, seen = observed(headers, checkpoint, n_rows=F.count("*"), first=F.min("seq"))
+    if not seen["n_rows"]:
+        return headers.selectExpr("*", "string(NULL) AS body")
+    recent = feed_responses(log_since(seen["first"]), feeds).where(F.col("seq") >= seen["first"])
+    named = (F.broadcast if are_few(seen["n_rows"]) else large)(headers.select("seq"))
+    wanted = recent.select("seq", "body").join(named, "seq", "left_semi")
     return headers.join(without_copies(wanted), "seq", "left")
 
 

@@ -6,6 +6,7 @@ of them at once: judge each, then carry the last valid etag forward along each e
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,10 +18,11 @@ from fieldhouse.operators import rules
 from fieldhouse.operators.etags import IS_NEW_VERSION, with_previous_etag
 from fieldhouse.operators.frames import union_all
 from fieldhouse.operators.payloads import IS_SOUND
+from fieldhouse.runtime import run_concurrently
 
-# Gives the keys of a parent table. If they have a ``since`` column, a key with a value there is
-# visible only to responses whose ``turn`` is at least that value.
-type Parents = Callable[[Table], DataFrame]
+# Gives those keys of a parent table that begin with one of some values. If they have a ``since``
+# column, a key with a value there is visible only to responses whose ``turn`` is at least that.
+type Parents = Callable[[Table, DataFrame], DataFrame]
 
 # The tables that keep only the teams on the requested tournament's roster.
 ROSTERED_TABLES = (tables.APPEARANCES, tables.RANKINGS, tables.PICKS)
@@ -121,6 +123,7 @@ def judge(
             "feed",
             "etag",
             "run_time",
+            "revision" if "revision" in responses.columns else "0 AS revision",
             "dropped_teams",
             f"map_filter(map({counts}), (name, n_rows) -> n_rows > 0) AS rows_by_table",
             f"CASE {' '.join(cases)} END AS flaw",
@@ -128,42 +131,33 @@ def judge(
     )
 
 
-def decide(judged: DataFrame, etags: DataFrame, blocks: str, order: Sequence[str]) -> DataFrame:
-    """Give each judged response its ``outcome``: ``unchanged``, ``rejected`` or ``loaded``.
-
-    One that ``is_late`` stands outside its endpoint's chain of etags.
-    """
-    is_new = f"(is_late OR {IS_NEW_VERSION})"
-    is_loaded = f"{is_new} AND {IS_VALID}"
-    chained = with_previous_etag(judged, etags, f"{IS_VALID} AND NOT is_late", blocks, order)
-    return chained.withColumns(
-        {
-            "outcome": F.expr(f"IF({is_loaded}, 'loaded', IF({is_new}, 'rejected', 'unchanged'))"),
-            "reason": F.expr(f"IF({is_new}, flaw, NULL)"),
-            "rows_by_table": F.expr(f"IF({is_loaded}, rows_by_table, NULL)"),
-        }
+def decide(judged: DataFrame, etags: DataFrame, blocks: str) -> DataFrame:
+    """Give each judged response its ``outcome``: ``unchanged``, ``rejected`` or ``loaded``."""
+    return with_previous_etag(judged, etags, IS_VALID, blocks).selectExpr(
+        "*",
+        f"IF({IS_NEW_VERSION}, IF({IS_VALID}, 'loaded', 'rejected'), 'unchanged') AS outcome",
+        f"IF({IS_NEW_VERSION}, flaw, NULL) AS reason",
     )
 
 
 def _with_findings(responses: DataFrame, filled: Sequence[Table], parents: Parents) -> DataFrame:
     """Add the lists of what the lookups missed. They are null if nothing was missed.
 
-    Only each response's distinct keys are shuffled to look them up. Its rows stay where they are.
+    Only each response's distinct keys are shuffled to look them up, and only the part of a parent
+    table that they can be in. The responses' rows stay where they are.
     """
     lookups = [lookup for lookup in _LOOKUPS if lookup.table in filled]
     if not lookups:
         return responses.withColumns(dict.fromkeys(_FINDINGS, F.lit(None).cast("array<string>")))
-    wanted = ", ".join(
-        f"""transform(array_distinct(array_compact({among})), one -> struct(
-            '{finding}' AS finding, '{parent.name}' AS parent, array({key}) AS parent_key))"""
-        for _, finding, among, parent, key in lookups
-    )
-    stored = union_all(
-        parents(parent)
-        .selectExpr("*", f"'{parent.name}' AS stored", f"array({', '.join(parent.key)}) AS held")
-        .drop(*parent.key)
-        for parent in dict.fromkeys(lookup.parent for lookup in lookups)
-    )
+
+    def held(parent: Table) -> DataFrame:
+        asked = _asked(responses, [lookup for lookup in lookups if lookup.parent is parent])
+        keys = parents(parent, asked.selectExpr(f"parent_key[0] AS {parent.key[0]}"))
+        named = [f"'{parent.name}' AS stored", f"array({', '.join(parent.key)}) AS held"]
+        return keys.selectExpr("*", *named).drop(*parent.key)
+
+    searches = [partial(held, parent) for parent in dict.fromkeys(one.parent for one in lookups)]
+    stored = union_all(run_concurrently(responses.sparkSession, searches))
     is_found = "parent = stored AND parent_key = held"
     if "since" in stored.columns:
         is_found += " AND (since IS NULL OR since <= turn)"
@@ -172,7 +166,7 @@ def _with_findings(responses: DataFrame, filled: Sequence[Table], parents: Paren
         for name in _FINDINGS
     ]
     missed = (
-        responses.selectExpr("*", f"inline(concat({wanted}))")
+        _asked(responses, lookups)
         .join(stored, F.expr(is_found), "left_anti")
         .groupBy("seq")
         .agg(*lists)
@@ -180,6 +174,16 @@ def _with_findings(responses: DataFrame, filled: Sequence[Table], parents: Paren
     return responses.join(missed, "seq", "left")
 
 
+def _asked(responses: DataFrame, lookups: Sequence[_Lookup]) -> DataFrame:
+    """One row for each ``parent_key`` that a response looks up in a ``parent`` table."""
+    wanted = ", ".join(
+        f"""transform(array_distinct(array_compact({among})), one -> struct(
+            '{finding}' AS finding, '{parent.name}' AS parent, array({key}) AS parent_key))"""
+        for _, finding, among, parent, key in lookups
+    )
+    return responses.selectExpr("*", f"inline(concat({wanted}))")
+
+
 def _breaches(filled: Sequence[Table], rule: rules.Rule) -> list[str]:
     found = (rules.offending_values(table, rule) for table in filled)
     return [f"size({values}) > 0" for by_column in found for values in by_column.values()]

@@ -10,18 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.functions.endpoints import requested_in
+from fieldhouse.model import tables
 from fieldhouse.model.feeds import LISTING_FEEDS, RESULT_FEEDS, ROSTER_FEED, TEAM_FEED, Feed
 from fieldhouse.model.tables import ETAGS, LEDGER, QUARANTINE, ROSTERS, STORE_TABLES, Table
 from fieldhouse.operators.etags import HAS_ETAG
-from fieldhouse.operators.frames import broadcast_if_few, latest_per_key, union_all
-from fieldhouse.operators.lateness import overtakers, with_lateness, without_superseded
+from fieldhouse.operators.frames import are_few, large, union_all
+from fieldhouse.operators.lateness import loaded_within, new_entries, overtakers
 from fieldhouse.operators.merge import fold_runs
 from fieldhouse.operators.normalize import FEED_OF, tables_of, with_row_lists
-from fieldhouse.operators.payloads import belongs_to, parse, with_bodies, without_copies
-from fieldhouse.operators.scopes import before_page_cutoff
+from fieldhouse.operators.payloads import IS_SOUND, belongs_to, parse, with_bodies, without_copies
+from fieldhouse.operators.provenance import newest_versions, successor_spans
+from fieldhouse.operators.scopes import before_page_cutoff, current_season
 from fieldhouse.operators.sequences import hot_key_blocks
-from fieldhouse.operators.validation import IS_VALID, decide, judge, kept_rows
-from fieldhouse.runtime import cached, checkpoint, run_concurrently, scratch_table
+from fieldhouse.operators.validation import IS_VALID, judge, kept_rows
+from fieldhouse.plans.ledger import Recorded, record
+from fieldhouse.runtime import cached, checkpoint, observed, run_concurrently
+from fieldhouse.sources.intake import LogFiles
 from fieldhouse.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -29,7 +33,7 @@ logger = logging.getLogger(__name__)
 # The feeds that are judged together. Each wave is checked against the tables of those before it.
 _WAVES = (LISTING_FEEDS, (ROSTER_FEED,), RESULT_FEEDS)
 # What a row remembers of its response until it is merged.
-_ORIGIN = ("endpoint", "seq", "run_time", "is_late", "turn")
+_ORIGIN = ("endpoint", "seq", "run_time", "effect", "turn")
 
 
 def log_write(table: Table) -> None:
@@ -56,125 +60,213 @@ class Options:
 
 
 DEFAULT_OPTIONS = Options()
+# Merges only the tables that a verdict depends on.
+REHEARSAL = Options(merged_tables=(tables.TEAMS, tables.EVENTS, ROSTERS))
 
 
 @dataclass
 class Loader:
     """Writes responses into a store. The caller commits, which publishes them all at once.
 
-    The ``log`` is where the bodies of responses that were judged before are looked up again.
+    A loader takes each feed once, and goes by the ledger as it was when the loader was made. The
+    ``log`` is where the bodies of responses that were judged before are looked up again. Without
+    one, the caller promises that no response is late. ``run_time`` tells the current season.
 
     Results normally see all rosters that are loaded with them. If the responses have a ``turn``
     column, each sees only the roster entries that were stored by the end of its own turn.
     ``arrivals`` does the same for other parents: it holds the keys of stored rows and ``since``,
-    the first turn at which they are visible. ``many_runs`` says that responses differ in their
-    ``run_time``.
+    the first turn at which they are visible. ``many_runs`` says that responses differ in their own
+    ``run_time``, which is then their turn.
     """
 
     store: Store
-    log: DataFrame
+    log: DataFrame | LogFiles | None
+    run_time: datetime
     options: Options = DEFAULT_OPTIONS
     many_runs: bool = False
     arrivals: dict[Table, DataFrame] = field(default_factory=dict)
+    history: DataFrame | None = field(init=False)
+
+    def __post_init__(self):
+        may_be_late = self.log is not None and self.store.has(LEDGER)
+        self.history = self.store.read(LEDGER) if may_be_late else None
 
     def load(self, responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-        """Load the feeds' responses, each with its ``run_time``, and return their ledger rows."""
+        """Load the feeds' responses, each with its ``run_time``; return the new ledger entries."""
+        spark = self.store.spark
         # The cache stays partitioned by seq, as dropping copies left it, so that no later join by
         # seq moves the rows again. Lost blocks are recomputed from the log.
         with cached(_row_lists(without_copies(responses), feeds)) as lists:
-            position = "unix_seconds(run_time)" if self.many_runs else "seq"
-            blocks = hot_key_blocks(lists, ["endpoint"], position)
-            history = self.store.read(LEDGER, near=lists)
-            parsed = before_page_cutoff(lists, history) if TEAM_FEED in feeds else lists
-            waves = filter(None, ([feed for feed in wave if feed in feeds] for wave in _WAVES))
-            ledger = union_all(self._load_wave(parsed, wave, history, blocks) for wave in waves)
-        current = ledger.where(f"outcome = 'loaded' AND NOT is_late AND {HAS_ETAG}")
+            opening = [partial(hot_key_blocks, lists, ["endpoint"], "seq")]
+            if feeds[-1] not in LISTING_FEEDS:
+                opening.append(self._place_tournaments)
+            blocks, *_ = run_concurrently(spark, opening)
+            etags, newer = run_concurrently(
+                spark,
+                [partial(self.store.read, ETAGS, near=lists), partial(self._overtakers, lists)],
+            )
+            parsed = lists
+            if TEAM_FEED in feeds:
+                parsed = before_page_cutoff(lists, self.store.read(LEDGER))
+            groups = filter(None, ([feed for feed in wave if feed in feeds] for wave in _WAVES))
+            waves = [self._load_wave(parsed, group, newer, etags, blocks) for group in groups]
+        records, taken = zip(*waves, strict=True)
+        entries = union_all(recorded.entries for recorded in records)
+        n_rejected = sum(recorded.n_rejected for recorded in records)
         closing = [
-            partial(self.store.append, LEDGER, ledger),
-            partial(self._quarantine, responses, ledger.where("reason IS NOT NULL")),
-            partial(self._merge, ETAGS, current),
+            partial(self._quarantine, responses, entries, n_rejected, feeds if newer else None),
+            partial(self._merge, ETAGS, union_all(taken).where(HAS_ETAG)),
         ]
-        run_concurrently(self.store.spark, closing)
-        return ledger
+        run_concurrently(spark, closing)
+        return entries
 
-    def refill(self, table: Table, ledger: DataFrame, run_time: datetime) -> None:
-        """Insert the rows that valid responses of a ledger have listed but the table has lost."""
+    def refill(self, table: Table, entries: DataFrame) -> None:
+        """Insert the rows that the valid responses of ledger entries list but the table lacks."""
         feeds = [FEED_OF[table]]
-        listed = self._read_again(ledger.where(IS_VALID).where(belongs_to(feeds)), feeds)
-        rows = listed.selectExpr("seq", f"inline({kept_rows(table)})")
-        lost = rows.join(self.store.read(table), list(table.key), "left_anti")
-        self._merge(table, lost.withColumn("run_time", F.lit(run_time)))
+        listed = self.read_again(entries.where(IS_VALID).where(belongs_to(feeds)), feeds)
+        anew = listed.withColumns({"effect": F.lit(1), "run_time": F.lit(self.run_time)})
+        lost = versions_of(anew, table).join(self.store.read(table), list(table.key), "left_anti")
+        self._merge(table, lost)
+
+    def read_again(self, entries: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+        """Add to some ledger entries the lists of rows of the responses that they stand for."""
+        headers = entries.withColumn("requested", requested_in(F.col("endpoint")))
+        return _row_lists(with_bodies(headers, self._log_since, feeds), feeds)
+
+    def _log_since(self, seq: int) -> DataFrame:
+        return self.log.since(self.store, seq) if isinstance(self.log, LogFiles) else self.log
+
+    def _place_tournaments(self) -> None:
+        """Settle, once for each tournament of this season, which week's folders hold its rows."""
+        events = self.store.read(tables.EVENTS)
+        scheduled = events.where(F.col("year") >= current_season(self.run_time)).selectExpr(
+            "key AS tournament", "weekofyear(end_date) AS closing_week"
+        )
+        placed = self.store.read(tables.CLOSING_WEEKS)
+        self.store.upsert(tables.CLOSING_WEEKS, scheduled.join(placed, "tournament", "left_anti"))
+
+    def _overtakers(self, responses: DataFrame) -> DataFrame | None:
+        if self.history is None:
+            return None
+        recent = self.history.where(F.col("seq") > responses.agg(F.min("seq")).first()[0])
+        newer, seen = observed(overtakers(responses, recent), checkpoint, n_rows=F.count("*"))
+        return newer if seen["n_rows"] else None
 
     def _load_wave(
-        self, parsed: DataFrame, feeds: Sequence[Feed], history: DataFrame, blocks: str
-    ) -> DataFrame:
-        responses = parsed.where(belongs_to(feeds))
-        judged = judge(responses, tables_of(*feeds), self._parents, self.options.strict)
-        timed = with_lateness(judged, history, self.many_runs)
-        order = ["run_time", "seq"] if self.many_runs else ["seq"]
-        decided = decide(timed, self.store.read(ETAGS), blocks, order)
-        ledger = scratch_table(decided.selectExpr(*LEDGER.casts))
-        if self.options.fail_on_reject and (bad := ledger.where("reason IS NOT NULL").first()):
+        self,
+        parsed: DataFrame,
+        feeds: Sequence[Feed],
+        newer: DataFrame | None,
+        etags: DataFrame,
+        blocks: str,
+    ) -> tuple[Recorded, DataFrame]:
+        """Returns what the ledger got, and the entries whose rows the tables have taken."""
+        responses, filled = parsed.where(belongs_to(feeds)), tables_of(*feeds)
+        judged = judge(responses, filled, self._parents, self.options.strict)
+        newer = newer and newer.where(belongs_to(feeds))
+        recorded = record(self.store, new_entries(judged, newer, etags, blocks), filled)
+        logger.info("Judged %s: %s", ", ".join(feed.name for feed in feeds), recorded)
+        if self.options.fail_on_reject and recorded.n_rejected:
+            bad = recorded.entries.where("reason IS NOT NULL").first()
             raise RejectedResponse(f"Response {bad.seq} of {bad.endpoint}: {bad.reason}")
-        accepted = ledger.where("outcome = 'loaded'")
-        late, newer = accepted.where("is_late"), None
-        if (self.many_runs or self.store.has(LEDGER)) and not late.isEmpty():
-            newer = self._read_again(overtakers(late, history.unionByName(ledger)), feeds)
-            newer = checkpoint(newer)
-        loaded = responses.join(accepted.select("seq", "dropped_teams", "is_late"), "seq")
-        steps = [partial(self._merge_feed, loaded, feed, newer) for feed in feeds]
+        taken = recorded.entries.where("effect > 0")
+        loaded = responses.join(taken.select("seq", "dropped_teams", "effect"), "seq")
+        is_revised = bool(newer and recorded.n_revived + recorded.n_withdrawn)
+        if is_revised:
+            revisions = recorded.entries.where("revision > 0 AND effect <> 0")
+            revised = checkpoint(self.read_again(revisions, feeds))
+            # Where a body is gone, its etag does not become current, and a poll fetches it anew.
+            taken = taken.join(revised.where(f"NOT {IS_SOUND}").select("seq"), "seq", "left_anti")
+            loaded = self._joined_by(loaded, revised)
+        if recorded.n_withdrawn:
+            loaded = self._joined_by(loaded, self._successors(loaded, feeds))
+        idle = [] if is_revised else [t for t in filled if not recorded.rows_loaded[t.name]]
+        steps = [partial(self._merge_feed, loaded, feed, idle) for feed in feeds]
         if ROSTER_FEED in feeds and "turn" in loaded.columns:
-            steps.append(partial(self._note_newcomers, loaded, newer, self.store.read(ROSTERS)))
+            rosters = self.store.read(ROSTERS, near=loaded.selectExpr("requested AS event_key"))
+            steps.append(partial(self._note_newcomers, loaded, rosters))
         run_concurrently(self.store.spark, steps)
-        return ledger
-
-    def _parents(self, table: Table) -> DataFrame:
-        keys = self.store.read(table).select(*table.key)
+        return recorded, taken
+
+    def _joined_by(self, loaded: DataFrame, read_again: DataFrame) -> DataFrame:
+        shared = [name for name in loaded.columns if name in read_again.columns]
+        both = loaded.select(*shared).union(read_again.select(*shared))
+        return both.withColumn("turn", F.col("run_time")) if self.many_runs else both
+
+    def _successors(self, loaded: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+        """Read again the loaded responses that may take over rows from those that are withdrawn."""
+        withdrawing = loaded.where("effect < 0").select("endpoint")
+        nearby = checkpoint(loaded.join(withdrawing, "endpoint", "left_semi"))
+
+        def spans_in(table: Table) -> DataFrame:
+            newest = newest_versions(versions_of(nearby, table), table)
+            keys = versions_of(nearby.where("effect < 0"), table).select(*table.key)
+            spans = successor_spans(newest, self.store.look_up(table, keys), table)
+            return spans.withColumn("feed", F.lit(FEED_OF[table].name))
+
+        searches = [partial(spans_in, table) for table in tables_of(*feeds) if table.value_columns]
+        if not searches:
+            return nearby.where("false")
+        found = union_all(run_concurrently(self.store.spark, searches))
+        spans, seen = observed(found, checkpoint, first=F.min("low"))
+        entries = loaded_within(self.store.read(LEDGER).where(F.col("seq") >= seen["first"]), spans)
+        return checkpoint(self.read_again(entries.withColumn("effect", F.lit(0)), feeds))
+
+    def _parents(self, table: Table, asked: DataFrame) -> DataFrame:
+        keys = self.store.look_up(table, asked).select(*table.key)
         if table not in self.arrivals:
             return keys
         return keys.join(self.arrivals[table], list(table.key), "left")
 
-    def _read_again(self, entries: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-        """The lists of rows of the responses that some ledger entries stand for."""
-        headers = checkpoint(entries.withColumn("requested", requested_in(F.col("endpoint"))))
-        return _row_lists(with_bodies(headers, self.log, feeds), feeds)
-
-    def _supplied(
-        self, loaded: DataFrame, table: Table, newer: DataFrame | None, stored: DataFrame
-    ) -> DataFrame:
-        """The rows that loaded responses give a table, given those that overtook the late ones."""
-        origin = [name for name in _ORIGIN if name in loaded.columns]
-        rows = loaded.selectExpr(*origin, f"inline({kept_rows(table)})")
-        if newer is None:
-            return rows
-        return without_superseded(rows, newer, stored, table, self.many_runs)
-
-    def _note_newcomers(
-        self, loaded: DataFrame, newer: DataFrame | None, stored_before: DataFrame
-    ) -> None:
-        listed = self._supplied(loaded, ROSTERS, newer, stored_before)
+    def _note_newcomers(self, loaded: DataFrame, stored_before: DataFrame) -> None:
+        listed = versions_of(loaded.where("effect > 0"), ROSTERS)
         joined = listed.groupBy(*ROSTERS.key).agg(F.min("turn").alias("since"))
         newcomers = joined.join(stored_before, list(ROSTERS.key), "left_anti")
         self.arrivals[ROSTERS] = checkpoint(newcomers)
 
-    def _merge_feed(self, loaded: DataFrame, feed: Feed, newer: DataFrame | None) -> None:
+    def _merge_feed(self, loaded: DataFrame, feed: Feed, idle: Collection[Table]) -> None:
         for table in tables_of(feed):
-            self._merge(table, self._supplied(loaded, table, newer, self.store.read(table)))
+            if table not in idle or not self.store.owns(table):
+                self._merge(table, versions_of(loaded, table))
 
-    def _merge(self, table: Table, rows: DataFrame) -> None:
+    def _merge(self, table: Table, versions: DataFrame) -> None:
         if table not in self.options.merged_tables:
             return
-        versions = rows.selectExpr(*table.columns, "seq", "run_time")
-        rows = fold_runs(versions, table) if self.many_runs else latest_per_key(versions, table.key)
-        # The rows for a partitioned table are read twice, first to find their partitions.
-        self.store.upsert(table, checkpoint(rows) if self.store.is_partitioned(table) else rows)
+        if self.many_runs:
+            self.store.upsert(table, fold_runs(versions, self.store.scan(table), table))
+        else:
+            self.store.upsert(table, newest_versions(versions, table))
         self.options.on_write(table)
 
-    def _quarantine(self, responses: DataFrame, rejected: DataFrame) -> None:
+    def _quarantine(
+        self,
+        responses: DataFrame,
+        entries: DataFrame,
+        n_rejected: int,
+        revised_feeds: Sequence[Feed] | None,
+    ) -> None:
         """Bodies are not cached, so the few rejected ones are fetched again by their seq."""
-        wanted = broadcast_if_few(rejected.select("seq"))
-        bodies = without_copies(responses.select("seq", "body").join(wanted, "seq", "left_semi"))
-        self.store.append(QUARANTINE, rejected.join(bodies, "seq", "left"))
+        if not n_rejected and self.store.owns(QUARANTINE):
+            return
+        rejected = entries.where("reason IS NOT NULL")
+        wanted = (F.broadcast if are_few(n_rejected) else large)(rejected.select("seq"))
+        bodies = responses.select("seq", "body").join(wanted, "seq", "left_semi")
+        if revised_feeds:
+            earlier = rejected.where("revision > 0").select("seq")
+            bodies = bodies.union(with_bodies(earlier, self._log_since, revised_feeds))
+        if revised_feeds or "revision" in responses.columns:
+            held = self.store.read(QUARANTINE).select("seq").join(wanted, "seq", "left_semi")
+            rejected = rejected.join(held, "seq", "left_anti")
+        self.store.append(QUARANTINE, rejected.join(without_copies(bodies), "seq", "left"))
+
+
+def versions_of(responses: DataFrame, table: Table) -> DataFrame:
+    """The rows that judged responses keep for a table, each with where it comes from."""
+    origin = [name for name in _ORIGIN if name in responses.columns]
+    if table is ROSTERS:
+        once_each = f"explode(array_distinct({kept_rows(table)}.team_key)) AS team_key"
+        return responses.selectExpr(*origin, "requested AS event_key", once_each)
+    return responses.selectExpr(*origin, f"inline({kept_rows(table)})")
 
 
 def _row_lists(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +12,17 @@ from pyspark.sql import functions as F
 from fieldhouse.functions.endpoints import endpoint_of
 from fieldhouse.model import tables
 from fieldhouse.model.feeds import DETAIL_FEEDS, LISTING_FEEDS, MATCH_FEED, Feed
+from fieldhouse.model.tables import Table
 from fieldhouse.operators.etags import with_stored_etag
 from fieldhouse.operators.frames import large, union_all
+from fieldhouse.operators.merge import with_outcomes
 from fieldhouse.operators.payloads import feed_responses, with_bodies
 from fieldhouse.operators.scopes import Scope, details_in_scope, events_in_scope, listings_in_scope
+from fieldhouse.plans.ledger import not_yet_judged
 from fieldhouse.plans.loader import DEFAULT_OPTIONS, Loader, Options
-from fieldhouse.runtime import DEFAULT_RUN_TIME, checkpoint, new_work_folder
-from fieldhouse.sources.log import open_log
+from fieldhouse.runtime import DEFAULT_RUN_TIME, new_work_folder
+from fieldhouse.sources.intake import LogFiles
+from fieldhouse.sources.log import log_path
 from fieldhouse.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -26,7 +32,7 @@ STAGES = (LISTING_FEEDS, DETAIL_FEEDS)
 
 
 def refresh(
-    log: DataFrame,
+    log: DataFrame | LogFiles,
     store_dir: str,
     output_dir: str,
     run_time: datetime,
@@ -36,20 +42,20 @@ def refresh(
 ) -> Store:
     """Load the responses in scope into the store, and publish the result in ``output_dir``.
 
-    If the two folders are the same, only the partitions that change are rewritten. ``feeds``
-    narrows the refresh to some of its feeds. Each stage commits its rows, etags and rejections
-    together, so running a stopped refresh again with the same arguments does only the remaining
-    stages and ends with the same tables.
+    If the two folders are the same, only the partitions that change are rewritten. Of a log that is
+    given as its files, only those with something new are opened. ``feeds`` narrows the refresh to
+    some of its feeds. Each stage commits its rows, etags and rejections together, so running a
+    stopped refresh again with the same arguments does only the remaining stages and ends with the
+    same tables.
     """
     store = Store.for_writing(log.sparkSession, output_dir, source=store_dir)
     if is_idle(store, scope, run_time):
         logger.info("No tournament is live at %s", run_time)
         return store
+    loader = Loader(store, log, run_time, options)
     for stage in open_stages(store, scope, run_time, feeds):
-        load_stage(Loader(store, log, options), stage, scope, run_time)
+        load_stage(loader, stage, scope)
         commit_stage(store, stage, scope, run_time)
-    if logger.isEnabledFor(logging.INFO):
-        logger.info("Rows loaded per table: %s", dict(rows_loaded(store, run_time).collect()))
     return store
 
 
@@ -60,22 +66,18 @@ def is_idle(store: Store, scope: Scope, run_time: datetime) -> bool:
     return events_in_scope(store.read(tables.EVENTS), scope, run_time).isEmpty()
 
 
-def load_stage(
-    loader: Loader, stage: Sequence[Feed], scope: Scope, run_time: datetime
-) -> DataFrame:
-    """Load those of the log's responses that are due in a stage, and return their ledger rows."""
-    due = stage_intake(loader.store, loader.log, stage, scope, run_time)
-    # A first load takes most of the log. A later one takes only a little, mostly from its end.
-    if loader.store.has(tables.LEDGER):
-        headers = not_yet_judged(due.drop("body"), loader.store).distinct()
-        due = with_bodies(checkpoint(headers), loader.log, stage)
-    return loader.load(due, stage)
-
-
-def not_yet_judged(responses: DataFrame, store: Store) -> DataFrame:
-    """The responses that the ledger lacks, however late they have come."""
-    judged = store.read(tables.LEDGER, near=responses).select("seq")
-    return responses.join(judged, "seq", "left_anti")
+def load_stage(loader: Loader, stage: Sequence[Feed], scope: Scope) -> DataFrame:
+    """Load those of the log's responses that are due in a stage; return the new ledger entries."""
+    store, log = loader.store, loader.log
+    in_scope = partial(stage_intake, store, stage=stage, scope=scope, run_time=loader.run_time)
+    reading = log.unread(store, stage, in_scope) if isinstance(log, LogFiles) else nullcontext(log)
+    with reading as unread:
+        due = in_scope(unread)
+        # A first load takes most of the log. A later one takes only a little, mostly from its end.
+        if loader.history is not None:
+            headers = not_yet_judged(due.drop("body"), store).distinct()
+            due = with_bodies(headers, lambda _: unread, stage)
+        return loader.load(due, stage)
 
 
 def stage_intake(
@@ -104,11 +106,14 @@ def commit_stage(store: Store, stage: Sequence[Feed], scope: Scope, run_time: da
     store.commit(_job_name(stage, scope), run_time.isoformat())
 
 
-def rows_loaded(store: Store, run_time: datetime) -> DataFrame:
-    """How many rows the loads at ``run_time`` supplied to each table."""
-    ledger = store.read(tables.LEDGER).where(F.col("run_time") == F.lit(run_time))
-    per_response = ledger.select(F.explode("rows_by_table").alias("table_name", "n_rows"))
-    return per_response.groupBy("table_name").agg(F.sum("n_rows").alias("rows_loaded"))
+def changed_rows(before: Store, after: Store, table: Table, since: datetime) -> DataFrame:
+    """The rows that refreshes from a time on have changed, with ``outcome`` inserted or updated.
+
+    Only the rows that they stamped are compared, so the cost follows the change.
+    """
+    stamped = after.read(table).where(F.col("updated_at") >= F.lit(since))
+    earlier = before.look_up(table, stamped.select(*table.key))
+    return with_outcomes(earlier, stamped, table).where("outcome <> 'unchanged'")
 
 
 def event_totals(store: Store, event_keys: DataFrame | None = None) -> DataFrame:
@@ -149,8 +154,8 @@ def refresh_copy(
     options: Options = DEFAULT_OPTIONS,
 ) -> Store:
     """Refresh a data folder's store from its own log into a new folder, leaving it untouched."""
-    output_dir = new_work_folder(spark, "store")
-    return refresh(open_log(spark, data_dir), data_dir, output_dir, run_time, scope, feeds, options)
+    log, output_dir = LogFiles(spark, log_path(data_dir)), new_work_folder(spark, "store")
+    return refresh(log, data_dir, output_dir, run_time, scope, feeds, options)
 
 
 def refresh_full(

@@ -14,6 +14,7 @@ from fieldhouse.operators.frames import latest_per_key, union_all
 from fieldhouse.operators.merge import with_outcomes
 from fieldhouse.operators.normalize import flatten, row_list
 from fieldhouse.operators.payloads import latest_versions, sound_deliveries
+from fieldhouse.operators.provenance import newest_versions
 from fieldhouse.operators.rules import identified
 from fieldhouse.operators.validation import ROSTERED_TABLES, TEAM_LISTS
 from fieldhouse.runtime import DEFAULT_RUN_TIME, new_work_folder, run_concurrently, scratch_table
@@ -47,11 +48,12 @@ def replay(log: DataFrame, store: Store, run_time: datetime) -> DataFrame:
     """
     held = log.join(store.read(tables.ETAGS), ["endpoint", "etag"], "left_semi")
     versions = sound_deliveries(held, feeds.DETAIL_FEEDS)
-    current = scratch_table(latest_versions(versions, *map(row_list, TEAM_LISTS)))
+    current = scratch_table(latest_versions(versions, "endpoint", *map(row_list, TEAM_LISTS)))
 
     def recover(table: Table) -> DataFrame:
         found = scratch_table(_insertable_rows(current, table, store))
-        store.upsert(table, found.withColumn("run_time", F.lit(run_time)))
+        anew = found.withColumns({"run_time": F.lit(run_time), "effect": F.lit(1)})
+        store.upsert(table, newest_versions(anew, table))
         return identified(found, table, "event_key", "seq")
 
     rosters = recover(tables.ROSTERS)
@@ -99,7 +101,7 @@ def upsert_partial_columns(
 def _insertable_rows(versions: DataFrame, table: Table, store: Store) -> DataFrame:
     """The listed rows that the table lacks and that are complete and have all their parents."""
     rows = (
-        versions.select("seq", "requested", F.inline(table.name))
+        versions.select("seq", "endpoint", "requested", F.inline(table.name))
         .dropna(subset=table.required_columns)
         .join(store.read(table), list(table.key), "left_anti")
     )

@@ -14,8 +14,8 @@ from fieldhouse.operators.frames import union_all
 from fieldhouse.operators.normalize import with_row_lists
 from fieldhouse.operators.payloads import belongs_to, sound_deliveries
 from fieldhouse.operators.scopes import Scope, latest_pages, page_cutoff
+from fieldhouse.plans.ledger import ROWS_LOADED
 from fieldhouse.plans.loader import Loader
-from fieldhouse.plans.loads import ROWS_LOADED
 from fieldhouse.plans.refresh import commit_stage, is_idle, open_stages, stage_intake
 from fieldhouse.plans.requests import requests_for
 from fieldhouse.sources.fetch import BACKOFF_SECONDS, Transport, fetch
@@ -75,7 +75,7 @@ def sync(
         first_seq = _last_seq(store, log_dir) + 1
         answers = fetch(requests, transport, log_dir, run_time, first_seq, backoff_seconds)
         due = stage_intake(store, answers, stage, scope, run_time)
-        ledger = Loader(store, answers).load(due, stage)
+        ledger = Loader(store, None, run_time).load(due, stage)
         polls.append(_outcomes(_up_to_last_page(answers, stage), ledger, store))
         store.overwrite(LAST_POLLS, union_all(polls))
         has_failed = not store.read(LAST_POLLS).where("outcome = 'failed'").isEmpty()

@@ -1,11 +1,17 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def escaped(path: str) -> str:
+    """The glob pattern that only this path fits."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder named by a path or URI. Its ``uri`` does not depend on the working directory."""
 
@@ -31,6 +37,11 @@ class Folder:
         """The names of the files and folders directly inside."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
 
+    def find(self, pattern: str) -> list[str]:
+        """The URIs of the files and folders whose path from here fits a glob pattern."""
+        found = self._fs.globStatus(self._make_path(f"{escaped(self.uri)}/{pattern}"))
+        return [entry.getPath().toString() for entry in found]
+
     def contains(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

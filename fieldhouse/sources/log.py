@@ -21,6 +21,12 @@ def open_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log(spark, log_path(data_dir))
 
 
+def open_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each response of a data folder's log has arrived: once for every delivery."""
+    path = f"{data_dir.rstrip('/')}/deliveries.parquet"
+    return spark.read.schema("seq bigint, arrived_at timestamp").parquet(path)
+
+
 def open_log_for_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of a data folder, for jobs that parse bodies right where they are read."""
     return spread_over_cores(open_log(spark, data_dir))

@@ -7,15 +7,20 @@ together, and a stopped job leaves no trace in the tables. One job at a time may
 """
 
 import json
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fieldhouse.model.tables import Table
+from fieldhouse.model.tables import CLOSING_WEEKS, Table
 from fieldhouse.operators import merge
+from fieldhouse.operators.frames import are_few, broadcast_if_few, large, union_all
+from fieldhouse.runtime import checkpoint, observed
+from fieldhouse.sources import layout
 from fieldhouse.sources.files import Folder
+from fieldhouse.sources.layout import Layout
 
 MARKER = "_current.json"
 
@@ -23,13 +28,16 @@ MARKER = "_current.json"
 BYTES_PER_BUCKET = 1 << 28
 MAX_BUCKETS = 512
 
+# Once appends have given a partition so many folders, all but the largest are made one.
+MAX_FOLDERS_PER_PARTITION = 8
+
 
 @dataclass
 class Store:
     """The tables as a job sees them: as last committed, plus its own writes since.
 
     ``paths`` names the folders of each table. ``progress`` records how far each job has come,
-    which lets a restarted one skip what it has committed. A season's tournaments are spread over
+    which lets a restarted one skip what it has committed. A week's tournaments are spread over
     a fixed number of ``buckets``, so that a change to one of them rewrites only its own.
     """
 
@@ -38,6 +46,7 @@ class Store:
     paths: dict[str, list[str]] = field(default_factory=dict)
     progress: dict[str, str] = field(default_factory=dict)
     buckets: int = 1
+    _layouts: dict[tuple, Layout] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Store":
@@ -75,48 +84,79 @@ class Store:
     def has(self, table: Table) -> bool:
         return table.name in self.paths
 
+    def owns(self, table: Table) -> bool:
+        """Whether the table lies in this store's folder, and not only in its source."""
+        return self.has(table) and self._owns(self.paths[table.name])
+
     def is_partitioned(self, table: Table) -> bool:
         """Whether the table lies in this store's own partitions, which can be used one by one."""
-        paths = self.paths.get(table.name, [])
-        return self._owns(paths) and any(map(_partition_value, paths))
+        return self.owns(table) and any(map(layout.place_of, self.paths[table.name]))
 
     def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
         """The table as it is now; later writes do not affect the result. If missing it is empty.
 
         Given some rows ``near``, the partitions that cannot hold any of them are left out.
         """
+        return self.scan(table, near).selectExpr(*(one.name for one in table.stored_fields))
+
+    def scan(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`read`, with each row's provenance and the columns that name its folder.
+
+        Spark skips the folders that a filter or a join on ``season`` and the like rules out.
+        """
+        paths = self.paths.get(table.name, [])
         if near is not None and self.is_partitioned(table):
-            return self._read(table, self._touched(table, near) or [])
-        return self._read(table, self.paths.get(table.name, []))
+            labelled = self._layout().labelled(near, table)
+            paths = layout.folders_for(paths, labelled.agg(layout.places_among(table)).first()[0])
+        return self._scan(table, paths)
+
+    def look_up(self, table: Table, keys: DataFrame) -> DataFrame:
+        """Those rows of a :meth:`scan` that match one of the ``keys`` in its columns."""
+        keys, n_keys, paths = self._locate(table, keys.distinct())
+        wanted = F.broadcast(keys) if are_few(n_keys) else large(keys)
+        return self._scan(table, paths).join(wanted, keys.columns, "left_semi")
 
     def create(self, table: Table) -> None:
         """Write a missing table as one empty file with its declared schema."""
-        self._rewrite(replace(table, partitioning=None), [], self.read(table))
+        self.overwrite(replace(table, partitioning=None), self.read(table))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._rewrite(table, self.paths.get(table.name, []), rows)
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        if (touched := self._touched(table, rows)) is not None:
-            added = rows.selectExpr(*table.casts)
-            self._rewrite(table, touched, self._read(table, touched).unionByName(added))
+        self._write(table, self._layout().gathered(rows, table), self.paths.get(table.name, []))
+
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows in new folders without a shuffle, and return them as they are stored."""
+        if self.has(table) and table.partitioning and not self.is_partitioned(table):
+            self.overwrite(table, self.scan(table))
+        written = self._write(table, self._layout().labelled(rows, table), [])
+        if not table.partitioning:
+            self.overwrite(table, self.scan(table))
+        for place in map(layout.place_of, written):
+            alike = [path for path in self.paths[table.name] if layout.place_of(path) == place]
+            if len(alike) >= MAX_FOLDERS_PER_PARTITION:
+                small = sorted(alike, key=lambda path: Folder(self.spark, path).size())[:-1]
+                self._write(table, self._layout().gathered(self._scan(table, small), table), small)
+        return self._scan(table, written).select(*table.columns)
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str] | None = None) -> None:
         """Merge rows by key, as :func:`fieldhouse.operators.merge.upsert` describes.
 
         Only the table's own key tells a row's partition, so any other ``key`` rewrites them all.
         """
-        touched = self.paths.get(table.name, []) if key else self._touched(table, rows)
-        if touched is not None:
-            merged = merge.upsert(self._read(table, touched), rows, table, key)
-            self._rewrite(table, touched, merged)
+        merged = partial(merge.upsert, table=table, key=key)
+        if key and table.partitioning:
+            self.overwrite(table, merged(self.scan(table), rows))
+        else:
+            self._change(table, rows, key or table.key, merged)
 
     def replace(self, table: Table, selection: DataFrame, rows: DataFrame) -> None:
         """Remove the rows that match a row of ``selection`` in its columns, and add ``rows``."""
-        if (touched := self._touched(table, selection)) is not None:
-            kept = self._read(table, touched).join(selection, selection.columns, "left_anti")
-            self._rewrite(table, touched, kept.unionByName(rows.select(*kept.columns)))
+
+        def replaced(old: DataFrame, selected: DataFrame) -> DataFrame:
+            kept = old.join(selected, selection.columns, "left_anti")
+            return layout.as_filed(kept, table).union(layout.as_filed(rows, table))
+
+        self._change(table, selection, selection.columns, replaced)
 
     def commit(self, job: str | None = None, reached: str = "") -> None:
         """Publish all writes since the last commit at once, and note how far ``job`` has come."""
@@ -134,37 +174,55 @@ class Store:
     def _owns(self, paths: list[str]) -> bool:
         return all(path.startswith(f"{self.folder}/") for path in paths)
 
-    def _read(self, table: Table, paths: list[str]) -> DataFrame:
-        if paths:
-            return self.spark.read.schema(table.schema).parquet(*paths)
-        nulls = [f"CAST(NULL AS {column.type}) AS {column.name}" for column in table.stored_fields]
-        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-
-    def _rewrite(self, table: Table, superseded: list[str], rows: DataFrame) -> None:
-        """Write rows in the place of some of the table's folders."""
-        target = f"{self.folder}/{table.name}/{uuid.uuid4().hex}"
-        if layout := table.partitioning:
-            label = f"{layout.value_among(self.buckets)} AS {layout.name}"
-            # Rebalancing gives a partition few files, yet splits one that is too large for a task.
-            labelled = rows.selectExpr(*table.casts, label).hint("rebalance", layout.name)
-            labelled.write.partitionBy(layout.name).parquet(target)
-            names = filter(_partition_value, sorted(Folder(self.spark, target).names()))
-            written = [f"{target}/{name}" for name in names]
-        else:
-            rows.selectExpr(*table.casts).write.parquet(target)
-            written = [target]
-        self.paths[table.name] = sorted({*self.paths.get(table.name, []), *written} - {*superseded})
+    def _layout(self) -> Layout:
+        version = tuple(self.paths[CLOSING_WEEKS.name]) if self.owns(CLOSING_WEEKS) else ()
+        if version not in self._layouts:
+            weeks = broadcast_if_few(self.read(CLOSING_WEEKS)) if version else None
+            self._layouts[version] = Layout(self.buckets, weeks)
+        return self._layouts[version]
 
-    def _touched(self, table: Table, rows: DataFrame) -> list[str] | None:
-        """The folders that a change to these rows rewrites, or None if nothing need be written."""
-        paths = self.paths.get(table.name, [])
-        if self.is_partitioned(table):
-            labels = rows.selectExpr(f"string({table.partitioning.value_among(self.buckets)})")
-            values = {value for (value,) in labels.distinct().collect()}
-            return [path for path in paths if _partition_value(path) in values] if values else None
-        return None if paths and self._owns(paths) and rows.isEmpty() else paths
+    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
+        return layout.read_folders(self.spark, table, paths)
 
+    def _write(self, table: Table, labelled: DataFrame, superseded: list[str]) -> list[str]:
+        """Write rows in the place of some of the table's folders, and return the new ones."""
+        written = layout.write_folders(labelled, table, f"{self.folder}/{table.name}")
+        self.paths[table.name] = sorted({*self.paths.get(table.name, []), *written} - {*superseded})
+        return written
 
-def _partition_value(path: str) -> str:
-    """The value in a path that ends in ``<name>=<value>``, or else empty text."""
-    return path.rpartition("/")[2].partition("=")[2]
+    def _locate(self, table: Table, rows: DataFrame) -> tuple[DataFrame, int, list[str]]:
+        """Compute rows once, and learn on the way their number and the folders that they touch."""
+        paths = self.paths.get(table.name, [])
+        if not self.is_partitioned(table):
+            kept, seen = observed(rows, checkpoint, n_rows=F.count("*"))
+            return kept, seen["n_rows"], paths
+        labelled, places = self._layout().labelled(rows, table), layout.places_among(table)
+        kept, seen = observed(labelled, checkpoint, n_rows=F.count("*"), places=places)
+        unlabelled = kept.drop(*table.partitioning.columns)
+        return unlabelled, seen["n_rows"], layout.folders_for(paths, seen["places"])
+
+    def _change(
+        self,
+        table: Table,
+        changes: DataFrame,
+        key: Sequence[str],
+        apply: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> None:
+        """Rewrite the folders that some changes touch, applying them to the rows with their keys.
+
+        If the changes are few, all other rows go from their old file to the new one unshuffled.
+        """
+        is_laid_out = self.is_partitioned(table) if table.partitioning else self.has(table)
+        if not is_laid_out and not self.owns(table):
+            self.overwrite(table, apply(self.scan(table), changes))
+            return
+        changes, n_changes, paths = self._locate(table, changes)
+        if not n_changes and self.owns(table):
+            return
+        stored, staying = self._scan(table, paths), []
+        if is_laid_out and are_few(n_changes):
+            keys = changes.select(*key)
+            staying = self._layout().settled(merge.untouched_by(stored, keys), table, paths)
+            stored = merge.touched_by(stored, keys)
+        changed = self._layout().gathered(apply(stored, changes), table)
+        self._write(table, union_all([changed, *staying]), paths)

@@ -2,36 +2,55 @@
 
 The tables always equal those of applying the responses so far one at a time by ascending ``seq``.
 Responses that arrive in order are simply merged. A late one can change what its successors should
-have done, so its tournament is put back as the source store has it and its journal is replayed.
-A batch reads and rewrites only the partitions of its own tournaments.
+have done, so its tournament is put back to its last restore point before the late one, and its
+journal is replayed from there. A batch reads and rewrites only the partitions of its tournaments.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldhouse.model import tables
 from fieldhouse.model.feeds import DETAIL_FEEDS, LOG_SCHEMA, MATCH_FEED, OK
-from fieldhouse.model.tables import LEDGER, Table, by_tournament, derived_table
-from fieldhouse.operators.frames import totals_by, union_all
+from fieldhouse.model.tables import LEDGER, by_tournament, derived_table
+from fieldhouse.operators.frames import totals_by, union_all, with_totals
 from fieldhouse.operators.graphs import connected_components, with_component
-from fieldhouse.operators.normalize import tables_of
+from fieldhouse.operators.lateness import latest_entries
 from fieldhouse.operators.payloads import belongs_to, feed_responses, without_copies
 from fieldhouse.operators.scopes import Scope, events_in_scope, with_endpoints
+from fieldhouse.plans.ledger import not_yet_judged
 from fieldhouse.plans.loader import Loader
-from fieldhouse.plans.refresh import event_totals, not_yet_judged, stage_intake
-from fieldhouse.runtime import DEFAULT_RUN_TIME, checkpoint, run_concurrently, scratch_space
+from fieldhouse.plans.refresh import event_totals, stage_intake
+from fieldhouse.runtime import (
+    DEFAULT_RUN_TIME,
+    Keep,
+    checkpoint,
+    observed,
+    run_concurrently,
+    scratch_space,
+)
 from fieldhouse.sources.files import Folder
+from fieldhouse.sources.layout import Layout
 from fieldhouse.sources.store import Store
+from fieldhouse.streaming import restore_points
 from fieldhouse.streaming.sink import drain_log, into_store
 
-# The newest response that has been applied for each requested tournament.
+# A tournament gets a new restore point once it has taken so many responses since its last.
+RESPONSES_PER_POINT = 64
+
+# For each requested tournament, its newest applied response and how many no restore point holds.
 APPLIED = derived_table(
-    "live_applied", ("requested",), by_tournament("requested"), requested="string", seq="bigint"
+    "live_applied",
+    ("requested",),
+    by_tournament("requested"),
+    requested="string",
+    seq="bigint",
+    n_unsaved="bigint",
 )
 
 # The matches that each requested tournament's responses have listed, and the tournament they named.
@@ -48,6 +67,7 @@ LISTED_MATCHES = derived_table(
 LINKS = derived_table("live_links", ("a", "b"), a="string", b="string")
 
 _JOB = "live_load"
+_JOURNAL_FOLDERS = ["season", "bucket"]
 
 
 def start_live_load(
@@ -57,6 +77,7 @@ def start_live_load(
     *,
     store_dir: str,
     clock: Callable[[], datetime] = partial(datetime.now, UTC),
+    responses_per_point: int = RESPONSES_PER_POINT,
 ) -> StreamingQuery:
     """Keep the live tournaments of the store in ``store_dir`` current in another folder.
 
@@ -65,10 +86,11 @@ def start_live_load(
     """
     spark = log.sparkSession
     if Folder(spark, store_dir).uri == Folder(spark, output_dir).uri:
-        raise ValueError("A replay starts from the store, so the stream must write elsewhere.")
+        raise ValueError("A replay may need the store, so the stream must write elsewhere.")
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
-        _load_batch(store, store_dir, batch, clock())
+        with scratch_space(spark) as keep:
+            _Batch(store, store_dir, clock(), responses_per_point, keep).load(batch)
 
     answered = log.where(F.col("status") == OK)
     return into_store(answered, _JOB, output_dir, apply_batch, every_seconds, store_dir)
@@ -83,95 +105,143 @@ def stream_live_load(
     return event_totals(store, events_in_scope(store.read(tables.EVENTS), Scope.LIVE, run_time))
 
 
-def _load_batch(store: Store, store_dir: str, batch: DataFrame, run_time: datetime) -> None:
-    in_scope = stage_intake(store, batch, DETAIL_FEEDS, Scope.LIVE, run_time)
-    with scratch_space(store.spark) as keep:
-        due = keep(without_copies(not_yet_judged(in_scope, store)))
-        if due.isEmpty():
-            return
-        journal = _add_to_journal(store, due)
-        _note_links(store, due)
-        replayed = _overtaken_tournaments(store, due) if store.has(APPLIED) else None
-        store.upsert(APPLIED, _newest(due, store.read(APPLIED, near=due)))
-        if replayed is not None and not replayed.isEmpty():
-            earlier = keep(_journalled(store, journal, replayed))
-            _rewind(store, Store.open(store.spark, store_dir), replayed, earlier)
-            due = due.unionByName(earlier)
-        Loader(store, journal).load(due.withColumn("turn", F.col("seq")), DETAIL_FEEDS)
-
-
-def _newest(due: DataFrame, applied: DataFrame) -> DataFrame:
-    known = applied.union(due.select(*APPLIED.columns))
-    return known.groupBy("requested").agg(F.max("seq").alias("seq"))
-
-
-def _journal_part(store: Store) -> Column:
-    return F.expr(LEDGER.partitioning.value_among(store.buckets))
-
-
-def _add_to_journal(store: Store, responses: DataFrame) -> DataFrame:
-    """Append to a plain log of all that the stream took. A repeated batch only adds copies."""
-    folder = f"{store.folder}/_streams/{_JOB}_journal"
-    logged = responses.withColumns({"status": F.lit(OK), "part": _journal_part(store)})
-    logged.hint("rebalance", "part").write.parquet(folder, "append", "part")
-    return store.spark.read.schema(f"{LOG_SCHEMA}, part string").parquet(folder)
+@dataclass(frozen=True)
+class _Batch:
+    """The work of one micro-batch.
 
+    Tournaments are independent unless they are linked. Those that are, directly or through others,
+    form a ``component`` that is ordered, saved and replayed as one.
+    """
 
-def _journalled(store: Store, journal: DataFrame, tournaments: DataFrame) -> DataFrame:
-    """The responses that have been applied for these tournaments, each at its own run time."""
-    endpoints = with_endpoints(tournaments, DETAIL_FEEDS).select("endpoint")
-    parts = [part for (part,) in endpoints.select(_journal_part(store)).distinct().collect()]
-    applied = store.read(LEDGER, near=endpoints).join(endpoints, "endpoint", "left_semi")
-    responses = feed_responses(journal.where(F.col("part").isin(parts)).drop("part"), DETAIL_FEEDS)
-    return responses.join(applied.select("seq", "run_time"), "seq")
+    store: Store
+    store_dir: str
+    run_time: datetime
+    responses_per_point: int
+    keep: Keep
+
+    def load(self, batch: DataFrame) -> None:
+        in_scope = stage_intake(self.store, batch, DETAIL_FEEDS, Scope.LIVE, self.run_time)
+        fresh = without_copies(not_yet_judged(in_scope, self.store))
+        due, seen = observed(fresh, self.keep, n_rows=F.count("*"))
+        if not seen["n_rows"]:
+            return
+        noting = [partial(self._add_to_journal, due), partial(_note_links, self.store, due)]
+        run_concurrently(self.store.spark, noting)
+        members, seen = observed(
+            self._members(due), checkpoint, is_overtaken=F.bool_or("is_overtaken")
+        )
+        if seen["is_overtaken"]:
+            later = self._rewind(members.where("is_overtaken"))
+            due = later.unionByName(due.withColumn("revision", F.lit(0)))
+        self._apply(due, members)
+
+    def _members(self, due: DataFrame) -> DataFrame:
+        """The tournaments of the components that have responses due, and the ``first_due`` seq."""
+        components = connected_components(self.store.read(LINKS))
+        marks = [
+            due.selectExpr("requested", "seq AS due"),
+            self.store.read(APPLIED).selectExpr("requested", "seq AS applied"),
+        ]
+        marked = with_component(union_all(marks), "requested", components)
+        is_overtaken = F.min("due") < F.max("applied")
+        spans = totals_by(marked, ["component"], first_due=F.min("due"), is_overtaken=is_overtaken)
+        tournaments = marked.select("requested", "component").distinct()
+        return tournaments.join(spans.where("first_due IS NOT NULL"), "component")
+
+    def _rewind(self, members: DataFrame) -> DataFrame:
+        """Put tournaments back before their late responses, and return what is to be applied again.
+
+        A long way from the restore point up to the late response is gone first, which leaves a
+        point there. Otherwise a steady trickle of late responses would void every new point.
+        """
+        starts = restore_points.last_before(self.store, members)
+        undone = self.keep(self._journalled(starts))
+        base = Store.open(self.store.spark, self.store_dir)
+        restore_points.restore(self.store, base, starts, _listed_matches(undone))
+        self.store.upsert(APPLIED, starts.selectExpr("requested", "seq", "0L AS n_unsaved"))
+
+        placed = undone.join(members, "requested").withColumn("before", F.expr("seq < first_due"))
+        counted = with_totals(placed, ["component"], n_before=F.count_if("before"))
+        goes_first = F.col("before") & (F.col("n_before") >= self.responses_per_point)
+        first_leg = counted.where(goes_first).select(*undone.columns)
+        if first_leg.isEmpty():
+            return undone
+        self._apply(first_leg, members)
+        return counted.where(~goes_first).select(*undone.columns)
+
+    def _apply(self, responses: DataFrame, members: DataFrame) -> None:
+        """Load responses that follow all applied ones, and save the components that are due."""
+        in_turn = responses.withColumn("turn", F.col("seq"))
+        Loader(self.store, None, self.run_time).load(in_turn, DETAIL_FEEDS)
+        marks = self.store.read(APPLIED, near=members).union(
+            responses.selectExpr("requested", "seq", "1L")
+        )
+        applied = totals_by(marks, ["requested"], seq=F.max("seq"), n_unsaved=F.sum("n_unsaved"))
+        is_due = F.sum("n_unsaved") >= self.responses_per_point
+        applied, seen = observed(
+            with_totals(
+                applied.join(members, "requested"), ["component"], last=F.max("seq"), is_due=is_due
+            ),
+            checkpoint,
+            is_due=F.bool_or("is_due"),
+        )
+        if seen["is_due"]:
+            saved = applied.where("is_due").selectExpr("requested", "last AS seq")
+            restore_points.save(self.store, saved)
+        unsaved = "IF(is_due, 0, n_unsaved) AS n_unsaved"
+        self.store.upsert(APPLIED, applied.selectExpr("requested", "seq", unsaved))
+
+    @property
+    def _journal(self) -> str:
+        return f"{self.store.folder}/_streams/{_JOB}_journal"
+
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        return Layout(self.store.buckets).labelled(rows, APPLIED)
+
+    def _add_to_journal(self, responses: DataFrame) -> None:
+        """Append to a plain log of all that the stream took. A repeated batch only adds copies."""
+        logged = self._filed(responses.withColumn("status", F.lit(OK)))
+        gathered = logged.hint("rebalance", *_JOURNAL_FOLDERS)
+        gathered.write.parquet(self._journal, "append", _JOURNAL_FOLDERS)
+
+    def _journalled(self, starts: DataFrame) -> DataFrame:
+        """What tournaments have applied after a ``seq``, or ever, each at its own run time."""
+        after = F.coalesce("seq", F.lit(-(2**63))).alias("after")
+        bounds = self._filed(starts.select("requested", after))
+        first, seasons, buckets = bounds.agg(
+            F.min("after"), *map(F.collect_set, _JOURNAL_FOLDERS)
+        ).first()
+        endpoints = with_endpoints(bounds, DETAIL_FEEDS).select("endpoint", "after")
+        entries = self.store.read(LEDGER).where(F.col("seq") > first).join(endpoints, "endpoint")
+        applied = latest_entries(entries.where("seq > after"))
+        journal = (
+            self.store.spark.read.schema(f"{LOG_SCHEMA}, season int, bucket int")
+            .parquet(self._journal)
+            .where(F.col("season").isin(seasons) & F.col("bucket").isin(buckets))
+            .where(F.col("seq") > first)
+            .drop(*_JOURNAL_FOLDERS)
+        )
+        revisions = applied.selectExpr("seq", "run_time", "revision + 1 AS revision")
+        return without_copies(feed_responses(journal, DETAIL_FEEDS).join(revisions, "seq"))
 
 
 def _listed_matches(responses: DataFrame) -> DataFrame:
     """A lenient read of two members will do, as a surplus entry only makes a replay wider."""
     listed = "inline(from_json(body, 'array<struct<key:string, event_key:string>>'))"
     entries = responses.where(belongs_to([MATCH_FEED])).selectExpr("requested", listed)
-    return entries.dropna().toDF(*LISTED_MATCHES.columns).distinct()
+    return checkpoint(entries.dropna().toDF(*LISTED_MATCHES.columns).distinct())
 
 
 def _note_links(store: Store, responses: DataFrame) -> None:
-    entries = checkpoint(_listed_matches(responses))
-    store.upsert(LISTED_MATCHES, entries)
+    entries = _listed_matches(responses)
+    noting = [
+        partial(store.upsert, LISTED_MATCHES, entries),
+        partial(restore_points.note_matches, store, entries),
+    ]
+    run_concurrently(store.spark, noting)
     listed = store.read(LISTED_MATCHES, near=entries)
     firsts = totals_by(listed, ["match_key"], first=F.min("requested"))
     links = listed.join(firsts, "match_key").selectExpr(
         "requested AS a", "explode(array(first, event_key)) AS b"
     )
     store.upsert(LINKS, links.where("a <> b").distinct())
-
-
-def _overtaken_tournaments(store: Store, fresh: DataFrame) -> DataFrame:
-    """The tournaments for which a fresh response is older than one that is already applied.
-
-    Tournaments are independent unless they are linked. Those that are, directly or through others,
-    are ordered and replayed together.
-    """
-    groups = connected_components(store.read(LINKS))
-    marks = [
-        fresh.selectExpr("requested", "seq AS fresh"),
-        store.read(APPLIED).selectExpr("requested", "seq AS applied"),
-    ]
-    members = with_component(union_all(marks), "requested", groups)
-    spans = totals_by(members, ["component"], overtaken=F.min("fresh") < F.max("applied"))
-    overtaken = members.join(spans.where("overtaken"), "component", "left_semi")
-    return checkpoint(overtaken.select("requested").distinct())
-
-
-def _rewind(store: Store, base: Store, tournaments: DataFrame, responses: DataFrame) -> None:
-    """Put everything that these tournaments' responses wrote back as it is in ``base``."""
-    endpoints = with_endpoints(tournaments, DETAIL_FEEDS).select("endpoint")
-    matches = checkpoint(_listed_matches(responses).select("match_key"))
-    owned = dict.fromkeys((tables.ETAGS, LEDGER, tables.QUARANTINE), endpoints)
-    for feed in DETAIL_FEEDS:
-        owners = matches if feed is MATCH_FEED else tournaments
-        owned |= {table: owners.toDF(table.key[0]) for table in tables_of(feed)}
-
-    def restore(table: Table, selection: DataFrame) -> None:
-        original = base.read(table, near=selection).join(selection, selection.columns, "left_semi")
-        store.replace(table, selection, original)
-
-    run_concurrently(store.spark, [partial(restore, *entry) for entry in owned.items()])

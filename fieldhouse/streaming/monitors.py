@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldhouse.functions.endpoints import feed_name
 from fieldhouse.functions.times import floor_instant
 from fieldhouse.model.feeds import HAS_FAILED, NOT_MODIFIED, OK
-from fieldhouse.model.tables import Partitioning, derived_table
+from fieldhouse.model.tables import by_day, derived_table
 from fieldhouse.operators.etags import IS_NEW_VERSION, latest_etags, with_previous_etag
 from fieldhouse.operators.frames import latest_per_key, totals_by, union_all
 from fieldhouse.operators.payloads import without_copies
@@ -18,9 +18,7 @@ from fieldhouse.runtime import checkpoint, run_concurrently
 from fieldhouse.sources.store import Store
 from fieldhouse.streaming.sink import drain_log, into_store, upsert_into
 
-_BY_DAY = Partitioning(
-    "fetch_date", "date_from_unix_date(int(floor(unix_seconds(fetched_at) / (24 * 3600))))"
-)
+_BY_DAY = by_day("fetch_date", "fetched_at")
 _VERSION = {
     "seq": "bigint",
     "endpoint": "string",

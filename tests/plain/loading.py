@@ -50,7 +50,8 @@ class PlainStore:
             name: dict(read_table(folder, name)) if name in tables else {} for name in rules.KEYS
         }
         self.report = {}
-        self.valid, self.sound_pages = defaultdict(list), {}
+        self.judged, self.first_etags, self.sound_pages = defaultdict(dict), {}, {}
+        self.suppliers = defaultdict(dict)
         self._begin(NOW)
 
     def rows(self, table):
@@ -70,7 +71,7 @@ class PlainStore:
         self._begin(now)
         for feed in feeds or (DETAIL_FEEDS if scope == "live" else FEEDS):
             if responses := [response for response in log if response.feed == feed]:
-                for response in self._in_scope(responses, feed, scope):
+                for response in self._with_overtakers(self._in_scope(responses, feed, scope)):
                     self._apply(response)
         return self
 
@@ -104,25 +105,45 @@ class PlainStore:
         events = self.events_in(scope, self.now)
         return [response for response in responses if response.requested in events]
 
+    def _with_overtakers(self, responses):
+        """A late response is followed again by the newer ones of its endpoint."""
+        due = {response.seq: response for response in responses}
+        for response in responses:
+            judged = self.judged[response.endpoint].values()
+            due |= {newer.seq: newer for newer, _, _ in judged if newer.seq > response.seq}
+        return [due[seq] for seq in sorted(due)]
+
+    def _etag_before(self, response):
+        stored = self.tables["etags"].get((response.endpoint,), {}).get("etag")
+        first = self.first_etags.setdefault(response.endpoint, stored)
+        valid = [one for one, _, flaw in self.judged[response.endpoint].values() if not flaw]
+        tags = [(one.seq, one.etag) for one in valid if one.etag and one.seq < response.seq]
+        return max(tags)[1] if tags else first
+
     def _apply(self, response):
         entry = self.report[response.seq] = {"reason": None, "rows_loaded": 0, "run_time": self.now}
-        stored = self.tables["etags"].get((response.endpoint,))
-        kept = [pair for pair in response.rows if self.admits(*pair, response.requested)]
-        keys = {(table, rules.key_of(table, row)) for table, row in kept}
-        newer = [listed for seq, listed in self.valid[response.endpoint] if seq > response.seq]
-        if not (flaw := self._flaw(response, kept)):
-            self.valid[response.endpoint].append((response.seq, keys))
-        if response.etag and stored and stored["etag"] == response.etag and not newer:
+        judged = self.judged[response.endpoint]
+        if response.seq not in judged:
+            kept = [pair for pair in response.rows if self.admits(*pair, response.requested)]
+            judged[response.seq] = response, kept, self._flaw(response, kept)
+        _, kept, flaw = judged[response.seq]
+        rows = {(table, rules.key_of(table, row)): row for table, row in kept}
+        if response.etag and response.etag == self._etag_before(response):
             entry["outcome"] = "unchanged"
         elif flaw:
             entry.update(outcome="rejected", reason=flaw)
         else:
-            entry.update(outcome="loaded", rows_loaded=len(keys))
-            for table, row in kept:
-                if not any((table, rules.key_of(table, row)) in listed for listed in newer):
-                    self._put(table, row)
-            if response.etag and not newer:
-                self._put("etags", {"endpoint": response.endpoint, "etag": response.etag})
+            entry.update(outcome="loaded", rows_loaded=len(rows))
+        if response.etag:
+            tag = {"endpoint": response.endpoint, "etag": response.etag}
+            rows["etags", (response.endpoint,)] = tag
+        for (table, key), row in rows.items():
+            suppliers = self.suppliers[table, key]
+            suppliers.pop(response.seq, None)
+            if entry["outcome"] == "loaded":
+                suppliers[response.seq] = row
+            if suppliers:
+                self._put(table, suppliers[max(suppliers)])
 
     def _flaw(self, response, kept):
         if not response.sound:

@@ -9,8 +9,9 @@ import pytest
 from fieldhouse.model import feeds, tables
 from fieldhouse.operators.scopes import Scope
 from fieldhouse.plans.bootstrap import CORE_TABLES, UnreadableTable, bootstrap, bootstrap_counts
+from fieldhouse.plans.ledger import rejections, rows_loaded, verdicts
 from fieldhouse.plans.loader import Options, RejectedResponse
-from fieldhouse.plans.refresh import refresh, rows_loaded
+from fieldhouse.plans.refresh import refresh
 from fieldhouse.plans.requests import event_scopes
 from fieldhouse.plans.schedule import calendar_runs, catch_up
 from fieldhouse.quality.incoming import check_instants
@@ -81,7 +82,9 @@ def test_a_later_refresh_takes_what_is_new_or_late(spark, awkward, tmp_path):
     plain.refresh(half).refresh(read_log(awkward), now=NOW + timedelta(minutes=1))
     assert_store(second, plain)
     outcomes = [(seq, entry["outcome"]) for seq, entry in plain.report.items()]
-    assert_rows(second.read(tables.LEDGER).select("seq", "outcome"), outcomes)
+    assert_rows(verdicts(second).select("seq", "outcome"), outcomes)
+    rejected = [vars(one) for one in read_log(awkward) if (one.seq, "rejected") in outcomes]
+    assert_rows(rejections(second).select("seq", "body"), rejected)
     third = refresh(log, awkward, str(tmp_path), NOW + timedelta(minutes=2))
     assert compare_stores(second, third).where("inserted + updated > 0").isEmpty()
 
@@ -103,7 +106,7 @@ def test_a_late_response_gives_the_rows_of_one_load_of_all(spark, tmp_path, last
     for table in (tables.TEAMS, tables.ETAGS):
         rows = [store.read(table).select(table.columns) for store in (in_turn, at_once)]
         assert_rows(rows[0], rows[1].collect())
-    assert_rows(in_turn.read(tables.LEDGER).select("seq"), zip([1, 2, 3]))
+    assert_rows(verdicts(in_turn).select("seq"), zip([1, 2, 3]))
 
 
 def test_a_late_response_overwrites_nothing_if_the_newer_body_is_gone(spark, tmp_path):

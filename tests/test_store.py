@@ -1,5 +1,6 @@
 """Upserts, and what the store promises about commits and partitions."""
 
+import re
 import shutil
 from datetime import timedelta
 
@@ -84,7 +85,7 @@ def test_only_the_seasons_of_supplied_rows_are_rewritten(spark, store):
         before = set(store.paths[ROSTERS.name])
         write(ROSTERS, *arguments)
         written = set(store.paths[ROSTERS.name]) - before
-        return {path.rpartition("=")[2].removesuffix("-0") for path in written}
+        return {re.search("season=([0-9]+)", path)[1] for path in written}
 
     assert seasons_rewritten_by(store.upsert, roster("2023a", "2024a")) == {"0", "2023", "2024"}
     assert seasons_rewritten_by(store.upsert, roster("2024a", "2024b")) == {"2024"}

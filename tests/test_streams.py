@@ -1,5 +1,6 @@
 """Streams end with the same tables whatever the arrival order, batch cuts and restarts."""
 
+import re
 from functools import partial
 from pathlib import Path
 
@@ -8,14 +9,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fieldhouse.model.feeds import LOG_SCHEMA
-from fieldhouse.model.tables import QUARANTINE, ROSTERS
+from fieldhouse.model.tables import ROSTERS, STORE_TABLES
+from fieldhouse.plans.ledger import rejections, verdicts
 from fieldhouse.sources.log import stream_log
 from fieldhouse.sources.store import Store
 from fieldhouse.statements import statement_for
 from fieldhouse.streaming import live, monitors, scores
 from tests.plain import log_reports
 from tests.plain.loading import NOW, PlainStore, read_log
-from tests.support import assert_rows, assert_store, run_sql, write_rows
+from tests.support import assert_rows, assert_store, response, run_sql, write_folder, write_rows
 
 
 @pytest.fixture
@@ -84,22 +86,63 @@ def test_roster_waits(spark, awkward, deliveries, feed_stream):
     assert_rows(store.read(scores.ROSTER_WAITS), log_reports.stream_roster_wait(awkward))
 
 
-def test_live_load(spark, awkward, deliveries, feed_stream):
+@pytest.mark.parametrize("first_late", [0, 750])
+def test_live_load(spark, awkward, deliveries, feed_stream, first_late):
     """The second batch is in order; the third has late rows for two of the four live tournaments.
 
-    One of those two shares matches with a tournament that has no late rows.
+    One of those two shares matches with a tournament that has no late rows. The late rows begin
+    before all restore points, or after the first.
     """
     ordered = sorted(deliveries, key=lambda row: row["seq"])
-    late = [row for row in ordered[::2] if "live1" in row["endpoint"] or "live3" in row["endpoint"]]
+    late = [row for row in ordered[first_late::2] if re.search("live[13]", row["endpoint"])]
     on_time = [row for row in ordered if row not in late]
     batches = [on_time[:500], on_time[490:900], on_time[900:] + late]
-    start = partial(live.start_live_load, store_dir=awkward, clock=lambda: NOW)
+    options = {"store_dir": awkward, "clock": lambda: NOW, "responses_per_point": 8}
+    start = partial(live.start_live_load, **options)
     store = Store.for_writing(spark, feed_stream(start, batches).folder, awkward)
 
     plain = PlainStore(awkward).stream(read_log(awkward))
-    assert_store(store, plain)
+    if first_late:
+        # A value that one batch changed and the next changed back keeps its stamp in a point.
+        for table in STORE_TABLES:
+            assert_rows(store.read(table).drop("updated_at"), plain.rows(table.name))
+    else:
+        assert_store(store, plain)
     rejected = [(seq, entry["reason"]) for seq, entry in plain.report.items() if entry["reason"]]
-    assert_rows(store.read(QUARANTINE).select("seq", "reason"), rejected)
+    assert_rows(rejections(store).select("seq", "reason"), rejected)
+
+
+def test_a_late_response_is_replayed_from_the_last_point_before_it(spark, tmp_path):
+    def matches(seq):
+        side = {"score": seq, "team_keys": ["frc1", "frc2", "frc3"]}
+        match = {"event_key": "2024a", "comp_level": "qm", "set_number": 1, "match_number": 1}
+        match |= {"alliances": {"red": side, "blue": side}}
+        body = [match | {"key": f"2024a_qm{number}"} for number in (0, seq)]
+        return response(seq, "/event/2024a/matches", body, etag=str(seq))
+
+    def joins(seq, team_key):
+        return response(seq, "/event/2024a/teams/keys", [team_key])
+
+    batches = [
+        [joins(1, "frc1"), matches(10), matches(20)],
+        [matches(seq) for seq in (30, 40, 50, 60)],
+        [joins(55, "frc2")],
+        [joins(57, "frc3")],
+    ]
+    event = {"key": "2024a", "year": 2024, "start_date": NOW.date(), "end_date": NOW.date()}
+    teams = [{"key": f"frc{number}"} for number in (1, 2, 3)]
+    given = write_folder(tmp_path / "given", sum(batches, []), comp_events=[event], teams=teams)
+    options = {"store_dir": given, "clock": lambda: NOW, "responses_per_point": 3}
+    for number, batch in enumerate(batches):
+        write_rows(tmp_path / "log" / f"{number}.parquet", batch, LOG_SCHEMA)
+        log = stream_log(spark, f"{tmp_path}/log")
+        live.start_live_load(log, f"{tmp_path}/output", **options).awaitTermination()
+
+    store = Store.for_writing(spark, f"{tmp_path}/output", given)
+    assert_store(store, PlainStore(given).stream(read_log(given)))
+    # The first late response replays from 20 and leaves a point at 50, where the second starts.
+    replays = {1: 0, 10: 0, 20: 0, 30: 1, 40: 1, 50: 1, 55: 1, 57: 0, 60: 2}
+    assert_rows(verdicts(store).select("seq", "revision"), replays.items())
 
 
 def test_a_following_stream_takes_files_as_they_come(spark, awkward, deliveries, tmp_path):
