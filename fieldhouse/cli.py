@@ -19,16 +19,19 @@ from fieldhouse.model.feeds import LIVE_POLL_SECONDS
 from fieldhouse.model.tables import ROSTERS
 from fieldhouse.operators.scopes import Scope
 from fieldhouse.plans.bootstrap import bootstrap, bootstrap_counts
+from fieldhouse.plans.ledger import rows_loaded
 from fieldhouse.plans.loader import Options
 from fieldhouse.plans.publish import import_store, publish_store
-from fieldhouse.plans.refresh import refresh, rows_loaded
+from fieldhouse.plans.refresh import refresh
 from fieldhouse.plans.repair import replay
+from fieldhouse.plans.replicate import replicate
 from fieldhouse.plans.schedule import catch_up
 from fieldhouse.plans.sync import FailedPolls, sync
 from fieldhouse.runtime import build_session
 from fieldhouse.sources.archive import archive_summary, ingest
-from fieldhouse.sources.database import DERBY, POSTGRESQL, Database
+from fieldhouse.sources.database import DERBY, POSTGRESQL, WAIT_SECONDS, Database
 from fieldhouse.sources.fetch import HttpGet, per_request
+from fieldhouse.sources.intake import LogFiles
 from fieldhouse.sources.log import read_log, stream_log
 from fieldhouse.sources.store import Store
 from fieldhouse.streaming import live, monitors, scores
@@ -77,7 +80,8 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the log into the store."""
     options = Options(strict=args.strict, fail_on_reject=args.fail_on_reject)
     output = args.output or args.store
-    store = refresh(_log(spark, args), args.store, output, args.at, args.scope, options=options)
+    log = _log(spark, args) if args.since else LogFiles(spark, args.log)
+    store = refresh(log, args.store, output, args.at, args.scope, options=options)
     return rows_loaded(store, args.at)
 
 
@@ -135,6 +139,17 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     publish_store(Store.open(spark, args.store), _database(args), args.since)
 
 
+def _replicate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a live refresh, and send the rows that it changes to a relational database."""
+    folders = (args.store, args.output or args.store)
+    outcomes = replicate(LogFiles(spark, args.log), *folders, _database(args), args.at, args.wait)
+    unsent = outcomes.where("outcome <> 'committed'")
+    if n_unsent := unsent.count():
+        unsent.orderBy("endpoint").show(_ROWS_SHOWN, truncate=60)
+        raise SystemExit(f"{n_unsent} endpoints were not sent. The next run tries them again.")
+    return outcomes
+
+
 def _import(spark: SparkSession, args: Namespace) -> DataFrame:
     """Make a new store from a filled relational database."""
     store = import_store(spark, _database(args), args.store, args.buckets)
@@ -199,7 +214,7 @@ def _parser() -> ArgumentParser:
         "--since": {"type": _instant, "help": "ignore what is older than this time"},
         "--scope": {"type": Scope, "choices": list(Scope), "default": Scope.FULL},
         "--connections": {"type": int, "default": 8, "help": "most connections at a time"},
-        "--buckets": {"type": int, "help": "partitions per season of a new store"},
+        "--buckets": {"type": int, "help": "partitions per week of a new store"},
         "--url": {"required": True, "help": "JDBC address of PostgreSQL 15+ or Derby"},
         "--property": {**secret, "help": "a JDBC property, from an environment variable"},
     }
@@ -246,6 +261,9 @@ def _parser() -> ArgumentParser:
     command("publish", _publish, *connecting, "--since")
     command("import", _import, *connecting, "--buckets")
 
+    added = command("replicate", _replicate, *connecting, "--log", "--output", "--at")
+    added.add_argument("--wait", type=float, default=WAIT_SECONDS, help="seconds between attempts")
+
     added = command("forecast", _forecast, "--store", "--at", "--output")
     added.add_argument("--model", required=True, help="where predict_match_winner saved its model")
 
