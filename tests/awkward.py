@@ -8,7 +8,7 @@ import random
 from collections import defaultdict
 from datetime import UTC, date, datetime, timedelta
 
-from tests.support import response, write_folder
+from tests.support import response, write_folder, write_rows
 
 LOG_START = datetime(2024, 2, 27, tzinfo=UTC)
 LOG_END = datetime(2024, 3, 10, 3, tzinfo=UTC)
@@ -75,7 +75,14 @@ _DAMAGED = [
 
 def write_awkward(folder, seed=0):
     maker = _Maker(random.Random(seed))
-    return write_folder(folder, maker.log(), **maker.store())
+    log, store = maker.log(), maker.store()
+    deliveries = [
+        {"seq": row["seq"], "arrived_at": row["fetched_at"] + timedelta(seconds=delay)}
+        for row in log
+        for delay in maker.some([-420, 0, 1, 419, 86_400], 0, 2)
+    ]
+    write_rows(f"{folder}/deliveries.parquet", deliveries, "seq bigint, arrived_at timestamp")
+    return write_folder(folder, log, **store)
 
 
 class _Maker:

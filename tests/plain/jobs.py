@@ -1,7 +1,9 @@
 """The expected results of the jobs that load, refresh and repair a data folder's store."""
 
 from collections import Counter, defaultdict
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+
+import pyarrow.parquet as pq
 
 from fieldhouse.model.tables import TABLES_BY_NAME
 from tests.plain import rules
@@ -127,8 +129,12 @@ def run_schedule(store, log, start, until, backfill=False):
         if minute % 7 == 0:
             runs.append(("live", now))
     pending, summaries = [response for response in log if response.verdict], []
+    fetched, earliest = {}, {}
+    for one in reversed(pending):
+        earliest[one.endpoint] = min(one.fetched_at, earliest.get(one.endpoint, one.fetched_at))
+        fetched[one.seq] = earliest[one.endpoint] if one.feed in DETAIL_FEEDS else one.fetched_at
     for scope, now in runs:
-        store.refresh([response for response in pending if response.fetched_at <= now], scope, now)
+        store.refresh([one for one in pending if fetched[one.seq] <= now], scope, now)
         if taken := [store.report[r.seq] for r in pending if r.seq in store.report]:
             pending = [response for response in pending if response.seq not in store.report]
             outcomes = Counter(entry["outcome"] for entry in taken)
@@ -143,6 +149,43 @@ def scheduled_refreshes(folder):
     return run_schedule(PlainStore(folder), log, min(r.fetched_at for r in log), NOW)
 
 
+def row_lineage(folder):
+    log = {response.seq: response for response in read_log(folder)}
+    given, store = PlainStore(folder), PlainStore(folder).refresh(read_log(folder))
+    for table in store.tables.keys() - {"etags"}:
+        for key in store.tables[table]:
+            seqs, was_stored = list(store.suppliers[table, key]), key in given.tables[table]
+            first, source = min(seqs, default=None), max(seqs, default=None)
+            if table == "event_teams":
+                source = None if was_stored else first
+            origin = (log[source].endpoint, log[source].fetched_at) if source in log else [None] * 2
+            yield table, "|".join(key), was_stored, len(seqs), first, source, *origin
+
+
+def late_responses(folder):
+    store, arrivals = PlainStore(folder), {}
+    store.events_in = lambda scope, now: {key for (key,) in store.tables["comp_events"]}
+    store.refresh(read_log(folder))
+    for row in pq.read_table(f"{folder}/deliveries.parquet").to_pylist():
+        arrivals.setdefault(row["seq"], []).append(row["arrived_at"])
+    judged, taken = [one for one in read_log(folder) if one.seq in store.report], {}
+    for one in judged:
+        arrival = min(arrivals.get(one.seq, [one.fetched_at]))
+        taken[one.seq] = arrival + (NOW - arrival) % timedelta(minutes=7)
+    for one in judged:
+        own = taken[one.seq]
+        if newer := [s for s in store.judged[one.endpoint] if s > one.seq and taken[s] < own]:
+            keys = sorted(
+                "|".join((table, *key))
+                for (table, key), seqs in store.suppliers.items()
+                if table != "etags" and one.seq in seqs
+                if not any(seq > one.seq and taken[seq] <= own for seq in seqs)
+            )
+            entry = store.report[one.seq]
+            counts = entry["outcome"], entry["rows_loaded"], len(keys)
+            yield one.seq, one.endpoint, own, max(newer), *counts, ",".join(keys)
+
+
 def replay_dropped_rows(folder):
     store = PlainStore(folder)
     etags = {row["endpoint"]: row["etag"] for row in store.rows("etags")}
