@@ -1,6 +1,8 @@
 """A second-order factorisation machine for two classes (Rendle, 2010), on sparse rows."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 
@@ -44,12 +46,19 @@ def probabilities(weights: np.ndarray, rows: SparseRows) -> np.ndarray:
     return _forward(weights, rows)[0]
 
 
+def shuffled_batches(n_rows: int, min_steps: int, seed: int) -> Iterator[np.ndarray]:
+    """All rows in a random order. Few rows come round again until they give ``min_steps``."""
+    chance, n_batches = np.random.default_rng(seed), ceil(n_rows / BATCH_ROWS)
+    for _ in range(ceil(min_steps / n_batches)):
+        yield from np.array_split(chance.permutation(n_rows), n_batches)
+
+
 def descend(
-    weights: np.ndarray, rows: SparseRows, labels: np.ndarray, steps: int, seed: int
+    weights: np.ndarray, rows: SparseRows, labels: np.ndarray, min_steps: int, seed: int
 ) -> np.ndarray:
-    """The weights after some steps of AdaGrad on the logistic loss of random batches."""
+    """The weights after AdaGrad on the logistic loss of the rows' :func:`shuffled_batches`."""
     weights, squares = weights.copy(), np.full_like(weights, _INITIAL_SQUARES)
-    for chosen in np.random.default_rng(seed).integers(len(labels), size=(steps, BATCH_ROWS)):
+    for chosen in shuffled_batches(len(labels), min_steps, seed):
         features, slope = gradient(weights, rows.take(chosen), labels[chosen])
         slope += WEIGHT_DECAY * weights[features]
         squares[features] += slope**2

@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +23,14 @@ from fieldhouse.llm import factorisation
 from fieldhouse.llm.batches import text_blocks
 from fieldhouse.llm.documents import whole_text
 from fieldhouse.llm.factorisation import SparseRows
-from fieldhouse.runtime import checkpoint
+from fieldhouse.runtime import checkpoint, observed
 
 MAX_EXAMPLES = 20_000
 HASHED_FEATURES = 1 << 15
 RANK = 8
-SHARDS = 4
+EXAMPLES_PER_SHARD = 5_000
 PASSES = 3
-STEPS_PER_PASS = 120
+MIN_STEPS_PER_PASS = 120
 
 # The kinds of bytes whose share of a text is a statistic.
 _BYTE_KINDS = (
@@ -71,8 +72,9 @@ def fit_quality_model(
     """Learn from the ``quality`` (0 or 1) that ``labels`` give to some ``doc_id``.
 
     At most ``max_examples`` ids are used, chosen by their hash, and one row of each. That bounds
-    the labels that are broadcast and the rows in a task. Other label values and unknown ids are
-    ignored, and an id's several labels count as their mean. With no example, all scores are 0.5.
+    the labels that are broadcast and the number of shards, and every pass goes through all of them.
+    Other label values and unknown ids are ignored, and an id's several labels count as their mean.
+    With no example, all scores are 0.5.
     """
     sample = (
         labels.where("quality IN (0, 1)")
@@ -82,13 +84,15 @@ def fit_quality_model(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
+    sample, seen = observed(sample, checkpoint, size=F.count("*"))
+    n_shards = max(ceil(seen["size"] / EXAMPLES_PER_SHARD), 1)
     examples = checkpoint(
         _inputs(docs, metadata)
         .join(F.broadcast(sample), "doc_id")
         .mapInArrow(_examples, _EXAMPLE)
         .groupBy("doc_id")
         .agg(F.min(F.struct("label", "features", "values")).alias("example"))
-        .repartitionById(SHARDS, F.pmod(F.hash("doc_id"), F.lit(SHARDS)))
+        .repartitionById(n_shards, F.pmod(F.hash("doc_id"), F.lit(n_shards)))
         .sortWithinPartitions("doc_id")
         .select("example.*")
     )
@@ -156,7 +160,7 @@ def _descend(
             shard["values"].flatten().to_numpy(),
         )
         labels = shard["label"].to_numpy()
-        moved = factorisation.descend(weights, rows, labels, STEPS_PER_PASS, seed)
+        moved = factorisation.descend(weights, rows, labels, MIN_STEPS_PER_PASS, seed)
         yield pa.record_batch({"weights": [moved.tobytes()]})
 
 

@@ -1,13 +1,21 @@
 """The quality classifier and its factorisation machine."""
 
-from itertools import combinations
+import re
+import zlib
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 
 from fieldhouse.llm import factorisation, reports
 from fieldhouse.llm.factorisation import SparseRows
-from fieldhouse.llm.quality_model import fit_quality_model, score_quality
+from fieldhouse.llm.quality_model import (
+    HASHED_FEATURES,
+    QualityModel,
+    fit_quality_model,
+    score_quality,
+)
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, read_column, table
 
@@ -43,6 +51,50 @@ def test_interactions_learn_what_no_linear_model_can():
     assert factorisation.probabilities(weights, rows) == pytest.approx(either, abs=0.1)
 
 
+@pytest.mark.parametrize("n_rows", [1, 50, 200_000])
+def test_a_pass_takes_every_example_equally_often(n_rows):
+    batches = list(factorisation.shuffled_batches(n_rows, 120, seed=0))
+    uses = np.bincount(np.concatenate(batches), minlength=n_rows)
+    assert len(batches) >= 120 and uses.min() == uses.max() > 0
+
+
+def features_by_hand(text, source):
+    data = (text or "").encode()
+    words, lines = data.lower().split(), data.split(b"\n")
+    n_words, squares = max(len(words), 1), Counter()
+    for word in words:
+        squares[zlib.crc32(word) % HASHED_FEATURES] += 1 / n_words
+    squares[zlib.crc32(f"source = {source or ''}".encode()) % HASHED_FEATURES] += 1 / 16
+    kinds = rb"A-Z 0-9 \x20 \n .,;: !? #*$%&@^~=+ |<>\[\]{}\\/_".split()
+    statistics = [
+        *((len(re.findall(b"[%s]" % kind, data)) / max(len(data), 1)) ** 0.5 for kind in kinds),
+        np.log2(n_words) / 16,
+        min(len(data) / n_words / 20, 1),
+        len(set(words)) / n_words,
+        (max(map(words.count, words), default=0) / n_words) ** 0.5,
+        (n_words - 1 - len(set(pairwise(words)))) / n_words,
+        1 - len(set(lines)) / len(lines),
+    ]
+    features = {slot: square**0.5 for slot, square in squares.items()}
+    features |= enumerate([1, *statistics], HASHED_FEATURES)
+    for at, value in enumerate(statistics):
+        features[HASHED_FEATURES + 15 + 12 * at + min(int(value * 12), 11)] = 0.25
+    return features
+
+
+def test_scores_equal_the_sum_over_all_pairs_of_features_counted_by_hand(spark):
+    texts = [*ODD_TEXTS, prose(0, 70), "BUY now!!! $5 | <b>\n" * 9, f"{prose(1, 30, 'de')}, ja."]
+    rows = [(n, text, None, "shop" if n % 2 else None) for n, text in enumerate(texts)]
+    weights = np.random.default_rng(0).normal(0, 0.3, (HASHED_FEATURES + 200, 5))
+    expected = {}
+    for doc_id, text, _, source in rows:
+        terms = [weights[slot] * value for slot, value in features_by_hand(text, source).items()]
+        logit = sum(one[0] for one in terms) + sum(a[1:] @ b[1:] for a, b in combinations(terms, 2))
+        expected[doc_id] = 1 / (1 + np.exp(-logit))
+    found = score_quality(documents(spark, rows), QualityModel(weights, ("source",)))
+    assert by_id(found, "score") == pytest.approx(expected, abs=1e-5)
+
+
 def test_held_out_documents_are_classified(spark, data_root):
     folder = f"{data_root}/sf0.01"
     truth = read_column(folder, "labels", "quality")
