@@ -6,23 +6,26 @@ language is the sum of how far each of its own top n-grams is out of place in th
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldhouse.llm.batches import run_starts, text_blocks, unroll
+from fieldhouse.llm.ranking import first_per_key
+from fieldhouse.runtime import checkpoint, observed, scratch_table
 
 UNDETERMINED = "und"
 MAX_GRAM = 4
 PROFILE_SIZE = 5000
 DOCUMENT_PROFILE_SIZE = 300
-MAX_LANGUAGES = 500
 MIN_SCORE = 0.3
+# Profiles are broadcast in blocks of about so many n-grams, some 30 MB. Each block takes one pass.
+BLOCK_GRAMS = 1_500_000
 
-_RANKING_SLICES = 64
 _SLICE_CHARS = 1 << 18
 _BLOCK_BYTES = 1 << 23
 # Above every code point: n-grams of up to three letters get exact codes, and longer ones a hash.
@@ -30,8 +33,8 @@ _RADIX = np.uint64(0x110001)
 
 
 @dataclass(frozen=True)
-class LanguageProfiles:
-    """The profiles of all languages as one list sorted by ``gram``, each ``size`` long at most."""
+class _Block:
+    """The profiles of some languages as one list sorted by ``gram``, each ``size`` long at most."""
 
     names: tuple[str, ...]
     size: int
@@ -42,7 +45,7 @@ class LanguageProfiles:
     def closest(self, letters: str) -> tuple[str, float]:
         """The language least distant from a text, and how far that is from the worst distance."""
         grams, counts = _count_grams(letters)
-        if not len(grams) or not self.names:
+        if not len(grams):
             return UNDETERMINED, 0.0
         top = grams[np.argsort(-counts, kind="stable")[: min(DOCUMENT_PROFILE_SIZE, self.size)]]
         first = np.searchsorted(self.gram, top)
@@ -54,56 +57,51 @@ class LanguageProfiles:
         return self.names[closeness.argmax()], closeness.max() / (self.size * len(top))
 
 
+@dataclass(frozen=True)
+class LanguageProfiles:
+    """The stored ``rank`` of each ``lang``'s most frequent ``gram``, ``size`` of them at most."""
+
+    ranked: DataFrame
+    size: int
+    n_grams: int
+
+    def blocks(self) -> Iterator[_Block]:
+        n_blocks = ceil(self.n_grams / BLOCK_GRAMS)
+        for number in range(n_blocks):
+            own = self.ranked.where(F.pmod(F.xxhash64("lang"), F.lit(n_blocks)) == number)
+            if entries := own.toArrow().sort_by("gram"):
+                lang, gram, rank = (entries[name].to_numpy() for name in ("lang", "gram", "rank"))
+                names, language = np.unique_inverse(lang)
+                yield _Block(tuple(names), self.size, gram, language, rank)
+
+
 def fit_language_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> LanguageProfiles:
-    """Count the n-grams of every ``text`` with a ``lang``, and rank those of each language.
+    """Count the n-grams of every whole ``text`` with a ``lang``, and rank those of each language.
 
-    Rows without a language or a letter teach nothing, repeated rows count again, and n-grams that
-    tie are ranked by their code. More than ``MAX_LANGUAGES`` languages are an error, which bounds
-    what is collected.
+    There may be any number of languages. Rows without a language or a letter teach nothing,
+    repeated rows count again, and n-grams that tie are ranked by their code.
     """
     labelled = docs.where("lang IS NOT NULL").select("lang", _letters(F.col("text")).alias("text"))
-    if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
-        raise ValueError(f"The column lang names more than {MAX_LANGUAGES} languages.")
     counts = (
         labelled.mapInArrow(_counts_by_language, "lang string, gram long, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
     )
-    # N-grams are first ranked in slices, so the task for a language gets a fixed number at most.
-    slices = F.pmod(F.xxhash64("gram"), F.lit(_RANKING_SLICES))
-    for key in (["lang", slices], ["lang"]):
-        rank = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("n"), "gram")) - 1
-        counts = counts.withColumn("rank", rank).where(F.col("rank") < size)
-    ranked = counts.select("lang", "gram", "rank").toArrow().sort_by("gram")
-    names, language = np.unique_inverse(ranked["lang"].to_numpy())
-    return LanguageProfiles(
-        tuple(names), size, ranked["gram"].to_numpy(), language, ranked["rank"].to_numpy()
-    )
+    top = first_per_key(counts, "lang", [F.desc("n")], "gram", size)
+    from_zero = top.selectExpr("lang", "gram", "rank - 1 AS rank")
+    ranked, seen = observed(from_zero, checkpoint, n_grams=F.count("*"))
+    return LanguageProfiles(ranked, size, seen["n_grams"])
 
 
-def language_of(text: Column, profiles: LanguageProfiles) -> Column:
-    """A struct of a text's closest language ``lang_pred`` and a ``score`` from 0 to 1.
+def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+    """Each row's ``doc_id``, its text's closest language ``lang_pred`` and a ``score`` from 0 to 1.
 
     The score is 1 if the ranks agree, and 0 if the language has none of the text's n-grams. Ties
     go to the first name. A text that is null or has no letter is ``und`` with score 0, and so is
-    every text if no language was learned.
-    """
-
-    @F.arrow_udf("struct<lang_pred: string, score: double>")
-    def closest(texts: pa.Array) -> pa.Array:
-        fields = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
-        return pa.array([profiles.closest(letters.as_py()) for letters in texts], fields)
-
-    return closest(_letters(text))
-
-
-def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """Each row's ``doc_id`` with the ``lang_pred`` and ``score`` of :func:`language_of` its text.
-
+    every text if no language was learned. A text of any length is counted whole, a slice at a time.
     Every row is judged on its own, other columns are ignored, and no rows give no rows.
     """
-    guesses = docs.select("doc_id", language_of(F.col("text"), profiles).alias("guess"))
-    return guesses.select("doc_id", "guess.*")
+    return _with_guess(docs.select("doc_id", "text"), profiles).select("doc_id", "guess.*")
 
 
 def keep_identified(
@@ -113,9 +111,36 @@ def keep_identified(
 
     Texts without a letter never do. If no language was learned, they are the only ones to go.
     """
-    if not profiles.names:
+    if not profiles.n_grams:
         return docs.where(_letters(F.col("text")) != "")
-    return docs.where(language_of(F.col("text"), profiles)["score"] > min_score)
+    guessed = _with_guess(docs.select(F.struct("*").alias("row"), "text"), profiles)
+    return guessed.where(F.col("guess.score") > min_score).select("row.*")
+
+
+def _with_guess(texts: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+    """Add the best ``guess`` of all blocks. Between two, it is stored, so a task holds only one."""
+    guessed = texts.withColumn("guess", F.expr(f"('{UNDETERMINED}' AS lang_pred, 0D AS score)"))
+    for number, block in enumerate(profiles.blocks()):
+        guess = _closest_in(block, texts.sparkSession)
+        if number:
+            guessed = scratch_table(guessed).withColumn("rival", guess)
+            is_better = "rival.score > guess.score OR rival.score = guess.score AND rival < guess"
+            guess = F.expr(f"IF({is_better}, rival, guess)")
+        guessed = guessed.withColumn("guess", guess).drop("rival")
+    return guessed
+
+
+def _closest_in(block: _Block, spark: SparkSession) -> Column:
+    """Only the block's fields are broadcast, as its class reaches the tasks with their closure."""
+    sent = spark.sparkContext.broadcast(vars(block))
+
+    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    def closest(texts: pa.Array) -> pa.Array:
+        fields = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
+        held = _Block(**sent.value)
+        return pa.array([held.closest(letters.as_py()) for letters in texts], fields)
+
+    return closest(_letters(F.col("text")))
 
 
 def _letters(text: Column) -> Column:
