@@ -2,17 +2,21 @@
 
 Paragraphs earn points for length and commas and pass them up to their ancestors. A container's
 points are discounted by its share of link text, and the best container is kept together with
-those of its siblings that also read like prose. Pages are independent, so nothing is shuffled.
+those of its siblings that also read like prose. Tags and class names only weigh these scores, so
+a misleading one costs no page its article. Pages are independent, so nothing is shuffled.
 """
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from math import log2
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.llm.documents import whole_text
+from fieldhouse.llm.hints import HEADINGS, Hint, hint_of, names_advert
 from fieldhouse.llm.markup import Block, Element, parse_html
 
 MIN_PARAGRAPH_CHARS = 25
@@ -23,22 +27,14 @@ MAX_LINK_DENSITY = 0.5
 
 # The share of a paragraph's points that its container and each further ancestor get.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-_CONTENT_BONUS = 25
+# What an element's hint does to its own score, and to the points that it passes on.
+_WEIGHTS = {Hint.CONTENT: 1.5, Hint.NONE: 1, Hint.DOUBTFUL: 0.5, Hint.FURNITURE: 1}
+_PASSED_ON = {Hint.CONTENT: 1, Hint.NONE: 1, Hint.DOUBTFUL: 0.5, Hint.FURNITURE: 0}
+_MENU_TABLE_DENSITY = 0.95
 _COMMAS = ",،、，"
-_HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
-_PARAGRAPHS = _HEADINGS | {"address", "blockquote", "dd", "dt", "figcaption", "li", "p", "pre"}
+_PARAGRAPHS = HEADINGS | {"address", "blockquote", "dd", "dt", "figcaption", "li", "p", "pre"}
 _PARTS_OF_PROSE = _PARAGRAPHS | {"dl", "figure", "hgroup", "ol", "ul"}
 
-# Tags, and words in classes, ids and roles, that mark a page's furniture or its content.
-_FURNITURE_TAGS = frozenset(("aside", "dialog", "footer", "form", "header", "menu", "nav"))
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header"
-    " masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo"
-    " related replies reply share sharing sidebar social sponsor sponsored subscribe widget".split()
-)
-_CONTENT_NAMES = frozenset(("article", "content", "entry", "main", "post", "story"))
-
 Measure = dict[Element, float]
 
 
@@ -60,116 +56,149 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
 def article_text(html: str) -> str:
     """The blocks of a page's article, one on a line. Of equal containers the first is the best."""
-    elements, blocks = parse_html(html)
-    furniture = _furniture(elements, blocks)
-    blocks = [block for block in blocks if block.element not in furniture]
-    if not blocks:
+    page = _Page.measured(*parse_html(html, names_advert))
+    if not (scores := page.scores()):
         return ""
-    chars, density = _text_beneath(elements, blocks)
-    scores = {
-        container: points * (1 - density[container])
-        for container, points in _container_points(blocks).items()
-    }
-    kept = _best_with_siblings(elements, scores, chars, density)
-    for element in elements:
-        if element.parent in kept:
-            kept.add(element)
+    kept = page.article_around(max(scores, key=scores.get), scores)
     return "\n".join(
-        block.text for block in blocks if block.element in kept and not _is_menu(block, density)
+        block.text for block in page.blocks if block.element in kept and not page.is_menu(block)
     )
 
 
-def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The elements in menus, adverts, comments and the like, unless those wrap the whole page."""
-
-    def around(wrapped: Element | None) -> set[Element]:
-        wrappers, found = set(_lineage(wrapped)), set()
-        for element in elements:
-            marked = element.tag in _FURNITURE_TAGS or element.names & _FURNITURE_NAMES
-            if element not in wrappers and (marked or element.parent in found):
-                found.add(element)
-        return {element for element in found if not _is_headline(element, found)}
-
-    main = next((element for element in elements if element.tag == "main"), None)
-    found = around(main)
-    prose = (block for block in blocks if len(block.text) >= MIN_PARAGRAPH_CHARS)
-    if main or any(block.element not in found for block in prose):
-        return found
-    return around(next(filter(_is_content, elements), None))
-
-
-def _is_headline(element: Element, furniture: set[Element]) -> bool:
-    """Whether this is the title in an article's own header."""
-    if element.tag != "h1" or "header" not in {element.parent.tag, *element.parent.names}:
-        return False
-    owner = element.parent.parent
-    return _is_content(owner) and owner not in furniture
-
-
-def _is_content(element: Element) -> bool:
-    return element.tag in ("article", "main") or bool(element.names & _CONTENT_NAMES)
-
-
-def _text_beneath(elements: list[Element], blocks: list[Block]) -> tuple[Measure, Measure]:
-    """The length of the text beneath each element that has any, and the share of links in it."""
-    chars, linked = Counter(), Counter()
-    for block in blocks:
-        chars[block.element] += len(block.text)
-        linked[block.element] += len(block.text) * block.link_density
-    for element in reversed(elements[1:]):
-        chars[element.parent] += chars[element]
-        linked[element.parent] += linked[element]
-    return chars, {element: linked[element] / count for element, count in chars.items() if count}
-
-
-def _container_points(blocks: list[Block]) -> Measure:
-    """A name like "content" counts only right above a long paragraph, as whole pages have it."""
-    points, marked = Counter(), set()
-    for block in blocks:
-        length = len(block.text)
-        earned = 1 + sum(map(block.text.count, _COMMAS)) + min(length // 100, 3)
-        if length < MIN_PARAGRAPH_CHARS:
-            earned = length / MIN_PARAGRAPH_CHARS
-        container = block.element.parent if block.element.tag in _PARAGRAPHS else block.element
-        for share, ancestor in zip(_ANCESTOR_SHARES, _lineage(container), strict=False):
-            points[ancestor] += share * earned
-        if length >= LONG_PARAGRAPH_CHARS and _is_content(container):
-            marked.add(container)
-    marked.update(element for element in points if element.tag == "article")
-    return {element: own + _CONTENT_BONUS * (element in marked) for element, own in points.items()}
-
-
-def _best_with_siblings(
-    elements: list[Element], scores: Measure, chars: Measure, density: Measure
-) -> set[Element]:
-    best = max(scores, key=scores.get)
-    enough = max(scores[best] / 5, min(scores[best] / 2, MIN_SIBLING_POINTS))
-    # A section, list or quotation may outscore the article that it is only a part of.
-    best = next((element for element in _lineage(best) if element.tag == "article"), best)
-    while best.tag in _PARTS_OF_PROSE:
-        best = best.parent
-    before_best = set(elements[: elements.index(best)])
-
-    def belongs(sibling: Element) -> bool:
-        if sibling.tag in _HEADINGS:
-            return sibling in before_best
-        if sibling.tag in _PARTS_OF_PROSE:
-            return chars[sibling] >= LONG_PARAGRAPH_CHARS and best.tag != "article"
-        if best.tag == "article" and not _is_content(sibling):
+@dataclass(frozen=True)
+class _Page:
+    """A tree with each element's hint, and the text beneath it that is not inside furniture.
+
+    ``density`` is the share of links in that text, and ``longest`` its longest unlinked block.
+    """
+
+    elements: list[Element]
+    blocks: list[Block]
+    hints: dict[Element, Hint]
+    chars: Measure
+    density: Measure
+    longest: Measure
+
+    @classmethod
+    def measured(cls, elements: list[Element], blocks: list[Block]) -> "_Page":
+        hints = {element: hint_of(element) for element in elements}
+        main = next((element for element in elements if element.tag == "main"), None)
+        hints |= dict.fromkeys(_lineage(main and main.parent), Hint.NONE)
+        chars, linked, longest = Counter(), Counter(), Counter()
+        for block in blocks:
+            length = len(block.text)
+            chars[block.element] += length
+            linked[block.element] += length * block.link_density
+            longest[block.element] = max(longest[block.element], length * (1 - block.link_density))
+        for element in reversed(elements[1:]):
+            if hints[element] is not Hint.FURNITURE:
+                chars[element.parent] += chars[element]
+                linked[element.parent] += linked[element]
+                longest[element.parent] = max(longest[element.parent], longest[element])
+        density = {element: linked[element] / count for element, count in chars.items() if count}
+        return cls(elements, blocks, hints, chars, density, longest)
+
+    def scores(self) -> Measure:
+        """The score of each container that may be the article.
+
+        In furniture, one paragraph is just a notice and counts for nothing. Further ones count less
+        and less, so that they outweigh a stray line but a long thread does not outweigh a post.
+        """
+        points, greatest = Counter(), Counter()
+        for block in self.blocks:
+            earned, holder = _points(block.text), block.element
+            for share, element in zip(_shares(holder), _lineage(holder), strict=False):
+                if share and earned:
+                    points[element] += share * earned
+                    greatest[element] = max(greatest[element], share * earned)
+                earned *= _PASSED_ON[self.hints[element]]
+        in_furniture, scores = set(), {}
+        for element in self.elements:
+            if self.hints[element] is Hint.FURNITURE or element.parent in in_furniture:
+                in_furniture.add(element)
+        for container, own in points.items():
+            hint = self.hints[container]
+            if container in in_furniture:
+                is_prose = self.longest[container] >= LONG_PARAGRAPH_CHARS
+                own = is_prose * log2(1 + own - greatest[container]) / 2
+            if own or hint is Hint.CONTENT:
+                scores[container] = own * _WEIGHTS[hint] * (1 - self.density[container])
+        return scores
+
+    def article_around(self, best: Element, scores: Measure) -> set[Element]:
+        """The best container and its like siblings, with all beneath them but their furniture."""
+        enough = max(scores[best] / 5, min(scores[best] / 2, MIN_SIBLING_POINTS))
+        around_best = set(_lineage(best))
+        # A section, list or quotation may outscore the article that it is only a part of.
+        whole = next((element for element in _lineage(best) if element.tag == "article"), best)
+        while whole.tag in _PARTS_OF_PROSE:
+            whole = whole.parent
+        stands_alone = whole.tag in ("article", "main") or self.hints[whole] is Hint.DOUBTFUL
+
+        def belongs(sibling: Element) -> bool:
+            if self.density.get(sibling, 1) >= MAX_LINK_DENSITY:
+                return False
+            if sibling.tag in HEADINGS:
+                return whole not in kept
+            if sibling.tag in _PARTS_OF_PROSE:
+                return self.chars[sibling] >= LONG_PARAGRAPH_CHARS and not stands_alone
+            if stands_alone and self.hints[sibling] is not Hint.CONTENT:
+                return False
+            is_alike = (sibling.tag, sibling.names) == (whole.tag, whole.names)
+            is_part = is_alike and (whole.tag == "section" or whole.names)
+            return bool(is_part) or scores.get(sibling, 0) >= enough
+
+        kept = set()
+        for element in self.elements:
+            is_inside = element.parent in kept
+            if element is whole or (is_inside and element in around_best):
+                kept.add(element)
+            elif is_inside or (element.parent is whole.parent and belongs(element)):
+                if self._reads_as_article(element):
+                    kept.add(element)
+            elif self._is_headline(element) and element.parent.parent in kept:
+                kept.add(element)
+        return kept
+
+    def is_menu(self, block: Block) -> bool:
+        """Whether a block is mostly links. Running text always stays.
+
+        An item counts with its list, and a cell stays if its table is not nearly all links.
+        """
+        element = block.element
+        if block.link_density <= MAX_LINK_DENSITY:
+            return False
+        if element.tag == "li":
+            return self.density.get(element.parent, 1) > MAX_LINK_DENSITY
+        if element.tag in ("td", "th"):
+            return self.density.get(element.parent.parent, 1) > _MENU_TABLE_DENSITY
+        return element.tag not in _PARAGRAPHS
+
+    def _reads_as_article(self, element: Element) -> bool:
+        if self.hints[element] is not Hint.DOUBTFUL:
+            return self.hints[element] is not Hint.FURNITURE
+        shortest = MIN_PARAGRAPH_CHARS if element.tag == "section" else LONG_PARAGRAPH_CHARS
+        is_prose = self.longest[element] >= shortest and self.density[element] < MAX_LINK_DENSITY
+        return is_prose and element.tag != "form"
+
+    def _is_headline(self, element: Element) -> bool:
+        """Whether this is the title in the header of some content."""
+        header = element.parent
+        if element.tag != "h1" or "header" not in {header.tag}.union(*header.names):
             return False
-        alike = (sibling.tag, sibling.names) == (best.tag, best.names)
-        return alike and (best.tag == "section" or best.names) or scores.get(sibling, 0) >= enough
+        return self.hints[header.parent] is Hint.CONTENT
+
 
-    siblings = (element for element in elements if element.parent is best.parent)
-    prose = (element for element in siblings if density.get(element, 1) < MAX_LINK_DENSITY)
-    return {best, *filter(belongs, prose)}
+def _points(text: str) -> float:
+    if len(text) < MIN_PARAGRAPH_CHARS:
+        return len(text) / MIN_PARAGRAPH_CHARS / 2
+    earned = 1 + sum(map(text.count, _COMMAS)) + min(len(text) // 100, 3)
+    return earned if len(text) >= LONG_PARAGRAPH_CHARS else earned / 2
 
 
-def _is_menu(block: Block, density: dict[Element, float]) -> bool:
-    """Whether a block is mostly links. An item counts with its list; running text always stays."""
-    if block.element.tag == "li":
-        return min(block.link_density, density[block.element.parent]) > MAX_LINK_DENSITY
-    return block.element.tag not in _PARAGRAPHS and block.link_density > MAX_LINK_DENSITY
+def _shares(holder: Element) -> tuple[float, ...]:
+    """A paragraph is no container itself, but any other element that holds text is."""
+    return (0, *_ANCESTOR_SHARES) if holder.tag in _PARAGRAPHS else _ANCESTOR_SHARES
 
 
 def _lineage(element: Element | None) -> Iterator[Element]:

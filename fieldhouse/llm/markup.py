@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -33,13 +34,16 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Eight digits are already beyond Unicode, and thousands are more than ``int`` accepts.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
+# Each name is a sequence of lower-case words.
+Names = frozenset[tuple[str, ...]]
+
 
 @dataclass(eq=False)
 class Element:
-    """A block element, with the lower-case words of its class, id and role as ``names``."""
+    """A block element, with each of its classes, its id and its role as one of its ``names``."""
 
     tag: str
-    names: frozenset[str]
+    names: Names
     parent: "Element | None"
 
 
@@ -52,25 +56,36 @@ class Block:
     link_density: float
 
 
-def parse_html(html: str) -> tuple[list[Element], list[Block]]:
-    """A page's block elements, its root first, and its blocks of text, both in page order."""
-    reader = _Reader()
+def parse_html(html: str, is_insert: Callable[[Names], bool]) -> tuple[list[Element], list[Block]]:
+    """A page's block elements, its root first, and its blocks of text, both in page order.
+
+    ``is_insert`` tells by its names whether an inline element is no part of the text around it. Its
+    own text is then left out, and the block elements inside it get its names.
+    """
+    reader = _Reader(is_insert)
     # Outside XML a marked section is a comment; the standard parser would stop at a damaged one.
     reader.feed(_LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<! ["))
     reader.close()
     return reader.elements, reader.blocks
 
 
+def _names(attributes: dict[str, str]) -> Names:
+    given = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
+    return frozenset(tuple(map(str.lower, _NAME_WORD.findall(name))) for name in given) - {()}
+
+
 @dataclass
 class _Open:
     tag: str
     element: Element
     unread: bool
+    insert: Names = frozenset()
 
 
 class _Reader(HTMLParser):
-    def __init__(self):
+    def __init__(self, is_insert: Callable[[Names], bool]):
         super().__init__()
+        self._is_insert = is_insert
         self.elements = [Element("body", frozenset(), None)]
         self.blocks: list[Block] = []
         self._stack = [_Open("body", self.elements[0], False)]
@@ -89,13 +104,15 @@ class _Reader(HTMLParser):
         if tag in _VOID_TAGS or tag in _ROOT_TAGS:
             return
         attributes, outer = {name: value or "" for name, value in attrs}, self._stack[-1]
-        element = outer.element
+        element, insert, names = outer.element, outer.insert, _names(attributes)
         if tag in _BLOCK_TAGS:
-            named = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-            element = Element(tag, frozenset(map(str.lower, _NAME_WORD.findall(named))), element)
+            element, insert = Element(tag, names | insert, element), frozenset()
             self.elements.append(element)
+        elif names and self._is_insert(names):
+            insert = names
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
-        self._stack.append(_Open(tag, element, outer.unread or tag in _UNREAD_TAGS or bool(hidden)))
+        unread = outer.unread or tag in _UNREAD_TAGS or bool(hidden)
+        self._stack.append(_Open(tag, element, unread, insert))
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag):
@@ -106,7 +123,7 @@ class _Reader(HTMLParser):
                 break
 
     def handle_data(self, data):
-        if not self._stack[-1].unread:
+        if not self._stack[-1].unread and not self._stack[-1].insert:
             self._pieces.append(data)
             self._after_break &= data.isspace()
             if self._n_open["a"]:

@@ -1,6 +1,7 @@
 """Article extraction. The pages are made up, and some are broken on purpose."""
 
 import html
+import random
 import re
 
 import pytest
@@ -15,6 +16,7 @@ from tests.support import assert_rows
 A, B, C, NOISE = (f"{prose(n, 25)}, {prose(-n, 25)}." for n in range(1, 5))
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 9)}, more</a>' for n in range(12))
 BODY = f"<p>{A}<p>{B}<p>{C}"
+CREDIT = "Made with care, and hosted by our friends"
 
 LAYOUTS = {
     "tagged": f"<header>{NOISE}</header><nav>{LINKS}</nav><article>{BODY}</article>"
@@ -31,6 +33,14 @@ LAYOUTS = {
     f'<script>"</p>"</script><p hidden>{NOISE}</p><!-- <p>{NOISE} --><p>{C}</article>',
     "wrapped in a form": f'<form><nav>{LINKS}</nav><div id="content">{BODY}</div></form>',
     "misleading wrapper": f'<div class="has-sidebar"><main>{BODY}</main><nav>{NOISE}</nav></div>',
+    "qualified names": f'<main><article class="post category-social has-comments">{BODY}</article>',
+    "layout wrapper": f'<div class="content-sidebar-wrap">{BODY}</div><p>{CREDIT}',
+    "wrapper named sidebar": f'<div class="sidebar"><div>{BODY}</div></div><div>{CREDIT}</div>',
+    "form and a notice": f"<div>{CREDIT}</div><form>{BODY}</form>",
+    "teaser": f"<div>{BODY}</div><article><p>Read this one next</article>",
+    "inline advert": f'<article><p>{A}<ins class="ad">{NOISE}</ins><p>{B}</p>'
+    f'<ins class="ad"><p>{NOISE}</p></ins><p>{C}</article>',
+    "topical part": f'<article><p>{A}<p>{B}<section id="related-work"><p>{C}</section></article>',
     "misnested": f"<b><div><p>{A}</b><p><i>{B}</span><br><p>{C}</div></div>",
     "cut off": f'<![if x]><![ 1 damaged]>{BODY}<a href="http://',
 }
@@ -49,6 +59,71 @@ def test_blocks_keep_their_order_and_inline_markup_adds_no_space():
     assert article_text(page) == "Title\na & b <p> é\nSo\nloose\nOk."
 
 
+def test_topical_headings_and_linked_cells_stay():
+    cells = '<table><tr><td><a href="/o">Oslo harbour</a><td>12</table>'
+    page = f'<article><p>{A}<h2 id="social-impact">Impact</h2>{cells}<p class="share">Tell a friend'
+    assert article_text(page) == f"{A}\nImpact\nOslo harbour\n12"
+
+
+def random_tree(chance, depth=0):
+    """A ``div`` as a list of its children. A paragraph is its unlinked and its linked text."""
+    if depth > 1 and chance.random() < depth / 5:
+        sizes = chance.choices(range(2, 25), k=chance.randint(1, 3))
+        clauses = [prose(chance.random(), size) for size in sizes]
+        return ", ".join(clauses), prose(chance.random(), chance.choice([0, 0, 0, 40]))
+    return [random_tree(chance, depth + 1) for _ in range(chance.randint(1, 3))]
+
+
+def as_html(node):
+    if isinstance(node, tuple):
+        return '<p>{} <a href="/">{}</a></p>'.format(*node)
+    return f"<div>{''.join(map(as_html, node))}</div>"
+
+
+def scored_by_hand(root):
+    """Score every container from all paragraphs beneath it, and keep the best with its siblings."""
+
+    def paragraphs(node, depth=-1):
+        if isinstance(node, list):
+            return [found for child in node for found in paragraphs(child, depth + 1)]
+        own, linked = (len(part.replace(" ", "")) for part in node)
+        return [(" ".join(node).strip(), linked / (own + linked), depth)]
+
+    def density(node):
+        texts = paragraphs(node)
+        return sum(len(text) * share for text, share, _ in texts) / sum(len(t[0]) for t in texts)
+
+    def score(node):
+        total = 0
+        for text, _, depth in paragraphs(node):
+            full = 1 + text.count(",") + min(len(text) // 100, 3)
+            points = len(text) / 50 if len(text) < 25 else full / 2 if len(text) < 80 else full
+            total += points / (1, 2, 6, 9, 12)[depth]
+        return total * (1 - density(node))
+
+    def containers(parent):
+        for node in parent:
+            if isinstance(node, list):
+                yield node, parent
+                yield from containers(node)
+
+    def stays(node):
+        if isinstance(node, tuple):
+            return len(paragraphs(node)[0][0]) >= 80
+        return score(node) >= max(score(best) / 5, min(score(best) / 2, 10))
+
+    best, siblings = max(containers([root]), key=lambda pair: score(pair[0]))
+    kept = [node for node in siblings if node is best or (density(node) < 0.5 and stays(node))]
+    return "\n".join(text for text, _, _ in paragraphs(kept))
+
+
+def test_generated_layouts_give_what_a_plain_tree_scorer_keeps(spark):
+    trees = [random_tree(random.Random(seed)) for seed in range(200)]
+    rows = [(number, None, as_html(tree)) for number, tree in enumerate(trees)]
+    found = extract_articles(table(spark, rows, "page_id long, url string, html string"))
+    assert_rows(found.select("page_id", "text"), enumerate(map(scored_by_hand, trees)))
+
+
 def test_very_deep_and_very_long_pages():
     assert article_text("<div>" * 20_000 + A + "</span>" * 20_000) == A
     assert article_text(f"<p>{A}" * 5000) == "\n".join([A] * 5000)
