@@ -6,11 +6,14 @@ are taken off, so the long lists of common words are never shuffled. The few pla
 are compared with the documents word by word. Only built-in functions are used.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldhouse.llm.arrays import covered, indexes, let, merged_spans, span
 from fieldhouse.llm.documents import (
+    KEY_TYPE,
     between_spaces,
     keyed_texts,
     lower_ascii,
@@ -29,21 +32,53 @@ SLOP = 2
 _PARTING_CODES = [code for code in range(128) if not chr(code).isalnum() and chr(code) != " "]
 _PARTING = "[{}]".format("".join(rf"\x{code:02X}" for code in _PARTING_CODES))
 _BLOCK_POSITIONS = 32
+_PASSAGE_WORDS = 256
 _PROBE = ["term", "partner", "gap"]
+_COMMONNESS = "int(log2(count))"
+
+
+@dataclass(frozen=True)
+class StoredIndex:
+    """Postings in folders by their term's ``commonness``, sorted by term, and each term's count."""
+
+    postings: DataFrame
+    counts: DataFrame
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "StoredIndex":
+        posting = f"term long, doc {KEY_TYPE}, position int, commonness int"
+        return cls(
+            spark.read.schema(posting).parquet(f"{folder}/postings"),
+            spark.read.schema("term long, count long").parquet(f"{folder}/counts"),
+        )
 
 
 def build_index(docs: DataFrame) -> DataFrame:
-    """The postings of all documents. Store them to search several benchmarks with one index."""
+    """The postings of all documents, in the order of the documents."""
     words = keyed_texts(docs).select("doc", F.posexplode(_words(_folded(F.col("text")))))
     return words.select(F.xxhash64("col").alias("term"), "doc", F.col("pos").alias("position"))
 
 
+def store_index(docs: DataFrame, folder: str) -> StoredIndex:
+    """Write an index clustered by term, in which a search opens no list of too common a word.
+
+    That shuffles all postings, so it pays only if several benchmarks are searched for.
+    """
+    spark, postings = docs.sparkSession, build_index(docs)
+    postings.groupBy("term").count().write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
+    classes = broadcast_if_few(counts.selectExpr("term", f"{_COMMONNESS} AS commonness"))
+    clustered = postings.join(classes, "term").orderBy("commonness", "term", "doc", "position")
+    clustered.write.partitionBy("commonness").parquet(f"{folder}/postings")
+    return StoredIndex.open(spark, folder)
+
+
 def find_matches(
     docs: DataFrame,
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
     slop: int = SLOP,
-    index: DataFrame | None = None,
+    index: StoredIndex | None = None,
 ) -> DataFrame:
     """Where each ``phrase``, a window of a benchmark ``text``, occurs in each ``doc``.
 
@@ -53,11 +88,22 @@ def find_matches(
     of its place. Without an ``index`` of ``docs``, one is built and stored for this search.
     """
     with scratch_space(docs.sparkSession) as keep:
-        postings = keep(build_index(docs)) if index is None else index
         phrases = keep(_windows(benchmark, window_words).select("phrase").distinct())
-        plans = keep(_rarest_terms(phrases, postings, keep))
-        places = keep(_intersect(postings, plans, slop, keep))
-        return checkpoint(keep(_compare(keyed_texts(docs), places, plans, window_words, slop)))
+        words = phrases.select("phrase", F.posexplode("phrase").alias("offset", "word"))
+        terms = words.select("phrase", "offset", F.xxhash64(_folded(F.col("word"))).alias("term"))
+        asked = broadcast_if_few(keep(terms.select("term").distinct()))
+        if index is None:
+            postings = keep(build_index(docs))
+            counts = postings.join(asked, "term", "left_semi").groupBy("term").count()
+            plans = keep(_rarest_terms(terms, keep(counts)))
+        else:
+            plans = keep(_rarest_terms(terms, keep(index.counts.join(asked, "term", "left_semi"))))
+            needed = plans.selectExpr("explode(counts) AS count")
+            classes = needed.selectExpr(f"collect_set({_COMMONNESS})").first()[0]
+            postings = index.postings.where(F.col("commonness").isin(classes))
+        places = keep(_intersect(postings.drop("commonness"), plans, slop, keep))
+        passages = _passages(keyed_texts(docs), places, window_words - 1 + slop, keep)
+        return checkpoint(keep(_compare(passages, places, plans, window_words, slop)))
 
 
 def find_contamination(
@@ -65,7 +111,7 @@ def find_contamination(
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
     slop: int = SLOP,
-    index: DataFrame | None = None,
+    index: StoredIndex | None = None,
 ) -> DataFrame:
     """Sum up the :func:`find_matches` of a benchmark (``item_id``, ``text``) for each document.
 
@@ -73,15 +119,21 @@ def find_contamination(
     and their size ``n_hit``, the sorted ``items`` with an exact match, and the ``near_items`` with
     only matches of proximity. Null and empty texts have no words on either side. Items that share
     an id are listed once, and one without an id hits words but is not listed. Repeated documents
-    each get their result, other columns are ignored, and an empty benchmark hits nothing.
+    each get their result, and a text of any length is compared in short passages. Other columns are
+    ignored, and an empty benchmark hits nothing.
     """
     matches = find_matches(docs, benchmark, window_words, slop, index)
-    hit = merged_spans(F.collect_set(span(F.col("start"), F.col("end"))))
-    spans = matches.where("exact").groupBy("doc").agg(hit.alias("spans"))
+    spans = (
+        matches.where("exact")
+        .groupBy("doc", F.expr(f"start DIV {_PASSAGE_WORDS}"))
+        .agg(merged_spans(F.collect_set(span(F.col("start"), F.col("end")))).alias("spans"))
+        .groupBy("doc")
+        .agg(merged_spans(F.flatten(F.collect_list("spans"))).alias("spans"))
+    )
     items = (
         matches.select("doc", "phrase", "exact")
         .distinct()
-        .join(_windows(benchmark, window_words).distinct(), "phrase")
+        .join(large(_windows(benchmark, window_words).distinct()), "phrase")
         .groupBy("doc")
         .agg(
             F.sort_array(F.collect_set(F.when(F.col("exact"), F.col("item_id")))).alias("items"),
@@ -136,18 +188,14 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
-def _rarest_terms(phrases: DataFrame, postings: DataFrame, keep: Keep) -> DataFrame:
+def _rarest_terms(terms: DataFrame, counts: DataFrame) -> DataFrame:
     """Each phrase's rarest ``term`` with its ``offset``, and the next rarest ``partner``'s ``gap``.
 
     A single word is its own partner. A phrase with a word that the corpus lacks is left out.
     """
-    words = phrases.select("phrase", F.posexplode("phrase").alias("offset", "word"))
-    terms = words.select("phrase", "offset", F.xxhash64(_folded(F.col("word"))).alias("term"))
-    asked = broadcast_if_few(keep(terms.select("term").distinct()))
-    counts = keep(postings.join(asked, "term", "left_semi").groupBy("term").count())
     ranked = F.sort_array(F.collect_list(F.struct("count", "offset", "term")))
     return (
-        totals_by(terms.join(counts, "term"), ["phrase"], ranked=ranked)
+        totals_by(terms.join(broadcast_if_few(counts), "term"), ["phrase"], ranked=ranked)
         .where("size(ranked) = size(phrase)")
         .selectExpr("phrase", "ranked[0] AS lead", "coalesce(get(ranked, 1), ranked[0]) AS next")
         .selectExpr(
@@ -156,12 +204,13 @@ def _rarest_terms(phrases: DataFrame, postings: DataFrame, keep: Keep) -> DataFr
             "lead.offset",
             "next.term AS partner",
             "next.offset - lead.offset AS gap",
+            "array(lead.count, next.count) AS counts",
         )
     )
 
 
 def _intersect(postings: DataFrame, plans: DataFrame, slop: int, keep: Keep) -> DataFrame:
-    """Each ``doc``'s ``places`` where a planned term has its partner at their gap, give or take.
+    """Each ``doc`` and ``position`` where a planned term has its partner at about their gap.
 
     The lists meet in short blocks of positions, so a text that repeats two words for pages does
     not pair all their occurrences.
@@ -171,6 +220,8 @@ def _intersect(postings: DataFrame, plans: DataFrame, slop: int, keep: Keep) ->
         return F.floor(position / _BLOCK_POSITIONS)
 
     probes = keep(plans.select(_PROBE).distinct())
+    either = keep(probes.selectExpr("explode(array(term, partner)) AS term").distinct())
+    postings = keep(postings.join(broadcast_if_few(either), "term", "left_semi"))
     expected = F.col("position") + F.col("gap")
     leads = postings.join(broadcast_if_few(probes), "term").withColumn(
         "block", F.explode(F.sequence(block(expected - slop), block(expected + slop)))
@@ -183,23 +234,30 @@ def _intersect(postings: DataFrame, plans: DataFrame, slop: int, keep: Keep) ->
         block(F.col("found_at")) == F.col("block"),
         F.abs(F.col("found_at") - expected) <= slop,
     ]
-    places = F.collect_set(F.struct(*_PROBE, "position")).alias("places")
-    return leads.join(large(partners), meet, "left_semi").groupBy("doc").agg(places)
+    return leads.join(large(partners), meet, "left_semi").drop("block").distinct()
+
+
+def _passages(texts: DataFrame, places: DataFrame, reach: int, keep: Keep) -> DataFrame:
+    """Cut the texts that have places into numbered passages, ``reach`` words wider on each side."""
+
+    def cut(words: Column) -> Column:
+        def passage(number: Column) -> Column:
+            first = F.greatest(number * _PASSAGE_WORDS - reach, F.lit(0))
+            text = F.array_join(F.slice(words, first + 1, _PASSAGE_WORDS + 2 * reach), " ")
+            return F.struct(number.alias("passage"), first.alias("opens_at"), text.alias("text"))
+
+        return F.transform(indexes(F.ceil(F.size(words) / _PASSAGE_WORDS).cast("int")), passage)
+
+    candidates = only_documents(texts, keep(places.select("doc").distinct()))
+    return candidates.select("doc", F.inline(let(_words(F.col("text")), cut)))
 
 
 def _compare(
-    texts: DataFrame, places: DataFrame, plans: DataFrame, window_words: int, slop: int
+    passages: DataFrame, places: DataFrame, plans: DataFrame, window_words: int, slop: int
 ) -> DataFrame:
     """Fetch the words around each place, and hold them against the phrases planned there."""
     reach = window_words - 1 + slop
-
-    def with_surroundings(words: Column) -> Column:
-        def surrounded(place: Column) -> Column:
-            first = F.greatest(place["position"] - reach, F.lit(0))
-            around = F.transform(F.slice(words, first + 1, 2 * reach + 1), lower_ascii)
-            return place.withField("first", first).withField("around", around)
-
-        return F.transform("places", surrounded)
+    words = F.slice(F.split("text", " "), F.col("first") - F.col("opens_at") + 1, 2 * reach + 1)
 
     def in_place(tolerance: int) -> Column:
         def is_near(word: Column, at: Column) -> Column:
@@ -210,10 +268,11 @@ def _compare(
         return F.array_min(F.transform("phrase", is_near))
 
     return (
-        only_documents(texts, places)
-        .join(large(places), "doc")
-        .select("doc", F.inline(let(_words(F.col("text")), with_surroundings)))
-        .join(plans, _PROBE)
+        places.withColumn("passage", F.expr(f"int(position DIV {_PASSAGE_WORDS})"))
+        .join(large(passages), ["doc", "passage"])
+        .withColumn("first", F.greatest(F.col("position") - reach, F.lit(0)))
+        .withColumn("around", F.split(lower_ascii(F.array_join(words, " ")), " "))
+        .join(broadcast_if_few(plans), _PROBE)
         .withColumn("start", F.col("position") - F.col("offset"))
         .where(in_place(slop))
         .select(

@@ -3,7 +3,7 @@
 import random
 
 from fieldhouse.llm import reports
-from fieldhouse.llm.decontamination import build_index, drop_contaminated, find_contamination
+from fieldhouse.llm.decontamination import drop_contaminated, find_contamination, store_index
 from tests.llm import plain
 from tests.llm.samples import (
     DOCUMENTS,
@@ -39,7 +39,7 @@ def test_the_report_equals_brute_force(spark, tmp_path, corpus, corpus_texts):
     assert_rows(found, plain.benchmark_overlap(texts, items))
 
 
-def test_proximity_matches_and_odd_rows_with_a_given_index(spark, keys_are_few):
+def test_proximity_matches_and_odd_rows_with_a_given_index(spark, tmp_path, keys_are_few):
     exact, near, clean = (10, [7], []), (0, [], [7]), (0, [], [])
     cases = [
         (1, f"so {ITEM}!", exact),
@@ -52,11 +52,18 @@ def test_proximity_matches_and_odd_rows_with_a_given_index(spark, keys_are_few):
     ]
     docs = documents(spark, [case[:2] for case in cases])
     benchmark = with_clashing_columns(table(spark, [(7, ITEM)], BENCHMARK))
-    found = find_contamination(docs, benchmark, index=build_index(docs))
+    found = find_contamination(docs, benchmark, index=store_index(docs, str(tmp_path)))
     expected = [(doc_id, *outcome) for doc_id, _, outcome in cases]
     assert_rows(found.select("doc_id", "n_hit", "items", "near_items"), expected)
 
 
+def test_a_long_text_that_is_all_quotation(spark):
+    item = " ".join(f"word{number}" for number in range(40))
+    docs = documents(spark, [(1, f"{item} " * 5_000)])
+    found = find_contamination(docs, table(spark, [(7, item)], BENCHMARK))
+    assert_rows(found.selectExpr("n_words", "n_hit", "size(spans)"), [(200_000, 200_000, 1)])
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [(1, ITEM)]), table(spark, [(7, ITEM)], BENCHMARK)
     assert drop_contaminated(docs, benchmark.limit(0)).collect() == docs.collect()
