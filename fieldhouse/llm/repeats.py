@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldhouse.llm import suffixes
-from fieldhouse.llm.arrays import merged_spans, span, spans_between
+from fieldhouse.llm.arrays import let, merged_spans, span, spans_between
 from fieldhouse.llm.batches import flat_bytes, run_starts, text_blocks, unroll, whole_groups
 from fieldhouse.llm.documents import KEY_TYPE, keyed_texts
 from fieldhouse.operators.frames import large, totals_by, union_all
@@ -48,18 +48,15 @@ def remove_repeats(
     Returns for each row its ``doc_id``, ``n_bytes``, the byte spans ``repeated`` (all copies) and
     ``later`` (all but the first), the remaining bytes ``kept``, and those as ``text``, without
     characters that a cut has halved. A null text is empty. Rows that repeat an id and its text
-    are one document and each gets its result; rows without an id come last. Other columns are
-    ignored, and no rows give no rows.
+    are one document and each gets its result; rows without an id come last. A text of any length
+    is searched whole. Other columns are ignored, and no rows give no rows.
     """
     if min_length < 1:
         raise ValueError("min_length must be at least 1")
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
     found = texts.join(large(_find_repeats(texts, min_length, max_bucket_windows)), "doc", "left")
     found = found.withColumns({name: F.ifnull(name, F.array()) for name in ("repeated", "later")})
-    pieces = F.transform(
-        spans_between(F.col("later" if keep_first else "repeated"), F.length("text")),
-        lambda part: F.substring("text", part["start"] + 1, part["end"] - part["start"]),
-    )
+    pieces = _cut_out(spans_between(F.col("later" if keep_first else "repeated"), F.length("text")))
     return found.withColumn("pieces", pieces.cast("array<string>")).select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
@@ -113,14 +110,26 @@ def _shared_stretches(texts: DataFrame, length: int, gram: int, keep: Keep) -> D
         .groupBy("doc")
         .agg(F.expr("collect_set(struct(offset AS start, n_windows, anchor)) AS runs"))
     )
-    stretch = f"substring(text, run.start + 1, run.n_windows + {length - 1})"
+    spans = F.transform("runs", lambda run: span(run.start, run.start + run.n_windows + length - 1))
+    stretches = F.zip_with(
+        "runs", _cut_out(spans), lambda run, stretch: run.withField("text", stretch)
+    )
     return (
         texts.join(large(wanted), "doc")
-        .selectExpr("doc", f"inline(transform(runs, run -> (run AS run, {stretch} AS text)))")
-        .select("doc", "run.*", "text", F.lit(False).alias("copied"))
+        .select("doc", F.inline(stretches))
+        .withColumn("copied", F.lit(False))
     )
 
 
+def _cut_out(spans: Column) -> Column:
+    """Some spans of the binary ``text``. It is bound once, as every read of it makes a copy."""
+
+    def pieces(text: Column) -> Column:
+        return F.transform(spans, lambda one: F.substring(text, one.start + 1, one.end - one.start))
+
+    return let(F.col("text"), pieces)
+
+
 def _first_copies(stretches: DataFrame) -> DataFrame:
     """Each distinct stretch where it first occurs, and whether it is ``copied`` elsewhere."""
     place = F.struct("doc", "start")
