@@ -28,7 +28,8 @@ class Recogniser:
     """One way to spot a kind of personal data.
 
     Only texts that hold one of the characters in ``markers`` are searched. A confirmed match
-    starts from ``score``, and gains if a word matching ``cues`` stands near it.
+    starts from ``score``, and gains if a word matching ``cues`` stands near it. Where the
+    pattern may run on into what follows, ``trim`` cuts a match back before it is confirmed.
     """
 
     kind: str
@@ -37,6 +38,7 @@ class Recogniser:
     score: float
     cues: str
     confirms: Callable[[Column], Column] = F.isnotnull
+    trim: Callable[[Column], Column] = lambda match: match
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -80,8 +82,17 @@ def _is_iban(match: Column) -> Column:
     return passes_mod_97(F.replace(match, F.lit(" ")))
 
 
+def _longest_iban(match: Column) -> Column:
+    """A number in groups of four may be followed by words that look like more groups."""
+    group_ends = F.when(match.contains(" "), F.lit([39, 34, 29, 24, 19]))
+    shortened = F.transform(group_ends, lambda length: F.left(match, length))
+    return F.ifnull(F.get(F.filter(F.array_prepend(shortened, match), _is_iban), 0), match)
+
+
 _DIGITS = "0123456789"
 _MAILBOX = "[A-Za-z0-9._%+-]"
+# A space after which no other account number begins.
+_SAME_IBAN = " (?![A-Z]{2}[0-9]{2} [A-Z0-9]{4} [0-9]{4} [0-9]{3})"
 _CARD_CUES = "card|credit|debit|visa|mastercard|amex|karte|kreditkarte|carte|tarjeta"
 _PHONE_CUES = "phone|telephone|tel|call|mobile|cell|fax|telefon|téléphone|teléfono"
 
@@ -121,7 +132,8 @@ RECOGNISERS = (
     Recogniser(
         kind="card",
         markers=_DIGITS,
-        pattern=r"(?<![\w.])(?:[0-9]{15,16}|[0-9]{4}(?:[ -][0-9]{4}){3})(?!\w)",
+        pattern=r"(?<![\w.])[0-9]{4}"
+        r"(?:[0-9]{11,12}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})(?!\w)",
         score=0.6,
         cues=_CARD_CUES,
         confirms=_is_card,
@@ -136,10 +148,12 @@ RECOGNISERS = (
     Recogniser(
         kind="iban",
         markers=_DIGITS,
-        pattern=r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7} [A-Z0-9]{1,4})\b",
+        pattern=r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2}"
+        rf"(?:{_SAME_IBAN}[A-Z0-9]{{4}}){{0,5}}{_SAME_IBAN}[A-Z0-9]{{1,4}})\b",
         score=0.8,
         cues="iban|account|bank|konto|compte|cuenta",
         confirms=_is_iban,
+        trim=_longest_iban,
     ),
     # These have no checksum, so they reach the usual threshold only beside a cue.
     Recogniser(
@@ -224,12 +238,13 @@ def _scored_spans(text: Column, number: int, recogniser: Recogniser) -> Column:
     def located(matches: Column, gaps: Column) -> Column:
         def scored(end: Column, at: Column) -> Column:
             score = _score(recogniser, F.get(gaps, at), F.get(gaps, at + 1))
+            start, match = end - F.length(F.get(matches, at)), recogniser.trim(F.get(matches, at))
             return F.struct(
-                (end - F.length(F.get(matches, at))).alias("start"),
+                start.alias("start"),
                 F.lit(number).alias("recogniser"),
-                end.alias("end"),
+                (start + F.length(match)).alias("end"),
                 F.lit(recogniser.kind).alias("kind"),
-                F.when(recogniser.confirms(F.get(matches, at)), score).alias("score"),
+                F.when(recogniser.confirms(match), score).alias("score"),
             )
 
         steps = F.transform(matches, lambda match, at: F.length(F.get(gaps, at)) + F.length(match))

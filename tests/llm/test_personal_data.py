@@ -1,6 +1,7 @@
 """Personal data. Every address, number and secret here is made up for the test."""
 
 import random
+import re
 
 import pytest
 
@@ -16,6 +17,10 @@ MASKS = {
     "4111111111111111 5500005555555559": "<CARD> <CARD>",
     "+1 (202) 555-0143 192.168.100.200": "<PHONE> <IP>",
     "GB82 WEST 1234 5698 7654 32, DE89370400440532013000": "<IBAN>, <IBAN>",
+    "IBAN BE68 5390 0754 7034 BIC GKCCBEBB": "IBAN <IBAN> BIC GKCCBEBB",
+    "IBAN ES91 2100 0418 4502 0005 1332 EUR": "IBAN <IBAN> EUR",
+    "BE68 5390 0754 7034 ES91 2100 0418 4502 0005 1332": "<IBAN> <IBAN>",
+    "card 3782 822463 10005 12/25": "card <CARD> 12/25",
     "SSN: 078-05-1120": "SSN: <SSN>",
     "Call 030 1234 5678": "Call <PHONE>",
     'api_key = "abc123abc123abc123abc123"': 'api_key = "<SECRET>"',
@@ -41,6 +46,37 @@ def test_the_report_equals_brute_force(spark, tmp_path, corpus_texts):
     assert_rows(found, plain.personal_data(texts))
 
 
+def test_the_report_lists_exactly_the_planted_spans(spark, tmp_path):
+    chance = random.Random(0)
+
+    def digits(count):
+        return "".join(chance.choices("12345", k=count))
+
+    def planted():
+        """What stands before a value, the value, and its kind if checksum or context confirm it."""
+        holds = chance.random() < 0.6
+        if chance.random() < 0.5:
+            number = f"{digits(3)}-{digits(2)}-{digits(4)}"
+            return "ssn " if holds else "part ", number, "ssn" if holds else None
+        account = "".join(f"X{digits(3)}" for _ in range(chance.randint(3, 6)))
+        check = 98 - int("".join(str(int(one, 36)) for one in f"{account}MT00")) % 97
+        spelled = f"MT{check if holds else check - 1:02}{account}"
+        return "", " ".join(re.findall("....", spelled)) if holds else spelled, holds and "iban"
+
+    texts, expected = [], []
+    for _ in range(200):
+        text, spans = "", []
+        for before, value, kind in (planted() for _ in range(chance.randint(0, 4))):
+            text += f"{'é🙂 ' * 20}{before}"
+            spans += [f"{kind}:{len(text)}:{len(text) + len(value)}"] if kind else []
+            text += f"{value} and so on. "
+        texts.append(text)
+        expected.append(",".join(spans))
+    write_table(tmp_path, "documents", enumerate(texts), DOCUMENTS)
+    found = reports.personal_data(spark, str(tmp_path))
+    assert_rows(found.select("doc_id", "spans"), enumerate(expected))
+
+
 def test_masks_replace_confirmed_spans_and_nothing_else(spark):
     texts = [*MASKS, *HARMLESS]
     docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, texts[1])])
