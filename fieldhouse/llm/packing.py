@@ -6,6 +6,7 @@ are interchangeable, so this is planned once for the whole corpus from how many
 length: a plan's size depends on the capacity alone. Each piece finds its place by its rank.
 """
 
+import re
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -18,6 +19,8 @@ from fieldhouse.llm.tokens import SEQUENCE_TOKENS
 from fieldhouse.operators.frames import large
 from fieldhouse.runtime import scratch_table, shuffle_partitions
 
+_NO_HASH = re.compile("map<|variant")
+
 
 class Placement(NamedTuple):
     """Pieces of one length go ``per_sequence`` at a time into consecutive sequences."""
@@ -41,13 +44,18 @@ class _Sequences(NamedTuple):
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give each row, a piece of some ``length``, a ``sequence_id`` and an ``offset`` in it.
 
-    Sequences are numbered from 0 and filled without gaps. Other columns stay, but for older ones
-    of those two names. Repeated rows each get a place, and no rows give no rows. A length that is
+    Sequences are numbered from 0 and filled without gaps. Other columns of any type stay, but for
+    older ones of those two names. Pieces that tie in length take their places in the order of a
+    hash of their values. Repeated rows each get a place, and no rows give no rows. A length that is
     null, below 1 or above the capacity is an error.
     """
-    row = F.struct("*").alias("row")
-    rows = pieces.drop("sequence_id", "offset").select("length", row)
-    stored = scratch_table(rows.withColumn("order", F.xxhash64("row")))
+    unplaced = pieces.drop("sequence_id", "offset")
+    hashable = [F.col("row")[name] for name, kind in unplaced.dtypes if not _NO_HASH.search(kind)]
+    stored = scratch_table(
+        unplaced.select("length", F.struct("*").alias("row")).withColumns(
+            {"order": F.xxhash64(*hashable), "copy": F.monotonically_increasing_id()}
+        )
+    )
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(fitting).count().collect())
     if None in histogram:
@@ -146,6 +154,6 @@ def _ranked_by_length(stored: DataFrame) -> DataFrame:
     dealt = stored.withColumn("slice", F.pmod("order", F.lit(n_slices)))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
     starts = dealt.groupBy(*key).count().select(*key, earlier.alias("earlier"))
-    number = F.row_number().over(Window.partitionBy(*key).orderBy("order", "row"))
+    number = F.row_number().over(Window.partitionBy(*key).orderBy("order", "copy"))
     rank = F.col("earlier") + number - 1
     return dealt.join(large(starts), key).select("length", "row", rank.alias("rank"))

@@ -53,8 +53,8 @@ def group_near_duplicates(
     Returns for each row its key ``doc``, ``doc_id`` and ``fingerprint``, the least id in its group
     as ``component_id``, and whether it ``is_first`` there. Null and empty texts have fingerprint
     zero and link like any other. Repeated rows each get their result. A row without an id comes
-    last in its group, and a group of only such rows has a null id. Other columns are ignored, and
-    no rows give no rows.
+    last in its group, and a group of only such rows has a null id. All shingles of a text of any
+    length vote. Other columns are ignored, and no rows give no rows.
     """
     fingerprint = fingerprint_of(F.col("text"), shingle_words).alias("fingerprint")
     with scratch_space(docs.sparkSession) as keep:
@@ -74,14 +74,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row, with all its columns, of each group of :func:`group_near_duplicates`.
 
-    It is the first of the group, and only one of its rows if that document is repeated. Those rows
-    collapse in every task before they meet, so one document may fill any share of the table.
+    It is the first of the group. If that document is repeated, the row that sorts first as text
+    stays. Its rows collapse in every task before they meet, so it may fill any share of the table.
     """
     groups = group_near_duplicates(docs, shingle_words, radius)
     sizes = groups.groupBy("doc", "is_first").count()
     with_surplus = checkpoint(sizes.where("NOT is_first OR count > 1"))
     repeated_firsts = only_documents(keyed_rows(docs), with_surplus.where("is_first"))
-    once_each = repeated_firsts.dropDuplicates(["doc"]).select("row.*")
+    least = F.min_by("row", F.col("row").cast("string")).alias("row")
+    once_each = repeated_firsts.groupBy("doc").agg(least).select("row.*")
     return without_documents(docs, with_surplus).union(once_each)
 
 

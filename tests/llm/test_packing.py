@@ -94,3 +94,10 @@ def test_pieces_that_cannot_fit_are_refused(spark):
 
 def test_no_documents(spark):
     assert pack_pieces(tokenize_pieces(documents(spark, []))).isEmpty()
+
+
+def test_columns_that_cannot_be_hashed_or_sorted_stay(spark):
+    pieces = spark.range(4).selectExpr("5L AS length", "map('n', id) AS tags", "parse_json('1') v")
+    packed = pack_pieces(pieces, capacity=10).collect()
+    assert sorted(row.tags["n"] for row in packed) == [0, 1, 2, 3]
+    assert {(row.sequence_id, row.offset) for row in packed} == {(0, 0), (0, 5), (1, 0), (1, 5)}
