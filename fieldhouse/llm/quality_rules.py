@@ -52,8 +52,8 @@ def apply_quality_rules(
 
     Lines are compared without regard to case, spacing and the value of numbers. Documents with
     equal texts count once, so copies do not make each other boilerplate. A null text has no words
-    and fails, and rows with a null host form one host. Repeated rows each get their result, other
-    columns are ignored, and no rows give no rows.
+    and fails, and rows with a null host form one host. A text of any length is counted whole.
+    Repeated rows each get their result, other columns are ignored, and no rows give no rows.
     """
     texts = keyed_texts(docs, F.xxhash64(F.col(host)).alias("host"))
     with scratch_space(docs.sparkSession) as keep:

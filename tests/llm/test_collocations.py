@@ -52,8 +52,8 @@ def counted_by_hand(rows, max_words, min_count, percent):
 
 def babbling_rows():
     chance = random.Random(0)
-    scraps = ["of the"] * 8 + "a A ab a\0 É é 🙂 x\xa0y".split(" ") + ["new york city hall", "b\t\tc"]
-    scraps += ["end.", "so,so", "\x0b", "a\r\nb"]
+    scraps = ["of the"] * 8 + "a A ab a\0 É é 🙂 x\xa0y".split(" ")
+    scraps += ["new york city hall", "b\t\tc", "end.", "so,so", "\x0b", "a\r\nb"]
     texts = [" ".join(chance.choices(scraps, k=n)) for n in [*range(120), 9000]]
     texts += [*ODD_TEXTS * 5, "ho " * 40, f"{'w' * 9000} x " * 4, f"far{' ' * 9000}apart." * 4]
     rows = [(*row, chance.choice(["en", "e n", "", "und", None])) for row in enumerate(texts)]

@@ -18,7 +18,7 @@ def with_benchmark(spark, tmp_path):
 
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, with_benchmark, tokenizer):
-    clean = {n: prose(n, 2000) for n in [*range(6), None]}
+    clean = {n: prose(n, 2000) for n in [*range(6), None]} | {7: prose(7, 150_000)}
     texts = clean | {
         10: None,
         11: "12 34",

@@ -1,6 +1,8 @@
 """Quality counts and boilerplate lines."""
 
 import random
+import re
+from collections import defaultdict
 
 from fieldhouse.llm import reports
 from fieldhouse.llm.quality_rules import QualityLimits, apply_quality_rules
@@ -37,5 +39,31 @@ def test_lines_that_a_host_repeats_go_and_depleted_documents_with_them(spark):
     assert_rows(found.select("doc_id", "text", "n_removed_lines", "kept"), expected)
 
 
+def test_verdicts_equal_counting_lines_by_hand(spark):
+    def normal(line):
+        return " ".join(re.sub("[0-9]+", "0", line.lower()).split())
+
+    chance, rows = random.Random(0), []
+    for doc_id in range(300):
+        shared = [int(chance.expovariate(0.15)) for _ in range(chance.randint(0, 4))]
+        lines = [f"{prose(-n - 1, 20)}  {chance.randrange(99)}" for n in shared]
+        lines += [prose(doc_id % 280, 5 + doc_id % 70), chance.choice(["", " "])]
+        host = chance.choices(["large", "small", None], [20, 2, 1])[0]
+        rows.append((doc_id, "\n".join(chance.sample(lines, len(lines))), None, host))
+    holders, hosted = defaultdict(set), defaultdict(set)
+    for _, text, _, host in rows:
+        hosted[host].add(text)
+        for line in filter(str.strip, text.split("\n")):
+            holders[host, normal(line)].add(text)
+    expected, counted = [], plain.text_counts({row[0]: row[1] for row in rows})
+    for (doc_id, text, _, host), (_, n_words, *_, failed) in zip(rows, counted, strict=True):
+        most = min(20, max(2, 0.3 * len(hosted[host])))
+        left = "\n".join(one for one in text.split("\n") if len(holders[host, normal(one)]) <= most)
+        expected.append((doc_id, left, not failed and len(left.split()) >= max(25, n_words / 2)))
+    found = apply_quality_rules(documents(spark, rows))
+    assert not found.where("NOT kept AND NOT base_failed").isEmpty()
+    assert_rows(found.select("doc_id", "text", "kept"), expected)
+
+
 def test_no_documents(spark):
     assert apply_quality_rules(documents(spark, [])).isEmpty()

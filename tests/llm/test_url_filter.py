@@ -1,5 +1,6 @@
 """URL rules and their spread over aliases. The hosts are made up."""
 
+import random
 from urllib.parse import urljoin
 
 from pyspark.sql import functions as F
@@ -82,3 +83,31 @@ def test_links_resolve_as_in_a_browser(spark):
 
 def test_no_pages_and_no_rules(spark):
     assert judge_pages(table(spark, [], PAGES), url_rules(spark, [])).isEmpty()
+
+
+def test_verdicts_on_a_random_graph_equal_a_search_from_each_page(spark):
+    chance = random.Random(0)
+    hosts = chance.choices(["plain.test", "blocked.test", "allowed.test"], [30, 4, 1], k=600)
+    addresses = [f"https://{host}/{number}" for number, host in enumerate(hosts)]
+    edges = [chance.sample(addresses, 2) for _ in range(250)]
+    edges += [[url, addresses[0]] for url in addresses[1:40]]
+    canonical, redirected = dict(edges[::2]), edges[1::2]
+    crawled = addresses[:500]
+    links = [*redirected, *((url, canonical[url]) for url in crawled if url in canonical)]
+
+    def verdict(url):
+        aliases = {url}
+        while "plain" in url and (more := [pair for pair in links if len(aliases & {*pair}) == 1]):
+            aliases.update(*more)
+        spelled = " ".join(aliases)
+        return "block" if "blocked" in spelled and "allowed" not in spelled else "allow"
+
+    link = '<link rel="canonical" href="{}">'
+    rows = [(n, url, link.format(canonical.get(url, url))) for n, url in enumerate(crawled)]
+    judged = judge_pages(
+        table(spark, rows, PAGES),
+        url_rules(spark, ["blocked.test"], ["allowed.test"]),
+        table(spark, redirected, "url string, target string"),
+    )
+    assert not judged.where("verdict = 'block' AND rule IS NULL").isEmpty()
+    assert_rows(judged.select("page_id", "verdict"), enumerate(map(verdict, crawled)))
