@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldhouse.llm.decontamination import drop_contaminated
-from fieldhouse.llm.documents import in_fold
 from fieldhouse.llm.language import fit_language_profiles, keep_identified
 from fieldhouse.llm.packing import assemble_sequences, pack_pieces
 from fieldhouse.llm.personal_data import mask_personal_data
-from fieldhouse.llm.reports import LANGUAGE_FOLD, read_table
+from fieldhouse.llm.reports import read_table
 from fieldhouse.llm.simhash import drop_near_duplicates
 from fieldhouse.llm.tokens import tokenize_pieces
 from fieldhouse.operators.frames import spread_over_cores
@@ -27,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     If no document names a language, there is nothing to compare with and all with a letter stay.
     """
-    return keep_identified(docs, fit_language_profiles(docs.where(~in_fold(*LANGUAGE_FOLD))))
+    return keep_identified(docs, fit_language_profiles(docs))
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
