@@ -22,7 +22,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 
-_BLOCK_BYTES = 1 << 22
+_BLOCK_BYTES = 1 << 21
 _MAX_REMEMBERED_BYTES = 1 << 25
 _WORDS_PER_CALL = 256
 
@@ -54,6 +54,8 @@ def tokenize_pieces(
         encode = _WordEncoder(tokenizer) if by_word else partial(_encode_each, tokenizer)
         for block in text_blocks(batches, _BLOCK_BYTES):
             yield _cut(block["doc_id"], encode(block["text"]), max_tokens, end_id)
+            # A worker outlives its task, and would keep what Arrow has freed for itself.
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     cut = texts.mapInArrow(pieces, "doc_id long, piece int, start long, length long, ids binary")
@@ -124,15 +126,22 @@ class _WordEncoder:
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
-        new = words.filter(pc.invert(pc.is_in(words, self._words)))
+        # The block's words are far fewer than the remembered ones, so they get the hash table.
+        asked = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[asked.drop_null()] = np.flatnonzero(asked.is_valid())
+        unknown = np.flatnonzero(places < 0)
+        new = words.take(unknown)
         data, bounds = flat_bytes(new)
         # A word that could stand between two others can share a call with them.
         joinable = (data[bounds[:-1]] == ord(" ")) & _ends_word(data, bounds[1:])
         alone, joined = new.filter(~joinable), new.filter(joinable)
+        in_order = np.append(unknown[~joinable], unknown[joinable])
+        places[in_order] = len(self._words) + np.arange(len(unknown))
         self._words = pa.concat_arrays([self._words, alone, joined])
         ids = [_encode_each(self._tokenizer, alone.cast(pa.large_string())), self._together(joined)]
         self._ids = pa.concat_arrays([self._ids, *ids])
-        return self._ids.take(pc.index_in(words, self._words))
+        return self._ids.take(places)
 
     def _together(self, words: pa.Array) -> pa.ListArray:
         data, bounds = flat_bytes(words)
