@@ -48,4 +48,4 @@ def cluster_team_styles(
     training.report_quality(
         spark, model_dir, {"centres": centres, "squared_distances": fitted.summary.trainingCost}
     )
-    return model.transform(shares).drop("features")
+    return training.load_model(model_dir).transform(shares).drop("features")

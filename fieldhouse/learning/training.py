@@ -38,7 +38,11 @@ def fit_and_save(
 
 
 def load_model(model_dir: str) -> PipelineModel:
-    """A saved model. It scores any rows that have the feature columns it was fitted on."""
+    """A saved model. It scores any rows that have the feature columns it was fitted on.
+
+    Unlike a model fresh from fitting it does not hold the session, which Spark 4.1 cannot send to a
+    task once any job has observed metrics in it.
+    """
     return PipelineModel.load(f"{model_dir}/model")
 
 
@@ -60,8 +64,8 @@ def predict_held_out(
     no_evidence = ", ".join(f"0D AS {name}" for name in features)
     prior = examples.sparkSession.sql(f"SELECT {no_evidence}, explode(array({labels})) AS label")
     training = examples.where(~is_held_out).select(*features, "label").unionByName(prior)
-    model = fit_and_save(training, features, estimator, model_dir)
-    return model.transform(examples.where(is_held_out))
+    fit_and_save(training, features, estimator, model_dir)
+    return load_model(model_dir).transform(examples.where(is_held_out))
 
 
 def report_quality(spark: SparkSession, model_dir: str, measures: Mapping[str, object]) -> None:
