@@ -63,10 +63,12 @@ def judge_pages(
             ["component"],
             inherited=F.min(F.struct(F.col("verdict") == BLOCK, "verdict", "rule")),
         )
+        # Pages without a host have no rule or alias, and would all meet under one null join key.
         judged = (
-            with_component(crawled, "address", components)
+            with_component(crawled.where("address IS NOT NULL"), "address", components)
             .join(large(ruled), places.columns, "left")
             .join(large(inherited), "component", "left")
+            .unionByName(crawled.where("address IS NULL"), allowMissingColumns=True)
         )
         return checkpoint(
             judged.select(
