@@ -49,6 +49,15 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Column | str = "s
     return rows.groupBy(*key).agg(latest.alias("latest")).select(*key, "latest.*")
 
 
+def no_older_than(history: DataFrame, recent: DataFrame) -> DataFrame:
+    """The rows of ``history`` from the least ``seq`` of ``recent`` on; none if that is empty.
+
+    Spark finds the bound within the same query and hands it to the scan of ``history``, which
+    leaves older row groups unread.
+    """
+    return history.where(F.col("seq") >= recent.agg(F.min("seq")).scalar())
+
+
 def totals_by(rows: DataFrame, key: Sequence[str], **aggregates: Column) -> DataFrame:
     """Aggregate by key, for joining back to rows among which one key may be hot.
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.model.tables import LEDGER, QUARANTINE, Table
+from fieldhouse.operators.frames import no_older_than
 from fieldhouse.operators.lateness import latest_entries
 from fieldhouse.runtime import observed
 from fieldhouse.sources.store import Store
@@ -62,8 +63,7 @@ def not_yet_judged(responses: DataFrame, store: Store) -> DataFrame:
     """
     if not store.has(LEDGER):
         return responses
-    first_seq = responses.agg(F.min("seq")).first()[0]
-    judged = store.read(LEDGER).where(F.col("seq") >= first_seq).select("seq")
+    judged = no_older_than(store.read(LEDGER), responses).select("seq")
     return responses.join(judged, "seq", "left_anti")
 
 

@@ -14,7 +14,7 @@ from fieldhouse.model import tables
 from fieldhouse.model.feeds import LISTING_FEEDS, RESULT_FEEDS, ROSTER_FEED, TEAM_FEED, Feed
 from fieldhouse.model.tables import ETAGS, LEDGER, QUARANTINE, ROSTERS, STORE_TABLES, Table
 from fieldhouse.operators.etags import HAS_ETAG
-from fieldhouse.operators.frames import are_few, large, union_all
+from fieldhouse.operators.frames import are_few, large, no_older_than, union_all
 from fieldhouse.operators.lateness import loaded_within, new_entries, overtakers
 from fieldhouse.operators.merge import fold_runs
 from fieldhouse.operators.normalize import FEED_OF, tables_of, with_row_lists
@@ -148,7 +148,7 @@ class Loader:
     def _overtakers(self, responses: DataFrame) -> DataFrame | None:
         if self.history is None:
             return None
-        recent = self.history.where(F.col("seq") > responses.agg(F.min("seq")).first()[0])
+        recent = no_older_than(self.history, responses)
         newer, seen = observed(overtakers(responses, recent), checkpoint, n_rows=F.count("*"))
         return newer if seen["n_rows"] else None
 

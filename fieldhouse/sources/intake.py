@@ -8,14 +8,14 @@ waiting endpoint that has come into scope. A late response arrives in a new file
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldhouse.model.feeds import LOG_SCHEMA, OK, TEAM_FEED, Feed
 from fieldhouse.model.tables import LEDGER, by_day, derived_table
-from fieldhouse.operators.frames import union_all
+from fieldhouse.operators.frames import no_older_than, union_all
 from fieldhouse.operators.payloads import belongs_to, feed_responses
-from fieldhouse.runtime import checkpoint, observed
 from fieldhouse.sources.files import Folder, escaped
 from fieldhouse.sources.store import Store
 
@@ -55,25 +55,34 @@ class LogFiles:
     ) -> Iterator[DataFrame]:
         """Give a block the part of the log that may be due, and then record what it has left.
 
-        The record is a table of the store, so it is committed with the rows or not at all.
+        The record is a table of the store, so it is committed with the rows or not at all. New
+        files only add to it. A day's record is rewritten only if a file was opened again.
         """
         name = ",".join(feed.name for feed in feeds)
-        files = self._files
+        due = self._files.withColumn("is_new", F.lit(True))
         if store.has(INTAKE):
-            files = self._due(store.read(INTAKE).where(F.col("feeds") == name), feeds, in_scope)
-        log = self._open(files)
+            due = self._due(store.read(INTAKE).where(F.col("feeds") == name), feeds, in_scope)
+        listed = due.toArrow()
+        log = self._open(listed)
         yield log
-        if log.inputFiles():
-            files = files.select(*_FILE, F.lit(name).alias("feeds"))
-            noted = union_all([files, _responses_by_file(log, feeds, store)])
-            record = noted.groupBy(*_FILE, "endpoint").agg(F.max("seq").alias("last_seq"))
-            store.replace(INTAKE, files, record.withColumn("feeds", F.lit(name)))
+        if not log.inputFiles():
+            return
+        files = self.sparkSession.createDataFrame(listed).select(*_FILE, F.lit(name).alias("feeds"))
+        record = (
+            union_all([files, _responses_by_file(log, feeds, store)])
+            .groupBy(*_FILE, "endpoint")
+            .agg(F.max("seq").alias("last_seq"), F.lit(name).alias("feeds"))
+        )
+        if all(listed["is_new"].to_pylist()):
+            store.append(INTAKE, record)
+        else:
+            store.replace(INTAKE, files, record)
 
     def since(self, store: Store, seq: int) -> DataFrame:
         """The part of the log that may hold responses from ``seq`` on."""
         last = F.max("last_seq").alias("last_seq")
-        read = store.read(INTAKE).groupBy(*_FILE).agg(last)
-        return self._open(self._files.join(read.where(F.col("last_seq") < seq), _FILE, "left_anti"))
+        older = store.read(INTAKE).groupBy(*_FILE).agg(last).where(F.col("last_seq") < seq)
+        return self._open(self._files.join(older, _FILE, "left_anti").toArrow())
 
     def _due(
         self, record: DataFrame, feeds: Sequence[Feed], in_scope: Callable[[DataFrame], DataFrame]
@@ -81,12 +90,13 @@ class LogFiles:
         new = self._files.join(record.where("endpoint IS NULL"), _FILE, "left_anti")
         waiting = in_scope(record.withColumn("status", F.lit(OK)))
         # Pages wait for the end of the team list to move, which only another page can bring about.
-        if TEAM_FEED in feeds and feed_responses(self._open(new), [TEAM_FEED]).isEmpty():
+        if TEAM_FEED in feeds and feed_responses(self._open(new.toArrow()), [TEAM_FEED]).isEmpty():
             waiting = waiting.where(~belongs_to([TEAM_FEED]))
-        return checkpoint(new.unionByName(self._files.join(waiting, _FILE, "left_semi")))
+        reopened = self._files.join(waiting, _FILE, "left_semi").withColumn("is_new", F.lit(False))
+        return new.withColumn("is_new", F.lit(True)).unionByName(reopened)
 
-    def _open(self, files: DataFrame) -> DataFrame:
-        paths = [escaped(row.path) for row in files.collect()]
+    def _open(self, files: pa.Table) -> DataFrame:
+        paths = [escaped(path) for path in files["path"].to_pylist()]
         if not paths:
             return self.sparkSession.createDataFrame([], LOG_SCHEMA).where("false")
         return self.sparkSession.read.schema(LOG_SCHEMA).options(**self._options).parquet(*paths)
@@ -95,10 +105,7 @@ class LogFiles:
 def _responses_by_file(log: DataFrame, feeds: Sequence[Feed], store: Store) -> DataFrame:
     """Each response's file and ``seq``, and its ``endpoint`` if the ledger still lacks it."""
     responses = feed_responses(log.selectExpr("*", *_OWN_FILE), feeds)
-    headers, seen = observed(
-        responses.select(*_FILE, "seq", "endpoint"), checkpoint, first=F.min("seq")
-    )
-    judged = store.read(LEDGER).where(F.col("seq") >= seen["first"]).select("seq", "outcome")
-    return headers.join(judged, "seq", "left").selectExpr(
+    judged = no_older_than(store.read(LEDGER), responses).select("seq", "outcome")
+    return responses.join(judged, "seq", "left").selectExpr(
         *_FILE, "seq", "IF(outcome IS NULL, endpoint, NULL) AS endpoint"
     )
