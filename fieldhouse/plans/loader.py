@@ -5,6 +5,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +36,15 @@ _WAVES = (LISTING_FEEDS, (ROSTER_FEED,), RESULT_FEEDS)
 # What a row remembers of its response until it is merged.
 _ORIGIN = ("endpoint", "seq", "run_time", "effect", "turn")
 
+type _Write = Callable[[], None]
 
-def log_write(table: Table) -> None:
-    logger.info("Wrote %s", table.name)
+
+class _JudgedWave(NamedTuple):
+    """What the ledger got, the entries whose rows the tables take, and the writes that do so."""
+
+    recorded: Recorded
+    taken: DataFrame
+    writes: list[_Write]
 
 
 class RejectedResponse(ValueError):
@@ -50,13 +57,17 @@ class Options:
 
     ``strict`` also rejects responses that break a declared bound or pattern. ``fail_on_reject``
     stops the load, with nothing committed, instead of quarantining. A rehearsal, whose store is
-    thrown away, may narrow the ``merged_tables``. ``on_write`` is told of each written table.
+    thrown away, may narrow the ``merged_tables``.
+
+    Tables are written side by side, since none is visible before the commit. With ``on_write``,
+    a feed's tables are written in turn instead, parents first and etags last. It is told of each,
+    and can stop the load between two of them by raising an error.
     """
 
     strict: bool = False
     fail_on_reject: bool = False
     merged_tables: Collection[Table] = STORE_TABLES
-    on_write: Callable[[Table], None] = log_write
+    on_write: Callable[[Table], None] | None = None
 
 
 DEFAULT_OPTIONS = Options()
@@ -97,27 +108,31 @@ class Loader:
         # The cache stays partitioned by seq, as dropping copies left it, so that no later join by
         # seq moves the rows again. Lost blocks are recomputed from the log.
         with cached(_row_lists(without_copies(responses), feeds)) as lists:
-            opening = [partial(hot_key_blocks, lists, ["endpoint"], "seq")]
+            opening = [
+                partial(hot_key_blocks, lists, ["endpoint"], "seq"),
+                partial(self._within_team_list, lists, feeds),
+            ]
             if feeds[-1] not in LISTING_FEEDS:
                 opening.append(self._place_tournaments)
-            blocks, *_ = run_concurrently(spark, opening)
+            blocks, parsed, *_ = run_concurrently(spark, opening)
             etags, newer = run_concurrently(
                 spark,
                 [partial(self.store.read, ETAGS, near=lists), partial(self._overtakers, lists)],
             )
-            parsed = lists
-            if TEAM_FEED in feeds:
-                parsed = before_page_cutoff(lists, self.store.read(LEDGER))
-            groups = filter(None, ([feed for feed in wave if feed in feeds] for wave in _WAVES))
-            waves = [self._load_wave(parsed, group, newer, etags, blocks) for group in groups]
-        records, taken = zip(*waves, strict=True)
-        entries = union_all(recorded.entries for recorded in records)
-        n_rejected = sum(recorded.n_rejected for recorded in records)
-        closing = [
-            partial(self._quarantine, responses, entries, n_rejected, feeds if newer else None),
-            partial(self._merge, ETAGS, union_all(taken).where(HAS_ETAG)),
-        ]
-        run_concurrently(spark, closing)
+            waves, writes = [], []
+            for group in filter(None, ([one for one in wave if one in feeds] for wave in _WAVES)):
+                run_concurrently(spark, writes)
+                waves.append(self._judge_wave(parsed, group, newer, etags, blocks))
+                writes = waves[-1].writes
+            entries = union_all(wave.recorded.entries for wave in waves)
+            n_rejected = sum(wave.recorded.n_rejected for wave in waves)
+            tagged = union_all(wave.taken for wave in waves).where(HAS_ETAG)
+            closing = [
+                partial(self._quarantine, responses, entries, n_rejected, feeds if newer else None),
+                partial(self._merge, ETAGS, tagged),
+            ]
+            for together in [writes, closing] if self.options.on_write else [writes + closing]:
+                run_concurrently(spark, together)
         return entries
 
     def refill(self, table: Table, entries: DataFrame) -> None:
@@ -136,6 +151,9 @@ class Loader:
     def _log_since(self, seq: int) -> DataFrame:
         return self.log.since(self.store, seq) if isinstance(self.log, LogFiles) else self.log
 
+    def _within_team_list(self, lists: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+        return before_page_cutoff(lists, self.store.read(LEDGER)) if TEAM_FEED in feeds else lists
+
     def _place_tournaments(self) -> None:
         """Settle, once for each tournament of this season, which week's folders hold its rows."""
         events = self.store.read(tables.EVENTS)
@@ -152,15 +170,14 @@ class Loader:
         newer, seen = observed(overtakers(responses, recent), checkpoint, n_rows=F.count("*"))
         return newer if seen["n_rows"] else None
 
-    def _load_wave(
+    def _judge_wave(
         self,
         parsed: DataFrame,
         feeds: Sequence[Feed],
         newer: DataFrame | None,
         etags: DataFrame,
         blocks: str,
-    ) -> tuple[Recorded, DataFrame]:
-        """Returns what the ledger got, and the entries whose rows the tables have taken."""
+    ) -> _JudgedWave:
         responses, filled = parsed.where(belongs_to(feeds)), tables_of(*feeds)
         judged = judge(responses, filled, self._parents, self.options.strict)
         newer = newer and newer.where(belongs_to(feeds))
@@ -181,12 +198,12 @@ class Loader:
         if recorded.n_withdrawn:
             loaded = self._joined_by(loaded, self._successors(loaded, feeds))
         idle = [] if is_revised else [t for t in filled if not recorded.rows_loaded[t.name]]
-        steps = [partial(self._merge_feed, loaded, feed, idle) for feed in feeds]
+        queues = map(tables_of, feeds) if self.options.on_write else ([one] for one in filled)
+        writes = [partial(self._merge_in_turn, loaded, queue, idle) for queue in queues]
         if ROSTER_FEED in feeds and "turn" in loaded.columns:
             rosters = self.store.read(ROSTERS, near=loaded.selectExpr("requested AS event_key"))
-            steps.append(partial(self._note_newcomers, loaded, rosters))
-        run_concurrently(self.store.spark, steps)
-        return recorded, taken
+            writes.append(partial(self._note_newcomers, loaded, rosters))
+        return _JudgedWave(recorded, taken, writes)
 
     def _joined_by(self, loaded: DataFrame, read_again: DataFrame) -> DataFrame:
         shared = [name for name in loaded.columns if name in read_again.columns]
@@ -224,8 +241,10 @@ class Loader:
         newcomers = joined.join(stored_before, list(ROSTERS.key), "left_anti")
         self.arrivals[ROSTERS] = checkpoint(newcomers)
 
-    def _merge_feed(self, loaded: DataFrame, feed: Feed, idle: Collection[Table]) -> None:
-        for table in tables_of(feed):
+    def _merge_in_turn(
+        self, loaded: DataFrame, queue: Sequence[Table], idle: Collection[Table]
+    ) -> None:
+        for table in queue:
             if table not in idle or not self.store.owns(table):
                 self._merge(table, versions_of(loaded, table))
 
@@ -236,7 +255,9 @@ class Loader:
             self.store.upsert(table, fold_runs(versions, self.store.scan(table), table))
         else:
             self.store.upsert(table, newest_versions(versions, table))
-        self.options.on_write(table)
+        logger.info("Wrote %s", table.name)
+        if self.options.on_write:
+            self.options.on_write(table)
 
     def _quarantine(
         self,

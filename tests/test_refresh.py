@@ -2,11 +2,13 @@
 
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from threading import Barrier
 from urllib.parse import urlparse
 
 import pytest
 
 from fieldhouse.model import feeds, tables
+from fieldhouse.operators.normalize import tables_of
 from fieldhouse.operators.scopes import Scope
 from fieldhouse.plans.bootstrap import CORE_TABLES, UnreadableTable, bootstrap, bootstrap_counts
 from fieldhouse.plans.ledger import rejections, rows_loaded, verdicts
@@ -67,6 +69,26 @@ def test_a_stopped_refresh_ends_like_an_unstopped_one(spark, awkward, tmp_path):
     assert refresh(*arguments).paths == store.paths
 
 
+def test_tables_are_written_at_once_and_one_failure_publishes_none(
+    spark, awkward, tmp_path, monkeypatch
+):
+    together = [*tables_of(feeds.MATCH_FEED), tables.ETAGS]
+    all_started, upsert = Barrier(len(together), timeout=60), Store.upsert
+
+    def fail_on_sides(store, table, rows):
+        if table in together:
+            all_started.wait()
+        if table is tables.SIDES:
+            raise Stop
+        upsert(store, table, rows)
+
+    monkeypatch.setattr(Store, "upsert", fail_on_sides)
+    with pytest.raises(Stop):
+        refresh(open_log(spark, awkward), awkward, str(tmp_path), NOW, feeds=[feeds.MATCH_FEED])
+    assert (tmp_path / tables.ETAGS.name).exists()
+    assert not Store.open(spark, str(tmp_path)).paths
+
+
 def test_a_load_survives_the_loss_of_everything_cached(spark, awkward, tmp_path):
     forgetful = Options(on_write=lambda table: spark.catalog.clearCache())
     arguments = (open_log(spark, awkward), awkward, str(tmp_path), NOW)
