@@ -94,10 +94,14 @@ def read_folders(spark: SparkSession, table: Table, paths: Sequence[str]) -> Dat
     return rows.drop("write") if is_partitioned else Layout(buckets=1).labelled(rows, table)
 
 
+def place_in(table: Table) -> Column:
+    """The place, such as ``day=2024-03-01``, that a labelled row names; empty if there is none."""
+    return F.concat_ws("/", *[F.expr(f"concat('{name}=', {name})") for name in _labels(table)])
+
+
 def places_among(table: Table) -> Column:
-    """An aggregate of labelled rows: the distinct places, such as ``day=2024-03-01``, they name."""
-    levels = ", ".join(f"concat('{name}=', {name})" for name in _labels(table))
-    return F.expr(f"collect_set(concat_ws('/', {levels}))")
+    """An aggregate of labelled rows: the distinct places that they name."""
+    return F.collect_set(place_in(table))
 
 
 def place_of(path: str) -> str:
