@@ -27,6 +27,7 @@ from fieldhouse.plans.repair import replay
 from fieldhouse.plans.replicate import replicate
 from fieldhouse.plans.schedule import catch_up
 from fieldhouse.plans.sync import FailedPolls, sync
+from fieldhouse.quality.footprint import write_footprint
 from fieldhouse.runtime import build_session
 from fieldhouse.sources.archive import archive_summary, ingest
 from fieldhouse.sources.database import DERBY, POSTGRESQL, WAIT_SECONDS, Database
@@ -81,7 +82,10 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     options = Options(strict=args.strict, fail_on_reject=args.fail_on_reject)
     output = args.output or args.store
     log = _log(spark, args) if args.since else LogFiles(spark, args.log)
+    before = Store.for_writing(spark, output, source=args.store)
     store = refresh(log, args.store, output, args.at, args.scope, options=options)
+    if args.footprint:
+        return write_footprint(before, store, args.at).orderBy(F.desc("n_carried"))
     return rows_loaded(store, args.at)
 
 
@@ -236,6 +240,7 @@ def _parser() -> ArgumentParser:
     added = command("refresh", _refresh, *loading, "--scope")
     added.add_argument("--strict", action="store_true", help="also enforce bounds and patterns")
     added.add_argument("--fail-on-reject", action="store_true", help="stop at a bad response")
+    added.add_argument("--footprint", action="store_true", help="show the rewritten partitions")
 
     added = command("catch-up", _catch_up, *loading)
     added.add_argument("--start", type=_instant, help="when the service first started")
