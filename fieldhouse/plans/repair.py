@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldhouse.model import feeds, tables
 from fieldhouse.model.tables import Table
 from fieldhouse.operators.etags import HAS_ETAG, latest_etags
-from fieldhouse.operators.frames import latest_per_key, union_all
+from fieldhouse.operators.frames import broadcast_if_few, large, latest_per_key, union_all
 from fieldhouse.operators.merge import with_outcomes
 from fieldhouse.operators.normalize import flatten, row_list
 from fieldhouse.operators.payloads import latest_versions, sound_deliveries
@@ -46,7 +46,8 @@ def replay(log: DataFrame, store: Store, run_time: datetime) -> DataFrame:
     versions: rosters first, then the results. Stored rows and etags stay as they are. Returns the
     inserted rows' tables and keys.
     """
-    held = log.join(store.read(tables.ETAGS), ["endpoint", "etag"], "left_semi")
+    etags = store.read(tables.ETAGS).select("endpoint", "etag")
+    held = log.join(broadcast_if_few(etags), etags.columns, "left_semi")
     versions = sound_deliveries(held, feeds.DETAIL_FEEDS)
     current = scratch_table(latest_versions(versions, "endpoint", *map(row_list, TEAM_LISTS)))
 
@@ -103,7 +104,7 @@ def _insertable_rows(versions: DataFrame, table: Table, store: Store) -> DataFra
     rows = (
         versions.select("seq", "endpoint", "requested", F.inline(table.name))
         .dropna(subset=table.required_columns)
-        .join(store.read(table), list(table.key), "left_anti")
+        .join(large(store.read(table)), list(table.key), "left_anti")
     )
     links = {link.columns: link.parent_table for link in table.foreign_keys}
     if table is tables.APPEARANCES:
@@ -111,7 +112,7 @@ def _insertable_rows(versions: DataFrame, table: Table, store: Store) -> DataFra
         links["requested", "team_key"] = tables.ROSTERS
     for columns, parent in links.items():
         known = store.read(parent).select(*parent.key).toDF(*columns)
-        rows = rows.join(known, list(columns), "left_semi")
+        rows = rows.join(large(known), list(columns), "left_semi")
     places = [-F.col(name) for name in ("pos", "seat", "pick_order") if name in rows.columns]
     return latest_per_key(rows, table.key, F.struct("seq", *places))
 

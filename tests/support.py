@@ -9,6 +9,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -73,6 +75,23 @@ def run_sql(folder, statement):
         return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
 
 
+def note_plans(monkeypatch):
+    """From now on, note the physical plan of each frame that is written or checkpointed."""
+    plans = []
+
+    def noting(action, frame_of):
+        def note_and_act(subject, *arguments, **options):
+            plans.append(frame_of(subject)._jdf.queryExecution().executedPlan().toString())
+            return action(subject, *arguments, **options)
+
+        return note_and_act
+
+    write = noting(DataFrameWriter.parquet, lambda writer: writer._df)
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    monkeypatch.setattr(DataFrame, "checkpoint", noting(DataFrame.checkpoint, lambda rows: rows))
+    return plans
+
+
 def assert_rows(frame, expected):
     """Compare in any order. Expected rows are tuples, or dictionaries with the frame's columns."""
     columns = frame.columns
