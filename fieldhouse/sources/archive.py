@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from fieldhouse.functions.endpoints import feed_name
 from fieldhouse.functions.times import utc_date
 from fieldhouse.model.feeds import LOG_COLUMNS, LOG_SCHEMA
-from fieldhouse.operators.payloads import without_copies
+from fieldhouse.runtime import shuffle_partitions
 from fieldhouse.sources.files import Folder
 
+# The responses of a folder are divided among one task for every so many bytes of ingested files.
+BYTES_PER_SLICE = 1 << 28
+
 _FOLDERS = ("feed", "fetch_date")
 _REQUIRED = ("endpoint", "seq", "fetched_at")
 
@@ -29,14 +32,16 @@ def ingest(spark: SparkSession, files: str, archive_dir: str) -> DataFrame:
     delivered = lines.withColumns(
         {name: F.coalesce(name, F.raise_error(f"A line has no {name}")) for name in _REQUIRED}
     )
-    responses = without_copies(delivered)
+    responses = _with_folders(delivered)
     if _is_archive(spark, archive_dir):
         # A copy has its original's time, so only the folders of these days can hold one.
-        day = utc_date(F.col("fetched_at"))
-        days = delivered.agg(F.min(day), F.max(day)).first()
+        days = responses.agg(F.min("fetch_date"), F.max("fetch_date")).first()
         archived = read_archive(spark, archive_dir).where(F.col("fetch_date").between(*days))
         responses = responses.join(archived, "seq", "left_anti")
-    _file_away(responses, archive_dir)
+    # Copies share their folder and slice, so one shuffle and one sort both drop and file them.
+    part = [*_FOLDERS, "slice"]
+    sliced = responses.withColumn("slice", F.pmod(F.xxhash64("seq"), _n_slices(spark, files)))
+    _file_away(sliced.repartition(*part).dropDuplicates([*part, "seq"]).drop("slice"), archive_dir)
     return read_archive(spark, archive_dir)
 
 
@@ -44,7 +49,8 @@ def append_to_log(responses: DataFrame, log_dir: str) -> None:
     """Add responses in the log's own layout. Spark would overlook files beside its folders."""
     rows = responses.select(*LOG_COLUMNS)
     if _is_archive(responses.sparkSession, log_dir):
-        _file_away(rows, log_dir)
+        # Rebalancing gives each folder few files, yet splits a day that is too large for one task.
+        _file_away(_with_folders(rows).hint("rebalance", *_FOLDERS), log_dir)
     else:
         rows.write.parquet(log_dir, "append")
 
@@ -60,12 +66,19 @@ def archive_summary(archive: DataFrame) -> DataFrame:
     )
 
 
-def _file_away(responses: DataFrame, archive_dir: str) -> None:
-    filed = responses.withColumns(
+def _with_folders(responses: DataFrame) -> DataFrame:
+    return responses.withColumns(
         {"feed": feed_name(F.col("endpoint")), "fetch_date": utc_date(F.col("fetched_at"))}
     )
-    # Rebalancing gives each folder few files, yet splits a day that is too large for one task.
-    filed.hint("rebalance", *_FOLDERS).write.parquet(archive_dir, "append", list(_FOLDERS))
+
+
+def _n_slices(spark: SparkSession, files: str) -> int:
+    n_bytes = spark.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0]
+    return min((n_bytes or 0) // BYTES_PER_SLICE + 1, shuffle_partitions(spark))
+
+
+def _file_away(filed: DataFrame, archive_dir: str) -> None:
+    filed.write.parquet(archive_dir, "append", list(_FOLDERS), compression="zstd")
 
 
 def _is_archive(spark: SparkSession, log_dir: str) -> bool:
