@@ -3,7 +3,10 @@
 import pytest
 
 from fieldhouse.model.tables import TEAMS
+from fieldhouse.plans.refresh import changed_rows
+from fieldhouse.plans.repair import patch
 from fieldhouse.quality import changes
+from fieldhouse.sources.store import Store
 from tests.plain.loading import NOW
 from tests.support import assert_rows, response, write_folder
 
@@ -24,6 +27,25 @@ def four_teams(tmp_path):
     return write_folder(tmp_path / "given", [page], teams=stored)
 
 
+def test_inserted_rows_are_not_looked_up(spark, four_teams, tmp_path, monkeypatch):
+    before = Store.open(spark, four_teams)
+    after = Store.for_writing(spark, f"{tmp_path}/output", source=four_teams)
+    cities = [(f"frc{number}", city) for number, city in LISTED_CITIES.items()]
+    patch(after, TEAMS, spark.createDataFrame(cities, "key string, city string"), NOW)
+    look_up, asked = Store.look_up, []
+
+    def note_and_look_up(store, table, keys):
+        asked.extend(row.key for row in keys.collect())
+        return look_up(store, table, keys)
+
+    monkeypatch.setattr(Store, "look_up", note_and_look_up)
+    assert_rows(
+        changed_rows(before, after, TEAMS, NOW).select("key", "outcome"),
+        [("frc2", "updated"), ("frc3", "updated"), ("frc5", "inserted")],
+    )
+    assert sorted(asked) == ["frc2", "frc3", "frc4"]
+
+
 def test_columns_are_compared_in_revised_rows_alone(spark, four_teams, monkeypatch):
     column_changes, compared = changes.column_changes, []
 
