@@ -73,12 +73,15 @@ class Partitioning:
 
 
 def by_tournament(column: str) -> Partitioning:
-    """Partition by the tournament in a key or an endpoint, and first by its season, or 0."""
-    season, tournament = (
-        f"regexp_extract({column}, '^(?:/event/)?({part})')"
-        for part in ("(?:19|20)[0-9][0-9]", "[^_/]*")
-    )
-    return Partitioning("season", "int", f"int(concat('0', {season}))", tournament)
+    """Partition by the tournament in a key or an endpoint, and first by its season, or 0.
+
+    Every row that is written gets these labels, so they do without regular expressions.
+    """
+    key = f"IF(startswith({column}, '/event/'), substr({column}, 8), {column})"
+    year = f"try_cast(left({key}, 4) AS int)"
+    season = f"IF({year} >= 1900 AND {year} < 2100, {year}, IF({column} IS NULL, NULL, 0))"
+    tournament = f"substring_index(substring_index({key}, '_', 1), '/', 1)"
+    return Partitioning("season", "int", season, tournament)
 
 
 def by_day(name: str, instant: str) -> Partitioning:

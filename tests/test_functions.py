@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldhouse.functions import endpoints, json_text, lists, teams, times
 from fieldhouse.model.feeds import FEEDS
+from fieldhouse.model.tables import by_tournament
 from tests.support import assert_rows
 
 
@@ -35,6 +36,18 @@ def test_alliances_are_named_and_seeded(spark):
     assert_maps(spark, seed, "name string, position int", cases)
 
 
+def test_keys_name_their_season_and_tournament_without_regular_expressions(spark):
+    cases = [("2024a_qm1", 2024, "2024a"), ("/event/1900b/matches", 1900, "1900b")]
+    cases += [("2099/a_b", 2099, "2099"), ("/teams/2024", 0, ""), ("/events/2024", 0, "")]
+    cases += [("/event//event/2024a", 0, ""), ("/event/", 0, ""), (None, None, None)]
+    yearless = ["", "1899a", "2100a", "202", " 2024", "+2024", "20.0", "2e03", "٢٠٢٤a", "a2024"]
+    cases += [(key, 0, key) for key in yearless]
+    labels = by_tournament("key")
+    keys = spark.createDataFrame([case[:1] for case in cases], "key string")
+    assert_rows(keys.selectExpr("key", f"{labels.value} season", f"{labels.tournament} own"), cases)
+    assert "regexp" not in labels.value + labels.tournament
+
+
 def test_membership_is_never_null(spark):
     cases = [("a", None, False), ("a", [None], False), ("a", [None, "a"], True), ("a", [], False)]
     assert_maps(spark, lists.is_listed, "key string, keys array<string>", cases)
